@@ -1,0 +1,41 @@
+"""The inputs that many jobs share."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from labourlake.ml.metrics import label_scores
+from labourlake.operators.curation import to_gold
+from labourlake.operators.decoding import Layouts
+from labourlake.sources.lake import Lake
+from labourlake.sources.small import broadcast_if_small
+
+
+def read_workers(spark: SparkSession, data_dir: str, **extra_columns: str) -> DataFrame:
+    """The Gold rows in `data_dir`, which is a Gold table's own folder or a lake.
+
+    A lake without a Gold table has its respondents curated on the fly. With neither, there are no
+    rows. `extra_columns` gives the types of any further columns to read from a stored Gold table.
+    """
+    lake = Lake(spark, data_dir)
+    gold = replace(lake.gold, schema={**extra_columns, **lake.gold.schema})
+    folder = replace(gold, path=lake.root)
+    if lake.root.endswith(".parquet") or folder.is_complete():
+        return folder.read()
+    return gold.read() if gold.exists() else to_gold(lake.respondents.read())
+
+
+def read_scored_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model scores that are usable, each with its worker's target and attributes."""
+    lake = Lake(spark, data_dir)
+    return label_scores(lake.model_scores.read().drop("scored_at"), to_gold(lake.respondents.read()))
+
+
+def read_layouts(lake: Lake) -> Layouts:
+    """The lake's record layouts."""
+    return Layouts.from_table(lake.layouts.read())
+
+
+def read_codebook(lake: Lake) -> DataFrame:
+    """The lake's codebook, ready to be joined."""
+    return broadcast_if_small(lake.codebook.read())
