@@ -9,24 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labourlake.functions.lookups import NULL_STAND_IN, Code, double_literal, lookup
 from labourlake.sources.small import collect_small, ddl, local_table
 from labourlake.variables import CATEGORICAL_FEATURES, INCOMES, NUMERIC_FEATURES, PROXY_TARGET, TARGET, TARGET_INPUTS
 
-Code = int | None
-
 MAX_INPUTS = 10_000
 _SAVED = {"variable": "string", "code": "int", "workers": "bigint", "mean": "double"}
 
 
-def double_literal(value: float) -> str:
-    """SQL for exactly this double."""
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
-def _code_literal(code: Code) -> str:
-    return "NULL" if code is None else f"{code:d}"
-
-
 @dataclass(frozen=True)
 class Features:
     """The columns that a model may see. Those that give the target away need `allow_leakage`."""
@@ -105,11 +95,9 @@ class Encoding:
 
     def slot_numbers(self) -> Column:
         """The numbers of a row's slots in rising order. A code unseen in training has none."""
-        numbers, first = [], 0
-        for name, codes in self.counts.items():
-            numbers.append(f"{first} + {self._position(name)}")
-            first += len(codes)
-        return F.expr(f"array_compact(CAST(array({', '.join(numbers)}) AS ARRAY<INT>))")
+        numbers = {slot: str(number) for number, slot in enumerate(self.slots)}
+        own = [lookup(name, {code: numbers[name, code] for code in codes}, "NULL") for name, codes in self.counts.items()]
+        return F.expr(f"array_compact(CAST(array({', '.join(own)}) AS ARRAY<INT>))")
 
     def imputed(self) -> dict[str, Column]:
         """Each numeric feature, unscaled, with its training mean in place of null."""
@@ -117,11 +105,11 @@ class Encoding:
 
     def indexed(self) -> dict[str, Column]:
         """One input per feature, for trees. An unseen code goes the way of the most frequent one."""
-        positions = {}
+        inputs = {}
         for name, codes in self.counts.items():
-            most_frequent = list(codes).index(max(codes, key=codes.get))
-            positions[name] = F.expr(f"CAST(coalesce({self._position(name)}, {most_frequent}) AS DOUBLE)")
-        return {**positions, **self.imputed()}
+            positions = {code: f"{position}D" for position, code in enumerate(codes)}
+            inputs[name] = F.expr(lookup(name, positions, positions[max(codes, key=codes.get)]))
+        return {**inputs, **self.imputed()}
 
     def indexed_vector(self) -> Column:
         """`indexed` as MLlib's `features`, marked so that trees split codes into sets, not ranges."""
@@ -131,14 +119,10 @@ class Encoding:
 
     def one_hot_vector(self) -> Column:
         """MLlib's `features` for linear models: an indicator per slot, then the numeric features."""
-        indicators = ", ".join(f"IF({name} <=> {_code_literal(code)}, 1D, 0D)" for name, code in self.slots)
+        indicators = ", ".join(
+            f"CAST(coalesce({name}, {NULL_STAND_IN}) = {NULL_STAND_IN if code is None else code} AS DOUBLE)"
+            for name, code in self.slots
+        )
         inputs = F.concat(F.expr(f"array({indicators})"), F.array(*self.imputed().values()))
         attributes = {"num_attrs": len(self.slots) + len(self.means)}
         return array_to_vector(inputs).alias("features", metadata={"ml_attr": attributes})
-
-    def _position(self, name: str) -> str:
-        """SQL for a code's position, from 0, among its feature's codes; null if it is not there."""
-        codes = list(self.counts[name])
-        listed = f"CAST(array({', '.join(map(_code_literal, codes))}) AS ARRAY<INT>)"
-        of_null = "0" if None in codes else "NULL"
-        return f"IF({name} IS NULL, {of_null}, nullif(array_position({listed}, {name}), 0) - 1)"

@@ -10,7 +10,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.ml.encoding import MAX_INPUTS, Code, Encoding, double_literal
+from labourlake.functions.lookups import Code, double_literal, lookup
+from labourlake.ml.encoding import MAX_INPUTS, Encoding
 from labourlake.sources.small import collect_small
 from labourlake.variables import FEATURES
 
@@ -83,12 +84,8 @@ class LinearModel:
         )
 
     def _effect(self, name: str) -> str:
-        terms = dict(self.code_terms.get(name, {}))
-        of_null = double_literal(terms.pop(None, 0.0))
-        parts = []
-        if terms:
-            lookup = ", ".join(f"{code:d}, {double_literal(term)}" for code, term in terms.items())
-            parts.append(f"coalesce(try_element_at(map({lookup}), {name}), 0D)")
+        terms = {code: double_literal(term) for code, term in self.code_terms.get(name, {}).items()}
+        effect = lookup(name, terms, "0D")
         if name in self.slopes:
-            parts.append(f"{double_literal(self.slopes[name])} * {name}")
-        return f"IF({name} IS NULL, {of_null}, {' + '.join(parts) or '0D'})"
+            return f"({effect} + coalesce({double_literal(self.slopes[name])} * {name}, 0D))"
+        return effect

@@ -3,6 +3,7 @@
 Pass the codebook through `broadcast_if_small` once; the joins here then need no shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,11 +12,20 @@ from pyspark.sql import functions as F
 from labourlake.functions.periods import period, period_label
 from labourlake.functions.weights import ratio, total_weight
 from labourlake.operators.grouping import by_code
+from labourlake.sources.small import collect_small
 from labourlake.variables import CODED_VARIABLES, FILE
 
 CODE = ["variable", "code"]
 
 
+def listed_codes(codebook: DataFrame) -> dict[str, list[int]]:
+    """Each variable's valid codes."""
+    codes = defaultdict(list)
+    for variable, code in sorted(collect_small(codebook.select(*CODE), "codes")):
+        codes[variable].append(code)
+    return dict(codes)
+
+
 def add_labels(people: DataFrame, codebook: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Add `<variable>_label` for each of `variables`; null for a null or unlisted code."""
     for name in variables:
@@ -26,11 +36,14 @@ def add_labels(people: DataFrame, codebook: DataFrame, variables: Sequence[str])
 
 def find_orphans(people: DataFrame, codebook: DataFrame, variables: Sequence[str] = CODED_VARIABLES) -> DataFrame:
     """The non-null codes that the codebook lacks, with how often, where and when they occur."""
+    # Every value is looked up, and Spark joins on two integers several times faster than on a name.
+    names = F.lit(list(variables))
+    listed = codebook.select((F.array_position(names, F.col("variable")) - 1).cast("int").alias("number"), "code")
     return (
-        by_code(people, variables, FILE)
+        people.select(*FILE, F.posexplode(F.array(*variables)).alias("number", "code"))
         .where("code IS NOT NULL")
-        .join(codebook, CODE, "left_anti")
-        .groupBy(*CODE)
+        .join(listed, ["number", "code"], "left_anti")
+        .groupBy(F.get(names, "number").alias("variable"), "code")
         .agg(
             F.count("*").alias("people"),
             F.count_distinct("feed_id").alias("feeds"),

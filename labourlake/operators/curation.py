@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from labourlake.functions.labour import informal, informal_proxy, is_worker, region, without_special_codes
 from labourlake.operators.codebook import add_labels
-from labourlake.operators.decoding import Layouts
+from labourlake.operators.decoding import Layouts, parse_fields
 from labourlake.sources import schemas
-from labourlake.variables import FILE, LABELLED_VARIABLES, PERSON_VARIABLES, PROXY_TARGET, RECORD, SPECIAL_CODES, TARGET
+from labourlake.variables import FILE, LABELLED_VARIABLES, LINE, PERSON_VARIABLES, PROXY_TARGET, RECORD, SPECIAL_CODES, TARGET
 
 
 def record_id() -> Column:
@@ -27,34 +27,32 @@ def screen_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
 
     A rejected line has a `reason`, 'no_layout' or 'bad_length', and keeps its `raw` bytes. A record
     has its decoded variables and its least line number. `bronze_rows` counts the rows behind each.
-    Records are hashed and decoded before the shuffle, which so moves about a tenth of their bytes.
+    Records are hashed and cut before the shuffle, which so moves a small part of their bytes.
     """
     excess = F.col("excess_bytes")
     reason = F.when(excess.isNull(), "no_layout").when(excess != 0, "bad_length")
     rejected = F.col("reason").isNotNull()
-    return (
-        layouts.decode(layouts.attach(lines).withColumn("reason", reason), PERSON_VARIABLES)
-        .groupBy(
-            record_id(),
-            *FILE,
-            "reason",
-            F.when(rejected, F.col("line_no")).alias("rejected_line"),
-            F.when(rejected, F.col("raw")).alias("raw"),
-            *PERSON_VARIABLES,
-        )
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.min_by("source_file", "line_no").alias("source_file"),
-            F.count("*").alias("bronze_rows"),
-        )
-        .drop("rejected_line")
+    kept_raw = F.when(rejected, F.col("raw")).alias("raw")
+    content = F.struct("line_no", "source_file", kept_raw, F.array(*PERSON_VARIABLES).alias("fields"))
+    fields = [f"get(content.fields, {index}) AS {name}" for index, name in enumerate(PERSON_VARIABLES)]
+    distinct = (
+        layouts.cut(layouts.attach(lines).withColumn("reason", reason), PERSON_VARIABLES)
+        .select(record_id(), *LINE, "reason", content.alias("content"))
+        .groupBy("record_id", *FILE, "reason", F.when(rejected, F.col("line_no")))
+        .agg(F.min_by("content", "line_no").alias("content"), F.count("*").alias("bronze_rows"))
+        .selectExpr(*RECORD, "reason", "bronze_rows", "content.line_no", "content.source_file", "content.raw", *fields)
     )
+    return parse_fields(distinct, PERSON_VARIABLES)
+
+
+def to_people(screened: DataFrame) -> DataFrame:
+    """The records among `screen_lines`: everyone, working or not, standardised."""
+    return standardise(screened.where("reason IS NULL"))
 
 
 def to_silver(screened: DataFrame, codebook: DataFrame) -> DataFrame:
-    """The Silver rows among `screen_lines`: everyone, working or not, standardised and labelled."""
-    people = standardise(screened.where("reason IS NULL"))
-    return add_labels(people, codebook, LABELLED_VARIABLES).selectExpr(*schemas.SILVER)
+    """`to_people` with labels, as rows of Silver."""
+    return add_labels(to_people(screened), codebook, LABELLED_VARIABLES).selectExpr(*schemas.SILVER)
 
 
 def to_quarantine(screened: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def workers_in_lines(lines: DataFrame, layouts: Layouts, variables: Sequence[str
     needed = list(dict.fromkeys([*variables, "employment", "job_category", "registered"]))
     special = {name: codes for name, codes in SPECIAL_CODES.items() if name in variables}
     return (
-        layouts.decode(layouts.full_length(lines), needed)
+        parse_fields(layouts.cut(layouts.full_length(lines), needed), needed)
         .where(is_worker())
         .withColumns({**without_special_codes(special), TARGET: informal(), "record_id": record_id()})
         .select(*RECORD, *variables, TARGET)

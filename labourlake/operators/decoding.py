@@ -1,36 +1,42 @@
 """Cutting fixed-width records into typed columns by their period's layout.
 
 Positions count bytes, so fields are sliced from the binary record and an accent never moves a
-later field. The layouts become literals in one projection: all periods are decoded in a single
-scan, with no join, and variables line up by name however they moved between releases.
+later field. The positions become literals in one projection: all periods are decoded in a single
+scan, and variables line up by name however they moved between releases.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.functions.periods import Period, in_periods
-from labourlake.sources.small import collect_small
-from labourlake.variables import PERIOD, PERSON_TYPES, WEIGHT_TYPE
+from labourlake.functions.periods import Period
+from labourlake.sources.small import collect_small, local_table
+from labourlake.variables import LINE, PERIOD, PERSON_TYPES, WEIGHT_TYPE
 
 # A record repeats its period. These columns keep that apart from the period of its file.
 OWN_PERIOD = {"record_year": "year", "record_quarter": "quarter"}
 FIELD_TYPES = {**dict.fromkeys(OWN_PERIOD, "int"), **PERSON_TYPES}
 
 MAX_PERIODS = 4_000
+_PERIOD_LAYOUT = dict.fromkeys([*PERIOD, "layout_no", "record_length"], "int")
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A record's length and each variable's (start, width), in bytes counted from 1."""
+class Place(NamedTuple):
+    """Where a field lies in a record, in bytes counted from 1."""
+
+    start: int
+    width: int
+
+
+class Layout(NamedTuple):
+    """A record's length in bytes and the place of each variable."""
 
     record_length: int
-    fields: Mapping[str, tuple[int, int]]
+    fields: Mapping[str, Place]
 
 
 class Layouts:
@@ -38,11 +44,11 @@ class Layouts:
 
     def __init__(self, by_period: Mapping[Period, Layout]):
         self._layouts: list[Layout] = []
-        self._periods: dict[int, list[Period]] = defaultdict(list)
+        self._periods: list[tuple[int, int, int, int]] = []
         for period, layout in sorted(by_period.items()):
             if layout not in self._layouts:
                 self._layouts.append(layout)
-            self._periods[self._layouts.index(layout)].append(period)
+            self._periods.append((*period, self._layouts.index(layout), layout.record_length))
 
     @classmethod
     def from_table(cls, fields: DataFrame) -> Layouts:
@@ -54,7 +60,7 @@ class Layouts:
         )
         return cls(
             {
-                (year, quarter): Layout(length, {name: (start, width) for name, start, width in used})
+                (year, quarter): Layout(length, {name: Place(start, width) for name, start, width in used})
                 for year, quarter, length, used in collect_small(periods, "periods with a layout", MAX_PERIODS)
             }
         )
@@ -64,15 +70,12 @@ class Layouts:
 
         One final carriage return does not count as excess. Both are null without a layout.
         """
-        choices = [F.when(in_periods(periods), number) for number, periods in self._periods.items()]
-        return (
-            lines.withColumn("layout_no", F.coalesce(*choices, F.lit(None).cast("int")))
-            .selectExpr(
-                "*",
-                "IF(layout_no IS NULL, NULL, length(raw)) AS readable_bytes",
-                f"CAST({self._pick([layout.record_length for layout in self._layouts])} AS INT) AS record_length",
-            )
-            .selectExpr("*", "readable_bytes - IF(substring(raw, -1) = X'0D', 1, 0) - record_length AS excess_bytes")
+        # One row per period, and `from_table` admits no more than MAX_PERIODS.
+        periods = F.broadcast(local_table(lines.sparkSession, _PERIOD_LAYOUT, self._periods))
+        return lines.join(periods, PERIOD, "left").selectExpr(
+            "*",
+            "IF(layout_no IS NULL, NULL, length(raw)) AS readable_bytes",
+            "length(raw) - IF(substring(raw, -1) = X'0D', 1, 0) - record_length AS excess_bytes",
         )
 
     def full_length(self, lines: DataFrame) -> DataFrame:
@@ -86,18 +89,19 @@ class Layouts:
         """
         return attached.selectExpr("*", *[f"{self._text(name, shift)} AS {name}" for name in columns])
 
-    def decode(self, attached: DataFrame, columns: Sequence[str], shift: str | None = None) -> DataFrame:
-        """Add each field as a typed value; null where it is absent, blank or unreadable."""
-        return self.cut(attached, columns, shift).withColumns({name: field_value(name) for name in columns})
+    def cut_distinct(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """One row per distinct line with the lengths of `attach` and the fields of `cut`, but no `raw`."""
+        fields = self.cut(self.attach(lines), columns)
+        return fields.selectExpr(*LINE, "record_length", "excess_bytes", *columns).distinct()
 
     def _text(self, column: str, shift: str | None) -> str:
         places = [layout.fields.get(OWN_PERIOD.get(column, column)) for layout in self._layouts]
-        start = self._pick([place and place[0] for place in places])
-        width = self._pick([place and place[1] for place in places])
+        start = self._pick([place and place.start for place in places])
+        width = self._pick([place and place.width for place in places])
         if shift:
-            start = f"nullif(greatest({start} + {shift}, 0), 0)"
-        text = f"trim(CAST(substring(raw, {start}, {width}) AS STRING))"
-        return f"IF({start} <= readable_bytes - ({width} - 1), {text}, NULL)"
+            start = f"{start} + {shift}"
+        inside = f"{start} <= readable_bytes - ({width} - 1)" + (f" AND {start} >= 1" if shift else "")
+        return f"IF({inside}, trim(CAST(substring(raw, {start}, {width}) AS STRING)), NULL)"
 
     @staticmethod
     def _pick(values: Sequence[int | None]) -> str:
@@ -113,6 +117,15 @@ def field_value(column: str) -> Column:
     return F.expr(rf"IF({column} RLIKE r'\A[0-9]+{fraction}\z', try_cast({column} AS {kind}), NULL)")
 
 
+def parse_fields(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn cut fields into typed values; null where a field is absent, blank or unreadable.
+
+    With many fields, do this after the shuffle that removes copies. Cutting and parsing them all in
+    one stage generates a method that is too long for the JVM to compile, and runs three times slower.
+    """
+    return fields.withColumns({name: field_value(name) for name in columns})
+
+
 def is_unreadable(column: str) -> Column:
-    """Whether a cut field holds something, but no value."""
-    return F.expr(f"coalesce({column}, '') != ''") & field_value(column).isNull()
+    """Whether a cut field holds something, but no value; null if it is absent."""
+    return F.expr(f"{column} != ''") & field_value(column).isNull()

@@ -1,10 +1,10 @@
 """Audits of Bronze: is every line there, once, and does it fit its layout?
 
-Each audit boils a line down to a few values before copies are removed, so only the checksum ever
+Each audit cuts a line down to its hash or its fields before copies are removed, so only the checksum ever
 shuffles raw bytes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from labourlake.functions.labour import exclusion_reason
 from labourlake.functions.weights import ratio
-from labourlake.operators.codebook import CODE
 from labourlake.operators.curation import record_id
-from labourlake.operators.decoding import FIELD_TYPES, OWN_PERIOD, Layouts, field_value, is_unreadable
+from labourlake.operators.decoding import FIELD_TYPES, OWN_PERIOD, Layouts, field_value, is_unreadable, parse_fields
 from labourlake.operators.grouping import by_code
 from labourlake.operators.manifests import manifest_claims
 from labourlake.sources.text_files import text_checksums
@@ -62,7 +61,8 @@ def account_for_rows(lines: DataFrame, manifests: DataFrame, layouts: Layouts) -
     `unexplained` is what the manifest counted beyond the distinct lines that Bronze holds.
     """
     fate = F.when(F.col("excess_bytes") == 0, F.coalesce(exclusion_reason(), F.lit("gold_rows")))
-    decoded = layouts.decode(layouts.attach(lines), ["employment", "job_category"])
+    deciding = ["employment", "job_category"]
+    decoded = parse_fields(layouts.cut(layouts.attach(lines), deciding), deciding)
     records = _count_copies(decoded.select(*LINE, record_id(), fate.alias("fate")), "fate")
     in_silver = F.col("fate").isNotNull()
     counts = {
@@ -110,9 +110,8 @@ def check_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
     }
     has_layout = F.col("record_length").isNotNull()
     return (
-        layouts.cut(layouts.attach(lines), list(FIELD_TYPES))
-        .select(*LINE, "record_length", *[fault.alias(name) for name, fault in faults.items()])
-        .distinct()
+        layouts.cut_distinct(lines, list(FIELD_TYPES))
+        .withColumns(faults)
         .groupBy(*FILE, "record_length")
         .agg(F.count("*").alias("line_count"), *[F.when(has_layout, F.count_if(name)).alias(name) for name in faults])
         .select(*FILE, "line_count", "record_length", *faults, F.greatest(*faults).eqNullSafe(0).alias("conforms"))
@@ -120,20 +119,19 @@ def check_records(lines: DataFrame, layouts: Layouts) -> DataFrame:
 
 
 def find_column_shifts(
-    lines: DataFrame, layouts: Layouts, codebook: DataFrame, shifts: Sequence[int] = SHIFTS
+    lines: DataFrame, layouts: Layouts, valid_codes: Mapping[str, Sequence[int]], shifts: Sequence[int] = SHIFTS
 ) -> DataFrame:
     """Per file, the shift of all positions under which the most coded values are valid.
 
     `shifts` must include 0. Ties go to the shift nearest 0, then to the negative one.
     """
-    # Each variable that hits sets its own bit, so the copies of a line set the same bits again.
+    patterns = {name: "|".join(str(code) for code in valid_codes.get(name, []) if code >= 0) for name in CODED_VARIABLES}
+    matches = [rf"IF({name} RLIKE r'\A0*(?:{codes})\z', 1, 0)" for name, codes in patterns.items() if codes]
     tried = layouts.full_length(lines).withColumn("shift", F.explode(F.lit(list(shifts))))
-    codes = by_code(layouts.decode(tried, CODED_VARIABLES, "shift"), CODED_VARIABLES, [*LINE, "shift"])
-    bit = F.pow(F.lit(2), F.array_position(F.lit(CODED_VARIABLES), F.col("variable"))).cast("bigint")
     hits = (
-        codes.join(codebook.select(*CODE, bit.alias("bit")), CODE, "left")
-        .groupBy(*LINE, "shift")
-        .agg(F.bit_count(F.coalesce(F.bit_or("bit"), F.lit(0))).alias("hits"))
+        layouts.cut(tried, CODED_VARIABLES, "shift")
+        .selectExpr(*LINE, "shift", f"{' + '.join(matches) or 0} AS hits")
+        .distinct()
         .groupBy(*FILE, "shift")
         .agg(F.count("*").alias("line_count"), F.sum("hits").alias("hits"))
     )
@@ -155,8 +153,8 @@ def count_null_causes(lines: DataFrame, layouts: Layouts) -> DataFrame:
             found = found.when(value.isin(SPECIAL_CODES[name]), special)
         return found.otherwise(valid).alias(name)
 
-    states = layouts.cut(layouts.attach(lines), PERSON_VARIABLES).select(*LINE, *map(state, PERSON_VARIABLES))
-    return by_code(states.distinct(), PERSON_VARIABLES, PERIOD).groupBy(*PERIOD, "variable").agg(
+    states = layouts.cut_distinct(lines, PERSON_VARIABLES).select(*PERIOD, *map(state, PERSON_VARIABLES))
+    return by_code(states, PERSON_VARIABLES, PERIOD).groupBy(*PERIOD, "variable").agg(
         F.count("*").alias("line_count"),
         *[F.count_if(F.col("code") == code).alias(name) for code, name in enumerate(FIELD_STATES)],
     )

@@ -39,15 +39,10 @@ def _pooled_measures() -> list[Column]:
 
 def rate_by_each(workers: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The rate overall and by each of `dimensions` in turn, from one scan."""
-    rows = by_code(workers, [OVERALL, *dimensions], ["weight", TARGET], "dimension")
-    # A row that counts for nothing keeps the overall figures there when nobody works.
-    nobody = local_table(workers.sparkSession, {"dimension": "string"}, [[OVERALL]])
-    _, *weighted = rate_measures()
-    return (
-        rows.unionByName(nobody, allowMissingColumns=True)
-        .groupBy("dimension", "code")
-        .agg(F.count(TARGET).alias("workers"), *weighted)
-    )
+    cells = _cells(by_code(workers, [OVERALL, *dimensions], ["weight", TARGET], "dimension"), ["dimension", "code"])
+    # An empty cell keeps the overall row there when nobody works.
+    nobody = local_table(workers.sparkSession, {"dimension": "string", "workers": "bigint"}, [(OVERALL, 0)])
+    return cells.unionByName(nobody, allowMissingColumns=True).groupBy("dimension", "code").agg(*_pooled_measures())
 
 
 def rate_crosstab(workers: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -123,13 +118,17 @@ def association_with_target(workers: DataFrame, variables: Sequence[str]) -> Dat
         for part in (informal, F.col("weight") - informal)
     ]
     observed, expected = F.col("observed"), F.col("expected")
+    information = F.when(observed > 0, observed * F.log(ratio(observed, expected))).otherwise(0.0)
+    chi_squared = F.when(expected > 0, ratio((observed - expected) ** 2, expected)).otherwise(0.0)
+    every_variable = local_table(workers.sparkSession, {"variable": "string"}, zip(variables))
     return (
         levels.select("variable", F.array(*classes).alias("classes"))
         .select("variable", F.inline("classes"))
+        .unionByName(every_variable, allowMissingColumns=True)
         .groupBy("variable")
         .agg(
-            F.expr("count(*) DIV 2").alias("levels"),
-            F.sum(F.when(observed > 0, observed * F.log(ratio(observed, expected)))).alias("mutual_information"),
-            F.sqrt(F.sum(ratio((observed - expected) ** 2, expected))).alias("cramers_v"),
+            F.expr("count(observed) DIV 2").alias("levels"),
+            F.sum(information).alias("mutual_information"),
+            F.sqrt(F.sum(chi_squared)).alias("cramers_v"),
         )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from labourlake.functions.weights import rate_measures
 from labourlake.operators import distributions, rates
 from labourlake.operators.curation import workers_in_lines
-from labourlake.plans.inputs import read_layouts, read_workers
+from labourlake.inputs import read_layouts, read_workers
 from labourlake.sources.lake import Lake
 from labourlake.variables import (
     CATEGORICAL_FEATURES,

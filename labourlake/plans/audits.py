@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from labourlake.operators import line_audits, sample_audits
-from labourlake.operators.codebook import code_frequencies, find_orphans
+from labourlake.operators.codebook import code_frequencies, find_orphans, listed_codes
 from labourlake.operators.curation import standardise
-from labourlake.operators.decoding import FIELD_TYPES
-from labourlake.plans.inputs import read_codebook, read_layouts, read_workers
+from labourlake.operators.decoding import FIELD_TYPES, parse_fields
+from labourlake.inputs import read_codebook, read_layouts, read_workers
 from labourlake.sources.lake import Lake
 from labourlake.variables import FEATURES, LINE, PERIOD
 
@@ -25,8 +25,9 @@ PROFILES = {
 def decode_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every distinct Bronze line as it is, whatever its length and codes, for inspection."""
     lake = Lake(spark, data_dir)
-    layouts = read_layouts(lake)
-    return layouts.decode(layouts.attach(lake.bronze.read()), list(FIELD_TYPES)).selectExpr(*LINE, *FIELD_TYPES).distinct()
+    columns = list(FIELD_TYPES)
+    fields = read_layouts(lake).cut_distinct(lake.bronze.read(), columns)
+    return parse_fields(fields, columns).selectExpr(*LINE, *columns)
 
 
 def verify_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def record_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_column_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch files whose records have the right length but match the codebook better a byte or two off."""
     lake = Lake(spark, data_dir)
-    return line_audits.find_column_shifts(lake.bronze.read(), read_layouts(lake), read_codebook(lake))
+    codes = listed_codes(lake.codebook.read())
+    return line_audits.find_column_shifts(lake.bronze.read(), read_layouts(lake), codes)
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from labourlake.operators.rates import rate_by_each
 from labourlake.operators.run_logs import latest_run, success_share, summarise_runs
 from labourlake.plans.evaluation import fairness_gaps
 from labourlake.plans.explanation import feature_importance
-from labourlake.plans.inputs import read_workers
+from labourlake.inputs import read_workers
 from labourlake.session import concurrently
 from labourlake.sources.lake import Lake
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labourlake.ml import fairness, metrics
-from labourlake.plans.inputs import read_scored_workers
+from labourlake.inputs import read_scored_workers
 from labourlake.variables import PERIOD
 
 MODEL = ["model"]

@@ -14,11 +14,11 @@ from labourlake.functions.labour import exclusion_reason
 from labourlake.functions.periods import Period, in_periods, periods_of
 from labourlake.functions.weights import rate_measures
 from labourlake.operators.codebook import find_orphans
-from labourlake.operators.curation import screen_lines, to_gold, to_quarantine, to_silver
+from labourlake.operators.curation import screen_lines, to_gold, to_people, to_quarantine, to_silver
 from labourlake.operators.decoding import Layouts
 from labourlake.operators.line_audits import account_for_rows
 from labourlake.operators.rates import rate_by
-from labourlake.plans.inputs import read_codebook, read_layouts
+from labourlake.inputs import read_codebook, read_layouts
 from labourlake.session import cached, concurrently
 from labourlake.sources.lake import Lake
 from labourlake.sources.small import collect_small, local_table
@@ -69,10 +69,9 @@ def write_silver(
         dropped = {"no_layout": behind["no_layout"], "bad_length": behind["bad_length"], "duplicate": behind[None] - records}
         counts = RowCounts(behind.total(), records, dropped)
 
-        silver = to_silver(screened, codebook)
-        orphans = find_orphans(silver, codebook, [*CODED_VARIABLES, "region"])
+        orphans = find_orphans(to_people(screened), codebook, [*CODED_VARIABLES, "region"])
         writes = [
-            partial(store, target.silver, silver),
+            partial(store, target.silver, to_silver(screened, codebook)),
             partial(store, target.quarantine, to_quarantine(screened)),
             partial(target.publish, "silver_orphan_codes", orphans),
         ]
@@ -122,7 +121,7 @@ def build_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def consolidate_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the typed early years and the raw recent quarters as one Gold table, and return its series."""
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
-    records = screen_lines(source.bronze.read(), read_layouts(source)).where("reason IS NULL")
+    records = to_people(screen_lines(source.bronze.read(), read_layouts(source)))
     target.gold.overwrite(to_gold(source.respondents.read()).unionByName(to_gold(records)))
     origin = F.when(F.col("respondent_id").isNull(), "raw").otherwise("typed").alias("origin")
     return target.gold.read().groupBy(*PERIOD, origin).agg(

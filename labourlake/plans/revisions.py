@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.operators.curation import screen_lines, to_gold, to_quarantine, to_silver
+from labourlake.operators.curation import screen_lines, to_gold, to_people, to_quarantine, to_silver
 from labourlake.operators.line_audits import count_lines
 from labourlake.operators.manifests import manifest_claims
 from labourlake.operators.releases import find_releases, newest, release_lines, revision_status
 from labourlake.operators.revisions import diff_lines, rate_impact
 from labourlake.plans.ingestion import current_manifests, record_manifests
-from labourlake.plans.inputs import read_codebook, read_layouts
+from labourlake.inputs import read_codebook, read_layouts
 from labourlake.plans.layers import write_gold, write_silver
 from labourlake.session import cached, concurrently
 from labourlake.sources.lake import Lake
@@ -59,9 +59,12 @@ def refresh_revised_periods(spark: SparkSession, data_dir: str, output_dir: str
     if keeps_bronze:
         target.bronze.replace(files, lines)
     with cached(screen_lines(lines, layouts)) as screened:
-        silver = to_silver(screened, codebook)
-        rebuilt = [(target.silver, silver), (target.quarantine, to_quarantine(screened)), (target.gold, to_gold(silver))]
-        concurrently(spark, [partial(table.replace, files, rows) for table, rows in rebuilt])
+        replacements = [
+            partial(target.silver.replace, files, to_silver(screened, codebook)),
+            partial(target.gold.replace, files, to_gold(to_people(screened))),
+            partial(target.quarantine.replace, files, to_quarantine(screened)),
+        ]
+        concurrently(spark, replacements)
     record_manifests(source, target, due)
 
     after = target.gold.read().groupBy(*FILE).agg(

@@ -12,7 +12,7 @@ from labourlake.functions.weights import rate_measures
 from labourlake.ml.classifiers import LOGISTIC
 from labourlake.plans.analysis import describe_gold
 from labourlake.plans.ingestion import ingest_releases, new_run_id
-from labourlake.plans.inputs import read_codebook, read_layouts
+from labourlake.inputs import read_codebook, read_layouts
 from labourlake.plans.layers import write_gold, write_silver
 from labourlake.plans.training import train_logistic_model
 from labourlake.sources.lake import Lake

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from decimal import Decimal
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,13 +28,15 @@ from labourlake.ml.classifiers import (
 )
 from labourlake.ml.encoding import Encoding, Features
 from labourlake.ml.linear import INTERCEPT
-from labourlake.ml.metrics import HEADLINE_MEASURES, OUTCOMES, evaluate, log_loss
+from labourlake.ml.metrics import HEADLINE_MEASURES, OUTCOMES, evaluate
 from labourlake.ml.split import Split, fold, hold_out
+from labourlake.ml.tuning import cross_validate
 from labourlake.operators.grouping import rank_variables
-from labourlake.plans.inputs import read_workers
+from labourlake.inputs import read_workers
 from labourlake.session import concurrently
 from labourlake.sources.lake import Lake
 from labourlake.sources.small import Schema, collect_small, local_table
+from labourlake.sources.storage import new_folder
 from labourlake.variables import (
     CATEGORICAL_FEATURES,
     FEATURES,
@@ -62,7 +65,7 @@ _METRICS = {
     **dict.fromkeys([*HEADLINE_MEASURES, "auc"], "double"),
     "chosen": "boolean",
 }
-_TUNING = {"c": "decimal(4,3)", "scored_rows": "bigint", "log_loss": "double", "accuracy": "double", "chosen": "boolean"}
+_TUNING = {"c": "double", "scored_rows": "bigint", "log_loss": "double", "accuracy": "double", "chosen": "boolean"}
 _OUT_OF_TIME = {
     **dict.fromkeys(PERIOD, "int"),
     **_SIZES,
@@ -84,6 +87,13 @@ def skipped(spark: SparkSession, schema: Schema) -> DataFrame:
     return local_table(spark, schema)
 
 
+def _decimal_type(values: Iterable[float]) -> str:
+    """The narrowest decimal type that holds each of `values` as it is written."""
+    numbers = [Decimal(str(value)) for value in values]
+    scale = max(0, *[-number.as_tuple().exponent for number in numbers])
+    return f"decimal({len(str(int(max(numbers)))) + scale},{scale})"
+
+
 def _stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -142,7 +152,7 @@ def train_logistic_model(
 
     Every row repeats the `test_accuracy`. With nothing to learn from, there is a notice and no row.
     """
-    model_path = model_path or Lake.for_output(spark, None).path(f"models/{LOGISTIC}")
+    model_path = model_path or new_folder(spark, LOGISTIC)
     scored = _train_and_score(read_workers(spark, data_dir, **{target: "int"}), LOGISTIC, model_path, target)
     (accuracy,) = scored.where("split = 'test'").selectExpr(f"avg(CAST(prediction = {target} AS INT))").first()
     logger.info("Test accuracy of the model in %s: %s", model_path, accuracy)
@@ -151,14 +161,12 @@ def train_logistic_model(
 
 def train_random_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save a random forest, and score every worker with it."""
-    model_path = model_path or Lake.for_output(spark, None).path(f"models/{FOREST}")
-    return _train_and_score(read_workers(spark, data_dir), FOREST, model_path)
+    return _train_and_score(read_workers(spark, data_dir), FOREST, model_path or new_folder(spark, FOREST))
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save gradient-boosted trees, and score every worker with them."""
-    model_path = model_path or Lake.for_output(spark, None).path(f"models/{BOOSTING}")
-    return _train_and_score(read_workers(spark, data_dir), BOOSTING, model_path)
+    return _train_and_score(read_workers(spark, data_dir), BOOSTING, model_path or new_folder(spark, BOOSTING))
 
 
 def choose_model(split: Split, target: Lake) -> tuple[str, Classifier, DataFrame] | None:
@@ -228,35 +236,17 @@ def tune_logistic_model(
 ) -> DataFrame:
     """Choose the logistic model's `c` by cross-validated log loss, then refit with it and save the model.
 
-    Only training rows take part, and each fold's encoding is fitted without its held-out rows.
+    Test rows take no part. The smaller `c` wins a tie.
     """
     split = hold_out(read_workers(spark, data_dir))
     with labelled_rows(split.train.withColumn("fold", fold(folds)), split.train_rows, [*FEATURES, "fold"]) as rows:
-        subsets = [rows, *[rows.where(F.col("fold") != number) for number in range(folds)]]
-        training, *rests = concurrently(spark, [partial(TrainingSet.of, subset, ALLOWED) for subset in subsets])
-        if not all(rest.has_both_classes for rest in rests):
-            return skipped(spark, _TUNING)
-
-        def validate(c: float, number: int) -> tuple:
-            scored = fit_logistic(rests[number], c).score(rows.where(F.col("fold") == number))
-            correct = F.count_if(F.col("prediction") == F.col("label"))
-            return (c, *scored.agg(F.count("*"), F.sum(log_loss("label")), correct).first())
-
-        sums = concurrently(spark, [partial(validate, c, number) for c in settings for number in range(folds)])
-        results = (
-            local_table(spark, {"c": "double", "n": "bigint", "loss": "double", "correct": "bigint"}, sums)
-            .groupBy("c")
-            .agg(
-                F.sum("n").alias("scored_rows"),
-                (F.sum("loss") / F.sum("n")).alias("log_loss"),
-                (F.sum("correct") / F.sum("n")).alias("accuracy"),
-            )
-        )
-        best = results.orderBy("log_loss", "c").first().c
-        model_path = model_path or Lake.for_output(spark, None).path(f"models/{LOGISTIC}")
-        fit_logistic(training, best).save(spark, model_path)
-    digits = max(4, len(f"{max(settings):.3f}") - 1)
-    return results.withColumns({"chosen": F.col("c") == best, "c": F.col("c").cast(f"decimal({digits},3)")})
+        if trials := cross_validate(rows, ALLOWED, sorted(settings), folds):
+            best = min(trials, key=lambda trial: trial.log_loss)
+            fit_logistic(TrainingSet.of(rows, ALLOWED), best.c).save(spark, model_path or new_folder(spark, LOGISTIC))
+            report = local_table(spark, _TUNING, [(*trial, trial is best) for trial in trials])
+        else:
+            report = skipped(spark, _TUNING)
+    return report.withColumn("c", F.col("c").cast(_decimal_type(settings)))
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ such limit: Spark splits large text files over many tasks.
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -120,14 +121,13 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def file_of_path(extension: str) -> dict[str, Column]:
+def _file_of_path(extension: str) -> list[Column]:
     """The feed and period in the path of the file being read; null if it is named otherwise."""
-    pattern = rf"/(-?[0-9]+)/[0-9]+/{stem_pattern()}{extension}\z"
-    groups = {"feed_id": 1, "year": 3, "quarter": 2}
-    return {
-        name: F.regexp_extract("_metadata.file_path", pattern, group).try_cast(schemas.FILE[name])
-        for name, group in groups.items()
-    }
+    pattern = rf"/(-?[0-9]+)/[0-9]+/{stem_pattern()}{re.escape(extension)}\z"
+    return [
+        F.regexp_extract("_metadata.file_path", pattern, group).try_cast(schemas.FILE[name]).alias(name)
+        for name, group in {"feed_id": 1, "year": 3, "quarter": 2}.items()
+    ]
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt")
         .select(
-            *[value.alias(name) for name, value in file_of_path(r"\.txt").items()],
+            *_file_of_path(".txt"),
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_modification_time").alias("loaded_at"),
             F.col("_metadata.file_size").alias("file_bytes"),
@@ -177,6 +177,14 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `<name>.manifest.json` files that lie beside the texts, as rows of the manifests table."""
+    if not storage.exists(spark, folder):
+        return local_table(spark, schemas.MANIFESTS)
+    notes = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.manifest.json")
+    return notes.select(*_file_of_path(".manifest.json"), F.col("value").alias("body")).dropna(subset="feed_id")
+
+
 def profile_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per text file under `folder`: its lines, their lengths and its Latin-1 letters, in one pass."""
     accents = F.regexp_replace(F.decode("raw", "ISO-8859-1"), r"[\x00-\x7F]+", "")

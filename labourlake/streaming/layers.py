@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.functions.weights import population
-from labourlake.operators.curation import screen_lines, to_gold, to_quarantine, to_silver
+from labourlake.operators.curation import screen_lines, to_gold, to_people, to_quarantine, to_silver
 from labourlake.operators.manifests import compose_manifests
 from labourlake.operators.releases import newest, release_lines, with_period
-from labourlake.plans.inputs import read_codebook, read_layouts
+from labourlake.inputs import read_codebook, read_layouts
 from labourlake.session import concurrently
 from labourlake.sources import schemas
 from labourlake.sources.archives import inspect_archives
@@ -69,10 +69,9 @@ def stream_bronze_to_gold(
 
     def apply_batch(lines: DataFrame) -> None:
         screened = materialize(screen_lines(lines, layouts))
-        silver = to_silver(screened, codebook)
         additions = [
-            partial(target.silver.append_new, silver, RECORD),
-            partial(target.gold.append_new, to_gold(silver), RECORD),
+            partial(target.silver.append_new, to_silver(screened, codebook), RECORD),
+            partial(target.gold.append_new, to_gold(to_people(screened)), RECORD),
             partial(target.quarantine.append_new, to_quarantine(screened), LINE),
         ]
         concurrently(spark, additions)
