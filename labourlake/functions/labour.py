@@ -12,24 +12,27 @@ YES, NO = 1, 2
 EMPLOYED = 1
 
 # The publisher's job categories.
-FORMAL_CATEGORIES = [1, 3, 5, 7]  # registered employees, military and statutory civil servants
-INFORMAL_CATEGORIES = [2, 4, 6, 10]  # unregistered employees and unpaid family workers
-OWN_BUSINESS_CATEGORIES = [8, 9]  # employers and the self-employed
-JOB_CATEGORIES = sorted(FORMAL_CATEGORIES + INFORMAL_CATEGORIES + OWN_BUSINESS_CATEGORIES)
+FORMAL_CATEGORIES = (1, 3, 5, 7)  # registered employees, military and statutory civil servants
+INFORMAL_CATEGORIES = (2, 4, 6, 10)  # unregistered employees and unpaid family workers
+OWN_BUSINESS_CATEGORIES = (8, 9)  # employers and the self-employed
+JOB_CATEGORIES = FORMAL_CATEGORIES + INFORMAL_CATEGORIES + OWN_BUSINESS_CATEGORIES
+
+EXCLUSION_REASONS = ("not_employed", "bad_category")
+
+
+def _among(column: str, codes: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(f'{code:d}' for code in sorted(codes))})"
 
 
 def is_worker() -> Column:
     """True for employed people with a valid job category; false or null for all others."""
-    return (F.col("employment") == EMPLOYED) & F.col("job_category").isin(JOB_CATEGORIES)
+    return F.expr(f"employment = {EMPLOYED} AND {_among('job_category', JOB_CATEGORIES)}")
 
 
 def exclusion_reason() -> Column:
-    """Why a person is no worker: 'not_employed' or 'bad_category'. Null for workers."""
-    return (
-        F.when(is_worker(), None)
-        .when(F.col("employment") == EMPLOYED, "bad_category")
-        .otherwise("not_employed")
-    )
+    """Why a person is no worker: the first of EXCLUSION_REASONS that applies. Null for workers."""
+    not_employed, bad_category = EXCLUSION_REASONS
+    return F.when(is_worker(), None).when(F.col("employment") == EMPLOYED, bad_category).otherwise(not_employed)
 
 
 def informal() -> Column:
@@ -37,19 +40,18 @@ def informal() -> Column:
 
     People with their own business are formal only if it is known to be registered.
     """
-    category = F.col("job_category")
-    unregistered = ~F.col("registered").eqNullSafe(YES)
-    return (
-        F.when(category.isin(FORMAL_CATEGORIES), 0)
-        .when(category.isin(INFORMAL_CATEGORIES), 1)
-        .when(category.isin(OWN_BUSINESS_CATEGORIES), unregistered.cast("int"))
+    return F.expr(
+        f"""CASE
+            WHEN {_among("job_category", FORMAL_CATEGORIES)} THEN 0
+            WHEN {_among("job_category", INFORMAL_CATEGORIES)} THEN 1
+            WHEN {_among("job_category", OWN_BUSINESS_CATEGORIES)} THEN IF(registered = {YES}, 0, 1)
+        END"""
     )
 
 
 def informal_proxy() -> Column:
     """The simpler target: 1 for people who pay no social security, 0 for those who do."""
-    contributes = F.col("contributes")
-    return F.when(contributes == NO, 1).when(contributes == YES, 0)
+    return F.expr(f"CASE contributes WHEN {NO} THEN 1 WHEN {YES} THEN 0 END")
 
 
 def region() -> Column:
@@ -59,4 +61,4 @@ def region() -> Column:
 
 def without_special_codes(codes: Mapping[str, Sequence[int]] = SPECIAL_CODES) -> dict[str, Column]:
     """Replacements for `withColumns` that turn each variable's "not declared" codes into null."""
-    return {name: F.when(~F.col(name).isin(*special), F.col(name)) for name, special in codes.items()}
+    return {name: F.expr(f"IF({_among(name, special)}, NULL, {name})") for name, special in codes.items()}

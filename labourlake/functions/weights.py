@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from labourlake.variables import TARGET, WEIGHT_TYPE
 
+# The type of a sum of weights. Sums of sums are cast back to it, so that arithmetic stays exact.
+WEIGHT_SUM_TYPE = "decimal(25,8)"
+
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient as a double; null where the denominator is zero."""

@@ -35,6 +35,9 @@ class Features:
         return [*self.numeric, *self.categorical]
 
 
+ALLOWED = Features()
+
+
 @dataclass(frozen=True)
 class Encoding:
     """Each categorical feature's codes with their training counts, and each numeric feature's mean.
@@ -96,7 +99,9 @@ class Encoding:
     def slot_numbers(self) -> Column:
         """The numbers of a row's slots in rising order. A code unseen in training has none."""
         numbers = {slot: str(number) for number, slot in enumerate(self.slots)}
-        own = [lookup(name, {code: numbers[name, code] for code in codes}, "NULL") for name, codes in self.counts.items()]
+        own = [
+            lookup(name, {code: numbers[name, code] for code in codes}, "NULL") for name, codes in self.counts.items()
+        ]
         return F.expr(f"array_compact(CAST(array({', '.join(own)}) AS ARRAY<INT>))")
 
     def imputed(self) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labourlake.functions.weights import ratio
@@ -38,6 +38,10 @@ def outcome_counts(target: str = TARGET) -> list[Column]:
     return [F.count_if(case).alias(name) for name, case in zip(OUTCOMES, cases)]
 
 
+def _class_counts() -> list[Column]:
+    return [F.count_if(F.col(TARGET) == 1).alias("positives"), F.count_if(F.col(TARGET) == 0).alias("negatives")]
+
+
 def measures(*names: str) -> dict[str, Column]:
     """The named measures, computed from outcome counts; null where a denominator is 0."""
     return {name: ratio(*map(F.expr, _MEASURES[name])) for name in names}
@@ -70,9 +74,7 @@ def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     the right order, ties counting half. It follows from how many formal workers lie below each
     distinct score, so no pairs are formed and no scores are binned.
     """
-    cells = scored.groupBy(*by, "score").agg(
-        F.count_if(F.col(TARGET) == 1).alias("positives"), F.count_if(F.col(TARGET) == 0).alias("negatives")
-    )
+    cells = scored.groupBy(*by, "score").agg(*_class_counts())
     positives, negatives, predicted = F.col("positives"), F.col("negatives"), predicts_informal()
     cases = [(predicted, positives), (predicted, negatives), (~predicted, positives), (~predicted, negatives)]
     ordered_pairs = F.sum(positives * (F.col("negatives_before") + negatives / 2))
@@ -95,20 +97,22 @@ def sweep_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     nearest = F.rint(F.col("score") * 100).cast("int")
     # The least threshold that a score does not exceed. From there on it predicts formal.
     turning_point = nearest + (F.col("score") > nearest / 100).cast("int")
-    turning = scored.groupBy(*by, turning_point.alias("threshold_pct")).agg(
-        F.struct(F.count_if(F.col(TARGET) == 1).alias("positives"), F.count_if(F.col(TARGET) == 0).alias("negatives")).alias("turned")
+    turning = (
+        scored.groupBy(*by, turning_point.alias("point"))
+        .agg(*_class_counts())
+        .groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct("point", F.struct("positives", "negatives")))).alias("at"))
     )
+    # From here on, a group is a map of at most 101 entries and then 101 rows.
     group = Window.partitionBy(*by)
     so_far = group.orderBy("threshold_pct")
+    by_f1 = group.orderBy(F.desc_nulls_last("f1"), "threshold_pct")
 
-    def count(side: str, window) -> Column:
-        return F.coalesce(F.sum(F.try_element_at("turned", F.col("threshold_pct"))[side]).over(window), F.lit(0))
+    def count(side: str, window: WindowSpec) -> Column:
+        return F.sum(F.expr(f"coalesce(try_element_at(at, threshold_pct).{side}, 0)")).over(window)
 
-    by_f1 = group.orderBy(F.desc_nulls_last("f1"), "threshold_pct")
     return (
-        turning.groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("threshold_pct", "turned"))).alias("turned"))
-        .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+        turning.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
         .select(
             *by,
             "threshold_pct",

@@ -94,6 +94,27 @@ def with_inputs(workers: DataFrame, *extra: str) -> DataFrame:
     return workers.withColumn("inputs", F.expr(f"struct({', '.join([*FEATURES, *extra])})"))
 
 
+def class_shares(
+    workers: DataFrame, classify: Callable[[Batch], Iterable[np.ndarray]], classes: Sequence[int]
+) -> list[np.ndarray]:
+    """The share of all workers in each class, for several classifications in one pass.
+
+    `classify` gives each worker's class numbers, and `classes` says how many each classification
+    has. Only that many counts are collected, whatever the number of workers.
+    """
+    if not classes:
+        return []
+
+    def count(batch: Batch) -> list[np.ndarray]:
+        counts = np.concatenate([np.bincount(found, minlength=n) for found, n in zip(classify(batch), classes)])
+        return [np.flatnonzero(counts), counts[counts > 0]]
+
+    cells = map_batches(workers, count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(sum(classes))
+    totals[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return [counts / max(counts.sum(), 1) for counts in np.split(totals, np.cumsum(classes)[:-1])]
+
+
 def _shapley_weights(size: int) -> np.ndarray:
     """Shapley values of reaching a leaf, by [worker's pattern, feature, background row's pattern].
 
@@ -136,9 +157,12 @@ class TreeModel:
                 leaves.append(Leaf(row.leaf_value, conditions))
         return cls(leaves)
 
-    def conditions_on(self, name: str) -> list[Condition]:
-        """The distinct tests that the model makes on a feature."""
-        return list(dict.fromkeys(leaf.conditions[name] for leaf in self.leaves if name in leaf.conditions))
+    def breakpoints(self, name: str) -> list[float]:
+        """Rising values of a feature, from −∞. No test's outcome changes from one until the next."""
+        tests = [leaf.conditions[name] for leaf in self.leaves if name in leaf.conditions]
+        spans = [(test.low, test.high) for test in tests]
+        spans += [(code, code) for test in tests for code in test.codes or ()]
+        return sorted({-math.inf, *(edge for low, high in spans for edge in (low, math.nextafter(high, math.inf)))})
 
     def output(self, batch: Batch) -> np.ndarray:
         """Each worker's sum of leaf values."""
@@ -171,7 +195,11 @@ class TreeModel:
         sizes = [len(leaf.conditions) for leaf in self.leaves]
         if max(sizes, default=0) > MAX_FEATURES_PER_LEAF:
             raise ValueError(f"A leaf may test at most {MAX_FEATURES_PER_LEAF} different features.")
-        shares = self._pattern_shares(workers)
+
+        def patterns(batch: Batch) -> Iterator[np.ndarray]:
+            return (pattern for _, pattern in self._patterns(batch))
+
+        shares = class_shares(workers, patterns, [1 << size for size in sizes])
         weights = {size: _shapley_weights(size) for size in set(sizes)}
         tables = [(leaf.value * weights[size] @ share).T for leaf, size, share in zip(self.leaves, sizes, shares)]
         baseline = sum(leaf.value * share[-1] for leaf, share in zip(self.leaves, shares))
@@ -202,20 +230,3 @@ class TreeModel:
                     met[name, condition] = condition.holds(batch[name]).astype(np.uint16)
                 pattern |= met[name, condition] << bit
             yield leaf, pattern
-
-    def _pattern_shares(self, workers: DataFrame) -> list[np.ndarray]:
-        """For each leaf, the share of all workers that show each pattern."""
-        if not self.leaves:
-            return []
-        widths = [1 << len(leaf.conditions) for leaf in self.leaves]
-
-        def count(batch: Batch) -> list[np.ndarray]:
-            patterns = zip(self._patterns(batch), widths)
-            counts = np.concatenate([np.bincount(pattern, minlength=width) for (_, pattern), width in patterns])
-            return [np.flatnonzero(counts), counts[counts > 0]]
-
-        # At most MAX_LEAVES times 2^MAX_FEATURES_PER_LEAF cells, whatever the number of workers.
-        found = map_batches(workers, count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n")).toArrow()
-        totals = np.zeros(sum(widths))
-        totals[found[0].to_numpy()] = found[1].to_numpy()
-        return [counts / max(counts.sum(), 1) for counts in np.split(totals, np.cumsum(widths)[:-1])]

@@ -1,5 +1,6 @@
 """How a tree model's predictions respond when a single feature is changed."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -7,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourlake.functions.weights import ratio
-from labourlake.ml.trees import Batch, TreeModel, map_batches, with_inputs
-from labourlake.operators.grouping import by_code, rank_variables
-from labourlake.sources.small import collect_small, ddl, local_table
+from labourlake.ml.trees import Batch, TreeModel, class_shares, map_batches, with_inputs
+from labourlake.operators.grouping import rank_variables
+from labourlake.sources.small import ddl, local_table
 from labourlake.variables import FEATURES, TARGET
 
 _EFFECT_SUMS = {
@@ -51,19 +52,18 @@ def attribute_effects(workers: DataFrame, model: TreeModel, codes: Mapping[str,
 
 
 def _value_shares(workers: DataFrame, model: TreeModel) -> dict[str, dict[float, float]]:
-    """Per feature, one value for each set that the model cannot tell apart, with the set's share."""
-    counts = by_code(workers, FEATURES, []).groupBy("variable", "code").count()
-    rows = sorted(collect_small(counts, "distinct feature values"), key=lambda row: (row.code is None, row.code))
-    shares = {}
-    for name in FEATURES:
-        own = [row for row in rows if row.variable == name]
-        values = np.array([row.code for row in own], dtype=float)
-        outcomes = [condition.holds(values) for condition in model.conditions_on(name)]
-        total, stand_ins, shares[name] = sum(row["count"] for row in own), {}, {}
-        for index, row in enumerate(own):
-            value = stand_ins.setdefault(tuple(outcome[index] for outcome in outcomes), row.code)
-            shares[name][value] = shares[name].get(value, 0.0) + row["count"] / total
-    return shares
+    """Per feature: null and one value from each range that the model treats alike, with their shares."""
+    # NumPy sorts NaN last, so null becomes a range of its own.
+    starts = {name: [*model.breakpoints(name), math.nan] for name in FEATURES}
+
+    def ranges(batch: Batch) -> list[np.ndarray]:
+        return [np.searchsorted(starts[name], batch[name], side="right") - 1 for name in FEATURES]
+
+    shares = class_shares(with_inputs(workers), ranges, [len(starts[name]) for name in FEATURES])
+    return {
+        name: {value: share for value, share in zip(starts[name], of_feature) if share > 0}
+        for name, of_feature in zip(FEATURES, shares)
+    }
 
 
 def scrambling_losses(workers: DataFrame, model: TreeModel) -> DataFrame:

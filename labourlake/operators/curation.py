@@ -9,7 +9,16 @@ from labourlake.functions.labour import informal, informal_proxy, is_worker, reg
 from labourlake.operators.codebook import add_labels
 from labourlake.operators.decoding import Layouts, parse_fields
 from labourlake.sources import schemas
-from labourlake.variables import FILE, LABELLED_VARIABLES, LINE, PERSON_VARIABLES, PROXY_TARGET, RECORD, SPECIAL_CODES, TARGET
+from labourlake.variables import (
+    FILE,
+    LABELLED_VARIABLES,
+    LINE,
+    PERSON_VARIABLES,
+    PROXY_TARGET,
+    RECORD,
+    SPECIAL_CODES,
+    TARGET,
+)
 
 
 def record_id() -> Column:
@@ -61,11 +70,11 @@ def to_quarantine(screened: DataFrame) -> DataFrame:
 
 
 def to_gold(people: DataFrame, *keep: str) -> DataFrame:
-    """The workers among typed respondents or Silver rows, with features, target and lineage."""
+    """The workers among typed respondents or Silver rows, with features, targets, lineage and `keep`."""
     missing_ids = {"respondent_id", "record_id"} - set(people.columns)
     added = {name: F.lit(None).cast(schemas.GOLD[name]) for name in missing_ids}
-    workers = standardise(people.where(is_worker()))
-    return workers.withColumns({**added, TARGET: informal(), PROXY_TARGET: informal_proxy()}).selectExpr(*schemas.GOLD, *keep)
+    added |= {TARGET: informal(), PROXY_TARGET: informal_proxy()}
+    return standardise(people.where(is_worker())).withColumns(added).selectExpr(*schemas.GOLD, *keep)
 
 
 def workers_in_lines(lines: DataFrame, layouts: Layouts, variables: Sequence[str]) -> DataFrame:

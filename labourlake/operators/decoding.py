@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from labourlake.functions.periods import Period
 from labourlake.sources.small import collect_small, local_table
-from labourlake.variables import LINE, PERIOD, PERSON_TYPES, WEIGHT_TYPE
+from labourlake.variables import LINE, PERIOD, PERSON_TYPES, SPECIAL_CODES, WEIGHT_TYPE
 
 # A record repeats its period. These columns keep that apart from the period of its file.
 OWN_PERIOD = {"record_year": "year", "record_quarter": "quarter"}
 FIELD_TYPES = {**dict.fromkeys(OWN_PERIOD, "int"), **PERSON_TYPES}
+FIELD_STATES = ["absent", "blank", "unreadable", "special", "valid"]
 
 MAX_PERIODS = 4_000
 _PERIOD_LAYOUT = dict.fromkeys([*PERIOD, "layout_no", "record_length"], "int")
@@ -110,11 +111,15 @@ class Layouts:
         return literals[0] if len(set(literals)) == 1 else f"get(array({', '.join(literals)}), layout_no)"
 
 
-def field_value(column: str) -> Column:
-    """The value of a cut field: ASCII digits that fit its type, for the weight also with a fraction."""
+def _value(column: str) -> str:
     kind = FIELD_TYPES[column]
     fraction = r"(\.[0-9]{1,8})?" if kind == WEIGHT_TYPE else ""
-    return F.expr(rf"IF({column} RLIKE r'\A[0-9]+{fraction}\z', try_cast({column} AS {kind}), NULL)")
+    return rf"IF({column} RLIKE r'\A[0-9]+{fraction}\z', try_cast({column} AS {kind}), NULL)"
+
+
+def field_value(column: str) -> Column:
+    """The value of a cut field: ASCII digits that fit its type, for the weight also with a fraction."""
+    return F.expr(_value(column))
 
 
 def parse_fields(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -128,4 +133,17 @@ def parse_fields(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def is_unreadable(column: str) -> Column:
     """Whether a cut field holds something, but no value; null if it is absent."""
-    return F.expr(f"{column} != ''") & field_value(column).isNull()
+    return F.expr(f"{column} != '' AND {_value(column)} IS NULL")
+
+
+def field_state(column: str) -> Column:
+    """The position in FIELD_STATES of the first state that describes a cut field."""
+    is_special = " OR ".join(f"{_value(column)} = {code:d}" for code in SPECIAL_CODES.get(column, []))
+    tests = [f"{column} IS NULL", f"{column} = ''", f"{_value(column)} IS NULL", is_special or "false", "true"]
+    return F.expr(f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in enumerate(tests))} END")
+
+
+def reads_as_one_of(column: str, codes: Sequence[int]) -> Column:
+    """1 if a cut field's value is one of `codes`, else 0. This needs no parsing."""
+    choices = "|".join(str(code) for code in codes if code >= 0)
+    return F.expr(rf"IF({column} RLIKE r'\A0*(?:{choices})\z', 1, 0)" if choices else "0")

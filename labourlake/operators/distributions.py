@@ -7,10 +7,10 @@ values in one place.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from labourlake.functions.weights import informal_weight, population, ratio, total_weight
+from labourlake.functions.weights import WEIGHT_SUM_TYPE, informal_weight, population, ratio, total_weight
 from labourlake.operators.grouping import OVERALL, by_code, by_value
 from labourlake.operators.quantiles import first_to_reach, interpolated_quantile, running_totals
 from labourlake.sources.small import local_table
@@ -105,7 +105,7 @@ def describe_weighted(workers: DataFrame, measures: Sequence[str], by: str) -> D
         .agg(
             F.when(F.grouping(by) == 1, OVERALL).otherwise(by).alias("scope"),
             F.sum("workers").alias("workers"),
-            F.sum("weight").cast("decimal(25,8)").alias("weight"),
+            F.sum("weight").cast(WEIGHT_SUM_TYPE).alias("weight"),
         )
         .withColumn("moment", F.col("weight").cast("double") * F.col("value"))
     )
@@ -128,6 +128,11 @@ def sketch_weighted_quantiles(
     """
     bucket = F.floor(F.log(measure) / math.log(BUCKET_GROWTH)).alias("bucket")
     group = Window.partitionBy(*by)
+    so_far = group.orderBy("bucket")
+
+    def weight_over(window: WindowSpec) -> Column:
+        return F.sum("weight").over(window).cast(WEIGHT_SUM_TYPE)
+
     return (
         workers.where(f"{measure} > 0 AND weight > 0")
         .groupBy(*by, bucket)
@@ -136,8 +141,7 @@ def sketch_weighted_quantiles(
             F.sum("weight").alias("weight"),
             (F.min(measure) / 2 + F.max(measure) / 2).alias("value"),
         )
-        .withColumn("weight_total", F.sum("weight").over(group).cast("decimal(25,8)"))
-        .withColumn("weight_before", F.sum("weight").over(group.orderBy("bucket")).cast("decimal(25,8)") - F.col("weight"))
+        .withColumns({"weight_total": weight_over(group), "weight_before": weight_over(so_far) - F.col("weight")})
         .groupBy(*by)
         .agg(
             F.sum("workers").alias("workers"),

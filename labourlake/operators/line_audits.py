@@ -6,22 +6,31 @@ shuffles raw bytes.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.functions.labour import exclusion_reason
+from labourlake.functions.labour import EXCLUSION_REASONS, exclusion_reason
 from labourlake.functions.weights import ratio
 from labourlake.operators.curation import record_id
-from labourlake.operators.decoding import FIELD_TYPES, OWN_PERIOD, Layouts, field_value, is_unreadable, parse_fields
+from labourlake.operators.decoding import (
+    FIELD_STATES,
+    FIELD_TYPES,
+    OWN_PERIOD,
+    Layouts,
+    field_state,
+    field_value,
+    is_unreadable,
+    parse_fields,
+    reads_as_one_of,
+)
 from labourlake.operators.grouping import by_code
 from labourlake.operators.manifests import manifest_claims
 from labourlake.sources.text_files import text_checksums
-from labourlake.variables import CODED_VARIABLES, FILE, LINE, PERIOD, PERSON_VARIABLES, RECORD, SPECIAL_CODES
+from labourlake.variables import CODED_VARIABLES, FILE, LINE, PERIOD, PERSON_VARIABLES, RECORD
 
 SHIFTS = (-2, -1, 0, 1, 2)
-FIELD_STATES = ["absent", "blank", "unreadable", "special", "valid"]
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
@@ -71,7 +80,7 @@ def account_for_rows(lines: DataFrame, manifests: DataFrame, layouts: Layouts) -
         "bad_length": F.sum(F.when(~in_silver, F.col("lines"))),
         "duplicate_records": F.sum(F.when(in_silver, F.col("lines") - 1)),
         "silver_rows": F.count_if(in_silver),
-        **{name: F.count_if(F.col("fate") == name) for name in ("not_employed", "bad_category", "gold_rows")},
+        **{name: F.count_if(F.col("fate") == name) for name in (*EXCLUSION_REASONS, "gold_rows")},
     }
     return (
         records.groupBy(*FILE)
@@ -125,36 +134,33 @@ def find_column_shifts(
 
     `shifts` must include 0. Ties go to the shift nearest 0, then to the negative one.
     """
-    patterns = {name: "|".join(str(code) for code in valid_codes.get(name, []) if code >= 0) for name in CODED_VARIABLES}
-    matches = [rf"IF({name} RLIKE r'\A0*(?:{codes})\z', 1, 0)" for name, codes in patterns.items() if codes]
+    matches = [reads_as_one_of(name, valid_codes.get(name, [])) for name in CODED_VARIABLES]
     tried = layouts.full_length(lines).withColumn("shift", F.explode(F.lit(list(shifts))))
     hits = (
         layouts.cut(tried, CODED_VARIABLES, "shift")
-        .selectExpr(*LINE, "shift", f"{' + '.join(matches) or 0} AS hits")
+        .select(*LINE, "shift", reduce(add, matches).alias("hits"))
         .distinct()
         .groupBy(*FILE, "shift")
         .agg(F.count("*").alias("line_count"), F.sum("hits").alias("hits"))
     )
-    return hits.groupBy(*FILE, "line_count").agg(
-        F.max(F.when(F.col("shift") == 0, F.col("hits"))).alias("hits_unshifted"),
-        F.min_by("shift", F.struct(-F.col("hits"), F.abs("shift"), "shift")).alias("best_shift"),
-        F.max("hits").alias("hits_best"),
-    ).withColumn("shifted", F.col("best_shift") != 0)
+    return (
+        hits.groupBy(*FILE, "line_count")
+        .agg(
+            F.max(F.when(F.col("shift") == 0, F.col("hits"))).alias("hits_unshifted"),
+            F.min_by("shift", F.struct(-F.col("hits"), F.abs("shift"), "shift")).alias("best_shift"),
+            F.max("hits").alias("hits_best"),
+        )
+        .withColumn("shifted", F.col("best_shift") != 0)
+    )
 
 
 def count_null_causes(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Per period and person variable, the distinct lines in each of FIELD_STATES."""
-    absent, blank, unreadable, special, valid = range(len(FIELD_STATES))
-
-    def state(name: str):
-        text, value = F.col(name), field_value(name)
-        found = F.when(text.isNull(), absent).when(text == "", blank).when(value.isNull(), unreadable)
-        if name in SPECIAL_CODES:
-            found = found.when(value.isin(SPECIAL_CODES[name]), special)
-        return found.otherwise(valid).alias(name)
-
-    states = layouts.cut_distinct(lines, PERSON_VARIABLES).select(*PERIOD, *map(state, PERSON_VARIABLES))
-    return by_code(states, PERSON_VARIABLES, PERIOD).groupBy(*PERIOD, "variable").agg(
-        F.count("*").alias("line_count"),
-        *[F.count_if(F.col("code") == code).alias(name) for code, name in enumerate(FIELD_STATES)],
+    fields = layouts.cut_distinct(lines, PERSON_VARIABLES)
+    states = fields.withColumns({name: field_state(name) for name in PERSON_VARIABLES})
+    counts = [F.count_if(F.col("code") == number).alias(state) for number, state in enumerate(FIELD_STATES)]
+    return (
+        by_code(states, PERSON_VARIABLES, PERIOD)
+        .groupBy(*PERIOD, "variable")
+        .agg(F.count("*").alias("line_count"), *counts)
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labourlake.operators.grouping import join_groups
@@ -20,7 +20,7 @@ def running_totals(cells: DataFrame, keys: Sequence[str], order: str, amounts: S
     # Spark samples the bounds of the ranges anew in every job, so they are fixed by writing them.
     ranged = materialize(cells.repartitionByRange(*keys, order).withColumn("range_no", F.spark_partition_id()))
 
-    def total(name: str, window=None) -> Column:
+    def total(name: str, window: WindowSpec | None = None) -> Column:
         # Sums of sums would widen a decimal until Spark gives up fraction digits.
         return (F.sum(name) if window is None else F.sum(name).over(window)).cast(kinds[name])
 

@@ -1,6 +1,6 @@
 """What republished files would change, measured before they are loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlake.functions.weights import informal_weight, ratio, total_weight
@@ -41,7 +41,7 @@ def rate_impact(old_lines: DataFrame, new_lines: DataFrame, replaced: DataFrame,
     )
     new = file_totals(new_lines).withColumns({"before": F.lit(False), "after": F.lit(True)})
 
-    def total(name: str, state: str):
+    def total(name: str, state: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col(state), F.col(name))), F.lit(0))
 
     states = ["before", "after"]

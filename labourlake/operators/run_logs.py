@@ -126,18 +126,19 @@ def freshness_by_feed(lines: DataFrame, run_log: DataFrame, load_log: DataFrame)
 def service_levels(lines: DataFrame, manifests: DataFrame, run_log: DataFrame, load_log: DataFrame) -> DataFrame:
     """Per feed, the `value` of each service indicator that has data, and whether its goal is `met`."""
     distinct_lines = F.coalesce(F.col("total_rows") - F.col("repeated_rows"), F.lit(0))
+    surplus = F.col("repeated_rows") + F.col("duplicate_records")
     of_data = (
         duplicates_by_file(lines)
         .join(manifest_claims(manifests), FILE, "full")
         .groupBy("feed_id")
         .agg(
-            ratio(F.sum(F.col("repeated_rows") + F.col("duplicate_records")), F.sum("total_rows")).alias("duplicate_rate"),
+            ratio(F.sum(surplus), F.sum("total_rows")).alias("duplicate_rate"),
             F.sum(F.abs(F.col("manifest_lines").cast("double") - distinct_lines)).alias("unexplained_lines"),
         )
     )
-    one_period = [F.min(name) == F.max(name) for name in PERIOD]
-    scopes = load_log.groupBy("run_id").agg((one_period[0] & one_period[1]).alias("one_quarter"))
-    quarter_seconds = F.when(F.col("ok") & F.col("one_quarter"), seconds_between("started_at", "ended_at"))
+    one_year, one_quarter = (F.min(name) == F.max(name) for name in PERIOD)
+    scopes = load_log.groupBy("run_id").agg((one_year & one_quarter).alias("one_period"))
+    quarter_seconds = F.when(F.col("ok") & F.col("one_period"), seconds_between("started_at", "ended_at"))
     of_runs = (
         summarise_runs(run_log)
         .join(scopes, "run_id", "left")

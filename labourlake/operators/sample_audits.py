@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlake.functions.lookups import NULL_STAND_IN
@@ -26,7 +26,7 @@ def estimate_profiles(workers: DataFrame, column_sets: Mapping[str, Sequence[str
     The overall figure merges the periods' HyperLogLog sketches, so the workers are read once.
     """
 
-    def sketch(columns: Sequence[str]):
+    def sketch(columns: Sequence[str]) -> Column:
         # Spark's hashes skip nulls, which would confuse (null, 1) with (1, null).
         values = ", ".join(f"coalesce({name}, {NULL_STAND_IN})" for name in columns)
         return F.hll_sketch_agg(F.expr(f"xxhash64({values})"), SKETCH_BITS)

@@ -36,6 +36,7 @@ REPORT_DIMENSIONS = (
     "tenure",
     "household_role",
 )
+INCOME_PERCENTILES = (10, 50, 90, 99)
 BIN_WIDTHS = {"age": 5, "weekly_hours": 5, "income_usual": 500}
 
 
@@ -71,8 +72,8 @@ def informality_by_income_decile(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_weighted_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate income percentiles of formal and informal workers for every state and quarter."""
-    groups = [*PERIOD, "state", TARGET]
-    return distributions.sketch_weighted_quantiles(read_workers(spark, data_dir), "income_usual", groups, (10, 50, 90, 99))
+    workers, groups = read_workers(spark, data_dir), [*PERIOD, "state", TARGET]
+    return distributions.sketch_weighted_quantiles(workers, "income_usual", groups, INCOME_PERCENTILES)
 
 
 def informality_report(

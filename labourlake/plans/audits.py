@@ -99,6 +99,8 @@ def proxy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_audits.compare_with_proxy(read_workers(spark, data_dir))
 
 
-def group_balance(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("sex", "race", "region")) -> DataFrame:
+def group_balance(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("sex", "race", "region")
+) -> DataFrame:
     """Measure which groups of workers the sample over- or under-represents."""
     return sample_audits.measure_balance(read_workers(spark, data_dir), dimensions)

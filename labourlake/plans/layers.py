@@ -1,7 +1,6 @@
 """Building Silver and Gold, and accounting for every row on the way."""
 
 import logging
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -10,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.functions.labour import exclusion_reason
+from labourlake.functions.labour import EXCLUSION_REASONS, exclusion_reason, is_worker
 from labourlake.functions.periods import Period, in_periods, periods_of
 from labourlake.functions.weights import rate_measures
 from labourlake.operators.codebook import find_orphans
@@ -22,7 +21,6 @@ from labourlake.inputs import read_codebook, read_layouts
 from labourlake.session import cached, concurrently
 from labourlake.sources.lake import Lake
 from labourlake.sources.small import collect_small, local_table
-from labourlake.sources.storage import materialize
 from labourlake.sources.table import Table, group_by_folder
 from labourlake.variables import CODED_VARIABLES, FILE, LINE, PERIOD, PROXY_TARGET
 
@@ -48,6 +46,23 @@ def _log_counts(lake: Lake, layer: str, counts: RowCounts) -> None:
     lake.row_counts.append(local_table(lake.spark, lake.row_counts.schema, [row]))
 
 
+def _count_screened(screened: DataFrame) -> RowCounts:
+    rules = {
+        "no_layout": "IF(reason = 'no_layout', bronze_rows, 0)",
+        "bad_length": "IF(reason = 'bad_length', bronze_rows, 0)",
+        "duplicate": "IF(reason IS NULL, bronze_rows - 1, 0)",
+    }
+    amounts = ["bronze_rows", "IF(reason IS NULL, 1, 0)", *rules.values()]
+    rows_in, rows_out, *dropped = screened.selectExpr(*[f"coalesce(sum({rows}), 0)" for rows in amounts]).first()
+    return RowCounts(rows_in, rows_out, dict(zip(rules, dropped)))
+
+
+def _count_exclusions(people: DataFrame) -> RowCounts:
+    excluded = [F.count_if(exclusion_reason() == reason) for reason in EXCLUSION_REASONS]
+    rows_in, rows_out, *dropped = people.agg(F.count("*"), F.count_if(is_worker()), *excluded).first()
+    return RowCounts(rows_in, rows_out, dict(zip(EXCLUSION_REASONS, dropped)))
+
+
 def write_silver(
     lines: DataFrame, layouts: Layouts, codebook: DataFrame, target: Lake, periods: Sequence[Period] | None = None
 ) -> RowCounts:
@@ -63,12 +78,7 @@ def write_silver(
             table.replace_periods(periods, rows)
 
     with cached(screen_lines(lines, layouts)) as screened:
-        tally = screened.groupBy("reason").agg(F.count("*"), F.sum("bronze_rows")).collect()
-        behind = Counter({reason: bronze_rows for reason, _, bronze_rows in tally})
-        records = sum(distinct for reason, distinct, _ in tally if reason is None)
-        dropped = {"no_layout": behind["no_layout"], "bad_length": behind["bad_length"], "duplicate": behind[None] - records}
-        counts = RowCounts(behind.total(), records, dropped)
-
+        counts = _count_screened(screened)
         orphans = find_orphans(to_people(screened), codebook, [*CODED_VARIABLES, "region"])
         writes = [
             partial(store, target.silver, to_silver(screened, codebook)),
@@ -82,10 +92,8 @@ def write_silver(
 
 def write_gold(people: DataFrame, target: Lake) -> RowCounts:
     """Replace Gold by the workers among `people` and log the row counts."""
-    tally = people.groupBy(exclusion_reason()).count()
-    reasons, _ = concurrently(target.spark, [tally.collect, partial(target.gold.overwrite, to_gold(people))])
-    found = Counter(dict(reasons))
-    counts = RowCounts(found.total(), found[None], {name: found[name] for name in ("not_employed", "bad_category")})
+    actions = [partial(_count_exclusions, people), partial(target.gold.overwrite, to_gold(people))]
+    counts, _ = concurrently(target.spark, actions)
     _log_counts(target, "gold", counts)
     return counts
 
@@ -93,8 +101,8 @@ def write_gold(people: DataFrame, target: Lake) -> RowCounts:
 def deduplicate_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite Bronze without rows that repeat another in every column; `raw` is returned as its hash."""
     source, target = Lake(spark, data_dir).bronze, Lake.for_output(spark, output_dir).bronze
-    distinct = source.read().distinct()
-    target.overwrite(group_by_folder(materialize(distinct) if target.is_same(source) else distinct))
+    write = target.rewrite if target.is_same(source) else target.overwrite
+    write(group_by_folder(source.read().distinct()))
     return target.read().select(*LINE, "source_file", "loaded_at", F.sha2("raw", 256).alias("raw_sha256"))
 
 

@@ -81,7 +81,8 @@ def _run_logged(lake: Lake, run_id: int, stage: str, work: Callable[[], Outcome]
         ended = datetime.now(UTC)
         seconds = (ended - started).total_seconds()
         logger.info("Run %d: %s ended after %.1f s: %s", run_id, stage, seconds, failure or outcome)
-        row = (run_id, ALL_FEEDS, stage, started, ended, not failure, failure, seconds, outcome.rows_in, outcome.rows_out)
+        counts = (outcome.rows_in, outcome.rows_out)
+        row = (run_id, ALL_FEEDS, stage, started, ended, failure is None, failure, seconds, *counts)
         lake.run_log.append(local_table(lake.spark, lake.run_log.schema, [row]))
 
     logger.info("Run %d: %s started", run_id, stage)

@@ -5,16 +5,15 @@ weights on the same 80% of the workers, and give the same result every time.
 """
 
 import logging
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
-from decimal import Decimal
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labourlake.inputs import read_workers
 from labourlake.ml.classifiers import (
     BOOSTING,
     FITTERS,
@@ -23,81 +22,43 @@ from labourlake.ml.classifiers import (
     Classifier,
     TrainingSet,
     fit_forest,
-    fit_logistic,
     labelled_rows,
 )
-from labourlake.ml.encoding import Encoding, Features
-from labourlake.ml.linear import INTERCEPT
+from labourlake.ml.encoding import ALLOWED, Encoding, Features
 from labourlake.ml.metrics import HEADLINE_MEASURES, OUTCOMES, evaluate
-from labourlake.ml.split import Split, fold, hold_out
-from labourlake.ml.tuning import cross_validate
+from labourlake.ml.split import Split, hold_out
 from labourlake.operators.grouping import rank_variables
-from labourlake.inputs import read_workers
 from labourlake.session import concurrently
 from labourlake.sources.lake import Lake
-from labourlake.sources.small import Schema, collect_small, local_table
+from labourlake.sources.small import Schema, local_table
 from labourlake.sources.storage import new_folder
-from labourlake.variables import (
-    CATEGORICAL_FEATURES,
-    FEATURES,
-    INCOMES,
-    NUMERIC_FEATURES,
-    PERIOD,
-    PERSON,
-    PROTECTED,
-    TARGET,
-)
+from labourlake.variables import FEATURES, NUMERIC_FEATURES, PERSON, PROTECTED, TARGET
 
 logger = logging.getLogger(__name__)
 
-ALLOWED = Features()
-LEAKAGE_TRIALS = {
-    "allowed": ALLOWED,
-    "with_income": Features(numeric=[*NUMERIC_FEATURES, *INCOMES], allow_leakage=True),
-    "with_target_inputs": Features(categorical=[*CATEGORICAL_FEATURES, "job_category", "registered"], allow_leakage=True),
-}
-
-_SIZES = {"train_rows": "bigint", "test_rows": "bigint"}
 _METRICS = {
     "model": "string",
-    **_SIZES,
-    **dict.fromkeys(OUTCOMES, "bigint"),
+    **dict.fromkeys(["train_rows", "test_rows", *OUTCOMES], "bigint"),
     **dict.fromkeys([*HEADLINE_MEASURES, "auc"], "double"),
     "chosen": "boolean",
 }
-_TUNING = {"c": "double", "scored_rows": "bigint", "log_loss": "double", "accuracy": "double", "chosen": "boolean"}
-_OUT_OF_TIME = {
-    **dict.fromkeys(PERIOD, "int"),
-    **_SIZES,
-    **dict.fromkeys(["actual_rate", "predicted_rate", "accuracy", "auc"], "double"),
-}
-_LEAKAGE = {
-    "feature_set": "string",
-    "variables": "int",
-    "test_rows": "bigint",
-    **dict.fromkeys(["accuracy", "auc", "auc_gain"], "double"),
-}
-_TERMS = {"variable": "string", "code": "int", "workers": "bigint", "coefficient": "double", "odds_ratio": "double"}
 _IMPORTANCES = {"variable": "string", "train_rows": "bigint", "protected": "boolean", "importance": "double"}
 
 
+class Choice(NamedTuple):
+    """The model that won a comparison, and the metrics of all that took part."""
+
+    name: str
+    classifier: Classifier
+    metrics: DataFrame
+
+
 def skipped(spark: SparkSession, schema: Schema) -> DataFrame:
     """Give notice that there was nothing to learn from, and return a job's result without rows."""
     logger.warning("No model was trained: the data is empty, lacks the target or has only one class.")
     return local_table(spark, schema)
 
 
-def _decimal_type(values: Iterable[float]) -> str:
-    """The narrowest decimal type that holds each of `values` as it is written."""
-    numbers = [Decimal(str(value)) for value in values]
-    scale = max(0, *[-number.as_tuple().exponent for number in numbers])
-    return f"decimal({len(str(int(max(numbers)))) + scale},{scale})"
-
-
-def _stack(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 @contextmanager
 def _training_set(split: Split, target: str = TARGET) -> Iterator[TrainingSet]:
     with labelled_rows(split.train, split.train_rows, FEATURES, target) as rows:
@@ -169,35 +130,34 @@ def train_gradient_boosting(spark: SparkSession, data_dir: str, model_path: str
     return _train_and_score(read_workers(spark, data_dir), BOOSTING, model_path or new_folder(spark, BOOSTING))
 
 
-def choose_model(split: Split, target: Lake) -> tuple[str, Classifier, DataFrame] | None:
+def choose_model(split: Split, target: Lake) -> Choice | None:
     """Fit all three models, write their test scores and metrics, and save the one with the best AUC.
 
-    Returns its name, the saved model and the metrics; None without both classes in training.
+    There is no choice without both classes in training.
     """
-    spark = target.spark
     with _training_set(split) as training:
         if not training.has_both_classes:
             return None
-        fitted = dict(zip(FITTERS, concurrently(spark, [partial(fit, training) for fit in FITTERS.values()])))
-    scores = _stack(
-        model.score(split.test).selectExpr(*PERSON, f"'{name}' model", TARGET, "score") for name, model in fitted.items()
-    )
+        fitted = dict(zip(FITTERS, concurrently(target.spark, [partial(fit, training) for fit in FITTERS.values()])))
+    scores = [
+        classifier.score(split.test).select(*PERSON, F.lit(name).alias("model"), TARGET, "score")
+        for name, classifier in fitted.items()
+    ]
+    written = target.publish("test_scores", reduce(DataFrame.union, scores))
+
     is_best = F.row_number().over(Window.orderBy(F.desc_nulls_last("auc"), "model")) == 1
-    sizes = {"train_rows": F.lit(split.train_rows), "test_rows": F.lit(split.test_rows)}
+    verdict = {"train_rows": F.lit(split.train_rows), "test_rows": F.lit(split.test_rows), "chosen": is_best}
     table = target.table("model_metrics", _METRICS)
-    table.overwrite(evaluate(target.publish("test_scores", scores), ["model"]).withColumns({**sizes, "chosen": is_best}))
+    table.overwrite(evaluate(written, ["model"]).withColumns(verdict))
     metrics = table.read()
     name = metrics.where("chosen").first().model
-    return name, fitted[name].save(spark, target.path("models/chosen")), metrics
+    return Choice(name, fitted[name].save(target.spark, target.path("models/chosen")), metrics)
 
 
 def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare logistic regression, a random forest and gradient boosting on one split, and keep the best."""
     choice = choose_model(hold_out(read_workers(spark, data_dir)), Lake.for_output(spark, output_dir))
-    if choice is None:
-        return skipped(spark, _METRICS)
-    _, _, metrics = choice
-    return metrics
+    return choice.metrics if choice else skipped(spark, _METRICS)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,89 +167,3 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         importances = fit_forest(training).importances() if training.size else dict.fromkeys(FEATURES, 0.0)
     rows = [(name, split.train_rows, name in PROTECTED, share) for name, share in importances.items()]
     return local_table(spark, _IMPORTANCES, rows).select("*", rank_variables("importance"))
-
-
-def weighted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a weighted logistic model on all workers and give each factor's odds ratio, other things equal.
-
-    A code's ratio is against its feature's most frequent code, and a numeric feature's is per unit.
-    """
-    workers = read_workers(spark, data_dir).where("weight > 0").withColumn("weight", F.col("weight").cast("double"))
-    with labelled_rows(workers, workers.count(), [*FEATURES, "weight"]) as rows:
-        training = TrainingSet.of(rows, ALLOWED)
-        if not training.has_both_classes:
-            return skipped(spark, _TERMS)
-        encoding = training.encoding.without_base_codes()
-        # Coefficients of rare codes settle later than scores do, hence the tighter tolerance.
-        model = fit_logistic(replace(training, encoding=encoding), weightCol="weight", tol=1e-7).linear()
-    terms = [(name, code, encoding.counts[name][code], model.code_terms[name][code]) for name, code in encoding.slots]
-    terms += [(name, None, training.size, value) for name, value in {**model.slopes, INTERCEPT: model.intercept}.items()]
-    return local_table(spark, _TERMS, [(*term, math.exp(term[-1])) for term in terms])
-
-
-def tune_logistic_model(
-    spark: SparkSession,
-    data_dir: str,
-    model_path: str | None = None,
-    settings: Sequence[float] = (0.001, 0.01, 0.1, 1.0),
-    folds: int = 5,
-) -> DataFrame:
-    """Choose the logistic model's `c` by cross-validated log loss, then refit with it and save the model.
-
-    Test rows take no part. The smaller `c` wins a tie.
-    """
-    split = hold_out(read_workers(spark, data_dir))
-    with labelled_rows(split.train.withColumn("fold", fold(folds)), split.train_rows, [*FEATURES, "fold"]) as rows:
-        if trials := cross_validate(rows, ALLOWED, sorted(settings), folds):
-            best = min(trials, key=lambda trial: trial.log_loss)
-            fit_logistic(TrainingSet.of(rows, ALLOWED), best.c).save(spark, model_path or new_folder(spark, LOGISTIC))
-            report = local_table(spark, _TUNING, [(*trial, trial is best) for trial in trials])
-        else:
-            report = skipped(spark, _TUNING)
-    return report.withColumn("c", F.col("c").cast(_decimal_type(settings)))
-
-
-def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each year with a logistic model of all years before it, and measure it quarter by quarter."""
-    workers = read_workers(spark, data_dir)
-    sizes = dict(collect_small(workers.groupBy("year").count(), "years"))
-    with labelled_rows(workers, sum(sizes.values()), [*FEATURES, "year"]) as rows:
-
-        def score_year(year: int) -> DataFrame | None:
-            training = TrainingSet.of(rows.where(F.col("year") < year), ALLOWED)
-            if not training.has_both_classes:
-                return None
-            scored = fit_logistic(training).score(workers.where(F.col("year") == year))
-            return scored.selectExpr(*PERIOD, f"{training.size}L train_rows", TARGET, "score")
-
-        years = concurrently(spark, [partial(score_year, year) for year in sorted(sizes)[1:]])
-    if not (scored_years := [scored for scored in years if scored is not None]):
-        return skipped(spark, _OUT_OF_TIME)
-    size = F.col("positives") + F.col("negatives")
-    return (
-        evaluate(_stack(scored_years), [*PERIOD, "train_rows"])
-        .withColumns({"test_rows": size, "actual_rate": F.col("positives") / size, "predicted_rate": F.col("mean_score")})
-        .select(*_OUT_OF_TIME)
-    )
-
-
-def leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much incomes or the target's own inputs would inflate the metrics if they were let in."""
-    log_incomes = {name: F.when(F.col(name) >= 0, F.log1p(name)) for name in INCOMES}
-    split = hold_out(read_workers(spark, data_dir).withColumns(log_incomes))
-    columns = sorted({name for features in LEAKAGE_TRIALS.values() for name in features.names})
-    with labelled_rows(split.train, split.train_rows, columns) as rows:
-        trainings = concurrently(spark, [partial(TrainingSet.of, rows, trial) for trial in LEAKAGE_TRIALS.values()])
-        if not trainings[0].has_both_classes:
-            return skipped(spark, _LEAKAGE)
-        models = concurrently(spark, [partial(fit_logistic, training) for training in trainings])
-    scores = _stack(
-        model.score(split.test).selectExpr(f"'{name}' feature_set", f"{len(features.names)} variables", TARGET, "score")
-        for (name, features), model in zip(LEAKAGE_TRIALS.items(), models)
-    )
-    allowed_auc = F.max(F.when(F.col("feature_set") == "allowed", F.col("auc"))).over(Window.partitionBy())
-    return (
-        evaluate(scores, ["feature_set", "variables"])
-        .withColumns({"test_rows": F.col("positives") + F.col("negatives"), "auc_gain": F.col("auc") - allowed_auc})
-        .select(*_LEAKAGE)
-    )

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as it knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,6 +21,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, without those that Spark's readers skip. A missing folder has none."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        names = (status.getPath().getName() for status in file_system.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from the root, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,21 +23,22 @@ MAX_FOLDERS_PER_WRITE = 5_000_000
 
 
 def _partition_value(name: str) -> Column:
-    return F.expr(f"feed_id DIV {FEEDS_PER_FOLDER}") if name == "feed_block" else F.col(name)
+    return F.expr(f"feed_id DIV {FEEDS_PER_FOLDER}" if name == "feed_block" else name)
 
 
 def group_by_folder(rows: DataFrame, partition_by: Sequence[str] = BY_FILE) -> DataFrame:
     """Bring the rows of each folder together. Spark splits large folders and merges small ones."""
     values = {name: _partition_value(name) for name in partition_by}
-    return rows.withColumns(values).hint("rebalance", *partition_by).select(rows.columns)
+    return rows.withColumns(values).hint("rebalance", *partition_by).selectExpr(*rows.columns)
 
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet file or folder. It reads as empty until something is written there.
 
-    Partial replacement uses Spark's dynamic partition overwrite: new files are staged first, so a
-    job that fails leaves the old rows in place. One job writes a table at a time.
+    A partitioned table is replaced by Spark's dynamic partition overwrite: new files are staged
+    first, so a job that fails leaves the old rows in place. One job writes a table at a time. Keys
+    that are matched must include the columns that decide a row's folder.
 
     A `wide` table's rows are too large to shuffle just for tidy files, so its writers call
     `group_by_folder` themselves, at the point where the data is smallest.
@@ -82,15 +83,15 @@ class Table:
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys`, read only from the folders where they can be."""
-        files = self._files()
-        if not files:
-            return local_table(self.spark, self.schema)
-        stored = self._scan_folders(self._folders_of(keys) & set(files.values()))
-        return join_groups(stored, keys, keys.columns, "left_semi")
+        folders = self._folders_of(keys) if self._has_folders() else []
+        return join_groups(self._scan_folders(folders), keys, keys.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(rows, "overwrite")
+        """Make `rows` the whole table, whatever was there. They must not be read from it."""
+        if self.is_complete() and self._is_partitioned():
+            self.rewrite(rows)
+        else:
+            self._write(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
@@ -118,53 +119,60 @@ class Table:
 
         if initial is not None:
             self.overwrite(merged(initial))
-        elif not (files := self._files()):
-            self.overwrite(rows)
-        elif folders := self._folders_of(keys):
-            stored = self._scan_folders(folders & set(files.values()))
-            self._swap_folders(merged(stored), files, lambda folder: folder in folders)
+        else:
+            folders = self._folders_of(keys) if self._has_folders() else []
+            self._swap_folders(folders, merged(self._scan_folders(folders)))
 
     def replace_periods(self, periods: Iterable[Period], rows: DataFrame) -> None:
         """Make `rows` the whole content of `periods`, without reading or touching any other."""
-        prefixes = tuple(f"year={year}/quarter={quarter}/" for year, quarter in periods)
-        if files := self._files():
-            self._swap_folders(rows, files, lambda folder: f"{folder}/".startswith(prefixes))
-        else:
-            self.overwrite(rows)
+        tops = [(f"year={year}", f"quarter={quarter}") for year, quarter in periods]
+        self._swap_folders([folder for top in tops for folder in self._folders_below(*top)], rows)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of a partitioned table. They may be read from it."""
+        self._swap_folders(self._folders_below() if self._has_folders() else [], rows)
 
     def _scan(self, *paths: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema)).options(**options)
         return reader.parquet(*paths).selectExpr(*self.schema)
 
-    def _scan_folders(self, folders: set[str]) -> DataFrame:
-        if not folders:
-            return local_table(self.spark, self.schema)
-        return self._scan(*[f"{self.path}/{name}" for name in sorted(folders)], basePath=self.path)
-
-    def _files(self) -> dict[str, str]:
-        """Each stored data file with the partition folder that holds it."""
-        files = {}
-        for file in self._scan(self.path).inputFiles() if self.exists() else []:
-            levels = file.split("/")[-1 - len(self.partition_by) : -1]
-            if not levels or [level.split("=")[0] for level in levels] != list(self.partition_by):
-                raise ValueError(f"{self.path} is not partitioned for partial writes.")
-            files[file] = "/".join(levels)
-        return files
-
-    def _folders_of(self, keys: DataFrame) -> set[str]:
-        levels = [F.concat(F.lit(f"{name}="), _partition_value(name)) for name in self.partition_by]
-        folders = keys.select(F.concat_ws("/", *levels)).distinct()
-        return {row[0] for row in collect_small(folders, "folders", MAX_FOLDERS_PER_WRITE)}
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(*folders, basePath=self.path) if folders else local_table(self.spark, self.schema)
+
+    def _is_partitioned(self) -> bool:
+        """Whether the table is meant to be partitioned, and nothing else is stored at its path."""
+        names = storage.entries(self.spark, self.path)
+        return bool(self.partition_by) and all(name.startswith(f"{self.partition_by[0]}=") for name in names)
 
-    def _swap_folders(
-        self, rows: DataFrame, files: dict[str, str], is_replaced: Callable[[str], bool]
-    ) -> None:
+    def _has_folders(self) -> bool:
+        if not self._is_partitioned():
+            raise ValueError(f"{self.path} is not partitioned for partial writes; write to a new lake first.")
+        return any(storage.entries(self.spark, self.path))
+
+    def _folders_of(self, keys: DataFrame) -> list[str]:
+        """The stored folders that rows with these keys belong in."""
+        levels = [F.concat(F.lit(f"{name}="), _partition_value(name)) for name in self.partition_by]
+        wanted = collect_small(keys.select(F.concat_ws("/", *levels)).distinct(), "folders", MAX_FOLDERS_PER_WRITE)
+        return [folder for (name,) in wanted if storage.exists(self.spark, folder := f"{self.path}/{name}")]
+
+    def _folders_below(self, *levels: str) -> list[str]:
+        """The stored folders whose path within the table starts with `levels`."""
+        folder = "/".join([self.path, *levels])
+        if len(levels) == len(self.partition_by):
+            return [folder]
+        return [found for name in storage.entries(self.spark, folder) for found in self._folders_below(*levels, name)]
+
+    def _swap_folders(self, folders: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows` in place of all that `folders` hold."""
+        if not self._has_folders():
+            self._write(rows, "overwrite")
+            return
+        old_files = {folder: next(storage.entries(self.spark, folder), None) for folder in folders}
         self._write(rows, "overwrite", overwrite_mode="dynamic")
-        # Dynamic overwrite passes over a folder that gets no rows, so those are emptied one by one.
-        passed_over = {files[file] for file in self._files() if file in files}
-        nothing = local_table(self.spark, self.schema).drop(*self.partition_by)
-        for folder in filter(is_replaced, passed_over):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        # Dynamic overwrite passes over a folder that gets no rows, which shows in an old file staying.
+        for folder, old_file in old_files.items():
+            if old_file and storage.exists(self.spark, f"{folder}/{old_file}"):
+                local_table(self.spark, self.schema).drop(*self.partition_by).write.parquet(folder, mode="overwrite")
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()])

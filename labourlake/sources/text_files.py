@@ -191,9 +191,8 @@ def profile_text_files(spark: SparkSession, folder: str) -> DataFrame:
     # A line gives one row per distinct accent, at least one, and its length is on the first.
     rows = (
         _scan(spark, folder)
-        .select(*FILE, "file_bytes", "split_start", "read_order", F.length("raw").alias("length"), accents.alias("accents"))
-        .select("*", F.posexplode(F.array_distinct(F.split("accents", ""))).alias("position", "accent"))
-        .withColumn("length", F.when(F.col("position") == 0, F.col("length")))
+        .select("*", F.posexplode(F.array_distinct(F.split(accents, ""))).alias("position", "accent"))
+        .withColumn("length", F.when(F.col("position") == 0, F.length("raw")))
     )
     files = rows.groupBy(*FILE, "file_bytes").agg(
         F.count("length").alias("line_count"),

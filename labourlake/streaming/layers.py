@@ -39,9 +39,8 @@ def stream_release_upserts(
         inspected = inspect_archives(with_period(archives))
         landed = materialize(inspected.withColumns({"error": error, "loaded_at": F.current_timestamp()}))
         good, bad = landed.where("error IS NULL"), landed.where("error IS NOT NULL")
-        concurrently(
-            spark, [partial(releases.append_new, good, [*FILE, "url"]), partial(rejected.append_new, bad, ["error", "url"])]
-        )
+        releases.append_new(good, [*FILE, "url"])
+        rejected.append_new(bad, ["error", "url"])
         winners = materialize(good.join(newest(releases.read_matching(good.select(*FILE))), "url", "left_semi"))
         target.bronze.replace(winners.select(*FILE), release_lines(archives, winners))
         target.manifests.upsert(compose_manifests(winners), FILE)
@@ -81,4 +80,5 @@ def stream_bronze_to_gold(
     in_gold = target.gold.read().groupBy(*FILE).agg(
         F.count("*").alias("gold_rows"), F.sum(TARGET).alias("informal_rows"), population()
     )
-    return target.silver.read().groupBy(*FILE).agg(F.count("*").alias("silver_rows")).join(in_gold, FILE, "left").fillna(0)
+    in_silver = target.silver.read().groupBy(*FILE).agg(F.count("*").alias("silver_rows"))
+    return in_silver.join(in_gold, FILE, "left").fillna(0)

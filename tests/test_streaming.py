@@ -60,7 +60,8 @@ def assert_current_releases(spark, result, lake, output):
     assert by_hand.bronze(output) == {file: lines_of(row["text"]) for file, (row, _) in current.items() if row["text"]}
     notes = read_manifests(spark, output).select(*FILE, "source_url", "sha256", "line_count")
     assert_rows(notes, [(*row[:4], *row[5:7]) for row in expected])
-    rejected = [(row["url"], row["error"] or "bad_name") for row in by_hand.archives(lake) if row["error"] or not row["file"]]
+    unusable = [row for row in by_hand.archives(lake) if row["error"] or not row["file"]]
+    rejected = [(row["url"], row["error"] or "bad_name") for row in unusable]
     assert_rows(spark.read.parquet(f"{output}/rejected_releases.parquet").select("url", "error"), rejected)
 
 

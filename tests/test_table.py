@@ -1,5 +1,6 @@
 """Writing tables in ways that are safe to repeat, and keeping small things small."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -58,9 +59,10 @@ def test_replacing_periods_empties_those_without_rows(table, rows):
 
 def test_failed_replacement_keeps_the_old_rows(table):
     failing = table.read().withColumn("note", F.when(F.col("quarter") == 2, F.raise_error("lost")).otherwise("x"))
-    with pytest.raises(Exception, match="lost"):
-        table.replace_periods([(2024, 1), (2024, 2)], failing)
-    assert_rows(table.read(), STORED)
+    for write in (partial(table.replace_periods, [(2024, 1), (2024, 2)]), table.overwrite):
+        with pytest.raises(Exception, match="lost"):
+            write(failing)
+        assert_rows(table.read(), STORED)
 
 
 def test_upsert_and_append_new_match_null_keys(table, rows):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labourlake.inputs import read_workers
 from labourlake.ml.classifiers import Classifier
 from labourlake.ml.split import fold, hold_out
-from labourlake.plans import training
+from labourlake.plans import studies, training
 from labourlake.sources.lake import Lake
 from labourlake.variables import CATEGORICAL_FEATURES, FEATURES, INCOMES, NUMERIC_FEATURES
 from tests.support import by_hand
@@ -66,7 +66,8 @@ def test_training_is_skipped_without_two_classes(spark, tmp_path, output, caplog
 @pytest.mark.parametrize("train", [training.train_random_forest, training.train_gradient_boosting])
 def test_tree_models_depend_on_the_training_features_alone(spark, odd_lake, tmp_path, output, train):
     first = train(spark, odd_lake, output)
-    assert first.where("score BETWEEN 0 AND 1 AND prediction = INT(score > 0.5)").count() == len(by_hand.workers(odd_lake))
+    well_formed = first.where("score BETWEEN 0 AND 1 AND prediction = INT(score > 0.5)")
+    assert well_formed.count() == len(by_hand.workers(odd_lake))
     expected = rows_of(first.where("split = 'train'"))
 
     is_test = F.col("split") == "test"
@@ -79,6 +80,14 @@ def test_tree_models_depend_on_the_training_features_alone(spark, odd_lake, tmp_
     assert second.where("score IS NULL").isEmpty()
 
 
+def test_a_model_is_never_saved_over_other_data(spark, tmp_path):
+    people = [respondent(number, job_category=1 + number % 2, age=number) for number in range(10)]
+    lake = write_lake(spark, tmp_path, respondents=people)
+    with pytest.raises(ValueError, match="other than a model"):
+        training.train_logistic_model(spark, lake, model_path=lake)
+    assert len(by_hand.workers(lake)) == 10
+
+
 def test_forest_importances_find_the_strong_features(spark, medium_lake):
     found = training.forest_feature_importance(spark, medium_lake).toPandas().set_index("variable").sort_values("rank")
     assert sorted(found.index) == sorted(FEATURES) and list(found["rank"]) == list(range(1, 17))
@@ -93,7 +102,7 @@ def test_odds_ratios_reach_the_weighted_optimum(spark, any_lake):
     inputs = design(workers, workers, NUMERIC_FEATURES, CATEGORICAL_FEATURES).drop(columns=bases)
     exact = exact_coefficients(inputs, workers.informal, weights=(workers.weight / workers.weight.mean()).to_numpy())
 
-    found = training.weighted_odds_ratios(spark, any_lake).collect()
+    found = studies.weighted_odds_ratios(spark, any_lake).collect()
     assert len(found) == len(exact)
     for row in found:
         term = (row.variable, str(row.code))
@@ -112,12 +121,12 @@ def test_features_that_never_vary_get_no_odds(spark, tmp_path):
     workers = by_hand.workers(lake)
     inputs = design(workers, workers, [], ["sex"]).drop(columns=[("sex", "1")])
     exact = exact_coefficients(inputs, workers.informal, weights=(workers.weight / workers.weight.mean()).to_numpy())
-    for row in training.weighted_odds_ratios(spark, lake).collect():
+    for row in studies.weighted_odds_ratios(spark, lake).collect():
         assert row.coefficient == pytest.approx(exact.get((row.variable, str(row.code)), 0), abs=0.001)
 
 
 def test_tuning_matches_exact_cross_validation_and_saves_the_winner(spark, small_lake, output):
-    found = training.tune_logistic_model(spark, small_lake, output, settings=(1.0, 0.001, 0.1), folds=2)
+    found = studies.tune_logistic_model(spark, small_lake, output, settings=(1.0, 0.001, 0.1), folds=2)
     assert dict(found.dtypes)["c"] == "decimal(4,3)"
     train = split_workers(spark, small_lake).query("split == 'train'")
     trials = found.orderBy("log_loss").collect()
@@ -126,7 +135,8 @@ def test_tuning_matches_exact_cross_validation_and_saves_the_winner(spark, small
         scores = [exact_scores(train[train.fold != number], train, float(row.c)) for number in (0, 1)]
         held_out = np.where(train.fold == 0, *scores)
         assert row.scored_rows == len(train)
-        assert row.log_loss == pytest.approx(-np.log(np.where(train.informal, held_out, 1 - held_out)).mean(), abs=0.001)
+        losses = -np.log(np.where(train.informal, held_out, 1 - held_out))
+        assert row.log_loss == pytest.approx(losses.mean(), abs=0.001)
         assert row.accuracy == pytest.approx(accuracy(train, held_out), abs=0.005)
 
     saved = Classifier.load(spark, output).score(read_workers(spark, small_lake)).toPandas().set_index("respondent_id")
@@ -135,7 +145,7 @@ def test_tuning_matches_exact_cross_validation_and_saves_the_winner(spark, small
 
 def test_each_year_is_scored_by_the_years_before_it(spark, small_lake):
     workers = by_hand.workers(small_lake)
-    found = training.out_of_time_validation(spark, small_lake).collect()
+    found = studies.out_of_time_validation(spark, small_lake).collect()
     assert sorted(row[:2] for row in found) == [(year, quarter) for year in (2021, 2022) for quarter in (1, 2, 3, 4)]
     for row in found:
         train, test = workers[workers.year < row.year], workers.query(f"year == {row.year} & quarter == {row.quarter}")
@@ -148,8 +158,12 @@ def test_barred_columns_inflate_the_metrics(spark, any_lake):
     workers = split_workers(spark, any_lake)
     workers[INCOMES] = np.log1p(workers[INCOMES].where(workers[INCOMES] >= 0))
     train, test = workers[workers.split == "train"], workers[workers.split == "test"]
-    found = {row.feature_set: row for row in training.leakage_check(spark, any_lake).collect()}
-    additions = {"allowed": ([], []), "with_income": (INCOMES, []), "with_target_inputs": ([], ["job_category", "registered"])}
+    found = {row.feature_set: row for row in studies.leakage_check(spark, any_lake).collect()}
+    additions = {
+        "allowed": ([], []),
+        "with_income": (INCOMES, []),
+        "with_target_inputs": ([], ["job_category", "registered"]),
+    }
     for name, (numeric, categorical) in additions.items():
         scores = exact_scores(train, test, 1.0, NUMERIC_FEATURES + numeric, CATEGORICAL_FEATURES + categorical)
         assert found[name][1:3] == (16 + len(numeric + categorical), len(test))
