@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labourlake.functions.file_names import archive_period
 from labourlake.sources import schemas
 from labourlake.sources.archives import inspect_archives, unpack_lines
-from labourlake.sources.table import group_by_folder
+from labourlake.sources.table import file_folder
 from labourlake.variables import FILE
 
 
@@ -40,9 +40,7 @@ def revision_status() -> Column:
 
 
 def release_lines(archives: DataFrame, releases: DataFrame) -> DataFrame:
-    """The Bronze lines of `releases`, which name a file, `url`, `source_file` and `loaded_at`.
-
-    Archives move to their tasks while they are still compressed; the lines are never shuffled.
-    """
-    chosen = releases.select(*FILE, "url", "source_file", "loaded_at").join(archives.select("url", "content"), "url")
-    return unpack_lines(group_by_folder(chosen.drop("url"))).select(*schemas.BRONZE)
+    """The Bronze lines of `releases`, which name a file, `url`, `source_file` and `loaded_at`."""
+    labels = releases.select(*FILE, "url", "source_file", "loaded_at")
+    chosen = archives.select("url", "content").join(labels, "url").drop("url")
+    return unpack_lines(chosen, file_folder()).selectExpr(*schemas.BRONZE)

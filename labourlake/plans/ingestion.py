@@ -156,7 +156,7 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     archives = Lake(spark, data_dir).archives.read().select("url", "content")
     target = Lake.for_output(spark, output_dir)
     rejected = target.publish("rejected_archives", inspect_archives(archives).select("url", "error").dropna())
-    lines = target.publish("archive_lines", unpack_lines(archives.join(rejected, "url", "left_anti")))
+    lines = target.publish("archive_lines", unpack_lines(archives.join(rejected, "url", "left_anti"), ["url"]))
     summary = lines.selectExpr("url", "line_no", "length(raw) line_bytes", "sha2(raw, 256) line_sha256")
     return summary.unionByName(rejected, allowMissingColumns=True)
 

@@ -11,15 +11,18 @@ import struct
 import time
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from labourlake.sources import blocks
 
 PIECE_BYTES = 4 << 20
+# So many consecutive blocks of a text go to the same task.
+BLOCKS_PER_PART = 16
 
 _FINDINGS = pa.schema(
     {
@@ -30,6 +33,7 @@ _FINDINGS = pa.schema(
         "seconds": pa.float64(),
     }
 )
+_BLOCKS = pa.schema({"part": pa.int32(), "first_line": pa.int64(), "block": pa.binary()})
 _LINES = pa.schema({"line_no": pa.int64(), "raw": pa.binary()})
 
 # What the standard library raises for cut-off, corrupt, encrypted and unsupported archives.
@@ -64,7 +68,7 @@ def _text_pieces(content: bytes | None) -> Iterator[bytes]:
         raise BadArchive("unreadable") from damage
 
 
-def _findings(content: bytes | None) -> dict:
+def _findings(content: bytes | None) -> Iterator[list]:
     started = time.perf_counter()
     checksum, size, line_feeds, open_line = hashlib.sha256(), 0, 0, False
     try:
@@ -74,53 +78,35 @@ def _findings(content: bytes | None) -> dict:
             line_feeds += piece.count(b"\n")
             open_line = not piece.endswith(b"\n")
     except BadArchive as error:
-        return {"error": str(error)}
-    return {
-        "line_count": line_feeds + open_line,
-        "text_bytes": size,
-        "sha256": checksum.hexdigest(),
-        "seconds": time.perf_counter() - started,
-    }
+        found = (str(error), None, None, None, None)
+    else:
+        found = (None, line_feeds + open_line, size, checksum.hexdigest(), time.perf_counter() - started)
+    yield [[value] for value in found]
 
 
-def split_lines(pieces: Iterable[bytes]) -> Iterator[list[bytes]]:
-    """The lines that each piece of a text completes. Only a line feed ends a line."""
+def whole_lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """A text's pieces regrouped into runs of whole lines, each without its last line feed."""
     unfinished = []
     for piece in pieces:
-        *lines, rest = piece.split(b"\n")
-        if lines:
-            lines[0] = b"".join([*unfinished, lines[0]])
+        finished, line_feed, rest = piece.rpartition(b"\n")
+        if line_feed:
+            yield b"".join([*unfinished, finished])
             unfinished = []
-            yield lines
         unfinished.append(rest)
     if any(unfinished):
-        yield [b"".join(unfinished)]
-
-
-def _side_by_side(left: pa.RecordBatch, right: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch([*left.columns, *right.columns], [*left.schema.names, *right.schema.names])
+        yield b"".join(unfinished)
 
 
-def _inspect_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        findings = [_findings(content.as_py()) for content in batch["content"]]
-        yield _side_by_side(batch.drop_columns("content"), pa.RecordBatch.from_pylist(findings, _FINDINGS))
+def _blocks(content: bytes) -> Iterator[list]:
+    first_line = 1
+    for number, text in enumerate(whole_lines(_text_pieces(content))):
+        yield [[number // BLOCKS_PER_PART], [first_line], [blocks.pack(text)]]
+        first_line += text.count(b"\n") + 1
 
 
-def _unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch.drop_columns("content")
-        for index, content in enumerate(batch["content"]):
-            next_line = 1
-            for lines in split_lines(_text_pieces(content.as_py())):
-                numbers = np.arange(next_line, next_line + len(lines))
-                next_line += len(lines)
-                numbered = pa.record_batch([numbers, pa.array(lines, content.type)], _LINES.names)
-                yield _side_by_side(labels.take(np.full(len(lines), index)), numbered)
-
-
-def _schema_with(archives: DataFrame, added: pa.Schema) -> StructType:
-    return StructType([*archives.drop("content").schema, *from_arrow_schema(added)])
+def _lines(first_line: int, block: bytes) -> Iterator[list]:
+    lines = blocks.unpack(block).split(b"\n")
+    yield [np.arange(first_line, first_line + len(lines)), lines]
 
 
 def inspect_archives(archives: DataFrame) -> DataFrame:
@@ -129,13 +115,18 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
     A good archive is an intact zip with exactly one `.txt` member. It gets that text's
     `line_count`, `text_bytes` and `sha256`, and the `seconds` it took. Any other gets an `error`.
     """
-    return archives.mapInArrow(_inspect_batches, _schema_with(archives, _FINDINGS))
+    return blocks.expand(archives, ["content"], _findings, _FINDINGS)
 
 
-def unpack_lines(archives: DataFrame) -> DataFrame:
+def unpack_lines(archives: DataFrame, together: Sequence[Column | str]) -> DataFrame:
     """One row per line of each archive, with `line_no` and `raw` in place of `content`.
 
+    Texts are shuffled as compressed blocks: a large one is spread over many tasks, and small ones
+    that agree in `together` share a task.
+
     Pass only archives that `inspect_archives` found good. Damage may show only at the end of a
     text, so a bad archive fails the job rather than leave half of its lines behind.
     """
-    return archives.mapInArrow(_unpack_batches, _schema_with(archives, _LINES))
+    packed = blocks.expand(archives, ["content"], _blocks, _BLOCKS)
+    spread = packed.withColumn("part", F.hash(*together, "part")).hint("rebalance", "part").drop("part")
+    return blocks.expand(spread, ["first_line", "block"], _lines, _LINES)

@@ -26,6 +26,11 @@ def _partition_value(name: str) -> Column:
     return F.expr(f"feed_id DIV {FEEDS_PER_FOLDER}" if name == "feed_block" else name)
 
 
+def file_folder() -> list[Column]:
+    """The values that decide which folder of a layer a file's rows go to."""
+    return [_partition_value(name) for name in BY_FILE]
+
+
 def group_by_folder(rows: DataFrame, partition_by: Sequence[str] = BY_FILE) -> DataFrame:
     """Bring the rows of each folder together. Spark splits large folders and merges small ones."""
     values = {name: _partition_value(name) for name in partition_by}
@@ -40,8 +45,8 @@ class Table:
     first, so a job that fails leaves the old rows in place. One job writes a table at a time. Keys
     that are matched must include the columns that decide a row's folder.
 
-    A `wide` table's rows are too large to shuffle just for tidy files, so its writers call
-    `group_by_folder` themselves, at the point where the data is smallest.
+    A `wide` table's rows are too large to shuffle just for tidy files, so its writers bring
+    each folder's rows together themselves, at the point where the data is smallest.
     """
 
     spark: SparkSession

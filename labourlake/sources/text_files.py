@@ -1,8 +1,7 @@
 """Bronze as the publisher's texts: their checksums, and files named `<feed>/<year>/<name>.txt`.
 
-A SHA-256 and a single output file can each be produced only front to back. So the lines of a file
-are sorted into one task, which passes them on batch by batch in constant memory. Reading has no
-such limit: Spark splits large text files over many tasks.
+A text is put together from blocks of a bounded number of lines, which all tasks build. The task
+that hashes or writes a file then takes its blocks one at a time, in constant memory.
 """
 
 import hashlib
@@ -10,12 +9,11 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,14 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from labourlake.functions.file_names import file_prefix, stem_pattern
-from labourlake.sources import schemas, storage
+from labourlake.sources import blocks, schemas, storage
 from labourlake.sources.small import local_table
-from labourlake.variables import FILE, LINE
+from labourlake.variables import FILE
 
 # Spark's text reader drops these three bytes from the start of a file, although in Latin-1 they
 # are ordinary characters. The file's size gives them away.
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
+LINES_PER_BLOCK = 256
+
+_BLOCK = pa.schema({"block": pa.binary()})
 _FILE_FIELDS = {"feed_id": pa.int64(), "year": pa.int32(), "quarter": pa.int32()}
 _CHECKSUMS = pa.schema(
     {**_FILE_FIELDS, "line_count": pa.int64(), "sha256": pa.string(), "unterminated_sha256": pa.string()}
@@ -48,46 +49,46 @@ _SCANNED = {
 
 
 class _Piece(NamedTuple):
-    """Consecutive lines of one file, each with its line feed."""
+    """Consecutive lines of one file, without the last line feed."""
 
     file: tuple[int, int, int]
     line_count: int
-    text: memoryview
+    text: bytes
+
+
+def _as_block(text: bytes) -> Iterator[list]:
+    yield [[blocks.pack(text)]]
 
 
 def _in_text_order(lines: DataFrame) -> DataFrame:
-    return (
-        lines.select(*LINE, "raw")
-        .repartition(*FILE)
-        .dropDuplicates(LINE)
-        .sortWithinPartitions(*LINE)
-        .select(*FILE, F.concat("raw", F.lit(b"\n")).alias("line"))
+    """Each file's distinct lines as blocks that reach one task in order."""
+    # Strings are joined as the bytes they are, so the cast is safe for any encoding.
+    text = F.array_join(F.sort_array("lines")["raw"].cast("array<string>"), "\n").cast("binary")
+    runs = (
+        lines.groupBy(*FILE, F.expr(f"line_no DIV {LINES_PER_BLOCK}").alias("block_no"))
+        .agg(F.collect_set(F.struct("line_no", "raw")).alias("lines"))
+        .select(*FILE, "block_no", F.size("lines").alias("line_count"), text.alias("text"))
     )
+    packed = blocks.expand(runs, ["text"], _as_block, _BLOCK)
+    return packed.repartition(*FILE).sortWithinPartitions(*FILE, "block_no")
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
-    """Arrow keeps a batch's lines back to back, so each file's share is one slice of its buffer."""
     for batch in batches:
-        files = np.column_stack([batch[name].to_numpy() for name in FILE])
-        changes = np.flatnonzero((files[1:] != files[:-1]).any(axis=1)) + 1
-        lines = batch["line"].cast(pa.large_binary())
-        _, offsets, text = lines.buffers()
-        starts = np.frombuffer(offsets, np.int64)[lines.offset :]
-        for first, stop in pairwise([0, *changes.tolist(), len(batch)]):
-            file = tuple(files[first].tolist())
-            yield _Piece(file, stop - first, memoryview(text)[starts[first] : starts[stop]])
+        for row in batch.to_pylist():
+            yield _Piece(tuple(row[name] for name in FILE), row["line_count"], blocks.unpack(row["block"]))
 
 
 def _checksum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file, pieces in groupby(_pieces(batches), attrgetter("file")):
         checksum, line_count = hashlib.sha256(), 0
         for piece in pieces:
-            checksum.update(piece.text[:-1])
+            checksum.update(piece.text)
             unterminated = checksum.hexdigest()
             checksum.update(b"\n")
             line_count += piece.line_count
         row = (*file, line_count, checksum.hexdigest(), unterminated)
-        yield pa.record_batch([[value] for value in row], _CHECKSUMS)
+        yield pa.record_batch([[value] for value in row], schema=_CHECKSUMS)
 
 
 def _write_batches(uri: str, prefix: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,9 +100,9 @@ def _write_batches(uri: str, prefix: str, batches: Iterable[pa.RecordBatch]) ->
         attempt = f"{folder}/.{uuid.uuid4().hex}"
         with file_system.open_output_stream(attempt) as stream:
             for piece in pieces:
-                stream.write(piece.text)
+                stream.writelines([piece.text, b"\n"])
         file_system.move(attempt, f"{folder}/{prefix}_0{quarter}{year}.txt")
-        yield pa.record_batch([[feed_id], [year], [quarter]], _WRITTEN)
+        yield pa.record_batch([[feed_id], [year], [quarter]], schema=_WRITTEN)
 
 
 def text_checksums(lines: DataFrame) -> DataFrame:

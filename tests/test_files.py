@@ -10,12 +10,12 @@ from hypothesis import strategies as st
 
 from labourlake.plans.imports import import_mirror, import_text_files
 from labourlake.plans.ingestion import archive_manifests, ingest_releases, unpack_archives
-from labourlake.sources.archives import PIECE_BYTES, inspect_archives, split_lines, unpack_lines
+from labourlake.sources.archives import PIECE_BYTES, inspect_archives, unpack_lines, whole_lines
 from labourlake.sources.lake import Lake
 from labourlake.sources.small import local_table
 from labourlake.sources.text_files import profile_text_files, text_checksums, write_text_files
 from tests.support import by_hand
-from tests.support.build import manifest, setting, text_of, zipped
+from tests.support.build import bronze_rows, manifest, setting, text_of, write_lake, zipped
 from tests.support.by_hand import lines_of, sha256
 from tests.support.compare import assert_rows
 
@@ -23,14 +23,14 @@ from tests.support.compare import assert_rows
 @settings(database=None)
 @given(st.lists(st.text("a\r\n", max_size=5).map(str.encode)))
 def test_lines_do_not_depend_on_where_pieces_end(pieces):
-    assert [line for lines in split_lines(pieces) for line in lines] == lines_of(b"".join(pieces))
+    assert [line for run in whole_lines(pieces) for line in run.split(b"\n")] == lines_of(b"".join(pieces))
 
 
 def test_a_text_of_many_pieces_comes_out_whole(spark):
     text = b"a\r\nb\rc\n\n" + b"\xe9" * (2 * PIECE_BYTES) + b"\n" + (b"x" * 9_999 + b"\n") * 900 + b"last"
-    archives = local_table(spark, {"content": "binary"}, [[zipped({"a.txt": text})]])
-    assert_rows(inspect_archives(archives).drop("seconds"), [(None, 905, len(text), sha256(text))])
-    assert_rows(unpack_lines(archives), enumerate(lines_of(text), 1))
+    archives = local_table(spark, {"url": "string", "content": "binary"}, [("a", zipped({"a.txt": text}))])
+    assert_rows(inspect_archives(archives).drop("url", "seconds"), [(None, 905, len(text), sha256(text))])
+    assert_rows(unpack_lines(archives, ["url"]).drop("url"), enumerate(lines_of(text), 1))
 
 
 def test_no_damage_to_an_archive_fails_the_job_or_passes_as_another_text(spark):
@@ -66,11 +66,17 @@ def test_archive_manifests(spark, any_lake, output):
     assert datetime.fromisoformat(note["load_timestamp"]).utcoffset() == timedelta(0)
 
 
-def test_checksums_span_batches(spark, odd_lake):
-    texts = {file: text_of(lines) for file, lines in by_hand.bronze(odd_lake).items()}
-    expected = [(*file, text.count(b"\n"), sha256(text), sha256(text[:-1])) for file, text in texts.items()]
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
-        assert_rows(text_checksums(Lake(spark, odd_lake).bronze.read()), expected)
+def test_checksums_span_blocks_and_batches(spark, tmp_path):
+    draw = random.Random(2)
+    files = {(feed_id, 2024, 1): [draw.randbytes(n % 9) for n in range(size)] for feed_id, size in [(1, 3000), (2, 1)]}
+    rows = [row for file, lines in files.items() for row in bronze_rows(file, lines, first_line=-300)]
+    rows += rows[::7] + rows[:1] * 1500
+    draw.shuffle(rows)
+    for half in (rows[::2], rows[1::2]):
+        write_lake(spark, tmp_path, bronze=half)
+    expected = [(*file, len(raw), sha256(text_of(raw)), sha256(text_of(raw)[:-1])) for file, raw in files.items()]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 5):
+        assert_rows(text_checksums(Lake(spark, tmp_path).bronze.read()), expected)
 
 
 def test_text_files_come_back_as_the_same_lines_across_splits(spark, odd_lake, tmp_path, output):
