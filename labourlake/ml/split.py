@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.sources.small import MAX_SMALL_ROWS, collect_small
+from labourlake.sources.small import MAX_SMALL_ROWS
 from labourlake.variables import PERSON
 
 SEED = 42
@@ -45,12 +45,12 @@ def fold(folds: int, seed: int = SEED) -> Column:
 
 
 def hold_out(
-    workers: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED, max_collected: int = MAX_SMALL_ROWS
+    workers: DataFrame, share: Fraction = TEST_SHARE, seed: int = SEED, max_sorted: int = MAX_SMALL_ROWS
 ) -> Split:
     """Make exactly ceil(share·n) of the n workers the test set: those with the lowest tickets.
 
-    Nothing is sorted or shuffled. Counting tickets by their leading bits narrows down where the
-    cut-off lies until few enough are left to look at, and the split is then a plain filter.
+    The workers are never shuffled. Counting tickets by their leading bits narrows down where the
+    cut-off lies until at most `max_sorted` are left to sort, and the split is then a plain filter.
     """
     tickets = workers.select(ticket("split", seed).alias("ticket"))
     total = test_rows = wanted = None
@@ -67,8 +67,8 @@ def hold_out(
                 tickets = tickets.where(leading_bits == bits)
                 break
             wanted -= count
-        if count <= max_collected:
+        if count <= max_sorted:
             break
-    (cut_off,) = sorted(collect_small(tickets, "workers with the same key", max_collected))[wanted - 1]
+    (cut_off,) = tickets.orderBy("ticket").offset(wanted - 1).first()
     part = F.when(ticket("split", seed) <= cut_off, "test").otherwise("train")
     return Split(workers.withColumn("split", part), total - test_rows, test_rows)

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType, TimestampType
 
 from labourlake.functions.weights import WEIGHT_SUM_TYPE, informal_weight, population, ratio, total_weight
 from labourlake.operators.grouping import OVERALL, by_code, by_value
@@ -61,8 +62,10 @@ def describe_categorical(rows: DataFrame, variables: Sequence[str]) -> DataFrame
 def describe(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """One row of unweighted statistics for every variable, also for those that have no values."""
     kinds = [(name, "numeric") for name in numeric] + [(name, "categorical") for name in categorical]
-    found = describe_numeric(rows, numeric).unionByName(
-        describe_categorical(rows, categorical), allowMissingColumns=True
+    # A column of nulls stands in for a kind without variables. It gives no row, but all the columns.
+    rows = rows.withColumn("_nulls", F.lit(None).cast("string"))
+    found = describe_numeric(rows, numeric or ["_nulls"]).unionByName(
+        describe_categorical(rows, categorical or ["_nulls"]), allowMissingColumns=True
     )
     no_codes = F.when(F.col("kind") == "categorical", 0)
     return (
@@ -72,6 +75,21 @@ def describe(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     )
 
 
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """`describe` for a table of any shape, by the types of its columns.
+
+    Numbers are numeric, with NaN counting as null, and so are timestamps, as seconds since 1970.
+    Strings and booleans are categorical, with their values as codes. Other columns are left out.
+    """
+    numeric, categorical = {}, {}
+    for field in rows.schema:
+        if isinstance(field.dataType, NumericType | TimestampType):
+            numeric[field.name] = F.nanvl(F.col(field.name).cast("double"), F.lit(None))
+        elif isinstance(field.dataType, StringType | BooleanType):
+            categorical[field.name] = F.col(field.name).cast("string")
+    return describe(rows.withColumns(numeric | categorical), list(numeric), list(categorical))
+
+
 def describe_quickly(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and measure with values: exact count, extremes and mean, and sketched quartiles."""
     shares = ", ".join(f"{percent / 100}D" for percent in QUARTILES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlake.functions.file_names import DICTIONARY_PATTERN, archive_pattern, archive_period, revision_order
@@ -23,10 +23,20 @@ def archive_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def first_links(pages: DataFrame) -> DataFrame:
-    """Each file's first link, which is the one that gets loaded: its `source_file` and `url`."""
-    first = F.min(F.struct("position", "url", "source_file")).alias("first")
-    return archive_links(pages).groupBy(*FILE).agg(first).select(*FILE, "first.source_file", "first.url")
+def _picked_link(pick: str) -> Column:
+    """Aggregate over a file's links: the 'first', or the earliest to its 'latest' revision."""
+    link = F.struct("position", "url", "source_file")
+    if pick == "first":
+        return F.min(link)
+    if pick == "latest":
+        return F.max_by(link, F.struct(revision_order("source_file"), -F.col("position"), "url"))
+    raise ValueError(f"Pick the 'first' or the 'latest' link, not {pick!r}.")
+
+
+def picked_links(pages: DataFrame, pick: str = "first") -> DataFrame:
+    """The `source_file` and `url` of the link by which each listed file gets loaded."""
+    links = archive_links(pages).groupBy(*FILE).agg(_picked_link(pick).alias("link"))
+    return links.select(*FILE, "link.source_file", "link.url")
 
 
 def dictionary_links(pages: DataFrame) -> DataFrame:
@@ -42,9 +52,9 @@ def dictionary_links(pages: DataFrame) -> DataFrame:
 def resolve_links(pages: DataFrame) -> DataFrame:
     """Per listed file: its first link, its number of names, its latest revision and its dictionary."""
     files = archive_links(pages).groupBy(*FILE).agg(
-        F.min(F.struct("position", "url", "source_file")).alias("first"),
+        _picked_link("first").alias("first"),
         F.count_distinct("source_file").alias("candidates"),
-        F.max_by("source_file", F.struct(revision_order("source_file"), -F.col("position"))).alias("latest_file"),
+        _picked_link("latest")["source_file"].alias("latest_file"),
     )
     return files.join(dictionary_links(pages), "feed_id", "left").select(
         *FILE, "first.source_file", "first.url", "candidates", "latest_file", "dictionary_url"
@@ -61,7 +71,7 @@ def requested_files(feeds: DataFrame, periods: Sequence[Period]) -> DataFrame:
 def missing_files(pages: DataFrame, archives: DataFrame, lines: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """The requested files that are not `listed`, not `downloaded` or not `loaded`."""
     landed = archives.select("url", F.col("content").isNotNull().alias("downloaded"))
-    listed = first_links(pages).join(landed, "url", "left").withColumn("listed", F.lit(True))
+    listed = picked_links(pages).join(landed, "url", "left").withColumn("listed", F.lit(True))
     loaded = lines.select(*FILE).distinct().withColumn("loaded", F.lit(True))
     feeds = pages.select("feed_id").union(archives.select("feed_id")).union(lines.select("feed_id"))
     return (

@@ -45,6 +45,11 @@ def describe_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.describe(read_workers(spark, data_dir), MEASURES, [*CATEGORICAL_FEATURES, TARGET])
 
 
+def describe_table(spark: SparkSession, data_dir: str, table: str = "respondents") -> DataFrame:
+    """Summarise every column of any one of a lake's tables as it is stored, with exact statistics."""
+    return distributions.describe_columns(Lake(spark, data_dir).read(table))
+
+
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the measures of every feed's respondents in one pass, unweighted, with approximate quartiles."""
     return distributions.describe_quickly(Lake(spark, data_dir).respondents.read(), MEASURES, ["feed_id"])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labourlake.functions.periods import Period, in_periods, period, period_label, periods_of
-from labourlake.operators.listings import first_links, missing_files, requested_files, resolve_links
+from labourlake.operators.listings import missing_files, picked_links, requested_files, resolve_links
 from labourlake.operators.manifests import (
     JSON_WRITE_OPTIONS,
     compose_manifests,
@@ -49,10 +49,10 @@ def record_manifests(source: Lake, target: Lake, releases: DataFrame) -> None:
     target.manifests.replace(releases.select(*FILE), compose_manifests(releases), initial)
 
 
-def _plan_loads(lake: Lake, manifests: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """Every requested file with what its first link leads to, and the `status` that a load gives it."""
+def _plan_loads(lake: Lake, manifests: DataFrame, periods: Sequence[Period], pick: str) -> DataFrame:
+    """Every requested file with what its link leads to, and the `status` that a load gives it."""
     pages = lake.listing_pages.read()
-    links = first_links(pages).where(in_periods(periods))
+    links = picked_links(pages, pick).where(in_periods(periods))
     inspected = inspect_archives(links.join(lake.archives.read().select("url", "content"), "url"))
     absence = F.when(F.col("url").isNull(), "not_listed").when(F.col("sha256").isNull(), "not_landed")
     return (
@@ -80,21 +80,22 @@ def ingest_releases(
     output_dir: str | None = None,
     years: Sequence[int] = DEFAULT_YEARS,
     quarters: Sequence[int] = DEFAULT_QUARTERS,
+    pick: str = "first",
     strict: bool = False,
     run_id: int | None = None,
 ) -> DataFrame:
     """Load each feed's requested quarters from their published archives into Bronze.
 
-    The first link on the index page decides which archive is loaded. Every archive is checked to
-    its end before anything is replaced, so a file that fails keeps its old lines and manifest. Data
-    is written before manifests, and running again is always safe. A new output lake starts from the
-    input's distinct Bronze rows and its manifests.
+    A file's first link on the index page decides which archive is loaded, or its highest revision
+    with `pick="latest"`. Every archive is checked to its end before anything is replaced, so a file
+    that fails keeps its old lines and manifest. Data is written before manifests, and running again
+    is safe. A new output lake starts from the input's distinct Bronze rows and its manifests.
 
     Returns each requested file's `status`: 'new', 'unchanged', 'replaced' or 'error'. With
     `strict`, errors raise LoadFailed, but only after all other files are loaded and logged.
     """
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
-    planned = _plan_loads(source, current_manifests(source, target), periods_of(years, quarters))
+    planned = _plan_loads(source, current_manifests(source, target), periods_of(years, quarters), pick)
     loads = materialize(planned.withColumn("loaded_at", F.current_timestamp()))
     good = loads.where("status != 'error'")
 
@@ -117,6 +118,7 @@ def detect_revisions(
     data_dir: str,
     years: Sequence[int] = DEFAULT_YEARS,
     quarters: Sequence[int] = DEFAULT_QUARTERS,
+    pick: str = "first",
 ) -> DataFrame:
     """Show what `ingest_releases` would do, without writing: each file's status and why any would fail.
 
@@ -124,7 +126,7 @@ def detect_revisions(
     """
     lake = Lake(spark, data_dir)
     change = F.try_subtract("line_count", "manifest_lines").alias("line_change")
-    loads = _plan_loads(lake, lake.manifests.read(), periods_of(years, quarters))
+    loads = _plan_loads(lake, lake.manifests.read(), periods_of(years, quarters), pick)
     return loads.select(*FILE, "url", "status", "error", "line_count", change)
 
 

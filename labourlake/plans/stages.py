@@ -52,6 +52,10 @@ def _ingest(source: Lake, target: Lake, **settings) -> Outcome:
 
 
 def _preprocess(source: Lake, target: Lake) -> Outcome:
+    # With the layouts and the codebook beside its layers, the output lake serves every other job.
+    for original, copy in [(source.layouts, target.layouts), (source.codebook, target.codebook)]:
+        if not copy.is_same(original):
+            copy.overwrite(original.read())
     counts = write_silver(target.bronze.read(), read_layouts(source), read_codebook(source), target)
     return Outcome(counts.rows_in, counts.rows_out)
 
@@ -102,6 +106,7 @@ def run_all_stages(
     stages: Sequence[str] = STAGES,
     years: Sequence[int] = DEFAULT_YEARS,
     quarters: Sequence[int] = DEFAULT_QUARTERS,
+    pick: str = "first",
     strict: bool = False,
 ) -> DataFrame:
     """Run the given stages in order, and return one row of counts for each.
@@ -113,8 +118,9 @@ def run_all_stages(
     if unknown := sorted(set(stages) - set(STAGES)):
         raise ValueError(f"Unknown stages {unknown}; choose from {list(STAGES)}.")
     source, target, run_id = Lake(spark, data_dir), Lake.for_output(spark, output_dir), new_run_id()
+    settings = {"years": years, "quarters": quarters, "pick": pick, "strict": strict, "run_id": run_id}
     work = {
-        "ingest": partial(_ingest, source, target, years=years, quarters=quarters, strict=strict, run_id=run_id),
+        "ingest": partial(_ingest, source, target, **settings),
         "preprocess": partial(_preprocess, source, target),
         "transform": partial(_transform, target),
         "analyze": partial(_analyze, target),

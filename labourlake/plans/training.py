@@ -145,6 +145,7 @@ def choose_model(split: Split, target: Lake) -> Choice | None:
     ]
     written = target.publish("test_scores", reduce(DataFrame.union, scores))
 
+    # The window holds one row per model.
     is_best = F.row_number().over(Window.orderBy(F.desc_nulls_last("auc"), "model")) == 1
     verdict = {"train_rows": F.lit(split.train_rows), "test_rows": F.lit(split.test_rows), "chosen": is_best}
     table = target.table("model_metrics", _METRICS)

@@ -52,6 +52,12 @@ class Lake:
         """The lake's table `name`."""
         return Table(self.spark, self.path(f"{name}.parquet"), schema, partition_by, wide)
 
+    def read(self, name: str) -> DataFrame:
+        """The rows of the table `name`: with its declared schema if it has one, else as it is stored."""
+        path = self.path(f"{name}.parquet")
+        declared = {table.path: table for table in vars(self).values() if isinstance(table, Table)}
+        return declared[path].read() if path in declared else self.spark.read.parquet(path)
+
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a result as the table `name`, over any earlier one, and return what was written."""
         table = self.table(name, dict(rows.dtypes), partition_by)

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def entries(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, without those that Spark's readers skip. A missing folder has none."""
     file_system, location = _locate(spark, path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -82,9 +81,12 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.schema))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses a single file, but takes a pattern that matches a file or a folder.
-        folder, name = re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path).rsplit("/", 1)
-        return reader.parquet(f"{folder}/{{{name}}}").selectExpr(*self.schema)
+        path = self.path
+        if not storage.is_folder(self.spark, path):
+            # A file stream refuses a single file or a missing folder, but takes a pattern for either.
+            parent, name = path.rsplit("/", 1)
+            path = f"{parent}/{{{name}}}"
+        return reader.parquet(path).selectExpr(*self.schema)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys`, read only from the folders where they can be."""

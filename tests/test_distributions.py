@@ -9,7 +9,12 @@ import pytest
 from labourlake.cli import find_jobs
 from labourlake.equivalent_sql import equivalent_sql
 from labourlake.operators.distributions import describe
-from labourlake.plans.analysis import approx_describe, approx_weighted_income_quantiles, weighted_describe
+from labourlake.plans.analysis import (
+    approx_describe,
+    approx_weighted_income_quantiles,
+    describe_table,
+    weighted_describe,
+)
 from labourlake.plans.audits import PROFILES, approx_distinct_profiles
 from labourlake.sources.small import local_table
 from labourlake.variables import MEASURES
@@ -23,12 +28,26 @@ def lake(request):
     return request.getfixturevalue(request.param)
 
 
-def test_describe_agrees_with_pandas(spark):
-    values, codes = [1, 2, 3, 10, None], [7, 4, 7, 4, None]
-    rows = local_table(spark, {"value": "int", "kind": "int"}, zip(values, codes))
-    found = {row.variable: row for row in describe(rows, ["value"], ["kind"]).collect()}
-    assert found["value"][2:10] == pytest.approx(tuple(pd.Series(values, dtype=float).describe()))
-    assert found["kind"][-3:] == (2, 4, 2)
+def test_describe_interpolates_quartiles_and_takes_the_least_top_code(spark):
+    rows = local_table(spark, {"value": "int", "kind": "int"}, zip([1, 2, 3, 10, None], [7, 4, 7, 4, None]))
+    assert_rows(describe(rows, ["value"], []).select("n", "mean", "p25", "p50", "p75"), [(4, 4.0, 1.75, 2.5, 4.75)])
+    assert_rows(describe(rows, [], ["kind"]).select("n", "distinct_codes", "top_code", "top_count"), [(4, 2, 4, 2)])
+
+
+@pytest.mark.parametrize("table", ["respondents", "run_log", "model_scores"])
+def test_description_of_a_table_agrees_with_pandas(spark, odd_lake, table):
+    stored = pd.read_parquet(f"{odd_lake}/{table}.parquet")
+    found = describe_table(spark, odd_lake, table).collect()
+    assert sorted(row.variable for row in found) == sorted(stored.columns)
+    for row in found:
+        values = stored[row.variable].dropna()
+        assert row.n == len(values)
+        if row.n and row.kind == "numeric":
+            numbers = values.map(pd.Timestamp.timestamp if values.dtype.kind == "M" else float)
+            assert row[2:10] == pytest.approx(tuple(numbers.describe()), rel=1e-9)
+        elif row.n:
+            assert (row.distinct_codes, row.top_count) == (values.nunique(), values.value_counts().max())
+            assert row.top_code.lower() == str(values.mode().min()).lower()
 
 
 @pytest.mark.parametrize(

@@ -77,3 +77,8 @@ def test_dry_run_counts_the_lines_that_a_revision_adds(spark, tmp_path):
         manifests=[manifest(file, b"a\n")],
     )
     assert_rows(detect_revisions(spark, lake, [2024], [1]).select("status", "line_change"), [("replaced", 2)])
+
+
+def test_the_latest_revision_can_be_picked_instead_of_the_first_link(spark, odd_lake):
+    loads = ingest_releases(spark, odd_lake, years=[2024], quarters=[1], pick="latest").where("feed_id = 1")
+    assert_rows(loads.select("source_file", "status", "bronze_rows"), [("MICRO_012024_20250101.zip", "replaced", 58)])

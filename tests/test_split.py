@@ -31,7 +31,7 @@ def test_a_fifth_is_held_out_and_a_fraction_counts_as_one_more(spark, count):
 def test_the_choice_depends_on_the_seed_and_not_on_partitions_or_passes(spark):
     test_set = chosen(hold_out(people(spark, 90_001)))
     assert len(test_set) == 18_001
-    assert chosen(hold_out(people(spark, 90_001, partitions=7), max_collected=2)) == test_set
+    assert chosen(hold_out(people(spark, 90_001, partitions=7), max_sorted=2)) == test_set
     assert chosen(hold_out(people(spark, 90_001), seed=1)) != test_set
 
 

@@ -7,6 +7,7 @@ import pytest
 from labourlake.cli import find_jobs, main
 from labourlake.ml.classifiers import Classifier
 from labourlake.plans import stages
+from labourlake.plans.analysis import informality_report
 from labourlake.plans.ingestion import LoadFailed
 from labourlake.plans.operations import run_health
 from labourlake.plans.stages import STAGES, run_all_stages
@@ -40,6 +41,7 @@ def test_a_stopped_run_restarts_and_ends_with_the_right_layers(spark, small_lake
     assert_rows(report.where("accuracy BETWEEN 0 AND 1").select("stage"), [("model",)])
     assert_rows(written.silver.read(), silver)
     assert written.gold.read().dropna(subset=["source_file", "record_id", "year", "quarter"]).count() == gold
+    assert not informality_report(spark, output).where("label IS NOT NULL").isEmpty()
     assert Classifier.load(spark, f"{output}/models/logistic_regression").encoding.slots
     assert_rows(run_health(spark, output).select("runs", "successful_runs", "last_run_ok"), [(2, 1, True)])
     assert written.run_log.read().where("succeeded AND seconds > 0 AND rows_out > 0").count() == 2 + len(STAGES)

@@ -8,11 +8,12 @@ import pytest
 from labourlake.cli import find_jobs
 from labourlake.equivalent_sql import equivalent_sql
 from labourlake.plans.ingestion import read_manifests
+from labourlake.plans.layers import deduplicate_bronze
 from labourlake.sources.lake import Lake
-from labourlake.streaming.layers import stream_release_upserts
+from labourlake.streaming.layers import stream_bronze_to_gold, stream_release_upserts
 from labourlake.variables import FILE, LINE
 from tests.support import by_hand
-from tests.support.build import release, write_lake
+from tests.support.build import layout_rows, release, write_lake
 from tests.support.by_hand import lines_of, sha256
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.odd_tables import odd_tables
@@ -50,6 +51,12 @@ def test_shuffled_arrival_with_a_replay_gives_the_batch_result(spark, tmp_path,
     assert quarantine.count() == quarantine.select(*LINE).distinct().count() == (11 if streamed == "bronze" else 0)
 
 
+def test_a_stream_can_follow_a_partitioned_layer(spark, odd_lake, output):
+    deduplicate_bronze(spark, odd_lake, write_lake(spark, output, layouts=layout_rows()))
+    result = stream_bronze_to_gold(spark, output, output)
+    assert_matches_sql(result, equivalent_sql("stream_bronze_to_gold"), odd_lake)
+
+
 def assert_current_releases(spark, result, lake, output):
     current = {file: (rows[-1], len(rows)) for file, rows in by_hand.releases(lake).items()}
     expected = [
