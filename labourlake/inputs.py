@@ -12,17 +12,20 @@ from labourlake.sources.small import broadcast_if_small
 
 
 def read_workers(spark: SparkSession, data_dir: str, **extra_columns: str) -> DataFrame:
-    """The Gold rows in `data_dir`, which is a Gold table's own folder or a lake.
+    """The Gold rows in `data_dir`, which is a lake or a Gold table's own folder.
 
     A lake without a Gold table has its respondents curated on the fly. With neither, there are no
     rows. `extra_columns` gives the types of any further columns to read from a stored Gold table.
     """
     lake = Lake(spark, data_dir)
-    gold = replace(lake.gold, schema={**extra_columns, **lake.gold.schema})
-    folder = replace(gold, path=lake.root)
-    if lake.root.endswith(".parquet") or folder.is_complete():
-        return folder.read()
-    return gold.read() if gold.exists() else to_gold(lake.respondents.read())
+    gold = replace(lake.gold, schema=extra_columns | lake.gold.schema)
+    if gold.exists():
+        return gold.read()
+    if lake.respondents.exists():
+        return to_gold(lake.respondents.read())
+    itself = replace(gold, path=lake.root)
+    is_table = lake.root.endswith(".parquet") or itself.is_complete()
+    return (itself if is_table else gold).read()
 
 
 def read_scored_workers(spark: SparkSession, data_dir: str) -> DataFrame:

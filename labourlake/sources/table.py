@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.functions.periods import Period
 from labourlake.operators.grouping import join_groups
+from labourlake.session import concurrently
 from labourlake.sources import storage
 from labourlake.sources.small import Schema, collect_small, ddl, local_table
 
@@ -147,9 +150,16 @@ class Table:
         return self._scan(*folders, basePath=self.path) if folders else local_table(self.spark, self.schema)
 
     def _is_partitioned(self) -> bool:
-        """Whether the table is meant to be partitioned, and nothing else is stored at its path."""
-        names = storage.entries(self.spark, self.path)
-        return bool(self.partition_by) and all(name.startswith(f"{self.partition_by[0]}=") for name in names)
+        """Whether the table is meant to be partitioned, and what is stored is laid out that way."""
+        folder = self.path
+        for column in self.partition_by:
+            name = next(storage.entries(self.spark, folder), None)
+            if name is None:
+                break
+            if not name.startswith(f"{column}="):
+                return False
+            folder = f"{folder}/{name}"
+        return bool(self.partition_by)
 
     def _has_folders(self) -> bool:
         if not self._is_partitioned():
@@ -174,12 +184,13 @@ class Table:
         if not self._has_folders():
             self._write(rows, "overwrite")
             return
-        old_files = {folder: next(storage.entries(self.spark, folder), None) for folder in folders}
+        old_files = {folder: file for folder in folders for file in islice(storage.entries(self.spark, folder), 1)}
         self._write(rows, "overwrite", overwrite_mode="dynamic")
         # Dynamic overwrite passes over a folder that gets no rows, which shows in an old file staying.
-        for folder, old_file in old_files.items():
-            if old_file and storage.exists(self.spark, f"{folder}/{old_file}"):
-                local_table(self.spark, self.schema).drop(*self.partition_by).write.parquet(folder, mode="overwrite")
+        stale = [folder for folder, file in old_files.items() if storage.exists(self.spark, f"{folder}/{file}")]
+        if stale:
+            nothing = local_table(self.spark, self.schema).drop(*self.partition_by)
+            concurrently(self.spark, [partial(nothing.write.parquet, folder, mode="overwrite") for folder in stale])
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()])
