@@ -17,14 +17,9 @@ def file_prefix() -> str:
     return SparkSession.active().conf.get(PREFIX_SETTING, DEFAULT_PREFIX)
 
 
-def stem_pattern() -> str:
-    """A name up to its period, with the quarter and the year as groups 1 and 2."""
-    return re.escape(file_prefix()) + "_0([1-4])([0-9]{4})"
-
-
 def archive_pattern() -> str:
     """An archive's name, with the quarter, the year and any revision number as groups 1 to 3."""
-    return stem_pattern() + r"(?:_([0-9]+))?\.zip"
+    return re.escape(file_prefix()) + r"_0([1-4])([0-9]{4})(?:_([0-9]+))?\.zip"
 
 
 def _archive_part(name: str, group: int) -> Column:

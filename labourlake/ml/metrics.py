@@ -79,7 +79,7 @@ def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     cases = [(predicted, positives), (predicted, negatives), (~predicted, positives), (~predicted, negatives)]
     ordered_pairs = F.sum(positives * (F.col("negatives_before") + negatives / 2))
     return (
-        running_totals(cells, by, "score", ["negatives"])
+        running_totals(cells, by, "score", "negatives")
         .groupBy(*by)
         .agg(
             F.sum(positives).alias("positives"),

@@ -63,6 +63,10 @@ class Leaf:
     value: float
     conditions: Mapping[str, Condition]
 
+    def gives(self, patterns: np.ndarray) -> np.ndarray:
+        """What the leaf adds for rows with these patterns, in which bit i stands for condition i."""
+        return self.value * (patterns == (1 << len(self.conditions)) - 1)
+
 
 def narrowed(conditions: Mapping[str, Condition], name: str, condition: Condition) -> dict[str, Condition]:
     """`conditions` with one more test on the feature `name`."""
@@ -168,20 +172,21 @@ class TreeModel:
         """Each worker's sum of leaf values."""
         total = np.zeros(len(batch[FEATURES[0]]))
         for leaf, pattern in self._patterns(batch):
-            total += leaf.value * (pattern == (1 << len(leaf.conditions)) - 1)
+            total += leaf.gives(pattern)
         return total
 
     def what_if(self, batch: Batch, changes: Mapping[str, Sequence[float]]) -> Iterator[np.ndarray]:
         """For each feature and value in `changes`, the outputs with that feature set to that value."""
         size = len(batch[FEATURES[0]])
-        patterns = list(self._patterns(batch))
+        leaves = [(leaf, pattern, leaf.gives(pattern)) for leaf, pattern in self._patterns(batch)]
         for name, values in changes.items():
             # What each worker stands to get from the leaves behind each test on this feature.
             stakes = defaultdict(partial(np.zeros, size))
-            for leaf, pattern in patterns:
-                waived = sum(1 << bit for bit, feature in enumerate(leaf.conditions) if feature == name)
-                reached = pattern | waived == (1 << len(leaf.conditions)) - 1
-                stakes[leaf.conditions.get(name, Condition())] += leaf.value * reached
+            for leaf, pattern, given in leaves:
+                if name in leaf.conditions:
+                    stakes[leaf.conditions[name]] += leaf.gives(pattern | (1 << list(leaf.conditions).index(name)))
+                else:
+                    stakes[Condition()] += given
             for value in np.array(values, dtype=float):
                 yield sum((stake for test, stake in stakes.items() if test.holds(value)), np.zeros(size))
 

@@ -36,7 +36,7 @@ def screen_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
 
     A rejected line has a `reason`, 'no_layout' or 'bad_length', and keeps its `raw` bytes. A record
     has its decoded variables and its least line number. `bronze_rows` counts the rows behind each.
-    Records are hashed and cut before the shuffle, which so moves a small part of their bytes.
+    Records are hashed and cut before the shuffle, so it moves only a small part of their bytes.
     """
     excess = F.col("excess_bytes")
     reason = F.when(excess.isNull(), "no_layout").when(excess != 0, "bad_length")

@@ -38,7 +38,7 @@ def describe_numeric(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         .groupBy("variable", "value")
         .agg(F.count("*").alias("n"), F.sum("value").alias("moment"))
     )
-    return running_totals(cells, ["variable"], "value", ["n", "moment"]).groupBy("variable").agg(
+    return running_totals(cells, ["variable"], "value", "n", "moment").groupBy("variable").agg(
         F.sum("n").alias("n"),
         ratio(F.sum("moment"), F.sum("n")).alias("mean"),
         F.sqrt(ratio(_squared_deviations("n"), F.sum("n") - 1)).alias("stddev"),
@@ -127,7 +127,7 @@ def describe_weighted(workers: DataFrame, measures: Sequence[str], by: str) -> D
         )
         .withColumn("moment", F.col("weight").cast("double") * F.col("value"))
     )
-    return running_totals(cells, keys, "value", ["weight", "moment"]).groupBy(*keys).agg(
+    return running_totals(cells, keys, "value", "weight", "moment").groupBy(*keys).agg(
         F.sum("workers").alias("workers"),
         population(),
         ratio(F.sum("moment"), total_weight()).alias("mean"),
@@ -177,7 +177,7 @@ def rate_by_decile(workers: DataFrame, income: str, by: Sequence[str]) -> DataFr
         .agg(F.count("*").alias("workers"), total_weight().alias("weight"), informal_weight().alias("part"))
     )
     decile = F.expr("CAST(1 + (10 * weight_before) DIV weight_total AS INT)").alias("decile")
-    return running_totals(cells, by, income, ["weight"]).groupBy(*by, decile).agg(
+    return running_totals(cells, by, income, "weight").groupBy(*by, decile).agg(
         F.min(income).alias("min_income"),
         F.max(income).alias("max_income"),
         ratio(F.sum(F.col("weight").cast("double") * F.col(income)), total_weight()).alias("mean_income"),

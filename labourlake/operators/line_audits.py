@@ -1,14 +1,14 @@
 """Audits of Bronze: is every line there, once, and does it fit its layout?
 
-Each audit cuts a line down to its hash or its fields before copies are removed, so only the checksum ever
-shuffles raw bytes.
+Each audit cuts a line down to its hash or its fields before copies are removed, so only the
+checksum shuffles all raw bytes.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlake.functions.labour import EXCLUSION_REASONS, exclusion_reason
@@ -38,6 +38,19 @@ def count_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*FILE).agg(F.count_distinct("line_no").alias("line_count"))
 
 
+def first_lines(lines: DataFrame, count: int) -> DataFrame:
+    """Each file's `count` distinct lines with the least numbers."""
+
+    def leading(rows: DataFrame) -> DataFrame:
+        # Spark applies a limit on a rank before the shuffle too, so a large file sends only a few rows.
+        position = F.row_number().over(Window.partitionBy(*FILE).orderBy("line_no"))
+        return rows.distinct().withColumn("position", position).where(F.col("position") <= count).drop("position")
+
+    # The key columns give the highest number needed, by which the scan can skip most raw bytes.
+    (highest,) = leading(lines.select(*LINE)).agg(F.max("line_no")).first()
+    return leading(lines.where(F.col("line_no") <= highest))
+
+
 def _count_copies(records: DataFrame, *traits: str) -> DataFrame:
     """Per distinct record, its Bronze `rows` and the distinct `lines` among them."""
     return records.groupBy(*RECORD, *traits).agg(

@@ -6,47 +6,49 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labourlake.operators.grouping import join_groups
+from labourlake.sources.small import broadcast_if_small
 from labourlake.sources.storage import materialize
 
 
-def running_totals(cells: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
-    """Add `<amount>_before`, the sum over a group's lower cells, and `<amount>_total`, over all.
+def running_totals(cells: DataFrame, keys: Sequence[str], order: str, running: str, *others: str) -> DataFrame:
+    """Add `<running>_before`, that column's sum over the group's cells that are lower in `order`.
+
+    It and the `others` also get `<name>_total`, their sum over the whole group.
 
     `cells` has one row per group and value of `order`, so a frequent value is already one row.
     The cells are cut into ranges of even size. Each range accumulates on its own and starts from
     the totals of the ranges before it, which take one row per group and range.
     """
-    kinds = dict(cells.dtypes)
+    amounts, kinds = [running, *others], dict(cells.dtypes)
+
+    def summed(name: str, window: WindowSpec) -> Column:
+        # Without the cast, sums of sums would widen a decimal until Spark gives up fraction digits.
+        return F.sum(name).over(window).cast(kinds[name])
+
     # Spark samples the bounds of the ranges anew in every job, so they are fixed by writing them.
     ranged = materialize(cells.repartitionByRange(*keys, order).withColumn("range_no", F.spark_partition_id()))
-
-    def total(name: str, window: WindowSpec | None = None) -> Column:
-        # Sums of sums would widen a decimal until Spark gives up fraction digits.
-        return (F.sum(name) if window is None else F.sum(name).over(window)).cast(kinds[name])
+    sizes = ranged.groupBy(*keys, "range_no").agg(*[F.sum(name).cast(kinds[name]).alias(name) for name in amounts])
 
     group = Window.partitionBy(*keys)
-    starts = (
-        ranged.groupBy(*keys, "range_no")
-        .agg(*[total(name).alias(name) for name in amounts])
-        .select(
-            *keys,
-            "range_no",
-            *[(total(name, group.orderBy("range_no")) - F.col(name)).alias(f"{name}_before") for name in amounts],
-            *[total(name, group).alias(f"{name}_total") for name in amounts],
-        )
+    starts = sizes.select(
+        *keys,
+        "range_no",
+        (summed(running, group.orderBy("range_no")) - F.col(running)).alias("range_start"),
+        *[summed(name, group).alias(f"{name}_total") for name in amounts],
+    )
+    in_range = Window.partitionBy(*keys, "range_no").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("range_start") + summed(running, in_range) - F.col(running)
+    return (
+        join_groups(ranged, broadcast_if_small(starts), [*keys, "range_no"])
+        .withColumn(f"{running}_before", before.cast(kinds[running]))
+        .drop("range_no", "range_start")
     )
-    so_far = Window.partitionBy(*keys, "range_no").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    before = {
-        f"{name}_before": (F.col(f"{name}_before") + total(name, so_far) - F.col(name)).cast(kinds[name])
-        for name in amounts
-    }
-    return join_groups(ranged, starts, [*keys, "range_no"]).withColumns(before).drop("range_no")
 
 
 def ranked_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and distinct `value`: its `rows`, and `n`, `n_before` and `n_total` without nulls."""
     cells = values.groupBy(*keys, "value").agg(F.count("*").alias("rows"), F.count("value").alias("n"))
-    return running_totals(cells, keys, "value", ["n"])
+    return running_totals(cells, keys, "value", "n")
 
 
 def interpolated_quantile(share: float) -> Column:

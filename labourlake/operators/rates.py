@@ -106,7 +106,8 @@ def standardised_rates(workers: DataFrame, groups: Sequence[str], strata: Sequen
 
 def association_with_target(workers: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Per variable, its weighted mutual information with informality and Cramér's V."""
-    levels = _cells(by_code(workers.where("weight > 0"), variables, ["weight", TARGET]), ["variable", "code"])
+    weighted = workers.where("weight > 0").withColumn("weight", F.col("weight").cast("double"))
+    levels = _cells(by_code(weighted, variables, ["weight", TARGET]), ["variable", "code"])
     variable = Window.partitionBy("variable")
     everyone = F.sum("weight").over(variable)
     informal = F.col("informal_weight")

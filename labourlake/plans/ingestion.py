@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.functions.periods import Period, in_periods, period, period_label, periods_of
+from labourlake.operators.line_audits import first_lines
 from labourlake.operators.listings import missing_files, picked_links, requested_files, resolve_links
 from labourlake.operators.manifests import (
     JSON_WRITE_OPTIONS,
@@ -200,18 +201,11 @@ def preview_raw(
     """Show the start of each feed's first records in the latest requested quarter, beside its manifest count."""
     lake = Lake(spark, data_dir)
     latest = in_periods(periods_of(years, quarters)[-1:])
-    previews = lake.bronze.read().where(latest).select(
+    previews = first_lines(lake.bronze.read().where(latest), lines).select(
         "feed_id",
         "line_no",
         F.length("raw").alias("line_length"),
         F.decode(F.substring("raw", 1, characters), "ISO-8859-1").alias("preview"),
     )
-    # Spark applies a limit on a rank before the shuffle too, so a large feed sends only a few rows.
-    position = F.row_number().over(Window.partitionBy("feed_id").orderBy("line_no"))
-    return (
-        previews.distinct()
-        .withColumn("position", position)
-        .where(F.col("position") <= lines)
-        .join(manifest_claims(lake.manifests.read().where(latest)), "feed_id", "left")
-        .select(*previews.columns, "manifest_lines")
-    )
+    claims = manifest_claims(lake.manifests.read().where(latest))
+    return previews.join(claims.select("feed_id", "manifest_lines"), "feed_id", "left")

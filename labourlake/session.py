@@ -12,14 +12,23 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# No job depends on these, so any other session works too.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full run generates more classes than the hundred that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def get_session(master: str | None = None, **settings: str) -> SparkSession:
-    """A session in UTC and without the web page. Without `master`, spark-submit's choice stands."""
+    """A session with `settings` over DEFAULT_SETTINGS. Without `master`, spark-submit's choice stands."""
     builder = SparkSession.builder.appName("labourlake")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **settings}).getOrCreate()
+    return builder.config(map=DEFAULT_SETTINGS | settings).getOrCreate()
 
 
 @contextmanager

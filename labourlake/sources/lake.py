@@ -25,7 +25,8 @@ class Lake:
         self.codebook = self.table("codebook", schemas.CODEBOOK)
         self.respondents = self.table("respondents", schemas.RESPONDENTS)
 
-        self.bronze = self.table("bronze_lines", schemas.BRONZE, BY_FILE, wide=True)
+        # Raw lines are large, so Bronze's writers gather them while they are still compressed.
+        self.bronze = self.table("bronze_lines", schemas.BRONZE, BY_FILE, gather=False)
         self.manifests = self.table("manifests", schemas.MANIFESTS, ["year"])
         self.quarantine = self.table("quarantine", schemas.QUARANTINE, BY_FILE)
         self.silver = self.table("silver", schemas.SILVER, BY_FILE)
@@ -48,9 +49,9 @@ class Lake:
         """Where the lake keeps the file or folder `name`."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: Schema, partition_by: Sequence[str] = (), wide: bool = False) -> Table:
+    def table(self, name: str, schema: Schema, partition_by: Sequence[str] = (), gather: bool = True) -> Table:
         """The lake's table `name`."""
-        return Table(self.spark, self.path(f"{name}.parquet"), schema, partition_by, wide)
+        return Table(self.spark, self.path(f"{name}.parquet"), schema, partition_by, gather)
 
     def read(self, name: str) -> DataFrame:
         """The rows of the table `name`: with its declared schema if it has one, else as it is stored."""
@@ -60,6 +61,6 @@ class Lake:
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a result as the table `name`, over any earlier one, and return what was written."""
-        table = self.table(name, dict(rows.dtypes), partition_by)
+        table = self.table(name, dict(rows.dtypes), partition_by, gather=False)
         table.overwrite(rows)
         return table.read()

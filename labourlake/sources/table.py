@@ -47,15 +47,15 @@ class Table:
     first, so a job that fails leaves the old rows in place. One job writes a table at a time. Keys
     that are matched must include the columns that decide a row's folder.
 
-    A `wide` table's rows are too large to shuffle just for tidy files, so its writers bring
-    each folder's rows together themselves, at the point where the data is smallest.
+    A write first brings each folder's rows together, to avoid small files. Turn `gather` off where
+    they arrive that way, or where the folders are too few for it to matter.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: Sequence[str] = ()
-    wide: bool = False
+    gather: bool = True
 
     def exists(self) -> bool:
         """Whether anything is stored at the table's path."""
@@ -194,7 +194,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()])
-        if self.partition_by and not self.wide:
+        if self.partition_by and self.gather:
             rows = group_by_folder(rows, self.partition_by)
         (
             rows.withColumns({name: _partition_value(name) for name in self.partition_by})

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from labourlake.functions.file_names import file_prefix, stem_pattern
+from labourlake.functions.file_names import file_prefix
 from labourlake.sources import blocks, schemas, storage
 from labourlake.sources.small import local_table
 from labourlake.variables import FILE
@@ -29,7 +29,8 @@ from labourlake.variables import FILE
 # are ordinary characters. The file's size gives them away.
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-LINES_PER_BLOCK = 256
+# Spark keeps up to 128 unfinished blocks in a task's memory, so they must stay small.
+LINES_PER_BLOCK = 64
 
 _BLOCK = pa.schema({"block": pa.binary()})
 _FILE_FIELDS = {"feed_id": pa.int64(), "year": pa.int32(), "quarter": pa.int32()}
@@ -124,10 +125,10 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
 
 def _file_of_path(extension: str) -> list[Column]:
     """The feed and period in the path of the file being read; null if it is named otherwise."""
-    pattern = rf"/(-?[0-9]+)/[0-9]+/{stem_pattern()}{re.escape(extension)}\z"
+    pattern = rf"/(-?[0-9]+)/([0-9]+)/{re.escape(file_prefix())}_0([0-9]+)\2{re.escape(extension)}\z"
     return [
         F.regexp_extract("_metadata.file_path", pattern, group).try_cast(schemas.FILE[name]).alias(name)
-        for name, group in {"feed_id": 1, "year": 3, "quarter": 2}.items()
+        for group, name in enumerate(FILE, 1)
     ]
 
 

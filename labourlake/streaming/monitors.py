@@ -67,7 +67,7 @@ def stream_run_health(
         arrived = materialize(dated.select(*_EXECUTIONS).distinct())
         executions.append_new(arrived, ["month", "run_id", "stage"])
         touched = executions.read_matching(arrived.select("month", "day", "stage").distinct())
-        health.upsert(summarise(touched), ["year", "day", "stage"])
+        health.upsert(materialize(summarise(touched)), ["year", "day", "stage"])
 
     catch_up(Lake(spark, data_dir).run_log.read_stream(files_per_batch), apply_batch, target, "health")
     return health.read().drop("year")
@@ -95,7 +95,7 @@ def stream_fairness_monitor(
         arrived = materialize(labelled.select(*_PREDICTIONS))
         predictions.append_new(arrived, ["month", "model", "respondent_id"])
         touched = predictions.read_matching(arrived.select("month", "model").distinct())
-        fairness.upsert(summarise(touched), ["year", "month", "model"])
+        fairness.upsert(materialize(summarise(touched)), ["year", "month", "model"])
 
     catch_up(source.model_scores.read_stream(files_per_batch), apply_batch, target, "fairness")
     return fairness.read().drop("year")
