@@ -1,6 +1,8 @@
 """Comparing results."""
 
+import io
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -15,6 +17,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     rows = [tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row) for row in rows]
     return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])

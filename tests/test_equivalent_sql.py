@@ -4,7 +4,7 @@ import pytest
 
 from labourlake.cli import find_jobs
 from labourlake.equivalent_sql import equivalent_sql, jobs_with_sql
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, physical_plan
 
 JOBS = find_jobs()
 
@@ -13,6 +13,6 @@ JOBS = find_jobs()
 def test_job_matches_its_sql(spark, any_lake, job):
     result = JOBS[job](spark, any_lake)
     assert_matches_sql(result, equivalent_sql(job), any_lake)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_step not in plan
