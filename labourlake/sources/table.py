@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -196,9 +197,11 @@ class Table:
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()])
         if self.partition_by and self.gather:
             rows = group_by_folder(rows, self.partition_by)
-        (
-            rows.withColumns({name: _partition_value(name) for name in self.partition_by})
-            .write.option("partitionOverwriteMode", overwrite_mode)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
-        )
+        options = {
+            "partitionOverwriteMode": overwrite_mode,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+            # Under the default of 0, a job also commits the files that a killed one left behind.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+        }
+        rows = rows.withColumns({name: _partition_value(name) for name in self.partition_by})
+        rows.write.options(**options).parquet(self.path, mode=mode, partitionBy=list(self.partition_by))

@@ -72,6 +72,15 @@ def test_upsert_and_append_new_match_null_keys(table, rows):
     assert_rows(table.read().where("feed_id = 2").select("code", "note"), [(None, "changed"), (5, "added")])
 
 
+def test_what_a_killed_append_left_behind_is_not_committed_by_the_next(table, rows):
+    new = (1, 2024, 1, 7, "x")
+    # Where a finished task's file waits when its application dies before the job's commit.
+    left_behind = f"{table.path}/_temporary/0/task_1_0000_m_000000/year=2024/quarter=1/feed_block=0"
+    rows(new).drop("year", "quarter").write.parquet(left_behind)
+    table.append_new(rows(new), [*FILE, "code"])
+    assert_rows(table.read(), [*STORED, new])
+
+
 def test_partial_write_refuses_a_table_with_another_layout(table, rows):
     rows(*STORED).write.parquet(table.path, mode="overwrite")
     with pytest.raises(ValueError, match="not partitioned"):
