@@ -9,6 +9,19 @@ from labourlake.operators.curation import to_gold
 from labourlake.operators.decoding import Layouts
 from labourlake.sources.lake import Lake
 from labourlake.sources.small import broadcast_if_small
+from labourlake.sources.storage import entries
+from labourlake.sources.table import Table
+from labourlake.variables import PERSON
+
+
+def _stored_gold(lake: Lake) -> Table | None:
+    """The lake's Gold table, or the lake's folder itself if that is a table."""
+    if lake.gold.exists():
+        return lake.gold
+    if lake.respondents.exists():
+        return None
+    holds_data = any(name.startswith(("year=", "part-")) for name in entries(lake.spark, lake.root))
+    return replace(lake.gold, path=lake.root) if holds_data or lake.root.endswith(".parquet") else None
 
 
 def read_workers(spark: SparkSession, data_dir: str, **extra_columns: str) -> DataFrame:
@@ -18,14 +31,14 @@ def read_workers(spark: SparkSession, data_dir: str, **extra_columns: str) -> Da
     rows. `extra_columns` gives the types of any further columns to read from a stored Gold table.
     """
     lake = Lake(spark, data_dir)
-    gold = replace(lake.gold, schema=extra_columns | lake.gold.schema)
-    if gold.exists():
-        return gold.read()
-    if lake.respondents.exists():
-        return to_gold(lake.respondents.read())
-    itself = replace(gold, path=lake.root)
-    is_table = lake.root.endswith(".parquet") or itself.is_complete()
-    return (itself if is_table else gold).read()
+    if gold := _stored_gold(lake):
+        return replace(gold, schema=extra_columns | gold.schema).read()
+    return to_gold(lake.respondents.read())
+
+
+def worker_key(spark: SparkSession, data_dir: str) -> list[str]:
+    """The columns by which a result names the workers of `data_dir`. Only respondents all have an id."""
+    return PERSON if _stored_gold(Lake(spark, data_dir)) else ["respondent_id"]
 
 
 def read_scored_workers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,10 +120,18 @@ def build_silver(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def build_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Curate the respondents into Gold: the workers, with features, the target and their origin."""
-    target = Lake.for_output(spark, output_dir)
-    write_gold(Lake(spark, data_dir).respondents.read(), target)
-    return target.gold.read().drop("record_id", "registered", PROXY_TARGET)
+    """Curate the respondents into Gold: the workers, with features, the target and their origin.
+
+    If the input has a Silver table, its people are curated too, and their `record_id` is returned.
+    """
+    source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
+    people, hidden = source.respondents.read(), ["registered", PROXY_TARGET]
+    if source.silver.exists():
+        people = people.unionByName(source.silver.read(), allowMissingColumns=True)
+    else:
+        hidden.append("record_id")
+    write_gold(people, target)
+    return target.gold.read().drop(*hidden)
 
 
 def consolidate_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

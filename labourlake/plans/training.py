@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labourlake.inputs import read_workers
+from labourlake.inputs import read_workers, worker_key
 from labourlake.ml.classifiers import (
     BOOSTING,
     FITTERS,
@@ -29,6 +29,7 @@ from labourlake.ml.metrics import HEADLINE_MEASURES, OUTCOMES, evaluate
 from labourlake.ml.split import Split, hold_out
 from labourlake.operators.grouping import rank_variables
 from labourlake.session import concurrently
+from labourlake.sources import schemas
 from labourlake.sources.lake import Lake
 from labourlake.sources.small import Schema, local_table
 from labourlake.sources.storage import new_folder
@@ -65,10 +66,11 @@ def _training_set(split: Split, target: str = TARGET) -> Iterator[TrainingSet]:
         yield TrainingSet.of(rows, ALLOWED)
 
 
-def _train_and_score(workers: DataFrame, name: str, model_path: str, target: str = TARGET) -> DataFrame:
+def _train_and_score(spark: SparkSession, data_dir: str, name: str, model_path: str, target: str = TARGET) -> DataFrame:
     """Fit the model `name`, save it, and score every worker with what loading it again gives."""
-    spark = workers.sparkSession
-    schema = {"respondent_id": "bigint", "split": "string", target: "int", "score": "double", "prediction": "int"}
+    workers = read_workers(spark, data_dir, **{target: "int"})
+    key = {column: schemas.GOLD[column] for column in worker_key(spark, data_dir)}
+    schema = {**key, "split": "string", target: "int", "score": "double", "prediction": "int"}
     if target not in workers.columns:
         return skipped(spark, schema)
     split = hold_out(workers.where(F.col(target).isNotNull()))
@@ -86,7 +88,7 @@ def train_test_split(
     split = hold_out(read_workers(spark, data_dir))
     selected = split.workers.selectExpr(*PERSON, *features.names, TARGET, "split")
     written = Lake.for_output(spark, output_dir).publish("model_input", selected, ["split"])
-    return written.selectExpr("respondent_id", *features.names, TARGET, "split")
+    return written.selectExpr(*worker_key(spark, data_dir), *features.names, TARGET, "split")
 
 
 def encode_features(
@@ -98,7 +100,7 @@ def encode_features(
     encoding.save(spark, Lake.for_output(spark, output_dir).path("models/encoding"))
     imputed = encoding.imputed()
     return workers.select(
-        "respondent_id",
+        *worker_key(spark, data_dir),
         "is_train",
         F.lit(len(encoding.slots)).alias("slot_count"),
         encoding.slot_numbers().alias("slots"),
@@ -114,7 +116,7 @@ def train_logistic_model(
     Every row repeats the `test_accuracy`. With nothing to learn from, there is a notice and no row.
     """
     model_path = model_path or new_folder(spark, LOGISTIC)
-    scored = _train_and_score(read_workers(spark, data_dir, **{target: "int"}), LOGISTIC, model_path, target)
+    scored = _train_and_score(spark, data_dir, LOGISTIC, model_path, target)
     (accuracy,) = scored.where("split = 'test'").selectExpr(f"avg(CAST(prediction = {target} AS INT))").first()
     logger.info("Test accuracy of the model in %s: %s", model_path, accuracy)
     return scored.withColumn("test_accuracy", F.lit(accuracy).cast("double"))
@@ -122,12 +124,12 @@ def train_logistic_model(
 
 def train_random_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save a random forest, and score every worker with it."""
-    return _train_and_score(read_workers(spark, data_dir), FOREST, model_path or new_folder(spark, FOREST))
+    return _train_and_score(spark, data_dir, FOREST, model_path or new_folder(spark, FOREST))
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and save gradient-boosted trees, and score every worker with them."""
-    return _train_and_score(read_workers(spark, data_dir), BOOSTING, model_path or new_folder(spark, BOOSTING))
+    return _train_and_score(spark, data_dir, BOOSTING, model_path or new_folder(spark, BOOSTING))
 
 
 def choose_model(split: Split, target: Lake) -> Choice | None:

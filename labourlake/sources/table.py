@@ -63,8 +63,10 @@ class Table:
         return storage.exists(self.spark, self.path)
 
     def is_complete(self) -> bool:
-        """Whether a first write of the table has run to its end."""
-        return storage.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether a first write of the table has run to its end, by Spark or by any other tool."""
+        if storage.exists(self.spark, f"{self.path}/_SUCCESS"):
+            return True
+        return any(storage.entries(self.spark, self.path)) and not storage.exists(self.spark, f"{self.path}/_temporary")
 
     def is_same(self, other: Table) -> bool:
         """Whether both tables are stored in the same place."""

@@ -8,7 +8,7 @@ from labourlake.plans.operations import load_summary
 from labourlake.sources.lake import Lake
 from labourlake.variables import FILE, LINE
 from tests.support import by_hand
-from tests.support.build import archive_name, manifest, page, release, write_lake
+from tests.support.build import archive_name, bronze_rows, manifest, page, release, write_lake
 from tests.support.compare import assert_rows, rows_of
 
 
@@ -58,6 +58,13 @@ def test_unrequested_periods_are_left_alone(spark, odd_lake, output):
     assert_bronze(spark, output, by_hand.bronze(odd_lake) | {(2, 2024, 3): []})
 
 
+def test_a_bronze_table_from_another_tool_is_not_overwritten(spark, odd_lake, output):
+    write_lake(spark, output, bronze=bronze_rows((9, 2020, 1), [b"theirs"]))
+    with pytest.raises(ValueError, match="not partitioned"):
+        ingest_releases(spark, odd_lake, output)
+    assert by_hand.bronze(output) == {(9, 2020, 1): [b"theirs"]}
+
+
 def test_dry_run_foretells_the_statuses_and_names_the_errors(spark, odd_lake):
     planned = detect_revisions(spark, odd_lake)
     assert_rows(planned.select(*FILE, "status"), [(*row[:3], row[4]) for row in by_hand.ingestion(odd_lake)[0]])

@@ -14,7 +14,9 @@ from labourlake.plans.layers import (
     deduplicate_bronze,
     reconcile_layers,
 )
+from labourlake.plans.training import train_test_split
 from labourlake.sources.lake import Lake
+from labourlake.variables import RECORD
 from tests.support.build import bronze_rows, layout_rows, record, respondent, write_lake
 from tests.support.compare import assert_rows, rows_of
 
@@ -68,6 +70,13 @@ def test_gold_replaces_an_earlier_one_and_feeds_the_analyses(spark, small_lake,
     assert_rows(informality_trend(spark, f"{output}/gold.parquet"), expected)
 
 
+def test_gold_can_follow_silver_and_its_workers_are_named_by_record(spark, odd_lake, output):
+    silver = build_silver(spark, odd_lake, output)
+    records = rows_of(silver.where("employment = 1 AND job_category BETWEEN 1 AND 10").select(*RECORD))
+    assert_rows(build_gold(spark, output, output).select(*RECORD), records)
+    assert_rows(train_test_split(spark, output).select(*RECORD), records)
+
+
 def test_cleaning_bronze_again_in_place_changes_nothing(spark, odd_lake, output):
     once = rows_of(deduplicate_bronze(spark, odd_lake, output))
     assert_rows(deduplicate_bronze(spark, output, output), once)

@@ -76,7 +76,7 @@ def test_tree_models_depend_on_the_training_features_alone(spark, odd_lake, tmp_
     other = Lake(spark, tmp_path / "other")
     other.gold.overwrite(changed)
     second = train(spark, other.root, output)
-    assert_rows(second.where(~is_test), expected)
+    assert_rows(second.where(~is_test).select(first.columns), expected)
     assert second.where("score IS NULL").isEmpty()
 
 
