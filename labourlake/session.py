@@ -18,8 +18,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A full run generates more classes than the hundred that Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
