@@ -5,9 +5,6 @@ from collections.abc import Mapping
 # A code of a categorical variable. Null is one too.
 Code = int | None
 
-# Takes the place of null where a value is needed. No int equals it.
-NULL_STAND_IN = 1 << 40
-
 MAX_INDEXED_CODE = 255
 
 

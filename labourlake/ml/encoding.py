@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.functions.lookups import NULL_STAND_IN, Code, double_literal, lookup
+from labourlake.functions.lookups import Code, double_literal, lookup
 from labourlake.sources.small import collect_small, ddl, local_table
 from labourlake.variables import CATEGORICAL_FEATURES, INCOMES, NUMERIC_FEATURES, PROXY_TARGET, TARGET, TARGET_INPUTS
 
@@ -122,12 +123,13 @@ class Encoding:
         attributes = {"attrs": {"nominal": nominal}, "num_attrs": len(self.counts) + len(self.means)}
         return array_to_vector(F.array(*self.indexed().values())).alias("features", metadata={"ml_attr": attributes})
 
-    def one_hot_vector(self) -> Column:
-        """MLlib's `features` for linear models: an indicator per slot, then the numeric features."""
-        indicators = ", ".join(
-            f"CAST(coalesce({name}, {NULL_STAND_IN}) = {NULL_STAND_IN if code is None else code} AS DOUBLE)"
-            for name, code in self.slots
-        )
-        inputs = F.concat(F.expr(f"array({indicators})"), F.array(*self.imputed().values()))
-        attributes = {"num_attrs": len(self.slots) + len(self.means)}
-        return array_to_vector(inputs).alias("features", metadata={"ml_attr": attributes})
+    def one_hot(self, rows: DataFrame) -> DataFrame:
+        """Impute `rows` and add sparse `features` for linear models: the slots, then the numeric features."""
+        rows, inputs = rows.withColumns(self.imputed()), list(self.means)
+        if self.slots:
+            # One vector for all slots is several times cheaper than one per feature.
+            vocabulary = [str(number) for number in range(len(self.slots))]
+            indicators = CountVectorizerModel.from_vocabulary(vocabulary, "slots", "indicators")
+            rows = indicators.transform(rows.withColumn("slots", self.slot_numbers().cast("array<string>")))
+            inputs.insert(0, "indicators")
+        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).drop("slots", "indicators")

@@ -52,7 +52,7 @@ class LinearModel:
 
     @classmethod
     def from_fitted(cls, model: LogisticRegressionModel, encoding: Encoding) -> LinearModel:
-        """Restate a model that was fitted on `encoding.one_hot_vector()`."""
+        """Restate a model that was fitted on the features of `encoding.one_hot`."""
         coefficients = model.coefficients.toArray().tolist()
         code_terms = defaultdict(dict)
         for (name, code), coefficient in zip(encoding.slots, coefficients):

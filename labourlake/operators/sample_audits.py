@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourlake.functions.lookups import NULL_STAND_IN
 from labourlake.functions.periods import quarter_number
 from labourlake.functions.weights import population, ratio, total_weight
 from labourlake.operators.grouping import by_code
@@ -13,6 +12,8 @@ from labourlake.variables import CODED_VARIABLES, PERIOD, PROXY_TARGET, TARGET
 
 # 2^14 registers give a standard error of 0.8% in 16 kB per sketch.
 SKETCH_BITS = 14
+# No int equals this, so it cannot be taken for a code.
+NULL_STAND_IN = 1 << 40
 
 
 def find_small_cells(people: DataFrame, attributes: Sequence[str], k: int) -> DataFrame:

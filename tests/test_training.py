@@ -43,7 +43,7 @@ def test_logistic_model_reaches_the_optimum_and_is_saved(spark, any_lake, output
     assert found.test_accuracy.unique() == pytest.approx([accuracy(test, test.score)])
 
     saved = Classifier.load(spark, output)
-    by_mllib = saved.model.transform(read_workers(spark, any_lake).select("*", saved.encoding.one_hot_vector()))
+    by_mllib = saved.model.transform(saved.encoding.one_hot(read_workers(spark, any_lake)))
     for row in by_mllib.select("respondent_id", "probability").collect():
         assert row.probability[1] == pytest.approx(found.score[row.respondent_id])
 
@@ -125,6 +125,14 @@ def test_features_that_never_vary_get_no_odds(spark, tmp_path):
         assert row.coefficient == pytest.approx(exact.get((row.variable, str(row.code)), 0), abs=0.001)
 
 
+def test_odds_ratios_need_no_indicator_at_all(spark, tmp_path):
+    same = {**dict.fromkeys(set(CATEGORICAL_FEATURES) - {"region"}, 1), "state": 11}
+    people = [respondent(age, age=age, job_category=1 + (age > 24), **same) for age in range(20, 30)]
+    found = studies.weighted_odds_ratios(spark, write_lake(spark, tmp_path, respondents=people)).collect()
+    assert {row.variable for row in found} == {*NUMERIC_FEATURES, "intercept"}
+    assert [row.variable for row in found if row.odds_ratio > 1] == ["age"]
+
+
 def test_tuning_matches_exact_cross_validation_and_saves_the_winner(spark, small_lake, output):
     found = studies.tune_logistic_model(spark, small_lake, output, settings=(1.0, 0.001, 0.1), folds=2)
     assert dict(found.dtypes)["c"] == "decimal(4,3)"
