@@ -3,10 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,16 +45,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="labourlake-")
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a session in a single process may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="labourlake-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -58,15 +66,52 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/labourlake/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _save(rows: DataFrame, path: str) -> DataFrame:
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
     The result survives lost executors and later writes to the tables it came from, and Spark
-    knows its true size when it plans a join. The scratch table lasts as long as the application.
+    knows its true size when it plans a join. The table lasts as long as the application, so it
+    suits what a job returns; the steps on the way belong in a `Scratch`.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    file_system, location = _locate(spark, path)
+    path = new_folder(rows.sparkSession, "scratch")
+    saved = _save(rows, path)
+    file_system, location = _locate(rows.sparkSession, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return saved
+
+
+class Scratch:
+    """Scratch tables like those of `materialize`, in a new folder that goes when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and read them back."""
+        return _save(rows, f"{self._folder}/{uuid.uuid4().hex}")
