@@ -20,6 +20,13 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive pieces of `values` with these lengths, which may be zero."""
+    sums = np.zeros(len(lengths))
+    sums[lengths > 0] = np.add.reduceat(values, offsets_of(lengths)[:-1][lengths > 0], dtype=np.float64)
+    return sums
+
+
 def even_ranges(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive ranges that stay within `budget` but for their last item."""
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // budget, prepend=-1))
@@ -33,6 +40,13 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) ->
             yield batch.slice(start, stop - start)
 
 
+def utf8_of(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts, each between `before` and `after`, and the offsets of the texts in them."""
+    framed = pc.binary_join_element_wise(before, texts.cast(pa.string()), after, "")
+    offsets = offsets_of(pc.binary_length(framed).to_numpy())
+    return np.frombuffer(framed.buffers()[2], np.uint8, offsets[-1]), offsets
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split non-null texts at ASCII white space, with A-Z in lower case.
 

@@ -1,9 +1,31 @@
 """Each operator applied to the tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labourlake.llm import jaccard, line_dedup
-from labourlake.llm.tables import read_documents
+from labourlake.llm import (
+    decontamination,
+    jaccard,
+    language,
+    licences,
+    line_dedup,
+    lm_scoring,
+    pieces,
+    pii,
+    quality,
+    url_filters,
+)
+from labourlake.llm.pii_candidates import STRICT
+from labourlake.llm.tables import read_benchmark, read_documents, read_pages
+from labourlake.llm.url_filters import ALLOW, BLOCK, Rule
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +33,72 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_runs(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def identify_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's language by its text, markup and address. The documents teach what the languages look like."""
+    model = language.TextModel.fit(read_documents(spark, data_dir))
+    return language.identify_languages(language.page_evidence(read_pages(spark, data_dir)), model, "page_id")
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by its text, its stated language and its source."""
+    documents = read_documents(spark, data_dir)
+    return language.identify_languages(language.document_evidence(documents), language.TextModel.fit(documents))
+
+
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links at a Jaccard similarity of 0.9 on three-word shingles."""
     return jaccard.similarity_classes(read_documents(spark, data_dir), shingle_words=3, threshold=0.9)
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict: by URL_RULES, or else by how many pages of its path template are blocked or junk."""
+    pages = read_pages(spark, data_dir)
+    return url_filters.judge_urls(pages, url_filters.weak_labels(pages, URL_RULES), URL_RULES)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, as it is or with other numbers, names and units."""
+    return decontamination.flag_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's token ids, and whether decoding them gives its text back."""
+    tokenizer = pieces.Tokenizer(spark, model_path)
+    round_trip = tokenizer.decode("token_ids").eqNullSafe(F.col("text")).alias("round_trip")
+    return pieces.tokenize(read_documents(spark, data_dir), tokenizer).select("doc_id", "token_ids", "n_tokens", round_trip)
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence families, with the paragraphs that state them."""
+    return licences.scan_licences(read_documents(spark, data_dir), licences.LicenceModel.standard(spark))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a hidden Markov model that six sevenths of them have trained."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return lm_scoring.score_documents(read_documents(spark, data_dir), held_out)
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's repetition measures, and whether enough of it is left without its source's boilerplate."""
+    judged = quality.apply_quality_rules(read_documents(spark, data_dir))
+    n_removed = F.size("removed_lines").cast("bigint").alias("n_removed_lines")
+    return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", n_removed, "depleted")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the counts and a checksum of its certain spans, and all spans as kind:start:end."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span.is_certain)
+    return pii.with_spans(read_documents(spark, data_dir), pii.PiiModel.standard(spark)).select(
+        "doc_id",
+        *map(count, STRICT),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
