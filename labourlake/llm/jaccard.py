@@ -4,7 +4,7 @@ Two similar sets must share a shingle among their rarest few, their prefixes. Do
 same prefix and size form a *group*, which is filtered once for all its members.
 
 Near copies make as many pairs as the square of their number, so pairs never become rows. Groups
-that share prefix shingles are gathered into *cells*, and the prefix, length and position filters
+that share prefix shingles are gathered into *cells*, and the prefix, position and count filters
 first pick the pairs of cells that can hold a link. These are cut into *tiles* of bounded size. A
 task filters the group pairs of one tile, expands them into members and verifies those. Each pair
 of members lies in exactly one tile.
@@ -30,6 +30,9 @@ from labourlake.sources.storage import Scratch, materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# Groups share a cell if more than so many have one prefix shingle, or if they have this share of a prefix.
+CROWD = 16
+CLOSE_SHARE = 0.25
 # Each side of a tile holds about this many sets and shingles at most.
 TILE_SETS = 512
 TILE_SHINGLES = 400_000
@@ -84,23 +87,48 @@ def _shared_postings(groups: DataFrame, threshold: Fraction, scratch: Scratch) -
     return postings.join(shared.hint("shuffle_hash"), "shingle").withColumns({"reach": reach, "band": band})
 
 
-def _cell_pairs(postings: DataFrame, anchors: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ordered pairs of cells, equal ones included, in which some two sets can pass all filters."""
+def _anchors(postings: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Each group's cell: its band, and as `anchor` the least group that it has reason to lie with.
+
+    Reasons are a crowded shingle, which would otherwise pair many cells, and next a good part of the
+    prefix in common. The choice decides how much is shuffled, but never what is found.
+    """
+    met = postings.groupBy("shingle", "band").agg(F.min("group_id").alias("anchor"), F.count("*").alias("crowd"))
+    is_close = F.count("*") >= F.max("size") * float(1 - threshold) * CLOSE_SHARE
+    reasons = (
+        postings.join(scratch.save(met), ["shingle", "band"])
+        .groupBy("group_id", "band", "anchor")
+        .agg((F.max("crowd") > CROWD).alias("is_crowded"), is_close.alias("is_close"))
+    )
+    anchor = "coalesce(min(anchor) FILTER (WHERE is_crowded), min(anchor) FILTER (WHERE is_close), group_id)"
+    return reasons.groupBy("group_id", "band").agg(F.expr(anchor).alias("anchor"))
+
+
+def _cell_pairs(postings: DataFrame, anchors: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The ordered pairs of cells, equal ones included, in which some two sets can pass all filters.
+
+    Two sets share at most what their prefixes share plus what follows the longer prefix. At a
+    threshold t, their prefixes must so have more than t (smaller - t larger) / (1 + t) in common.
+    """
     summaries = scratch.save(
         postings.join(anchors, ["group_id", "band"])
         .groupBy("shingle", *CELL)
-        .agg(F.min("size").alias("size"), F.max("reach").alias("reach"), F.sum("n_sets").alias("n_sets"))
+        .agg(*map(F.expr, ["min(size) least", "max(size) most", "max(reach) reach", "sum(n_sets) n_sets"]))
     )
     # Bands two apart can still touch where the logarithm rounds a size across a border.
     near_band = F.explode(F.sequence(F.col("band") - 2, F.col("band") + 2))
-    others = summaries.select("shingle", *[F.col(name).alias(f"other_{name}") for name in (*CELL, "size", "reach")])
+    others = summaries.toDF("shingle", *[f"other_{name}" for name in summaries.columns[1:]])
+    t = float(threshold)
+    needed = t * (F.min(F.least("least", "other_least")) - t * F.max(F.greatest("most", "other_most"))) / (1 + t)
+    in_reach = F.bool_or(F.expr("least <= other_reach AND other_least <= reach"))
     return (
         summaries.withColumn("other_band", near_band)
         .join(others, ["shingle", "other_band"])
-        .where("size <= other_reach AND other_size <= reach")
         .where("band != other_band OR anchor != other_anchor OR n_sets > 1")
-        .select(*CELL, "other_band", "other_anchor")
-        .distinct()
+        .groupBy(*CELL, "other_band", "other_anchor")
+        .agg((in_reach & (F.count("*") >= needed)).alias("passes"))
+        .where("passes")
+        .drop("passes")
     )
 
 
@@ -211,11 +239,8 @@ def _join(
         prefixes = signatures.selectExpr("doc_id AS group_id", "prefix").join(groups.hint("shuffle_hash"), "group_id")
         postings = scratch.save(_shared_postings(briefly.save(prefixes), ratio, briefly))
 
-    # A cell is named for the least group that its groups meet, which keeps near copies together.
-    met = scratch.save(postings.groupBy("shingle", "band").agg(F.min("group_id").alias("anchor")))
-    anchors = postings.join(met, ["shingle", "band"]).groupBy("group_id", "band").agg(F.min("anchor").alias("anchor"))
-    anchors = scratch.save(anchors)
-    cell_pairs = scratch.save(_cell_pairs(postings, anchors, scratch))
+    anchors = scratch.save(_anchors(postings, ratio, scratch))
+    cell_pairs = scratch.save(_cell_pairs(postings, anchors, ratio, scratch))
     members = scratch.save(sets.join(groups.join(anchors, "group_id"), GROUP))
 
     def verify(tile: pa.Table) -> pa.Table:
