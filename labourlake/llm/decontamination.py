@@ -74,10 +74,10 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     spellings = F.explode(F.array(F.col("text"), F.lower("text"), F.upper("text")))
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", spellings.alias("text"))
     sized = canonicalise(items, "item_id").withColumn("item_tokens", F.size("template"))
-    sized = sized.where(F.col("item_tokens") >= MIN_ITEM_TOKENS).withColumn("width", F.least("item_tokens", F.lit(window)))
+    sized = sized.where(F.col("item_tokens") >= MIN_ITEM_TOKENS)
     n_literal = F.size(F.filter("template", lambda token: ~token.startswith("<")))
     return (
-        _windows(sized)
+        _windows(sized.withColumn("width", F.least("item_tokens", F.lit(window))))
         .select(
             "hash",
             "width",

@@ -43,7 +43,7 @@ class HiddenMarkovModel:
     def _parts(self, counts: np.ndarray) -> list[np.ndarray]:
         return np.split(counts.reshape(-1, len(self.start)), [1, 1 + len(self.start)])
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """For sequences from long to short, each step's symbols, emission chances, state posteriors and scales.
 
         A scale is the chance of a symbol given those before it. Dividing by it prevents underflow.
@@ -94,4 +94,5 @@ class HiddenMarkovModel:
         start, transitions, emissions = self._parts(counts)
         start, transitions = start[0] + TRANSITION_PRIOR, transitions + TRANSITION_PRIOR
         emissions = emissions + EMISSION_PRIOR * len(shares) * shares[:, None]
-        return type(self)(start / start.sum(), transitions / transitions.sum(1, keepdims=True), emissions / emissions.sum(0))
+        transitions /= transitions.sum(1, keepdims=True)
+        return type(self)(start / start.sum(), transitions, emissions / emissions.sum(0))

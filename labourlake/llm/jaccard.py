@@ -188,7 +188,9 @@ def _as_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, similarity: n
     )
 
 
-def _tiles(texts: DataFrame, members: DataFrame, cell_pairs: DataFrame, order: Broadcast, scratch: Scratch) -> DataFrame:
+def _tiles(
+    texts: DataFrame, members: DataFrame, cell_pairs: DataFrame, order: Broadcast, scratch: Scratch
+) -> DataFrame:
     """The whole set of each member of a paired cell, once for every tile that it is in."""
     load = F.greatest(F.count("*") / TILE_SETS, F.sum(F.least("size", F.lit(TILE_SHINGLES))) / TILE_SHINGLES)
     parts = scratch.save(members.groupBy(*CELL).agg(F.ceil(load).alias("n_parts")).join(cell_pairs, CELL, "left_semi"))

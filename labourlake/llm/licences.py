@@ -108,7 +108,7 @@ class LicenceModel:
             common = {row.ngram for row in counts.orderBy(F.desc("count"), "ngram").take(max_features)}
             vocabulary = sorted(common.union(*(ngrams for own in template_sets.values() for ngrams in own)))
 
-            vectors = CountVectorizerModel.from_vocabulary(list(map(str, vocabulary)), "ngrams", "features", binary=True)
+            vectors = CountVectorizerModel.from_vocabulary(list(map(str, vocabulary)), "ngrams", "features")
             rows = vectors.transform(sets.withColumn("ngrams", F.col("ngrams").cast("array<string>"))).select(
                 "features",
                 F.pmod(F.array_position(F.lit(families), F.col("family")) - 1, len(families)).alias("label"),
@@ -121,8 +121,8 @@ class LicenceModel:
             held_out = rows.where("calibrates").collect()
 
         weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
-        margins = np.reshape([weights[row.features.indices].sum(0) + intercepts for row in held_out], (-1, len(families)))
-        factor, shifts = _calibration(margins, np.array([row.label for row in held_out], int))
+        margins = np.reshape([weights[row.features.indices].sum(0) for row in held_out], (-1, len(families)))
+        factor, shifts = _calibration(margins + intercepts, np.array([row.label for row in held_out], int))
         calibrated = dict(zip(vocabulary, (factor * weights).round(4).tolist()))
         return cls(families, (factor * intercepts + shifts).round(4).tolist(), calibrated, template_sets)
 
@@ -177,7 +177,8 @@ def scan_licences(documents: DataFrame, model: LicenceModel, **thresholds: float
     the confirmed ones, and `licence` the first of those, or UNKNOWN, as for a null or empty text.
     """
     notice = F.struct("paragraph", "family", "probability", "similarity", "confirmed")
-    found = classify_paragraphs(documents, model, **thresholds).groupBy("doc_id").agg(F.collect_list(notice).alias("all"))
+    found = classify_paragraphs(documents, model, **thresholds)
+    found = found.groupBy("doc_id").agg(F.collect_list(notice).alias("all"))
     notices = F.sort_array(F.coalesce("all", F.array()))
     families = F.array_distinct(F.filter(notices, lambda own: own.confirmed).family)
     ids = documents.select("doc_id").dropna().distinct()

@@ -120,10 +120,10 @@ def remove_repeated_runs(documents: DataFrame, min_chars: int = MIN_CHARS) -> Da
     are treated as the package describes.
     """
     documents = one_row_per_id(documents)
-    run = F.struct("first_line", "n_lines", "source_id", "source_line")
+    listed = F.sort_array(F.collect_list(F.struct("first_line", "n_lines", "source_id", "source_line")))
     with Scratch(documents.sparkSession) as scratch:
         copies = _later_copies(documents.select("doc_id", "text"), min_chars, scratch)
-        per_document = materialize(copies.groupBy("doc_id").agg(F.sort_array(F.collect_list(run)).alias("removed_runs")))
+        per_document = materialize(copies.groupBy("doc_id").agg(listed.alias("removed_runs")))
 
     runs = F.col("removed_runs")
     rest = let(lines("text"), lambda all_lines: F.array_join(_outside(runs, all_lines), "\n"))

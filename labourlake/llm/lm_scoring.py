@@ -133,7 +133,8 @@ def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
             )
 
     sums = "n_tokens bigint, n_known bigint, log_counts double, log_picks double"
-    return texts.mapInArrow(encode, f"doc_id bigint, held_out boolean, {sums}, symbols binary, rare_words array<string>")
+    schema = f"doc_id bigint, held_out boolean, {sums}, symbols binary, rare_words array<string>"
+    return texts.mapInArrow(encode, schema)
 
 
 def _sequences(packed: pa.Array | pa.ChunkedArray, piece_tokens: int | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -65,7 +65,8 @@ class Vocabulary:
         ids = range(file.get_piece_size())
         texts = [file.id_to_piece(n).replace(MARKER, " ") for n in ids]
         byte_ids = {int(texts[n][1:-1], 16): n for n in ids if file.is_byte(n)}
-        plain = [n for n in ids if not (file.is_byte(n) or file.is_control(n) or file.is_unknown(n) or file.is_unused(n))]
+        special = (file.is_byte, file.is_control, file.is_unknown, file.is_unused)
+        plain = [n for n in ids if not any(test(n) for test in special)]
 
         given = np.array([file.get_score(n) for n in plain])
         scores = np.full(len(ids) + 1, -np.inf)
@@ -146,7 +147,8 @@ class Vocabulary:
             words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
             words = words.dictionary_encode()
             ranges = even_ranges(pc.binary_length(words.dictionary).to_numpy(), LATTICE_CHARS)
-            encoded = pa.concat_arrays([self._encode_words(words.dictionary[a:b]) for a, b in ranges]).take(words.indices)
+            encoded = pa.concat_arrays([self._encode_words(words.dictionary[a:b]) for a, b in ranges])
+            encoded = encoded.take(words.indices)
             counts[has_text] = np.diff(encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)])
             ids = encoded.values
         return pa.ListArray.from_arrays(offsets_of(counts), ids, mask=texts.is_null())

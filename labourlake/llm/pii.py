@@ -25,7 +25,9 @@ ANNOTATED = {"doc_id": "bigint", "text": "string", "spans": "array<struct<kind:
 SPAN = ["doc_id", "kind", "start", "end"]
 
 # Words that announce personal data, a credential, or a number that belongs to a thing.
-PERSONAL_CUES = "account|address|amex|call|card|contact|cpf|e?mail|fax|host|iban|ip|mastercard|mobile|phone|ssn|tel|visa"
+PERSONAL_CUES = (
+    "account|address|amex|call|card|contact|cpf|e?mail|fax|host|iban|ip|mastercard|mobile|phone|ssn|tel|visa"
+)
 SECRET_CUES = "auth|bearer|key|passwd|password|pwd|secret|token"
 HARMLESS_CUES = "checksum|commit|doi|hash|invoice|isbn|md5|order|part|serial|sha[0-9]*|sku|ticket|tracking|version"
 

@@ -79,8 +79,8 @@ def annotated_texts(n_texts: int = 2_500, seed: int = 42) -> list[tuple[int, str
     for doc_id in range(n_texts):
         text, spans = "", []
         for _ in range(3):
-            fillers = [draw.choice([*FILLER, _value("&" * draw.randint(2, 9), draw)]) for _ in range(draw.randint(0, 9))]
-            text += "".join(f"{word} " for word in fillers)
+            for _ in range(draw.randint(0, 9)):
+                text += draw.choice([*FILLER, _value("&" * draw.randint(2, 9), draw)]) + " "
             if draw.random() < 0.55:
                 kind = draw.choice([*PERSONAL, "card", "phone"])
                 cue, value = _personal(kind, draw)

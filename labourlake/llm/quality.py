@@ -78,20 +78,21 @@ def text_measures(text: Column | str) -> Column:
 
 
 def _normalised(line: Column | str) -> Column:
-    """A line without what varies between its copies: case, spacing, punctuation and the value of numbers."""
+    """A line without what varies between its copies: case, spacing, punctuation and digits."""
     unspaced = F.replace(F.lower(line), F.lit(" "))
     return F.regexp_replace(unspaced, r"[\x00-@\[-`{-\x7F]+", "")
 
 
 def _boilerplate(documents: DataFrame, host: str, limits: Limits) -> DataFrame:
     """For each document that has boilerplate, the numbers of those lines and their characters."""
+    host_hash, line_hash = F.xxhash64(host).alias("host"), F.xxhash64(_normalised("col")).alias("line")
     with Scratch(documents.sparkSession) as scratch:
         hashed = scratch.save(
-            documents.select("doc_id", F.xxhash64(host).alias("host"), F.posexplode(lines("text")))
+            documents.select("doc_id", host_hash, F.posexplode(lines("text")))
             .where(F.col("col").rlike(r"\S"))
-            .select("doc_id", "host", "pos", F.xxhash64(_normalised("col")).alias("line"), F.length("col").alias("chars"))
+            .select("doc_id", "host", "pos", line_hash, F.length("col").alias("chars"))
         )
-        sizes = scratch.save(documents.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("host_documents")))
+        sizes = scratch.save(documents.groupBy(host_hash).agg(F.count("*").alias("host_documents")))
         frequent = scratch.save(
             hashed.groupBy("host", "line")
             .agg(F.count_distinct("doc_id").alias("documents"))
@@ -107,9 +108,9 @@ def _boilerplate(documents: DataFrame, host: str, limits: Limits) -> DataFrame:
 def apply_quality_rules(documents: DataFrame, host: str = "source", limits: Limits = Limits()) -> DataFrame:
     """The documents without their hosts' boilerplate lines, each with its measures and verdicts.
 
-    All columns are passed on. Added are the MEASURES of the text as given; `base_failed`, for too
-    few or too repetitive words; `removed_lines`, numbered from 0, and `removed_chars`; `depleted`,
-    if that leaves too little; and `kept`, if neither verdict applies.
+    All columns are passed on. Added are the MEASURES and `given_chars` of the text as it was given;
+    `base_failed`, for too few or too repetitive words; `removed_lines`, numbered from 0, and
+    `removed_chars`; `depleted`, if that leaves too little; and `kept`, if neither verdict applies.
 
     A line counts once per document, and blank lines stay. Documents with a null `host` share one.
     A null text stays null and fails. Other odd rows are treated as the package describes.
@@ -135,4 +136,5 @@ def apply_quality_rules(documents: DataFrame, host: str = "source", limits: Limi
         "base_failed": (F.col("n_words") < limits.min_words) | too_repetitive,
         "depleted": F.coalesce(F.col("given_chars") - F.col("removed_chars") < needed, F.lit(False)),
     }
-    return attach(measured, boilerplate).withColumns(verdicts).withColumn("kept", F.expr("NOT (base_failed OR depleted)"))
+    judged = attach(measured, boilerplate).withColumns(verdicts)
+    return judged.withColumn("kept", F.expr("NOT (base_failed OR depleted)"))

@@ -61,7 +61,9 @@ def test_odd_rows(spark):
     benchmark = with_clashes(local_table(spark, BENCHMARK, items), "doc_id", "hash")
     odd = odd_documents(spark, "item_id", "values", "template")
     found = by_id(flag_contaminated(odd, benchmark))
-    assert {n: (row.n_items, row.item_id) for n, row in found.items()} == dict.fromkeys(ODD_TEXTS, (0, None)) | {6: (2, 7)}
+    assert {
+        n: (row.n_items, row.item_id) for n, row in found.items()
+    } == dict.fromkeys(ODD_TEXTS, (0, None)) | {6: (2, 7)}
     assert by_id(drop_contaminated(odd, benchmark)).keys() == ODD_TEXTS.keys() - {6}
 
 

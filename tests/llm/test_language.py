@@ -44,8 +44,12 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model):
         ("http://de.mixed.com/", f'<html lang="de">{ENGLISH}', "en"),
         ("http://en.mixed.com/", "<html lang=ru>совсем другой язык, которого модель не знает", UNKNOWN),
     ]
-    hosts = {"en.mixed.com": "en", "de.mixed.com": "de", "www.berlin.com": "de", "a.com": "en", "b.de": "de", "c.co.uk": "en"}
-    known = [(f"http://{host}/", f"<html lang={own}>{GERMAN if own == 'de' else ENGLISH}") for host, own in hosts.items()]
+    hosts = {
+        "en.mixed.com": "en", "de.mixed.com": "de", "www.berlin.com": "de", "a.com": "en", "b.de": "de", "c.co.uk": "en"
+    }
+    known = [
+        (f"http://{host}/", f"<html lang={own}>{GERMAN if own == 'de' else ENGLISH}") for host, own in hosts.items()
+    ]
     pages = local_table(spark, PAGES, [(n, url, html) for n, (url, html, *_) in enumerate(cases + known * 40)])
     found = by_id(language.identify_languages(language.page_evidence(pages), model, "page_id"))
     assert [(found[n].language, found[n].accepted) for n in range(len(cases))] == [
@@ -81,4 +85,6 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark):
     untrained = TextModel.fit(local_table(spark, LABELLED))
     assert untrained.languages == (UNKNOWN,)
-    assert language.identify_languages(language.page_evidence(local_table(spark, PAGES)), untrained, "page_id").isEmpty()
+    assert language.identify_languages(
+        language.page_evidence(local_table(spark, PAGES)), untrained, "page_id"
+    ).isEmpty()

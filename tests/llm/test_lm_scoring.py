@@ -66,7 +66,9 @@ def test_the_sample_corpus(spark, medium_lake):
     assert_matches_sql(result.drop("score", "perplexity"), UNIGRAM_SCORES_SQL, medium_lake)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     stateless = score_documents(read_documents(spark, medium_lake), held_out, ModelSettings(n_states=1, passes=1))
-    per_token = [rows.where("held_out").selectExpr("sum(score) / sum(n_tokens)").first()[0] for rows in (result, stateless)]
+    per_token = [
+        rows.where("held_out").selectExpr("sum(score) / sum(n_tokens)").first()[0] for rows in (result, stateless)
+    ]
     assert per_token[0] > per_token[1] + 0.2
 
 

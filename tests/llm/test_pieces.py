@@ -31,8 +31,12 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 
     pieces = [("<unk>", 0, UNKNOWN), *[(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256)]]
     pieces += [(piece, score, NORMAL) for piece, score in scores.items()]
-    listed = [field(10, field(10, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind)) for text, score, kind in pieces]
-    return b"".join(listed) + field(18, b"\x18\x01\x98\x02\x01") + field(26, field(10, b"identity") + b"\x18\x01\x20\x00")
+    listed = [
+        field(10, field(10, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind)) for text, score, kind in pieces
+    ]
+    return b"".join(listed) + field(18, b"\x18\x01\x98\x02\x01") + field(
+        26, field(10, b"identity") + b"\x18\x01\x20\x00"
+    )
 
 
 @given(st.sets(st.text("abé漢", min_size=1, max_size=4), min_size=1), st.text("abé漢x", min_size=1))
@@ -75,7 +79,9 @@ def test_any_text_comes_back_exactly(tokenizer, texts):
 
 def test_decoding_ids_that_no_text_gave(tokenizer):
     hello = tokenizer.vocabulary.encode(pa.array(["Hello"]))[0].as_py()
-    lists = pa.array([[1, *hello, 2], [-5, None, 10**6], [int(tokenizer.vocabulary.byte_ids[0xC3])]], pa.list_(pa.int32()))
+    lists = pa.array(
+        [[1, *hello, 2], [-5, None, 10**6], [int(tokenizer.vocabulary.byte_ids[0xC3])]], pa.list_(pa.int32())
+    )
     assert tokenizer.vocabulary.decode(lists).to_pylist() == ["Hello", "⁇  ⁇  ⁇ ", "\ufffd"]
 
 

@@ -30,7 +30,9 @@ def by_plain_patterns(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, test) in rules.items() for m in re.finditer(pattern, text) if test(m[0])]
+    return [
+        (kind, *m.span()) for kind, (pattern, test) in rules.items() for m in re.finditer(pattern, text) if test(m[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,9 @@ def model(spark) -> PiiModel:
     return PiiModel.standard(spark)
 
 
-@given(st.lists(st.sampled_from([*"a@._+- (😀1", "a@b.c", "0255.", "256", "1.2.", "4111", "4111111111111111"])).map("".join))
+@given(
+    st.lists(st.sampled_from([*"a@._+- (😀1", "a@b.c", "0255.", "256", "1.2.", "4111", "4111111111111111"])).map("".join)
+)
 @example("a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1.1 +1 (234) 567-8901")
 @settings(max_examples=500, deadline=None)
 def test_certain_spans_are_those_of_the_plain_patterns(text):

@@ -23,7 +23,9 @@ def test_measures_by_hand(spark):
         "a a a a a a": (6, 6, 0, 0, 6),
         "a b c d e f x a b c\nd e f y A b c d e": (19, 19, 0, 0, 12),
     }
-    assert [tuple(row[0]) for row in documents(spark, cases).select(text_measures("text")).collect()] == [*cases.values()]
+    assert [
+        tuple(row[0]) for row in documents(spark, cases).select(text_measures("text")).collect()
+    ] == [*cases.values()]
 
 
 def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
