@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.sources.storage import Scratch
+from labourlake.llm.scratch import Scratch
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

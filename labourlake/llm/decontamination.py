@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlake.llm.frames import one_row_per_id, texts_of
-from labourlake.sources.storage import Scratch, materialize
+from labourlake.llm.scratch import Scratch, materialize
 
 WINDOW = 8
 # An item is found if so many of its tokens match, or else this share of them.

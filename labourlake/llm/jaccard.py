@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from labourlake.llm.batches import offsets_of, text_slices
 from labourlake.llm.components import connected_components
 from labourlake.llm.frames import one_row_per_id, texts_of
+from labourlake.llm.scratch import Scratch, materialize
 from labourlake.llm.shingles import ShingleOrder
-from labourlake.sources.storage import Scratch, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8

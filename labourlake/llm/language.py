@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from labourlake.llm.batches import sum_over_partitions, sums_of, text_slices, utf8_of
 from labourlake.llm.frames import bounded_sample, let, one_row_per_id
+from labourlake.llm.scratch import Scratch, materialize
 from labourlake.llm.text import declared_language, or_empty, url_host, visible_text
-from labourlake.sources.storage import Scratch, materialize
 
 # Stands for every language that the model has not been taught.
 UNKNOWN = "und"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from labourlake.llm import licence_texts
 from labourlake.llm.frames import bounded_sample, let, literal_table, texts_of
 from labourlake.llm.licence_texts import UNKNOWN
-from labourlake.sources.storage import Scratch
+from labourlake.llm.scratch import Scratch
 
 PARAGRAPHS = {"family": "string", "text": "string"}
 PLACE = ["doc_id", "paragraph"]

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlake.llm.frames import attach, let, one_row_per_id, texts_of, with_preceding
+from labourlake.llm.scratch import Scratch, materialize
 from labourlake.llm.suffix_array import ranked, with_common_prefixes, with_sort_keys
 from labourlake.llm.text import lines
-from labourlake.sources.storage import Scratch, materialize
 
 # Shorter runs, such as a lone "Yes.", repeat by chance.
 MIN_CHARS = 50

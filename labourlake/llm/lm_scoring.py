@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from labourlake.llm.batches import offsets_of, split_words, sum_over_partitions, sums_of, text_slices
 from labourlake.llm.frames import bounded_sample, texts_of
 from labourlake.llm.hmm import HiddenMarkovModel
-from labourlake.sources.storage import Scratch, materialize
+from labourlake.llm.scratch import Scratch, materialize
 
 SYMBOL = np.dtype("<u2")
 ENDING_CHARS = 2

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from labourlake.llm.frames import attach, bounded_sample, one_row_per_id, texts_of
 from labourlake.llm.pii_candidates import KINDS, candidates
 from labourlake.llm.pii_examples import annotated_texts
+from labourlake.llm.scratch import Scratch
 from labourlake.sources.small import local_table
-from labourlake.sources.storage import Scratch
 
 ANNOTATED = {"doc_id": "bigint", "text": "string", "spans": "array<struct<kind: string, start: int, end: int>>"}
 SPAN = ["doc_id", "kind", "start", "end"]

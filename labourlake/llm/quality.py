@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlake.llm.frames import attach, let, one_row_per_id
+from labourlake.llm.scratch import Scratch, materialize
 from labourlake.llm.text import lines, or_empty, words
-from labourlake.sources.storage import Scratch, materialize
 
 SYMBOLS = "[#*$%&|<>]+"
 REPEAT_WINDOW = 5

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlake.llm.frames import with_preceding
-from labourlake.sources.storage import Scratch
+from labourlake.llm.scratch import Scratch
 
 PAST_THE_END = -1
 

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlake.llm.frames import let, one_row_per_id
+from labourlake.llm.scratch import Scratch, materialize
 from labourlake.llm.text import url_host, url_path, visible_text
-from labourlake.sources.storage import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 

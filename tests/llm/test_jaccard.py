@@ -9,9 +9,9 @@ import pytest
 from labourlake.llm import jaccard
 from labourlake.llm.components import connected_components
 from labourlake.llm.jobs import link_similar_documents
+from labourlake.llm.scratch import Scratch
 from labourlake.llm.tables import read_documents
 from labourlake.sources.small import local_table
-from labourlake.sources.storage import Scratch
 from tests.llm.support import ODD_TEXTS, by_id, documents, lower_words, odd_documents, prose
 from tests.support.compare import assert_rows
 

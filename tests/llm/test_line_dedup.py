@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from labourlake.llm import frames
 from labourlake.llm.jobs import deduplicate_lines
 from labourlake.llm.line_dedup import MIN_CHARS, remove_repeated_runs, repeated_runs
+from labourlake.llm.scratch import Scratch
 from labourlake.llm.suffix_array import ranked, with_common_prefixes, with_sort_keys
 from labourlake.llm.tables import read_documents
 from labourlake.sources.small import local_table
-from labourlake.sources.storage import Scratch
 from tests.llm.support import ODD_TEXTS, assert_no_python, by_id, documents, odd_documents
 
 
