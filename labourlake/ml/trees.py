@@ -12,7 +12,6 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +25,14 @@ from labourlake.variables import FEATURES
 # A batch of workers: each feature as an array of doubles, with NaN for null.
 Batch = Mapping[str, np.ndarray]
 
-MAX_LEAVES = 20_000
-# A leaf's Shapley table has two to the power of this many rows.
-MAX_FEATURES_PER_LEAF = 8
+MAX_LEAVES = 250_000
+# A pattern has a bit for each feature that a leaf tests.
+PATTERN_BITS = len(FEATURES)
+# The pairs of patterns that are weighed at once.
+PAIRS_PER_STEP = 1 << 22
+
+# The share of all orders of the features in which so many come before, and so many after, a given point.
+_ORDER_SHARES = np.array([[1 / math.comb(a + b, a) for b in range(PATTERN_BITS + 1)] for a in range(PATTERN_BITS + 1)])
 
 
 @dataclass(frozen=True)
@@ -119,22 +123,22 @@ def class_shares(
     return [counts / max(counts.sum(), 1) for counts in np.split(totals, np.cumsum(classes)[:-1])]
 
 
-def _shapley_weights(size: int) -> np.ndarray:
-    """Shapley values of reaching a leaf, by [worker's pattern, feature, background row's pattern].
+def _shapley_values(size: int, patterns: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Shapley values of reaching a leaf, by [feature, pattern], against rows with these `shares` of the patterns.
 
-    A row mixed from the two reaches the leaf only if it takes from the worker every feature that
-    only the worker meets, and from the background row every feature that only that row meets.
+    A row mixed from a worker and a background row reaches the leaf only if it takes from the worker
+    every feature that only the worker meets, and from the other row every feature that only it meets.
     """
-    patterns = range(1 << size)
-    weights = np.zeros((len(patterns), size, len(patterns)))
-    for own, other in product(patterns, patterns):
-        if own | other == patterns[-1]:
-            needed = [bit for bit in range(size) if not other >> bit & 1]
-            fatal = [bit for bit in range(size) if not own >> bit & 1]
-            orders = math.comb(len(needed) + len(fatal), len(needed))
-            weights[own, needed, other] = 1 / (orders * max(len(needed), 1))
-            weights[own, fatal, other] = -1 / (orders * max(len(fatal), 1))
-    return weights
+    misses = 1.0 - (patterns[:, None] >> np.arange(size) & 1)
+    n_misses = misses.sum(1).astype(int)
+    per_miss = misses / np.maximum(n_misses, 1)[:, None]
+    values = np.empty((len(patterns), size))
+    step = max(PAIRS_PER_STEP // max(len(patterns), 1), 1)
+    for own in (slice(start, start + step) for start in range(0, len(patterns), step)):
+        can_reach = (patterns[own, None] | patterns) == (1 << size) - 1
+        weights = can_reach * _ORDER_SHARES[n_misses[own]][:, n_misses] * shares
+        values[own] = weights @ per_miss - weights.sum(1, keepdims=True) * per_miss[own]
+    return values.T
 
 
 @dataclass(frozen=True)
@@ -197,24 +201,23 @@ class TreeModel:
         which of its conditions the row meets. So one pass counts those patterns, and a second looks
         up each worker's values by pattern; workers are never paired. `workers` needs `inputs`.
         """
-        sizes = [len(leaf.conditions) for leaf in self.leaves]
-        if max(sizes, default=0) > MAX_FEATURES_PER_LEAF:
-            raise ValueError(f"A leaf may test at most {MAX_FEATURES_PER_LEAF} different features.")
-
-        def patterns(batch: Batch) -> Iterator[np.ndarray]:
-            return (pattern for _, pattern in self._patterns(batch))
-
-        shares = class_shares(workers, patterns, [1 << size for size in sizes])
-        weights = {size: _shapley_weights(size) for size in set(sizes)}
-        tables = [(leaf.value * weights[size] @ share).T for leaf, size, share in zip(self.leaves, sizes, shares)]
-        baseline = sum(leaf.value * share[-1] for leaf, share in zip(self.leaves, shares))
+        occurring = self._pattern_shares(workers)
+        tables = [
+            (patterns, leaf.value * _shapley_values(len(leaf.conditions), patterns, shares))
+            for leaf, (patterns, shares) in zip(self.leaves, occurring)
+        ]
+        baseline = sum(leaf.gives(patterns) @ shares for leaf, (patterns, shares) in zip(self.leaves, occurring))
 
         def attribute(batch: Batch) -> list[np.ndarray]:
-            output = self.output(batch)
+            output = np.zeros(len(batch[FEATURES[0]]))
             phi = {name: np.zeros_like(output) for name in FEATURES}
-            for (leaf, pattern), table in zip(self._patterns(batch), tables):
+            column_of = np.zeros(1 << PATTERN_BITS, np.intp)
+            for (leaf, pattern), (patterns, table) in zip(self._patterns(batch), tables):
+                output += leaf.gives(pattern)
+                column_of[patterns] = np.arange(len(patterns))
+                columns = column_of.take(pattern)
                 for name, by_pattern in zip(leaf.conditions, table):
-                    phi[name] += by_pattern.take(pattern)
+                    phi[name] += by_pattern.take(columns)
             return [output, *phi.values()]
 
         schema = ", ".join(["output double", *[f"phi_{name} double" for name in FEATURES]])
@@ -225,6 +228,22 @@ class TreeModel:
             F.expr(f"struct({', '.join(f'phi_{name} AS {name}' for name in FEATURES)})").alias("phi"),
         )
 
+    def _pattern_shares(self, workers: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each leaf, the patterns that workers have and their shares. The model's size bounds their number."""
+        if not self.leaves:
+            return []
+
+        def count(batch: Batch) -> list[np.ndarray]:
+            counts = [np.bincount(pattern) for _, pattern in self._patterns(batch)]
+            cells = [number << PATTERN_BITS | np.flatnonzero(own) for number, own in enumerate(counts)]
+            return [np.concatenate(cells), np.concatenate([own[own > 0] for own in counts])]
+
+        totals = map_batches(workers, count, "cell bigint, n bigint").groupBy("cell").sum("n").toArrow().sort_by("cell")
+        cells, counts = (column.to_numpy() for column in totals.columns)
+        cuts = np.searchsorted(cells, np.arange(1, len(self.leaves)) << PATTERN_BITS)
+        shares = counts / max(counts.sum() / len(self.leaves), 1)
+        return list(zip(np.split(cells % (1 << PATTERN_BITS), cuts), np.split(shares, cuts)))
+
     def _patterns(self, batch: Batch) -> Iterator[tuple[Leaf, np.ndarray]]:
         """Each leaf with every worker's pattern: bit i is set if the worker meets condition i."""
         size, met = len(batch[FEATURES[0]]), {}
