@@ -52,11 +52,15 @@ def hold_out(
     The workers are never shuffled. Counting tickets by their leading bits narrows down where the
     cut-off lies until at most `max_sorted` are left to sort, and the split is then a plain filter.
     """
-    tickets = workers.select(ticket("split", seed).alias("ticket"))
+    has_id = F.col("respondent_id").isNotNull() | F.col("record_id").isNotNull()
+    tickets = workers.select(F.when(has_id, ticket("split", seed)).alias("ticket"))
     total = test_rows = wanted = None
     for shift in range(64 - BITS_PER_PASS, 0, -BITS_PER_PASS):
         leading_bits = F.shiftright("ticket", shift)
-        counts = sorted(tickets.groupBy(leading_bits).count().collect())
+        counts = tickets.groupBy(leading_bits).count().collect()
+        if nameless := dict(counts).get(None):
+            raise ValueError(f"{nameless} workers have neither a respondent_id nor a record_id to be split by.")
+        counts.sort()
         if total is None:
             total = sum(count for _, count in counts)
             test_rows = wanted = math.ceil(total * share)

@@ -57,3 +57,11 @@ def test_saved_encoding_is_that_of_the_training_years(spark, odd_lake, output):
     fitted = Encoding.fit(read_workers(spark, odd_lake).where("year < 2022"), Features())
     saved = Encoding.load(spark, f"{output}/models/encoding")
     assert saved == fitted and saved.slots == fitted.slots
+
+
+def test_workers_without_any_id_are_refused(spark):
+    nameless = people(spark, 10).withColumns(
+        {"respondent_id": F.expr("nullif(respondent_id, 3)"), "record_id": F.lit(None)}
+    )
+    with pytest.raises(ValueError, match="1 workers have neither"):
+        hold_out(nameless)
