@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from labourlake.functions.weights import WEIGHT_SUM_TYPE, informal_weight, population, ratio, total_weight
 from labourlake.operators.grouping import OVERALL, by_code, by_value
@@ -75,19 +75,31 @@ def describe(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     )
 
 
+def _wall_clock_seconds(moment: Column) -> Column:
+    """A zoneless time in seconds since 1970. Spark's own difference would apply the session's summer time."""
+    hours = F.unix_date(moment.cast("date")) * 24.0 + F.hour(moment)
+    return (hours * 60 + F.minute(moment)) * 60 + F.extract(F.lit("SECOND"), moment).cast("double")
+
+
 def describe_columns(rows: DataFrame) -> DataFrame:
     """`describe` for a table of any shape, by the types of its columns.
 
-    Numbers are numeric, with NaN counting as null, and so are timestamps, as seconds since 1970.
-    Strings and booleans are categorical, with their values as codes. Other columns are left out.
+    Numbers are numeric, with NaN counting as null, and so are dates and timestamps, as seconds since
+    1970; those without a time zone are read as UTC. Strings and booleans are categorical, with their
+    values as codes. Other columns are left out.
     """
+    # The work is done under plain names, which no stored name can disturb.
+    names = {f"column_{number}": field for number, field in enumerate(rows.schema)}
     numeric, categorical = {}, {}
-    for field in rows.schema:
+    for name, field in names.items():
         if isinstance(field.dataType, NumericType | TimestampType):
-            numeric[field.name] = F.nanvl(F.col(field.name).cast("double"), F.lit(None))
+            numeric[name] = F.nanvl(F.col(name).cast("double"), F.lit(None))
+        elif isinstance(field.dataType, TimestampNTZType | DateType):
+            numeric[name] = _wall_clock_seconds(F.col(name).cast("timestamp_ntz"))
         elif isinstance(field.dataType, StringType | BooleanType):
-            categorical[field.name] = F.col(field.name).cast("string")
-    return describe(rows.withColumns(numeric | categorical), list(numeric), list(categorical))
+            categorical[name] = F.col(name).cast("string")
+    described = describe(rows.toDF(*names).withColumns(numeric | categorical), list(numeric), list(categorical))
+    return described.replace({name: field.name for name, field in names.items()}, subset=["variable"])
 
 
 def describe_quickly(rows: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
