@@ -6,30 +6,45 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labourlake import plans, streaming
+from labourlake.ml.classifiers import ModelSettings
 from labourlake.session import get_session
 
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its public functions of (spark, data_dir)."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of (spark, data_dir) in `plans` and `streaming`."""
+    """Every job in `plans` and `streaming` by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return dict(sorted(jobs.items()))
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a job's parameter as an option, if it is a flag, a plain value or a list of such."""
+    """Offer a job's parameter as an option, if it is a flag, a plain value or a list of such.
+
+    A group of settings is offered field by field.
+    """
+    if isinstance(parameter.default, ModelSettings):
+        for name, kind in typing.get_type_hints(ModelSettings).items():
+            _add_option(parser, parameter.replace(name=name, annotation=kind, default=getattr(parameter.default, name)))
     flag = "--" + parameter.name.replace("_", "-")
     kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
@@ -41,11 +56,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=kind, nargs=count, required=required, help=hint)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result, or save all of them."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs and show the first rows of its result, or save all of them."""
     parser = argparse.ArgumentParser(prog="labourlake")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -56,6 +71,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     options = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
     job, destination = options.pop("job"), options.pop("save", None)
+    if "models" in inspect.signature(job).parameters:
+        given = options.keys() & typing.get_type_hints(ModelSettings)
+        options["models"] = ModelSettings(**{name: options.pop(name) for name in given})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("labourlake").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or get_session(), **options)

@@ -3,42 +3,63 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labourlake.functions.periods import Period
 from labourlake.ml.metrics import label_scores
 from labourlake.operators.curation import to_gold
 from labourlake.operators.decoding import Layouts
 from labourlake.sources.lake import Lake
-from labourlake.sources.small import broadcast_if_small
-from labourlake.sources.storage import entries
+from labourlake.sources.small import broadcast_if_small, collect_small
+from labourlake.sources.storage import entries, is_folder
 from labourlake.sources.table import Table
-from labourlake.variables import PERSON
+from labourlake.variables import PERIOD, PERSON
 
+RESPONDENTS, GOLD = "respondents", "gold"
 
-def _stored_gold(lake: Lake) -> Table | None:
-    """The lake's Gold table, or the lake's folder itself if that is a table."""
-    if lake.gold.exists():
-        return lake.gold
-    if lake.respondents.exists():
-        return None
-    holds_data = any(name.startswith(("year=", "part-")) for name in entries(lake.spark, lake.root))
-    return replace(lake.gold, path=lake.root) if holds_data or lake.root.endswith(".parquet") else None
 
+def _stored_gold(lake: Lake, source: str) -> Table | None:
+    """The lake's folder itself if that is a table, else the lake's Gold table if that is the `source`."""
+    if source not in (RESPONDENTS, GOLD):
+        raise ValueError(f"The source must be '{RESPONDENTS}' or '{GOLD}', not '{source}'.")
+    names = list(entries(lake.spark, lake.root))
+    is_lake = {f"{RESPONDENTS}.parquet", f"{GOLD}.parquet"} & set(names) and is_folder(lake.spark, lake.root)
+    if not is_lake and (lake.root.endswith(".parquet") or any(name.startswith(("year=", "part-")) for name in names)):
+        return replace(lake.gold, path=lake.root)
+    return lake.gold if source == GOLD else None
 
-def read_workers(spark: SparkSession, data_dir: str, **extra_columns: str) -> DataFrame:
-    """The Gold rows in `data_dir`, which is a lake or a Gold table's own folder.
 
-    A lake without a Gold table has its respondents curated on the fly. With neither, there are no
-    rows. `extra_columns` gives the types of any further columns to read from a stored Gold table.
+def _with_target(gold: Table, target: str) -> DataFrame:
+    """Gold with `target` as 0 or 1, whichever numeric or boolean type it is stored in."""
+    if not any(entries(gold.spark, gold.path)):
+        return gold.read()
+    kind = dict(gold.spark.read.parquet(gold.path).dtypes).get(target, "int")
+    value = F.col(target).cast("double")
+    refusal = F.raise_error(F.concat(F.lit(f"The target {target} must be 0 or 1, not "), value.cast("string")))
+    checked = F.when(value.isin(0, 1), value.cast("int")).when(value.isNotNull() & ~F.isnan(value), refusal)
+    return replace(gold, schema={**gold.schema, target: kind}).read().withColumn(target, checked)
+
+
+def read_workers(spark: SparkSession, data_dir: str, source: str = RESPONDENTS, target: str | None = None) -> DataFrame:
+    """The workers in `data_dir`, which is a lake or a Gold table's own folder. A missing table has none.
+
+    Of a lake, `source` picks the respondents, which are curated on the fly, or the Gold table.
+    `target` names a column of a stored Gold table to be read as a 0/1 target.
     """
     lake = Lake(spark, data_dir)
-    if gold := _stored_gold(lake):
-        return replace(gold, schema=extra_columns | gold.schema).read()
+    if gold := _stored_gold(lake, source):
+        return _with_target(gold, target) if target else gold.read()
     return to_gold(lake.respondents.read())
 
 
-def worker_key(spark: SparkSession, data_dir: str) -> list[str]:
-    """The columns by which a result names the workers of `data_dir`. Only respondents all have an id."""
-    return PERSON if _stored_gold(Lake(spark, data_dir)) else ["respondent_id"]
+def worker_key(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> list[str]:
+    """The columns by which a result names the workers of `read_workers`. Only respondents all have an id."""
+    return PERSON if _stored_gold(Lake(spark, data_dir), source) else ["respondent_id"]
+
+
+def periods_in(rows: DataFrame) -> list[Period]:
+    """The periods that have rows."""
+    return [tuple(row) for row in collect_small(rows.select(*PERIOD).distinct(), "periods")]
 
 
 def read_scored_workers(spark: SparkSession, data_dir: str) -> DataFrame:

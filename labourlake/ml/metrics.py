@@ -55,7 +55,9 @@ def log_loss(target: str = TARGET) -> Column:
 
 def label_scores(scores: DataFrame, workers: DataFrame) -> DataFrame:
     """The distinct scores from 0 to 1 that belong to a worker, with that worker's columns."""
-    return scores.where(F.col("score").between(0, 1)).distinct().join(workers, "respondent_id")
+    # One shuffle serves both the removal of copies and the join.
+    usable = scores.where(F.col("score").between(0, 1)).repartition("respondent_id")
+    return usable.distinct().join(workers, "respondent_id")
 
 
 def confusion(scored: DataFrame, by: Sequence[str], breakdown: Sequence[str]) -> DataFrame:

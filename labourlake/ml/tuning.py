@@ -1,8 +1,8 @@
 """Cross-validation of the logistic model's penalty."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from labourlake.ml.classifiers import TrainingSet, fit_logistic
 from labourlake.ml.encoding import Features
 from labourlake.ml.metrics import log_loss
-from labourlake.session import concurrently
+from labourlake.session import cached, concurrently
 
 
 class Trial(NamedTuple):
@@ -26,7 +26,7 @@ class Trial(NamedTuple):
 def cross_validate(rows: DataFrame, features: Features, settings: Sequence[float], folds: int) -> list[Trial]:
     """Score every labelled row once per setting, by a model of the rows outside its `fold`.
 
-    A fold's encoding is fitted without its held-out rows and serves all settings. There are no
+    A fold is encoded once, without regard to its held-out rows, for all settings. There are no
     trials if leaving out some fold leaves only one class.
     """
     spark = rows.sparkSession
@@ -35,15 +35,20 @@ def cross_validate(rows: DataFrame, features: Features, settings: Sequence[float
     if not all(training.has_both_classes for training in trainings):
         return []
 
-    def validate(c: float, number: int) -> tuple[int, float, int]:
-        scored = fit_logistic(trainings[number], c).score(rows.where(F.col("fold") == number))
+    def validate(training: TrainingSet, number: int, c: float) -> tuple[int, float, int]:
+        scored = fit_logistic(training, c).score(rows.where(F.col("fold") == number))
         is_correct = F.col("prediction") == F.col("label")
         count, loss, correct = scored.agg(F.count("*"), F.sum(log_loss("label")), F.count_if(is_correct)).first()
         return count, loss or 0.0, correct
 
-    sums = concurrently(spark, [partial(validate, c, number) for c in settings for number in range(folds)])
+    def validate_fold(number: int) -> list[tuple[int, float, int]]:
+        training = trainings[number]
+        with cached(training.encoding.one_hot(training.rows).select("label", "features")) as encoded:
+            return [validate(replace(training, rows=encoded), number, c) for c in settings]
+
+    by_fold = concurrently(spark, [partial(validate_fold, number) for number in range(folds)])
     trials = []
-    for c, of_folds in zip(settings, batched(sums, folds)):
+    for c, of_folds in zip(settings, zip(*by_fold)):
         count, loss, correct = map(sum, zip(*of_folds))
         trials.append(Trial(c, count, loss / count, correct / count))
     return trials

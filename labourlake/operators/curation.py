@@ -35,8 +35,9 @@ def screen_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
     """Reduce Bronze to one row per distinct record and one per distinct rejected line.
 
     A rejected line has a `reason`, 'no_layout' or 'bad_length', and keeps its `raw` bytes. A record
-    has its decoded variables and its least line number. `bronze_rows` counts the rows behind each.
-    Records are hashed and cut before the shuffle, so it moves only a small part of their bytes.
+    has its decoded variables, their texts as `fields`, and its least line number. `bronze_rows`
+    counts the rows behind each. Records are hashed and cut before the shuffle, so it moves only a
+    small part of their bytes.
     """
     excess = F.col("excess_bytes")
     reason = F.when(excess.isNull(), "no_layout").when(excess != 0, "bad_length")
@@ -49,7 +50,7 @@ def screen_lines(lines: DataFrame, layouts: Layouts) -> DataFrame:
         .select(record_id(), *LINE, "reason", content.alias("content"))
         .groupBy("record_id", *FILE, "reason", F.when(rejected, F.col("line_no")))
         .agg(F.min_by("content", "line_no").alias("content"), F.count("*").alias("bronze_rows"))
-        .selectExpr(*RECORD, "reason", "bronze_rows", "content.line_no", "content.source_file", "content.raw", *fields)
+        .selectExpr(*RECORD, "reason", "bronze_rows", "content.*", *fields)
     )
     return parse_fields(distinct, PERSON_VARIABLES)
 
@@ -77,14 +78,14 @@ def to_gold(people: DataFrame, *keep: str) -> DataFrame:
     return standardise(people.where(is_worker())).withColumns(added).selectExpr(*schemas.GOLD, *keep)
 
 
-def workers_in_lines(lines: DataFrame, layouts: Layouts, variables: Sequence[str]) -> DataFrame:
-    """Each file's distinct workers with `variables` and the target, decoding no more than that needs."""
+def workers_in_lines(lines: DataFrame, layouts: Layouts, variables: Sequence[str], *extra: Column) -> DataFrame:
+    """Each file's distinct workers with `variables`, the target and `extra`, decoding no more than that needs."""
     needed = list(dict.fromkeys([*variables, "employment", "job_category", "registered"]))
     special = {name: codes for name, codes in SPECIAL_CODES.items() if name in variables}
     return (
         parse_fields(layouts.cut(layouts.full_length(lines), needed), needed)
         .where(is_worker())
         .withColumns({**without_special_codes(special), TARGET: informal(), "record_id": record_id()})
-        .select(*RECORD, *variables, TARGET)
+        .select(*RECORD, *variables, TARGET, *extra)
         .distinct()
     )

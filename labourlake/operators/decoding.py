@@ -7,6 +7,7 @@ scan, and variables line up by name however they moved between releases.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -52,9 +53,9 @@ class Layouts:
             self._periods.append((*period, self._layouts.index(layout), layout.record_length))
 
     @classmethod
-    def from_table(cls, fields: DataFrame) -> Layouts:
-        """Read a table of one row per period and field, keeping the variables that are in use."""
-        in_use = F.col("variable").isin(*PERIOD, *PERSON_TYPES) & (F.col("start_pos") >= 1)
+    def from_table(cls, fields: DataFrame, extra: Sequence[str] = ()) -> Layouts:
+        """Read a table of one row per period and field, keeping the variables in use and any `extra` ones."""
+        in_use = F.col("variable").isin(*PERIOD, *PERSON_TYPES, *extra) & (F.col("start_pos") >= 1)
         periods = fields.groupBy(*PERIOD).agg(
             F.max(F.col("start_pos").cast("bigint") + F.col("width") - 1).alias("record_length"),
             F.collect_set(F.when(in_use, F.struct("variable", "start_pos", "width"))).alias("fields"),
@@ -90,6 +91,14 @@ class Layouts:
         """
         return attached.selectExpr("*", *[f"{self._text(name, shift)} AS {name}" for name in columns])
 
+    def weights(self, columns: Sequence[str]) -> Column:
+        """For lines of `full_length`: an array of these fields, each read like the weight, in one loop."""
+        places = [[layout.fields.get(name) for name in columns] for layout in self._layouts]
+        by_layout = F.from_json(F.lit(json.dumps(places)), "array<array<array<int>>>")
+        own = F.get(by_layout, "layout_no")
+        texts = F.transform(own, lambda at: F.trim(F.substring("raw", at[0], at[1]).cast("string")))
+        return F.transform(texts, lambda text: F.when(text.rlike(_pattern(WEIGHT_TYPE)), text.try_cast(WEIGHT_TYPE)))
+
     def cut_distinct(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per distinct line with the lengths of `attach` and the fields of `cut`, but no `raw`."""
         fields = self.cut(self.attach(lines), columns)
@@ -111,10 +120,14 @@ class Layouts:
         return literals[0] if len(set(literals)) == 1 else f"get(array({', '.join(literals)}), layout_no)"
 
 
+def _pattern(kind: str) -> str:
+    fraction = r"(\.[0-9]{1,8})?" if kind == WEIGHT_TYPE else ""
+    return rf"\A[0-9]+{fraction}\z"
+
+
 def _value(column: str) -> str:
     kind = FIELD_TYPES[column]
-    fraction = r"(\.[0-9]{1,8})?" if kind == WEIGHT_TYPE else ""
-    return rf"IF({column} RLIKE r'\A[0-9]+{fraction}\z', try_cast({column} AS {kind}), NULL)"
+    return f"IF({column} RLIKE r'{_pattern(kind)}', try_cast({column} AS {kind}), NULL)"
 
 
 def field_value(column: str) -> Column:

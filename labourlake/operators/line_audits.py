@@ -108,7 +108,10 @@ def account_for_rows(lines: DataFrame, manifests: DataFrame, layouts: Layouts) -
 def check_against_manifests(lines: DataFrame, manifests: DataFrame) -> DataFrame:
     """Per file, what its manifest says, what Bronze holds, and the `verdict` of comparing them."""
     claims = manifest_claims(manifests).withColumn("has_manifest", F.lit(True))
-    actual = text_checksums(lines).selectExpr(*FILE, "line_count actual_lines", "sha256 actual_sha256")
+    # The source may have ended without a line feed.
+    checksum = "IF(unterminated_sha256 = manifest_sha256, unterminated_sha256, sha256) actual_sha256"
+    compared = claims.join(text_checksums(lines), FILE, "full")
+    compared = compared.selectExpr(*claims.columns, "line_count actual_lines", checksum)
     verdict = (
         F.when(F.col("actual_lines").isNull(), "missing_file")
         .when(F.col("has_manifest").isNull(), "no_manifest")
@@ -117,7 +120,7 @@ def check_against_manifests(lines: DataFrame, manifests: DataFrame) -> DataFrame
         .when(F.col("manifest_sha256") != F.col("actual_sha256"), "checksum_differs")
         .otherwise("ok")
     )
-    return claims.join(actual, FILE, "full").withColumn("verdict", verdict).drop("has_manifest")
+    return compared.withColumn("verdict", verdict).drop("has_manifest")
 
 
 def check_records(lines: DataFrame, layouts: Layouts) -> DataFrame:

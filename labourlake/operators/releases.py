@@ -1,11 +1,14 @@
 """Releases: good archives, each the publication or republication of one feed's period."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlake.functions.file_names import archive_period
 from labourlake.sources import schemas
-from labourlake.sources.archives import inspect_archives, unpack_lines
+from labourlake.sources.archives import Unpacked, unpack
+from labourlake.sources.small import thinned
 from labourlake.sources.table import file_folder
 from labourlake.variables import FILE
 
@@ -15,12 +18,14 @@ def with_period(archives: DataFrame) -> DataFrame:
     return archives.withColumnRenamed("file_name", "source_file").withColumns(archive_period("source_file"))
 
 
-def find_releases(archives: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """The inspected archives that are good and named for a period. With `files`, only theirs are opened."""
+def unpack_releases(
+    archives: DataFrame, save: Callable[[DataFrame], DataFrame], files: DataFrame | None = None
+) -> tuple[DataFrame, Unpacked]:
+    """The archives that are good and named for a period, or for one of `files`, and their texts."""
     named = with_period(archives).where("year IS NOT NULL")
-    if files is not None:
-        named = named.join(files, FILE, "left_semi")
-    return inspect_archives(named).where("error IS NULL").drop("error")
+    unpacked = unpack(named if files is None else thinned(named, files.select(*FILE)), save)
+    releases = unpacked.findings.where("error IS NULL").drop("error")
+    return releases if files is None else releases.join(files, FILE, "left_semi"), unpacked
 
 
 def newest(releases: DataFrame) -> DataFrame:
@@ -39,8 +44,7 @@ def revision_status() -> Column:
     )
 
 
-def release_lines(archives: DataFrame, releases: DataFrame) -> DataFrame:
+def release_lines(unpacked: Unpacked, releases: DataFrame) -> DataFrame:
     """The Bronze lines of `releases`, which name a file, `url`, `source_file` and `loaded_at`."""
     labels = releases.select(*FILE, "url", "source_file", "loaded_at")
-    chosen = archives.select("url", "content").join(labels, "url").drop("url")
-    return unpack_lines(chosen, file_folder()).selectExpr(*schemas.BRONZE)
+    return unpacked.lines(labels, file_folder()).selectExpr(*schemas.BRONZE)

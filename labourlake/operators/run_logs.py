@@ -1,5 +1,7 @@
 """What the run log and the load log say about the health of the daily work."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,17 @@ QUARTER_RUN_GOAL_SECONDS = 900
 LOAD_STATUSES = ["new", "replaced", "unchanged", "error"]
 
 
+def new_launch_id() -> int:
+    """A random positive bigint that names one start of a job."""
+    return uuid.uuid4().int >> 65
+
+
+def run_of_feed(launch_id: int) -> dict[str, Column]:
+    """The `launch_id` and, for a row's feed, the `run_id` under which the logs file that launch."""
+    launch = F.lit(launch_id).cast("bigint")
+    return {"launch_id": launch, "run_id": F.shiftrightunsigned(F.xxhash64(launch, "feed_id"), 1)}
+
+
 def summarise_loads(load_log: DataFrame) -> DataFrame:
     """Per ingestion run: its files by status, what they added up to and which periods failed."""
     is_error = F.col("status") == "error"
@@ -66,20 +79,23 @@ def health_by_feed(run_log: DataFrame) -> DataFrame:
     )
 
 
-def health_by_day(executions: DataFrame) -> DataFrame:
-    """Per UTC day and stage of distinct log rows: the outcomes, and an `alert` if the goal is missed."""
+def outcomes_by_day(executions: DataFrame) -> DataFrame:
+    """Per UTC day and stage of distinct log rows: how many there are, and how they ended."""
     succeeded = F.col("succeeded")
-    share = ratio(F.count_if(succeeded), F.count("*"))
     return executions.groupBy(utc_day("started_at").alias("day"), "stage").agg(
         F.count("*").alias("executions"),
         F.count_if(succeeded).alias("successes"),
         F.count_if(~succeeded).alias("failures"),
         F.count_if(succeeded.isNull()).alias("unfinished"),
-        share.alias("success_share"),
-        (share <= SUCCESS_GOAL).alias("alert"),
     )
 
 
+def health_of_outcomes() -> dict[str, Column]:
+    """The `success_share` of such counts, and an `alert` if it misses the goal."""
+    share = ratio("successes", "executions")
+    return {"success_share": share, "alert": share <= SUCCESS_GOAL}
+
+
 def durations_by_month(run_log: DataFrame) -> DataFrame:
     """Per stage and month, exact statistics of the executions that have a usable duration."""
     seconds = seconds_between("started_at", "ended_at")

@@ -1,4 +1,4 @@
-"""Exploring informal employment. `data_dir` may also be the folder of a Gold table.
+"""Exploring informal employment. Workers come from a lake's `source`, or from a Gold table's own folder.
 
 The sample is not self-weighting, so rates and distributions use the sampling weight unless a job
 says otherwise.
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.functions.weights import rate_measures
+from labourlake.inputs import RESPONDENTS, read_layouts, read_workers
 from labourlake.operators import distributions, rates
 from labourlake.operators.curation import workers_in_lines
-from labourlake.inputs import read_layouts, read_workers
+from labourlake.operators.decoding import Layouts
+from labourlake.operators.sampling_errors import replicate_errors
 from labourlake.sources.lake import Lake
 from labourlake.variables import (
     CATEGORICAL_FEATURES,
@@ -22,6 +24,7 @@ from labourlake.variables import (
     NUMERIC_FEATURES,
     PERIOD,
     PROTECTED,
+    REPLICATE_WEIGHTS,
     TARGET,
 )
 
@@ -40,9 +43,9 @@ INCOME_PERCENTILES = (10, 50, 90, 99)
 BIN_WIDTHS = {"age": 5, "weekly_hours": 5, "income_usual": 500}
 
 
-def describe_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_gold(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Summarise every Gold variable with exact, unweighted statistics. A missing Gold has zero counts."""
-    return distributions.describe(read_workers(spark, data_dir), MEASURES, [*CATEGORICAL_FEATURES, TARGET])
+    return distributions.describe(read_workers(spark, data_dir, source), MEASURES, [*CATEGORICAL_FEATURES, TARGET])
 
 
 def describe_table(spark: SparkSession, data_dir: str, table: str = "respondents") -> DataFrame:
@@ -55,39 +58,46 @@ def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.describe_quickly(Lake(spark, data_dir).respondents.read(), MEASURES, ["feed_id"])
 
 
-def weighted_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_describe(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Give each measure's weighted mean, deviation and exact quartiles, per state and overall."""
-    return distributions.describe_weighted(read_workers(spark, data_dir), [*NUMERIC_FEATURES, *INCOMES], "state")
+    workers = read_workers(spark, data_dir, source)
+    return distributions.describe_weighted(workers, [*NUMERIC_FEATURES, *INCOMES], "state")
 
 
-def weighted_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_histograms(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Prepare charts of the age, hours and income of formal and informal workers."""
-    return distributions.histograms(read_workers(spark, data_dir), BIN_WIDTHS)
+    return distributions.histograms(read_workers(spark, data_dir, source), BIN_WIDTHS)
 
 
-def income_gap(spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("sex", "race", "region")) -> DataFrame:
+def income_gap(
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("sex", "race", "region"), source: str = RESPONDENTS
+) -> DataFrame:
     """Compare the mean incomes of formal and informal workers, overall and by group."""
-    return distributions.income_gaps(read_workers(spark, data_dir), INCOMES, dimensions)
+    return distributions.income_gaps(read_workers(spark, data_dir, source), INCOMES, dimensions)
 
 
-def informality_by_income_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def informality_by_income_decile(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Show how informality changes along each quarter's income distribution."""
-    return distributions.rate_by_decile(read_workers(spark, data_dir), "income_usual", PERIOD)
+    return distributions.rate_by_decile(read_workers(spark, data_dir, source), "income_usual", PERIOD)
 
 
-def approx_weighted_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weighted_income_quantiles(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Estimate income percentiles of formal and informal workers for every state and quarter."""
-    workers, groups = read_workers(spark, data_dir), [*PERIOD, "state", TARGET]
+    workers, groups = read_workers(spark, data_dir, source), [*PERIOD, "state", TARGET]
     return distributions.sketch_weighted_quantiles(workers, "income_usual", groups, INCOME_PERCENTILES)
 
 
 def informality_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimensions: Sequence[str] = REPORT_DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dimensions: Sequence[str] = REPORT_DIMENSIONS,
+    source: str = RESPONDENTS,
 ) -> DataFrame:
     """Write the informality rate overall and by each of `dimensions`, with the codebook's labels."""
     labels = Lake(spark, data_dir).codebook.read().withColumnRenamed("variable", "dimension")
     report = (
-        rates.rate_by_each(read_workers(spark, data_dir), dimensions)
+        rates.rate_by_each(read_workers(spark, data_dir, source), dimensions)
         .join(labels, ["dimension", "code"], "left")
         .select("dimension", "code", "label", "workers", "population", "rate")
     )
@@ -101,39 +111,55 @@ def informality_by_sex_race(spark: SparkSession, data_dir: str) -> DataFrame:
     return workers.groupBy(*PROTECTED).agg(*rate_measures(), F.avg(TARGET).alias("unweighted_rate"))
 
 
+def rate_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the sampling error of each quarter's rate, overall and by sex and race, from a lake's raw records."""
+    lake = Lake(spark, data_dir)
+    layouts = Layouts.from_table(lake.layouts.read(), REPLICATE_WEIGHTS)
+    weights = layouts.weights(["weight", *REPLICATE_WEIGHTS]).alias("weights")
+    return replicate_errors(workers_in_lines(lake.bronze.read(), layouts, PROTECTED, weights), PROTECTED)
+
+
 def informality_crosstab(
-    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("household_role", "sex", "race")
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: Sequence[str] = ("household_role", "sex", "race"),
+    source: str = RESPONDENTS,
 ) -> DataFrame:
     """Cross the informality rate by `dimensions`, with every subtotal."""
-    return rates.rate_crosstab(read_workers(spark, data_dir), dimensions)
+    return rates.rate_crosstab(read_workers(spark, data_dir, source), dimensions)
 
 
-def informality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def informality_trend(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Follow each state's informality rate through the quarters, with its quarterly and yearly change."""
-    return rates.rate_trend(read_workers(spark, data_dir), ["state"])
+    return rates.rate_trend(read_workers(spark, data_dir, source), ["state"])
 
 
-def publishable_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publishable_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = RESPONDENTS
+) -> DataFrame:
     """Write rates by quarter, state, sex and race for release.
 
     Small cells are withheld, and there are no totals from which they could be worked out.
     """
-    release = rates.suppress_small_cells(read_workers(spark, data_dir), [*PERIOD, "state", *PROTECTED])
+    release = rates.suppress_small_cells(read_workers(spark, data_dir, source), [*PERIOD, "state", *PROTECTED])
     return Lake.for_output(spark, output_dir).publish("publishable_rates", release)
 
 
-def top_informal_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def top_informal_segments(spark: SparkSession, data_dir: str, k: int = 5, source: str = RESPONDENTS) -> DataFrame:
     """Find each state's `k` combinations of sector, occupation and firm size with most informal workers."""
-    return rates.top_segments(read_workers(spark, data_dir), "state", ["sector", "occupation", "firm_size"], k)
+    return rates.top_segments(read_workers(spark, data_dir, source), "state", ["sector", "occupation", "firm_size"], k)
 
 
-def feature_association(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_association(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Measure, without a model, how strongly each feature goes with informality."""
-    return rates.association_with_target(read_workers(spark, data_dir), FEATURES)
+    return rates.association_with_target(read_workers(spark, data_dir, source), FEATURES)
 
 
 def adjusted_group_gaps(
-    spark: SparkSession, data_dir: str, strata: Sequence[str] = ("education", "sector", "region")
+    spark: SparkSession,
+    data_dir: str,
+    strata: Sequence[str] = ("education", "sector", "region"),
+    source: str = RESPONDENTS,
 ) -> DataFrame:
     """Show how much informality each sex and race has beyond what its mix of `strata` predicts."""
-    return rates.standardised_rates(read_workers(spark, data_dir), PROTECTED, strata)
+    return rates.standardised_rates(read_workers(spark, data_dir, source), PROTECTED, strata)

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labourlake.inputs import RESPONDENTS, read_codebook, read_layouts, read_workers
 from labourlake.operators import line_audits, sample_audits
 from labourlake.operators.codebook import code_frequencies, find_orphans, listed_codes
 from labourlake.operators.curation import standardise
 from labourlake.operators.decoding import FIELD_TYPES, parse_fields
-from labourlake.inputs import read_codebook, read_layouts, read_workers
 from labourlake.sources.lake import Lake
 from labourlake.variables import FEATURES, LINE, PERIOD
 
@@ -89,18 +89,18 @@ def small_cells(
     return sample_audits.find_small_cells(standardise(Lake(spark, data_dir).respondents.read()), attributes, k)
 
 
-def approx_distinct_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_profiles(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Screen Gold for re-identification risk: the nearer `distinct_share` is to 1, the more stand alone."""
-    return sample_audits.estimate_profiles(read_workers(spark, data_dir), PROFILES)
+    return sample_audits.estimate_profiles(read_workers(spark, data_dir, source), PROFILES)
 
 
-def proxy_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def proxy_agreement(spark: SparkSession, data_dir: str, source: str = RESPONDENTS) -> DataFrame:
     """Validate the informality rule against the simpler target of not paying into social security."""
-    return sample_audits.compare_with_proxy(read_workers(spark, data_dir))
+    return sample_audits.compare_with_proxy(read_workers(spark, data_dir, source))
 
 
 def group_balance(
-    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("sex", "race", "region")
+    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = ("sex", "race", "region"), source: str = RESPONDENTS
 ) -> DataFrame:
     """Measure which groups of workers the sample over- or under-represents."""
-    return sample_audits.measure_balance(read_workers(spark, data_dir), dimensions)
+    return sample_audits.measure_balance(read_workers(spark, data_dir, source), dimensions)

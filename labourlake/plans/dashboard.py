@@ -1,65 +1,146 @@
-"""The tables behind the dashboard. Every panel is a list of (item, value)."""
+"""The tables behind the dashboards. Every panel is a list of items with a value."""
 
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labourlake.inputs import RESPONDENTS, read_workers
+from labourlake.ml.classifiers import DEFAULT_MODELS, Classifier, ModelSettings
+from labourlake.ml.metrics import HEADLINE_MEASURES
 from labourlake.operators.grouping import OVERALL
 from labourlake.operators.rates import rate_by_each
 from labourlake.operators.run_logs import latest_run, success_share, summarise_runs
 from labourlake.plans.evaluation import fairness_gaps
-from labourlake.plans.explanation import feature_importance
-from labourlake.inputs import read_workers
+from labourlake.plans.explanation import GROUP_SUMMARY, explained_model, feature_importance
+from labourlake.plans.stages import Launch
+from labourlake.plans.training import CHOSEN_MODEL
 from labourlake.session import concurrently
 from labourlake.sources.lake import Lake
+from labourlake.sources.small import local_table
+from labourlake.variables import DEFAULT_QUARTERS, DEFAULT_YEARS
+
+logger = logging.getLogger(__name__)
 
 RATE_DIMENSIONS = ["sex", "race", "region", "education", "sector"]
 
+_GAPS = {"model": "string", "attribute": "string", "recall_gap": "double", "fpr_gap": "double"}
+
 
-def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rates(workers: DataFrame) -> DataFrame:
     return (
-        rate_by_each(read_workers(spark, data_dir), RATE_DIMENSIONS)
+        rate_by_each(workers, RATE_DIMENSIONS)
         .where((F.col("dimension") == OVERALL) | F.col("code").isNotNull())
-        .select(F.concat_ws("=", "dimension", "code"), "rate")
+        .selectExpr("concat_ws('=', dimension, code) item", "rate value")
     )
 
 
-def _factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_importance(spark, data_dir).select("variable", "mean_abs_phi")
-
-
-def _fairness(spark: SparkSession, data_dir: str) -> DataFrame:
-    gaps = fairness_gaps(spark, data_dir).selectExpr("model", "attribute", "recall_gap recall", "fpr_gap fpr")
+def _fairness(gaps: DataFrame, *named_by: str) -> DataFrame:
     return (
-        gaps.distinct()
+        gaps.selectExpr("model", "attribute", "recall_gap recall", "fpr_gap fpr")
+        .distinct()
         .unpivot(["model", "attribute"], None, "measure", "value")
-        .select(F.concat_ws("/", "model", "attribute", "measure"), "value")
+        .select(F.concat_ws("/", *named_by, "measure").alias("item"), "value")
     )
 
 
-def _health(spark: SparkSession, data_dir: str) -> DataFrame:
-    figures = summarise_runs(Lake(spark, data_dir).run_log.read()).agg(
+def _health(lake: Lake) -> DataFrame:
+    figures = summarise_runs(lake.run_log.read()).agg(
         success_share().alias("success_share"), latest_run()["ok"].cast("double").alias("last_run_ok")
     )
     return figures.unpivot([], None, "item", "value")
 
 
-def _coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    number = F.col("year") * 10.0 + F.col("quarter")
-    figures = read_workers(spark, data_dir).agg(F.min(number).alias("first_period"), F.max(number).alias("last_period"))
-    return figures.unpivot([], None, "item", "value")
+def _launch_health(lake: Lake) -> DataFrame:
+    """The files that the latest ingestion failed on, and whether the latest launch lost no file and no stage."""
+    stages, errors = lake.run_log.read(), lake.load_log.read().where("status = 'error'")
+    latest = "max_by(launch_id, started_at)"
+    last, last_ingestion = stages.selectExpr(latest, f"{latest} FILTER (WHERE stage = 'ingest')").first()
+    faults = errors.select("launch_id").union(stages.where("succeeded IS NOT TRUE").select("launch_id"))
+    figures = {
+        "failed_files": float(errors.where(F.col("launch_id") == last_ingestion).count()),
+        "last_run_ok": None if last is None else float(faults.where(F.col("launch_id") == last).isEmpty()),
+    }
+    return local_table(lake.spark, {"item": "string", "value": "double"}, figures.items())
 
 
-PANELS = {"rate": _rates, "factor": _factors, "fairness": _fairness, "health": _health, "coverage": _coverage}
+def _coverage(workers: DataFrame) -> DataFrame:
+    number = F.col("year") * 10.0 + F.col("quarter")
+    figures = workers.agg(F.min(number).alias("first_period"), F.max(number).alias("last_period"))
+    return figures.unpivot([], None, "item", "value")
 
 
-def publish_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each panel as the table `dashboard_<panel>` and return all published values."""
-    target = Lake.for_output(spark, output_dir)
+def _publish(target: Lake, prefix: str, panels: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Write each panel as the table `<prefix>_<panel>`, side by side, and return all that was written."""
 
     def publish(panel: str) -> DataFrame:
-        written = target.publish(f"dashboard_{panel}", PANELS[panel](spark, data_dir).toDF("item", "value"))
-        return written.select(F.lit(panel).alias("panel"), "item", "value")
-
-    return reduce(DataFrame.union, concurrently(spark, [partial(publish, panel) for panel in PANELS]))
+        return target.publish(f"{prefix}_{panel}", panels[panel]()).select(F.lit(panel).alias("panel"), "*")
+
+    return reduce(DataFrame.union, concurrently(target.spark, [partial(publish, panel) for panel in panels]))
+
+
+def publish_dashboard_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = RESPONDENTS
+) -> DataFrame:
+    """Write the panels on the stored, earlier models as `dashboard_<panel>`, and return all published values."""
+    workers = read_workers(spark, data_dir, source)
+    panels = {
+        "rate": partial(_rates, workers),
+        "factor": lambda: feature_importance(spark, data_dir, source).selectExpr("variable item", "mean_abs_phi value"),
+        "fairness": lambda: _fairness(fairness_gaps(spark, data_dir), "model", "attribute"),
+        "health": partial(_health, Lake(spark, data_dir)),
+        "coverage": partial(_coverage, workers),
+    }
+    return _publish(Lake.for_output(spark, output_dir), "dashboard", panels)
+
+
+def publish_chosen_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the panels on a lake's Gold and its explained model as `trained_dashboard_<panel>`. Nothing is trained.
+
+    The factors' ranks, overall and by sex and race, go to `trained_dashboard_ranking`. Unless the
+    saved model is the very one that was explained, there is a notice and its panels are empty.
+    """
+    lake, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
+    saved_id = Classifier.saved_id(spark, lake.path(CHOSEN_MODEL))
+    metrics = explained_model(lake).read().where(F.col("model_id") == saved_id)
+    (name,) = metrics.agg(F.max("model")).first()
+    if name is None:
+        logger.warning("There is no explained model in %s, so the dashboard shows none.", lake.root)
+    of_model = F.col("model") == name
+    summary = lake.table("chosen_group_contributions", GROUP_SUMMARY).read().where(of_model)
+    ranking = target.publish("trained_dashboard_ranking", summary)
+    factors = ranking.where(F.col("attribute") == OVERALL).selectExpr("variable item", "mean_abs_phi value")
+    gaps = lake.table("chosen_fairness_gaps", _GAPS).read().where(of_model)
+
+    def panel(items: DataFrame, model: str | None = None) -> Callable[[], DataFrame]:
+        return partial(items.select, "item", F.lit(model).cast("string").alias("model"), "value")
+
+    panels = {
+        "rate": panel(_rates(lake.gold.read())),
+        "coverage": panel(_coverage(lake.gold.read())),
+        "health": panel(_launch_health(lake)),
+        "metric": panel(metrics.unpivot([], ["test_rows", *HEADLINE_MEASURES, "auc"], "item", "value"), name),
+        "factor": panel(factors, name),
+        "fairness": panel(_fairness(gaps, "attribute"), name),
+    }
+    return _publish(target, "trained_dashboard", panels)
+
+
+def publish_trained_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: Sequence[int] = DEFAULT_YEARS,
+    quarters: Sequence[int] = DEFAULT_QUARTERS,
+    models: ModelSettings = DEFAULT_MODELS,
+) -> DataFrame:
+    """Build Gold from the landed archives, choose and explain a model on it, and `publish_chosen_model`."""
+    target = Lake.for_output(spark, output_dir)
+    launch = Launch(Lake(spark, data_dir), target)
+    launch.ingest(years=years, quarters=quarters)
+    launch.preprocess(target.bronze)
+    launch.transform()
+    launch.choose_and_explain(models)
+    return publish_chosen_model(spark, target.root, target.root)

@@ -1,38 +1,82 @@
 """Filling a lake from plain files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labourlake.operators.line_audits import count_lines
 from labourlake.operators.listings import resolve_links
-from labourlake.operators.manifests import manifest_claims
+from labourlake.operators.manifests import parse_manifests
 from labourlake.sources.lake import Lake
-from labourlake.sources.mirror import read_mirrored_archives, read_mirrored_pages
-from labourlake.sources.storage import materialize
+from labourlake.sources.mirror import MAX_COPIED_BYTES, read_mirrored_archives, read_mirrored_pages
+from labourlake.sources.storage import Scratch
 from labourlake.sources.table import group_by_folder
-from labourlake.sources.text_files import read_manifest_files, read_text_files
-from labourlake.variables import FILE
+from labourlake.sources.text_files import (
+    EMPTY_TEXT_SHA256,
+    TEXT,
+    list_files,
+    read_manifest_files,
+    read_text_files,
+    text_checksums,
+)
+from labourlake.variables import FILE, LINE
+
+logger = logging.getLogger(__name__)
 
 
-def import_mirror(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def import_mirror(
+    spark: SparkSession, data_dir: str, output_dir: str, max_copied_bytes: int = MAX_COPIED_BYTES
+) -> DataFrame:
     """Make the index pages and archives of a downloaded site the lake's, ready for ingestion.
 
     `data_dir` holds `<feed>/<year>/index.html` with the zip files beside it. Returns what is linked.
+    An archive of more than `max_copied_bytes` is not copied, and must stay in place to be loaded.
     """
     target = Lake(spark, output_dir)
-    target.archives.overwrite(read_mirrored_archives(spark, data_dir))
+    target.archives.overwrite(read_mirrored_archives(spark, data_dir, max_copied_bytes))
     target.listing_pages.overwrite(read_mirrored_pages(spark, data_dir))
     return resolve_links(target.listing_pages.read())
 
 
+def _verdicts(texts: DataFrame, notes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file with a text or a manifest: whether the two agree, and else the `problem`."""
+    endings = lines.groupBy(*FILE).agg((F.max("file_bytes") < F.sum(F.length("raw") + 1)).alias("is_open"))
+    checksum = "IF(is_open, unterminated_sha256, sha256) actual_sha256"
+    actual = text_checksums(lines).join(endings, FILE).selectExpr(*FILE, "line_count actual_lines", checksum)
+    problem = (
+        F.when(F.col("file_name").isNull(), "no_text")
+        .when(F.col("parsed").isNull(), "no_manifest")
+        .when(F.col("line_count").isNull() | F.col("sha256").isNull(), "bad_manifest")
+        .when(F.col("line_count") != F.coalesce("actual_lines", F.lit(0)), "count_differs")
+        .when(F.col("sha256") != F.coalesce("actual_sha256", F.lit(EMPTY_TEXT_SHA256)), "checksum_differs")
+    )
+    compared = texts.join(notes, FILE, "full").join(actual, FILE, "left")
+    return compared.select(*FILE, "load_timestamp", problem.isNull().alias("verified"), problem.alias("problem"))
+
+
 def import_text_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Load already extracted texts and their manifests into the lake, in place of the same files there.
 
-    `data_dir` holds `<feed>/<year>/<name>.txt` and `<name>.manifest.json`. Returns the line count
-    of every file in the lake beside that of its manifest.
+    `data_dir` holds `<feed>/<year>/<name>.txt` and `<name>.manifest.json`; all else is ignored. Every
+    text is loaded, even an empty one, and then its manifest as it was found, or none. The table
+    `import_report` names the texts whose line count and checksum are not their manifest's, and the
+    manifests without a text. Returns the hash of every line written, with its file's verdict.
     """
     target = Lake(spark, output_dir)
-    lines = materialize(read_text_files(spark, data_dir))
-    target.bronze.replace(lines.select(*FILE).distinct(), group_by_folder(lines))
-    target.manifests.upsert(materialize(read_manifest_files(spark, data_dir)), FILE)
-    claims = manifest_claims(target.manifests.read()).drop("manifest_sha256")
-    return count_lines(target.bronze.read()).join(claims, FILE, "full")
+    with Scratch(spark) as scratch:
+        texts = scratch.save(list_files(spark, data_dir, TEXT))
+        manifests = scratch.save(read_manifest_files(spark, data_dir))
+        lines = scratch.save(read_text_files(spark, data_dir))
+        notes = parse_manifests(manifests)
+
+        origin = ["coalesce(source_file, file_name) source_file", "coalesce(load_timestamp, loaded_at) loaded_at"]
+        noted = texts.join(notes, FILE, "left")
+        labelled = lines.drop("source_file").join(noted, FILE).selectExpr(*LINE, "raw", *origin)
+        target.bronze.replace(texts.select(*FILE), group_by_folder(labelled))
+        target.manifests.replace(texts.select(*FILE), manifests.join(texts, FILE, "left_semi"))
+        report = target.publish("import_report", _verdicts(texts, notes, lines))
+    if problems := dict(report.where("NOT verified").groupBy("problem").count().collect()):
+        logger.warning("Some files could not be verified: %s. The import report lists them.", problems)
+
+    written = target.bronze.read_around(report).selectExpr(*LINE, "sha2(raw, 256) raw_sha256", "source_file")
+    return written.join(report.where("problem IS DISTINCT FROM 'no_text'").drop("problem"), FILE)

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,12 @@ from labourlake.operators.manifests import (
     parse_manifests,
 )
 from labourlake.operators.releases import release_lines, revision_status, with_period
+from labourlake.operators.run_logs import new_launch_id, run_of_feed
 from labourlake.session import concurrently
-from labourlake.sources.archives import inspect_archives, unpack_lines
+from labourlake.sources.archives import inspect_archives, unpack
 from labourlake.sources.lake import Lake
-from labourlake.sources.storage import materialize
-from labourlake.sources.table import group_by_folder
+from labourlake.sources.small import thinned
+from labourlake.sources.storage import Scratch, materialize
 from labourlake.sources.text_files import profile_text_files, write_text_files
 from labourlake.variables import DEFAULT_QUARTERS, DEFAULT_YEARS, FILE
 
@@ -34,11 +36,6 @@ class LoadFailed(RuntimeError):
     """Some requested files could not be loaded. All others were."""
 
 
-def new_run_id() -> int:
-    """A random positive bigint that names one run in the logs."""
-    return uuid.uuid4().int >> 65
-
-
 def current_manifests(source: Lake, target: Lake) -> DataFrame:
     """The target's manifests, or the source's until the target has taken them over."""
     return (source if target.manifests.starts_from(source.manifests) else target).manifests.read()
@@ -50,16 +47,19 @@ def record_manifests(source: Lake, target: Lake, releases: DataFrame) -> None:
     target.manifests.replace(releases.select(*FILE), compose_manifests(releases), initial)
 
 
-def _plan_loads(lake: Lake, manifests: DataFrame, periods: Sequence[Period], pick: str) -> DataFrame:
-    """Every requested file with what its link leads to, and the `status` that a load gives it."""
+def _requests(lake: Lake, periods: Sequence[Period], pick: str) -> tuple[DataFrame, DataFrame]:
+    """Every requested file with its link, and the archives that have to be opened for them."""
     pages = lake.listing_pages.read()
     links = picked_links(pages, pick).where(in_periods(periods))
-    inspected = inspect_archives(links.join(lake.archives.read().select("url", "content"), "url"))
+    archives = thinned(lake.archives.read().select("url", "content", "location"), links.select("url"))
+    return requested_files(pages, periods).join(links, FILE, "left"), archives
+
+
+def _plan_loads(requests: DataFrame, findings: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Every requested file with what its link leads to, and the `status` that a load gives it."""
     absence = F.when(F.col("url").isNull(), "not_listed").when(F.col("sha256").isNull(), "not_landed")
     return (
-        requested_files(pages, periods)
-        .join(links, FILE, "left")
-        .join(inspected.drop("url", "source_file"), FILE, "left")
+        requests.join(findings, "url", "left")
         .join(manifest_claims(manifests), FILE, "left")
         .withColumns({"status": revision_status(), "error": F.coalesce("error", absence)})
     )
@@ -83,7 +83,7 @@ def ingest_releases(
     quarters: Sequence[int] = DEFAULT_QUARTERS,
     pick: str = "first",
     strict: bool = False,
-    run_id: int | None = None,
+    launch_id: int | None = None,
 ) -> DataFrame:
     """Load each feed's requested quarters from their published archives into Bronze.
 
@@ -96,13 +96,15 @@ def ingest_releases(
     `strict`, errors raise LoadFailed, but only after all other files are loaded and logged.
     """
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
-    planned = _plan_loads(source, current_manifests(source, target), periods_of(years, quarters), pick)
-    loads = materialize(planned.withColumn("loaded_at", F.current_timestamp()))
-    good = loads.where("status != 'error'")
-
-    initial = group_by_folder(source.bronze.read().distinct()) if target.bronze.starts_from(source.bronze) else None
-    target.bronze.replace(good.select(*FILE), release_lines(source.archives.read(), good), initial)
-    log_rows = loads.withColumn("run_id", F.lit(run_id or new_run_id()))
+    requests, archives = _requests(source, periods_of(years, quarters), pick)
+    with Scratch(spark) as scratch:
+        unpacked = unpack(archives, scratch.save)
+        planned = _plan_loads(requests, unpacked.findings, current_manifests(source, target))
+        loads = materialize(planned.withColumn("loaded_at", F.current_timestamp()))
+        good = loads.where("status != 'error'")
+        initial = source.bronze.read() if target.bronze.starts_from(source.bronze) else None
+        target.bronze.replace(good.select(*FILE), release_lines(unpacked, good), initial)
+    log_rows = loads.withColumns(run_of_feed(launch_id or new_launch_id()))
     concurrently(spark, [partial(record_manifests, source, target, good), partial(target.load_log.append, log_rows)])
     _report_failures(loads, strict)
 
@@ -127,7 +129,8 @@ def detect_revisions(
     """
     lake = Lake(spark, data_dir)
     change = F.try_subtract("line_count", "manifest_lines").alias("line_change")
-    loads = _plan_loads(lake, lake.manifests.read(), periods_of(years, quarters), pick)
+    requests, archives = _requests(lake, periods_of(years, quarters), pick)
+    loads = _plan_loads(requests, inspect_archives(archives), lake.manifests.read())
     return loads.select(*FILE, "url", "status", "error", "line_count", change)
 
 
@@ -156,10 +159,12 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns the length and hash of each written line, and one row with the `error` of each bad archive.
     """
-    archives = Lake(spark, data_dir).archives.read().select("url", "content")
+    archives = Lake(spark, data_dir).archives.read().select("url", "content", "location")
     target = Lake.for_output(spark, output_dir)
-    rejected = target.publish("rejected_archives", inspect_archives(archives).select("url", "error").dropna())
-    lines = target.publish("archive_lines", unpack_lines(archives.join(rejected, "url", "left_anti"), ["url"]))
+    with Scratch(spark) as scratch:
+        unpacked = unpack(archives, scratch.save)
+        rejected = target.publish("rejected_archives", unpacked.findings.select("url", "error").dropna())
+        lines = target.publish("archive_lines", unpacked.lines(archives.select("url"), ["url"]))
     summary = lines.selectExpr("url", "line_no", "length(raw) line_bytes", "sha2(raw, 256) line_sha256")
     return summary.unionByName(rejected, allowMissingColumns=True)
 
@@ -184,9 +189,14 @@ def read_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_bronze_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export Bronze as Latin-1 text files under `bronze_text`, and profile what the folder then holds."""
-    folder = Lake.for_output(spark, output_dir).path("bronze_text")
+    """Export Bronze as Latin-1 text files, and profile what was written.
+
+    Each export gets a new folder under `bronze_text`, named for its time, so none mixes with another.
+    """
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    folder = Lake.for_output(spark, output_dir).path(f"bronze_text/{name}")
     write_text_files(Lake(spark, data_dir).bronze.read(), folder)
+    logger.info("Exported Bronze to %s", folder)
     return profile_text_files(spark, folder)
 
 

@@ -1,10 +1,10 @@
 """Building Silver and Gold, and accounting for every row on the way."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from labourlake.functions.labour import EXCLUSION_REASONS, exclusion_reason, is_worker
 from labourlake.functions.periods import Period, in_periods, periods_of
 from labourlake.functions.weights import rate_measures
+from labourlake.inputs import RESPONDENTS, periods_in, read_codebook, read_layouts
 from labourlake.operators.codebook import find_orphans
 from labourlake.operators.curation import screen_lines, to_gold, to_people, to_quarantine, to_silver
 from labourlake.operators.decoding import Layouts
+from labourlake.operators.layer_audits import LAYERS, duplicates_by_layer, screening_rules, trace_records
 from labourlake.operators.line_audits import account_for_rows
+from labourlake.operators.manifests import parse_manifests
 from labourlake.operators.rates import rate_by
-from labourlake.inputs import read_codebook, read_layouts
 from labourlake.session import cached, concurrently
+from labourlake.sources.archives import unpack
+from labourlake.sources.bronze import distinct_lines
 from labourlake.sources.lake import Lake
-from labourlake.sources.small import collect_small, local_table
-from labourlake.sources.table import Table, group_by_folder
+from labourlake.sources.small import local_table, thinned
+from labourlake.sources.storage import Scratch, materialize
+from labourlake.sources.table import Table
 from labourlake.variables import CODED_VARIABLES, FILE, LINE, PERIOD, PROXY_TARGET
 
 logger = logging.getLogger(__name__)
@@ -63,46 +68,60 @@ def _count_exclusions(people: DataFrame) -> RowCounts:
     return RowCounts(rows_in, rows_out, dict(zip(EXCLUSION_REASONS, dropped)))
 
 
+def _store(table: Table, rows: DataFrame, periods: Sequence[Period] | None) -> None:
+    if periods is None:
+        table.overwrite(rows)
+    else:
+        table.replace_periods(periods, rows)
+
+
 def write_silver(
-    lines: DataFrame, layouts: Layouts, codebook: DataFrame, target: Lake, periods: Sequence[Period] | None = None
+    lines: DataFrame,
+    layouts: Layouts,
+    codebook: DataFrame,
+    target: Lake,
+    periods: Sequence[Period] | None = None,
+    audit: Callable[[DataFrame], None] | None = None,
 ) -> RowCounts:
     """Write Silver, the quarantine, the orphan codes and the row counts from one scan of `lines`.
 
-    With `periods`, only those are replaced; otherwise the tables are replaced as a whole.
+    With `periods`, only those are replaced; otherwise the tables are replaced as a whole. `audit`
+    is handed the counts of every quality rule.
     """
-
-    def store(table: Table, rows: DataFrame) -> None:
-        if periods is None:
-            table.overwrite(rows)
-        else:
-            table.replace_periods(periods, rows)
-
     with cached(screen_lines(lines, layouts)) as screened:
         counts = _count_screened(screened)
         orphans = find_orphans(to_people(screened), codebook, [*CODED_VARIABLES, "region"])
         writes = [
-            partial(store, target.silver, to_silver(screened, codebook)),
-            partial(store, target.quarantine, to_quarantine(screened)),
+            partial(_store, target.silver, to_silver(screened, codebook), periods),
+            partial(_store, target.quarantine, to_quarantine(screened), periods),
             partial(target.publish, "silver_orphan_codes", orphans),
         ]
+        if audit:
+            writes.append(partial(audit, screening_rules(lines, screened)))
         concurrently(target.spark, writes)
     _log_counts(target, "silver", counts)
     return counts
 
 
-def write_gold(people: DataFrame, target: Lake) -> RowCounts:
-    """Replace Gold by the workers among `people` and log the row counts."""
-    actions = [partial(_count_exclusions, people), partial(target.gold.overwrite, to_gold(people))]
+def write_gold(people: DataFrame, target: Lake, periods: Sequence[Period] | None = None) -> RowCounts:
+    """Replace Gold, or just its `periods`, by the workers among `people`, and log the row counts."""
+    actions = [partial(_count_exclusions, people), partial(_store, target.gold, to_gold(people), periods)]
     counts, _ = concurrently(target.spark, actions)
     _log_counts(target, "gold", counts)
     return counts
 
 
+def _write_layers(source: Lake, target: Lake, periods: Sequence[Period]) -> None:
+    """Replace `periods` of Silver from the source's Bronze, and of Gold from the written Silver."""
+    write_silver(source.bronze.read(), read_layouts(source), read_codebook(source), target, periods)
+    write_gold(target.silver.read().where(in_periods(periods)), target, periods)
+
+
 def deduplicate_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite Bronze without rows that repeat another in every column; `raw` is returned as its hash."""
     source, target = Lake(spark, data_dir).bronze, Lake.for_output(spark, output_dir).bronze
     write = target.rewrite if target.is_same(source) else target.overwrite
-    write(group_by_folder(source.read().distinct()))
+    write(distinct_lines(source.read()))
     return target.read().select(*LINE, "source_file", "loaded_at", F.sha2("raw", 256).alias("raw_sha256"))
 
 
@@ -114,24 +133,26 @@ def build_silver(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
     lines = source.bronze.read()
-    periods = collect_small(lines.select(*PERIOD).distinct(), "periods")
+    periods = periods_in(lines)
     write_silver(lines, read_layouts(source), read_codebook(source), target, periods)
     return target.silver.read().where(in_periods(periods))
 
 
-def build_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Curate the respondents into Gold: the workers, with features, the target and their origin.
+def build_gold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sources: Sequence[str] = (RESPONDENTS,)
+) -> DataFrame:
+    """Curate people into Gold: the workers, with features, the target and their origin.
 
-    If the input has a Silver table, its people are curated too, and their `record_id` is returned.
+    `sources` names the tables to curate: 'respondents', 'silver' or both. With Silver, whose people
+    have no id, `record_id` is returned too.
     """
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
-    people, hidden = source.respondents.read(), ["registered", PROXY_TARGET]
-    if source.silver.exists():
-        people = people.unionByName(source.silver.read(), allowMissingColumns=True)
-    else:
-        hidden.append("record_id")
-    write_gold(people, target)
-    return target.gold.read().drop(*hidden)
+    tables = {RESPONDENTS: source.respondents, "silver": source.silver}
+    if not sources or set(sources) - set(tables):
+        raise ValueError(f"Choose the sources from {list(tables)}.")
+    parts = [table.read() for name, table in tables.items() if name in sources]
+    write_gold(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), target)
+    return target.gold.read().drop("registered", PROXY_TARGET, *([] if "silver" in sources else ["record_id"]))
 
 
 def consolidate_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -160,11 +181,12 @@ def backfill_periods(
 
 
 def check_layers(audit: DataFrame, lake: Lake) -> None:
-    """Raise LayersDisagree unless the lake's Silver and Gold hold each file's audited number of rows."""
+    """Raise LayersDisagree unless Silver and Gold hold each file's audited rows, in the periods that had lines."""
+    audited = in_periods(periods_in(audit.where("bronze_rows > 0")))
     entries = (
         audit.select(*FILE, "silver_rows", "gold_rows")
-        .union(lake.silver.read().selectExpr(*FILE, "-1", "0"))
-        .union(lake.gold.read().selectExpr(*FILE, "0", "-1"))
+        .union(lake.silver.read().where(audited).selectExpr(*FILE, "-1", "0"))
+        .union(lake.gold.read().where(audited).selectExpr(*FILE, "0", "-1"))
     )
     balance = entries.groupBy(*FILE).agg(F.sum("silver_rows").alias("silver"), F.sum("gold_rows").alias("gold"))
     if files := balance.where("silver != 0 OR gold != 0").count():
@@ -172,19 +194,52 @@ def check_layers(audit: DataFrame, lake: Lake) -> None:
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build Silver and Gold, and follow every file's rows from its manifest down to Gold.
+    """Rebuild the input's periods of Silver and Gold, and follow every file's rows from manifest to Gold.
 
     The audit is counted from Bronze on its own, written as `reconciliation`, and then checked
     against the written layers. `unexplained` is the loss that no rule accounts for.
     """
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
-    lines, layouts = source.bronze.read(), read_layouts(source)
-
-    def build() -> None:
-        write_silver(lines, layouts, read_codebook(source), target)
-        write_gold(target.silver.read(), target)
-
-    counted = account_for_rows(lines, source.manifests.read(), layouts)
+    lines = source.bronze.read()
+    build = partial(_write_layers, source, target, periods_in(lines))
+    counted = account_for_rows(lines, source.manifests.read(), read_layouts(source))
     _, audit = concurrently(spark, [build, partial(target.publish, "reconciliation", counted)])
     check_layers(audit, target)
     return audit
+
+
+def measure_layer_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per period, the records that a lake's Bronze, Silver and Gold hold more than once. Nothing is written."""
+    lake = Lake(spark, data_dir)
+    return duplicates_by_layer(lake.bronze.read(), lake.silver.read(), lake.gold.read())
+
+
+def layer_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build Silver and Gold twice over, and check that no layer then holds a record twice.
+
+    The result, written as `layer_duplicates`, is that of `measure_layer_duplicates` with
+    `first_rows`, what each layer held after the first run.
+    """
+    source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
+    tables, periods = [source.bronze, target.silver, target.gold], periods_in(source.bronze.read())
+    _write_layers(source, target, periods)
+    stored = [table.read().select(F.lit(name).alias("layer"), *PERIOD) for name, table in zip(LAYERS, tables)]
+    first = materialize(reduce(DataFrame.union, stored).groupBy("layer", *PERIOD).agg(F.count("*").alias("first_rows")))
+    _write_layers(source, target, periods)
+    audit = first.join(duplicates_by_layer(*[table.read() for table in tables]), ["layer", *PERIOD], "right")
+    return target.publish("layer_duplicates", audit.fillna({"first_rows": 0}))
+
+
+def trace_gold_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trace every worker in Bronze to its line and to the archive its manifest names, and write `gold_lineage`.
+
+    The `verdict` is 'confirmed' if the archive has that very record at that line, and otherwise
+    'moved', 'not_found', 'no_archive' or 'no_source'.
+    """
+    lake = Lake(spark, data_dir)
+    workers = to_people(screen_lines(lake.bronze.read(), read_layouts(lake))).where(is_worker())
+    sources = parse_manifests(lake.manifests.read()).select(*FILE, "source_url")
+    archives = thinned(lake.archives.read().select("url", "content", "location"), sources.selectExpr("source_url url"))
+    with Scratch(spark) as scratch:
+        traced = trace_records(workers, sources, unpack(archives, scratch.save))
+        return Lake.for_output(spark, output_dir).publish("gold_lineage", traced)

@@ -1,84 +1,101 @@
 """Dealing with republished and damaged files."""
 
-import hashlib
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labourlake.functions.labour import is_worker
+from labourlake.inputs import read_codebook, read_layouts
 from labourlake.operators.curation import screen_lines, to_gold, to_people, to_quarantine, to_silver
 from labourlake.operators.line_audits import count_lines
 from labourlake.operators.manifests import manifest_claims
-from labourlake.operators.releases import find_releases, newest, release_lines, revision_status
+from labourlake.operators.releases import newest, release_lines, revision_status, unpack_releases
 from labourlake.operators.revisions import diff_lines, rate_impact
 from labourlake.plans.ingestion import current_manifests, record_manifests
-from labourlake.inputs import read_codebook, read_layouts
-from labourlake.plans.layers import write_gold, write_silver
 from labourlake.session import cached, concurrently
+from labourlake.sources.bronze import distinct_lines
 from labourlake.sources.lake import Lake
-from labourlake.sources.storage import materialize
-from labourlake.sources.table import Table, group_by_folder
-from labourlake.sources.text_files import text_checksums
+from labourlake.sources.small import thinned
+from labourlake.sources.storage import Scratch, materialize
+from labourlake.sources.table import Table
+from labourlake.sources.text_files import EMPTY_TEXT_SHA256, text_checksums
 from labourlake.variables import FILE, TARGET
 
-EMPTY_TEXT_SHA256 = hashlib.sha256().hexdigest()
-
 
 class RepairFailed(RuntimeError):
     """A restored file still disagrees with its manifest."""
 
 
-def _newest_releases(archives: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    return newest(find_releases(archives, files)).withColumn("loaded_at", F.current_timestamp())
+def _newest(releases: DataFrame) -> DataFrame:
+    return newest(releases).withColumn("loaded_at", F.current_timestamp())
+
+
+def _count(table: Table, **counts: Column) -> DataFrame:
+    return table.read().groupBy(*FILE).agg(*[count.alias(name) for name, count in counts.items()])
+
+
+def _not_taken_in(lake: Lake) -> DataFrame:
+    """The Bronze files that have nothing in Silver, or whose workers there are not those in Gold."""
+    return (
+        lake.bronze.read()
+        .select(*FILE)
+        .distinct()
+        .join(_count(lake.silver, workers=F.count_if(is_worker())), FILE, "left")
+        .join(_count(lake.gold, in_gold=F.count("record_id")), FILE, "left")
+        .where("workers IS DISTINCT FROM coalesce(in_gold, 0)")
+        .select(*FILE)
+    )
+
+
+def _rebuild(lake: Lake, files: DataFrame, screened: DataFrame, codebook: DataFrame) -> None:
+    """Replace `files` in the layers after Bronze. The quarantine goes first, so Silver's rows vouch for it."""
+    if not (files.isEmpty() and lake.gold.exists()):
+        with cached(screened):
+            lake.quarantine.replace(files, to_quarantine(screened))
+            layers = [(lake.silver, to_silver(screened, codebook)), (lake.gold, to_gold(to_people(screened)))]
+            concurrently(lake.spark, [partial(table.replace, files, rows) for table, rows in layers])
 
 
 def refresh_revised_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry each file's newest release through to Silver and Gold, if its checksum is not the manifest's.
+    """Carry each file's newest release through Bronze and Silver to Gold, if its checksum is not the manifest's.
 
-    Only those files are unpacked and rebuilt; a lake without Gold first gets its layers from Bronze.
-    Manifests are updated last, so a run that stops is completed by the next, and a run after that
-    finds nothing to do. Returns each file's `status` with its Gold rows before and after.
+    A new lake starts from the input's distinct Bronze rows. Any Bronze file that Silver and Gold
+    have not taken in is added to them first, whatever else they hold. Manifests are updated last, so
+    a run that stops is completed by the next, and a run after that finds nothing due. Returns each
+    file's `status` with its Gold rows before and after, and its Bronze lines after.
     """
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
-    archives, layouts, codebook = source.archives.read(), read_layouts(source), read_codebook(source)
-    keeps_bronze = target.bronze.exists()
-    bronze = (target if keeps_bronze else source).bronze
-
-    def count_gold() -> DataFrame:
-        if not target.gold.is_complete():
-            write_silver(bronze.read(), layouts, codebook, target)
-            write_gold(target.silver.read(), target)
-        return materialize(target.gold.read().groupBy(*FILE).agg(F.count("*").alias("gold_before")))
-
-    compared = _newest_releases(archives).join(manifest_claims(current_manifests(source, target)), FILE, "left")
-    before, releases = concurrently(
-        spark, [count_gold, partial(materialize, compared.withColumn("status", revision_status()))]
-    )
-    due = releases.where("status != 'unchanged'")
-    files, lines = due.select(*FILE), release_lines(archives, due)
-    if keeps_bronze:
-        target.bronze.replace(files, lines)
-    with cached(screen_lines(lines, layouts)) as screened:
-        replacements = [
-            partial(target.silver.replace, files, to_silver(screened, codebook)),
-            partial(target.gold.replace, files, to_gold(to_people(screened))),
-            partial(target.quarantine.replace, files, to_quarantine(screened)),
-        ]
-        concurrently(spark, replacements)
+    layouts, codebook = read_layouts(source), read_codebook(source)
+    with Scratch(spark) as scratch:
+
+        def take_in_bronze() -> DataFrame:
+            if target.bronze.starts_from(source.bronze):
+                target.bronze.overwrite(distinct_lines(source.bronze.read()))
+            missing = scratch.save(_not_taken_in(target))
+            screened = screen_lines(target.bronze.read_around(missing), layouts).join(missing, FILE, "left_semi")
+            _rebuild(target, missing, screened, codebook)
+            return materialize(_count(target.gold, gold_before=F.count("record_id")))
+
+        opening = partial(unpack_releases, source.archives.read(), scratch.save)
+        before, (releases, unpacked) = concurrently(spark, [take_in_bronze, opening])
+        compared = _newest(releases).join(manifest_claims(current_manifests(source, target)), FILE, "left")
+        releases = materialize(compared.withColumn("status", revision_status()))
+        due = releases.where("status != 'unchanged'")
+        files, lines = due.select(*FILE), release_lines(unpacked, due)
+        rebuilding = partial(_rebuild, target, files, screen_lines(lines, layouts), codebook)
+        concurrently(spark, [partial(target.bronze.replace, files, lines), rebuilding])
     record_manifests(source, target, due)
 
-    after = target.gold.read().groupBy(*FILE).agg(
-        F.count("*").alias("gold_after"), F.sum(TARGET).alias("informal_after")
-    )
+    informal = F.count(F.when(F.col(TARGET) == 1, F.col("record_id")))
     return (
-        bronze.read()
-        .select(*FILE)
-        .union(releases.select(*FILE))
-        .distinct()
-        .join(due.select(*FILE, "status"), FILE, "left")
+        _count(target.bronze, bronze_after=F.count("*"))
+        .join(releases.selectExpr(*FILE, "nullif(status, 'unchanged') status"), FILE, "full")
         .join(before, FILE, "left")
-        .join(after, FILE, "left")
-        .fillna({"status": "kept", "gold_before": 0, "gold_after": 0, "informal_after": 0})
+        .join(_count(target.gold, gold_after=F.count("record_id"), informal_after=informal), FILE, "left")
+        .select(*FILE, "status", "gold_before", "gold_after", "informal_after", "bronze_after")
+        .fillna("kept")
+        .fillna(0)
     )
 
 
@@ -89,10 +106,11 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     lines would stay the same are left out.
     """
     lake = Lake(spark, data_dir)
-    archives, lines = lake.archives.read(), lake.bronze.read()
-    releases = materialize(_newest_releases(archives, lines.select(*FILE).distinct()))
+    lines = lake.bronze.read()
+    releases, unpacked = unpack_releases(lake.archives.read(), materialize, lines.select(*FILE).distinct())
+    releases = _newest(releases)
     return (
-        diff_lines(lines, release_lines(archives, releases))
+        diff_lines(lines, release_lines(unpacked, releases))
         .where("removed > 0 OR added > 0")
         .join(releases, FILE)
         .select(*FILE, "url", "kept", "removed", "added")
@@ -102,15 +120,22 @@ def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_rate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how loading every file's newest release would move each quarter's informality rate."""
     lake = Lake(spark, data_dir)
-    archives = lake.archives.read()
-    releases = materialize(_newest_releases(archives))
-    return rate_impact(lake.bronze.read(), release_lines(archives, releases), releases, read_layouts(lake))
+    releases, unpacked = unpack_releases(lake.archives.read(), materialize)
+    releases = _newest(releases)
+    return rate_impact(lake.bronze.read(), release_lines(unpacked, releases), releases, read_layouts(lake))
+
+
+def _damaged(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """The files whose claimed checksum is that of their text neither with nor without its last line feed."""
+    claimed = F.col("manifest_sha256")
+    return claims.join(text_checksums(lines), FILE, "left").where(
+        (claimed != F.coalesce("sha256", F.lit(EMPTY_TEXT_SHA256))) & ~claimed.eqNullSafe(F.col("unterminated_sha256"))
+    )
 
 
 def _verify_restored(bronze: Table, restored: DataFrame) -> None:
-    found = restored.join(text_checksums(bronze.read_matching(restored.select(*FILE))), FILE, "left")
-    checksums = [F.coalesce(name, F.lit(EMPTY_TEXT_SHA256)) for name in ("sha256", "unterminated_sha256")]
-    if wrong := found.where(~F.col("manifest_sha256").isin(*checksums)).count():
+    files = restored.select(*FILE)
+    if wrong := _damaged(restored, thinned(bronze.read_around(files), files)).count():
         raise RepairFailed(f"{wrong} restored files in {bronze.path} disagree with their manifests.")
 
 
@@ -121,24 +146,19 @@ def repair_bronze(spark: SparkSession, data_dir: str, output_dir: str | None = N
     lines carry their donor's fetch time, so that repairing again changes nothing.
     """
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
-    archives = source.archives.read()
     is_new = target.bronze.starts_from(source.bronze)
     lines = (source if is_new else target).bronze.read()
-
-    damaged = materialize(
-        manifest_claims(current_manifests(source, target))
-        .join(text_checksums(lines), FILE, "left")
-        .where(F.col("manifest_sha256") != F.coalesce("sha256", F.lit(EMPTY_TEXT_SHA256)))
-        .selectExpr(*FILE, "manifest_sha256", "coalesce(line_count, 0) lines_before")
-    )
-    donors = find_releases(archives, damaged).groupBy(*FILE, F.col("sha256").alias("manifest_sha256")).agg(
-        F.min(F.struct("url", "source_file", F.col("fetched_at").alias("loaded_at"))).alias("donor")
-    )
-    repairs = materialize(damaged.join(donors, [*FILE, "manifest_sha256"], "left").select(*damaged.columns, "donor.*"))
-    restored = repairs.where("url IS NOT NULL")
-
-    initial = group_by_folder(lines) if is_new else None
-    target.bronze.replace(restored.select(*FILE), release_lines(archives, restored), initial)
+    with Scratch(spark) as scratch:
+        damaged = _damaged(manifest_claims(current_manifests(source, target)), lines)
+        damaged = scratch.save(damaged.selectExpr(*FILE, "manifest_sha256", "coalesce(line_count, 0) lines_before"))
+        releases, unpacked = unpack_releases(source.archives.read(), scratch.save, damaged)
+        donors = releases.groupBy(*FILE, F.col("sha256").alias("manifest_sha256")).agg(
+            F.min(F.struct("url", "source_file", F.col("fetched_at").alias("loaded_at"))).alias("donor")
+        )
+        repairs = damaged.join(donors, [*FILE, "manifest_sha256"], "left").select(*damaged.columns, "donor.*")
+        repairs = materialize(repairs)
+        restored = repairs.where("url IS NOT NULL")
+        target.bronze.replace(restored.select(*FILE), release_lines(unpacked, restored), lines if is_new else None)
     _verify_restored(target.bronze, restored)
 
     return repairs.join(count_lines(target.bronze.read()), FILE, "left").selectExpr(

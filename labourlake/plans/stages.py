@@ -2,28 +2,35 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labourlake.functions.periods import Period, in_periods
 from labourlake.functions.weights import rate_measures
-from labourlake.ml.classifiers import LOGISTIC
+from labourlake.inputs import periods_in, read_codebook, read_layouts
+from labourlake.ml.classifiers import LOGISTIC, ModelSettings
+from labourlake.operators.layer_audits import curation_rules
+from labourlake.operators.run_logs import new_launch_id, run_of_feed
 from labourlake.plans.analysis import describe_gold
-from labourlake.plans.ingestion import ingest_releases, new_run_id
-from labourlake.inputs import read_codebook, read_layouts
+from labourlake.plans.explanation import choose_and_explain, explained_model
+from labourlake.plans.ingestion import ingest_releases
 from labourlake.plans.layers import write_gold, write_silver
 from labourlake.plans.training import train_logistic_model
+from labourlake.session import concurrently
 from labourlake.sources.lake import Lake
 from labourlake.sources.small import local_table
+from labourlake.sources.table import Table
 from labourlake.variables import DEFAULT_QUARTERS, DEFAULT_YEARS
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("ingest", "preprocess", "transform", "analyze", "model")
-# The feed under which the run log files a run that covers every feed.
-ALL_FEEDS = 0
+AUDITED_STAGES = ("preprocess", "transform")
 
 _REPORT = {
     "stage": "string",
@@ -45,58 +52,122 @@ class Outcome(NamedTuple):
     accuracy: float | None = None
 
 
-def _ingest(source: Lake, target: Lake, **settings) -> Outcome:
-    loads = ingest_releases(target.spark, source.root, target.root, **settings)
-    requested, failed = loads.selectExpr("count(*)", "count_if(status = 'error')").first()
-    return Outcome(requested, target.bronze.read().count(), failed_files=failed)
+@dataclass(frozen=True)
+class Launch:
+    """One start of a job. Its stages write to `target`, and log there as one run for each feed they handle."""
 
+    source: Lake
+    target: Lake
+    launch_id: int = field(default_factory=new_launch_id)
+
+    def ingest(self, **settings) -> Outcome:
+        """Load Bronze, with the `settings` of `ingest_releases`."""
 
-def _preprocess(source: Lake, target: Lake) -> Outcome:
-    # With the layouts and the codebook beside its layers, the output lake serves every other job.
-    for original, copy in [(source.layouts, target.layouts), (source.codebook, target.codebook)]:
-        if not copy.is_same(original):
-            copy.overwrite(original.read())
-    counts = write_silver(target.bronze.read(), read_layouts(source), read_codebook(source), target)
-    return Outcome(counts.rows_in, counts.rows_out)
+        def work() -> Outcome:
+            roots = self.source.root, self.target.root
+            loads = ingest_releases(self.target.spark, *roots, launch_id=self.launch_id, **settings)
+            requested, failed = loads.selectExpr("count(*)", "count_if(status = 'error')").first()
+            return Outcome(requested, self.target.bronze.read().count(), failed_files=failed)
 
+        return self._logged("ingest", self.source.listing_pages, work)
 
-def _transform(lake: Lake) -> Outcome:
-    counts = write_gold(lake.silver.read(), lake)
-    return Outcome(counts.rows_in, counts.rows_out)
+    def preprocess(self, bronze: Table, periods: Sequence[Period] | None = None) -> Outcome:
+        """Build Silver, or just its `periods`, from `bronze`."""
 
+        def work() -> Outcome:
+            source, target = self.source, self.target
+            # With the layouts and the codebook beside its layers, the output lake serves every other job.
+            for original, copy in [(source.layouts, target.layouts), (source.codebook, target.codebook)]:
+                if not copy.is_same(original):
+                    copy.overwrite(original.read())
+            audit = partial(self._audit, "preprocess")
+            counts = write_silver(bronze.read(), read_layouts(source), read_codebook(source), target, periods, audit)
+            return Outcome(counts.rows_in, counts.rows_out)
 
-def _analyze(lake: Lake) -> Outcome:
-    summary = lake.publish("gold_summary", describe_gold(lake.spark, lake.gold.path))
-    overall = lake.gold.read().agg(*rate_measures()).first()
-    return Outcome(overall.workers, summary.count(), rate=overall.rate)
+        return self._logged("preprocess", bronze, work)
 
+    def transform(self, periods: Sequence[Period] | None = None) -> Outcome:
+        """Build Gold, or just its `periods`, from Silver."""
 
-def _model(lake: Lake) -> Outcome:
-    scored = train_logistic_model(lake.spark, lake.gold.path, lake.path(f"models/{LOGISTIC}"))
-    test_rows, accuracy = scored.selectExpr("count_if(split = 'test')", "max(test_accuracy)").first()
-    return Outcome(lake.gold.read().count(), test_rows, accuracy=accuracy)
+        def work() -> Outcome:
+            people = self.target.silver.read().where(F.lit(True) if periods is None else in_periods(periods))
+            audit = partial(self._audit, "transform", curation_rules(people))
+            counts, _ = concurrently(self.target.spark, [partial(write_gold, people, self.target, periods), audit])
+            return Outcome(counts.rows_in, counts.rows_out)
 
+        return self._logged("transform", self.target.silver, work)
 
-def _run_logged(lake: Lake, run_id: int, stage: str, work: Callable[[], Outcome]) -> Outcome:
-    """Do a stage's work and add its row to the run log, also if it fails."""
-    started = datetime.now(UTC)
+    def analyze(self) -> Outcome:
+        """Describe Gold."""
+        lake = self.target
 
-    def log(outcome: Outcome, failure: str | None) -> None:
-        ended = datetime.now(UTC)
-        seconds = (ended - started).total_seconds()
-        logger.info("Run %d: %s ended after %.1f s: %s", run_id, stage, seconds, failure or outcome)
-        counts = (outcome.rows_in, outcome.rows_out)
-        row = (run_id, ALL_FEEDS, stage, started, ended, failure is None, failure, seconds, *counts)
-        lake.run_log.append(local_table(lake.spark, lake.run_log.schema, [row]))
+        def work() -> Outcome:
+            summary = lake.publish("gold_summary", describe_gold(lake.spark, lake.gold.path))
+            overall = lake.gold.read().agg(*rate_measures()).first()
+            return Outcome(overall.workers, summary.count(), rate=overall.rate)
 
-    logger.info("Run %d: %s started", run_id, stage)
-    try:
-        outcome = work()
-    except Exception as error:
-        log(Outcome(None, None), f"{type(error).__name__}: {error}")
-        raise
-    log(outcome, None)
-    return outcome
+        return self._logged("analyze", lake.gold, work)
+
+    def train_baseline(self) -> Outcome:
+        """Fit and save the logistic model on Gold."""
+        lake = self.target
+
+        def work() -> Outcome:
+            scored = train_logistic_model(lake.spark, lake.gold.path, lake.path(f"models/{LOGISTIC}"))
+            test_rows, accuracy = scored.selectExpr("count_if(split = 'test')", "max(test_accuracy)").first()
+            return Outcome(lake.gold.read().count(), test_rows, accuracy=accuracy)
+
+        return self._logged("model", lake.gold, work)
+
+    def choose_and_explain(self, models: ModelSettings) -> Outcome:
+        """Fit all three models on Gold, and save and explain the best."""
+        lake = self.target
+
+        def work() -> Outcome:
+            choose_and_explain(lake.gold.read(), lake, models)
+            metrics = explained_model(lake).read()
+            test_rows, accuracy = metrics.selectExpr("coalesce(max(test_rows), 0)", "max(accuracy)").first()
+            return Outcome(lake.gold.read().count(), test_rows, accuracy=accuracy)
+
+        return self._logged("model", lake.gold, work)
+
+    def _audit(self, stage: str, rules: DataFrame) -> None:
+        self.target.quality_audit.append(rules.withColumns({"launch_id": F.lit(self.launch_id), "stage": F.lit(stage)}))
+
+    def _logged(self, stage: str, handled: Table, work: Callable[[], Outcome]) -> Outcome:
+        """Do a stage's work and log it, also if it fails, under each feed of `handled`, or under none.
+
+        The feeds are handled together, so the times and counts in each row are those of all.
+        """
+        started = datetime.now(UTC)
+
+        def log(outcome: Outcome, failure: str | None) -> None:
+            ended = datetime.now(UTC)
+            seconds = (ended - started).total_seconds()
+            logger.info("Launch %d: %s ended after %.1f s: %s", self.launch_id, stage, seconds, failure or outcome)
+            feeds = handled.read().select("feed_id")
+            if feeds.isEmpty():
+                feeds = local_table(handled.spark, {"feed_id": "bigint"}, [(None,)])
+            values = {"stage": stage, "started_at": started, "ended_at": ended, "seconds": seconds}
+            values |= {"succeeded": failure is None, "message": failure, **outcome._asdict()}
+            columns = {name: F.lit(value) for name, value in values.items()} | run_of_feed(self.launch_id)
+            self.target.run_log.append(feeds.distinct().withColumns(columns))
+
+        logger.info("Launch %d: %s started", self.launch_id, stage)
+        try:
+            outcome = work()
+        except Exception as error:
+            log(Outcome(None, None), f"{type(error).__name__}: {error}")
+            raise
+        log(outcome, None)
+        return outcome
+
+
+def _run(work: dict[str, Callable[[], Outcome]], stages: Sequence[str]) -> list[tuple]:
+    """Do the `work` of the chosen stages, in its order."""
+    if unknown := sorted(set(stages) - set(work)):
+        raise ValueError(f"Unknown stages {unknown}; choose from {list(work)}.")
+    return [(stage, *step()) for stage, step in work.items() if stage in stages]
 
 
 def run_all_stages(
@@ -115,16 +186,28 @@ def run_all_stages(
     a stopped run can be started again from the top or from where it stopped. Files that fail to
     load keep their old lines; with `strict`, they end the run after ingestion with LoadFailed.
     """
-    if unknown := sorted(set(stages) - set(STAGES)):
-        raise ValueError(f"Unknown stages {unknown}; choose from {list(STAGES)}.")
-    source, target, run_id = Lake(spark, data_dir), Lake.for_output(spark, output_dir), new_run_id()
-    settings = {"years": years, "quarters": quarters, "pick": pick, "strict": strict, "run_id": run_id}
+    launch = Launch(Lake(spark, data_dir), Lake.for_output(spark, output_dir))
     work = {
-        "ingest": partial(_ingest, source, target, **settings),
-        "preprocess": partial(_preprocess, source, target),
-        "transform": partial(_transform, target),
-        "analyze": partial(_analyze, target),
-        "model": partial(_model, target),
+        "ingest": partial(launch.ingest, years=years, quarters=quarters, pick=pick, strict=strict),
+        "preprocess": partial(launch.preprocess, launch.target.bronze),
+        "transform": launch.transform,
+        "analyze": launch.analyze,
+        "model": launch.train_baseline,
     }
-    report = [(stage, *_run_logged(target, run_id, stage, work[stage])) for stage in STAGES if stage in stages]
-    return local_table(spark, _REPORT, report)
+    return local_table(spark, _REPORT, _run(work, stages))
+
+
+def audit_quality_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stages: Sequence[str] = AUDITED_STAGES
+) -> DataFrame:
+    """Build the input's periods of Silver and Gold, and return what each quality rule did in this launch.
+
+    Per period and stage, there is a count of the rows in and out, of those that each rule dropped,
+    and of each variable's nulls by cause. The table `quality_audit` keeps those of all launches.
+    """
+    launch = Launch(Lake(spark, data_dir), Lake.for_output(spark, output_dir))
+    bronze = launch.source.bronze
+    periods = periods_in(bronze.read())
+    work = {"preprocess": partial(launch.preprocess, bronze, periods), "transform": partial(launch.transform, periods)}
+    _run(work, stages)
+    return launch.target.quality_audit.read().where(F.col("launch_id") == launch.launch_id).drop("launch_id")

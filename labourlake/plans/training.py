@@ -1,4 +1,4 @@
-"""Training models of informality. `data_dir` may also be the folder of a Gold table.
+"""Training models of informality. Workers come from a lake's `source`, or from a Gold table's own folder.
 
 Unless a job says otherwise, models see only the sixteen allowed features, are fitted without
 weights on the same 80% of the workers, and give the same result every time.
@@ -13,15 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labourlake.inputs import read_workers, worker_key
+from labourlake.inputs import RESPONDENTS, read_workers, worker_key
 from labourlake.ml.classifiers import (
     BOOSTING,
-    FITTERS,
+    DEFAULT_MODELS,
     FOREST,
     LOGISTIC,
     Classifier,
+    ModelSettings,
     TrainingSet,
     fit_forest,
+    fitters,
     labelled_rows,
 )
 from labourlake.ml.encoding import ALLOWED, Encoding, Features
@@ -37,7 +39,9 @@ from labourlake.variables import FEATURES, NUMERIC_FEATURES, PERSON, PROTECTED,
 
 logger = logging.getLogger(__name__)
 
-_METRICS = {
+CHOSEN_MODEL = "models/chosen"
+
+METRICS = {
     "model": "string",
     **dict.fromkeys(["train_rows", "test_rows", *OUTCOMES], "bigint"),
     **dict.fromkeys([*HEADLINE_MEASURES, "auc"], "double"),
@@ -47,10 +51,10 @@ _IMPORTANCES = {"variable": "string", "train_rows": "bigint", "protected": "bool
 
 
 class Choice(NamedTuple):
-    """The model that won a comparison, and the metrics of all that took part."""
+    """The model that won a comparison, its scores of the test workers, and the metrics of all that took part."""
 
-    name: str
     classifier: Classifier
+    scores: DataFrame
     metrics: DataFrame
 
 
@@ -61,46 +65,62 @@ def skipped(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 @contextmanager
-def _training_set(split: Split, target: str = TARGET) -> Iterator[TrainingSet]:
-    with labelled_rows(split.train, split.train_rows, FEATURES, target) as rows:
+def _training_set(split: Split, models: ModelSettings, target: str = TARGET) -> Iterator[TrainingSet]:
+    with labelled_rows(split.train, split.train_rows, FEATURES, target, models.partitions) as rows:
         yield TrainingSet.of(rows, ALLOWED)
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, name: str, model_path: str, target: str = TARGET) -> DataFrame:
+def _train_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    name: str,
+    model_path: str,
+    models: ModelSettings,
+    target: str = TARGET,
+) -> DataFrame:
     """Fit the model `name`, save it, and score every worker with what loading it again gives."""
-    workers = read_workers(spark, data_dir, **{target: "int"})
-    key = {column: schemas.GOLD[column] for column in worker_key(spark, data_dir)}
+    workers = read_workers(spark, data_dir, source, target)
+    key = {column: schemas.GOLD[column] for column in worker_key(spark, data_dir, source)}
     schema = {**key, "split": "string", target: "int", "score": "double", "prediction": "int"}
     if target not in workers.columns:
         return skipped(spark, schema)
     split = hold_out(workers.where(F.col(target).isNotNull()))
-    with _training_set(split, target) as training:
+    with _training_set(split, models, target) as training:
         if not (training.has_both_classes if name == LOGISTIC else training.size):
             return skipped(spark, schema)
-        FITTERS[name](training).save(spark, model_path)
+        fitters(models)[name](training).save(spark, model_path)
     return Classifier.load(spark, model_path).score(split.workers).select(*schema)
 
 
 def train_test_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Features = ALLOWED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: Features = ALLOWED,
+    source: str = RESPONDENTS,
 ) -> DataFrame:
     """Write the features and target of all workers as `model_input`, partitioned into train and test."""
-    split = hold_out(read_workers(spark, data_dir))
+    split = hold_out(read_workers(spark, data_dir, source))
     selected = split.workers.selectExpr(*PERSON, *features.names, TARGET, "split")
     written = Lake.for_output(spark, output_dir).publish("model_input", selected, ["split"])
-    return written.selectExpr(*worker_key(spark, data_dir), *features.names, TARGET, "split")
+    return written.selectExpr(*worker_key(spark, data_dir, source), *features.names, TARGET, "split")
 
 
 def encode_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_test_year: int = 2022
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_test_year: int = 2022,
+    source: str = RESPONDENTS,
 ) -> DataFrame:
     """Fit the encoding on the years before `first_test_year`, save it, and apply it to every worker."""
-    workers = read_workers(spark, data_dir).withColumn("is_train", F.col("year") < first_test_year)
+    workers = read_workers(spark, data_dir, source).withColumn("is_train", F.col("year") < first_test_year)
     encoding = Encoding.fit(workers.where("is_train"), ALLOWED)
     encoding.save(spark, Lake.for_output(spark, output_dir).path("models/encoding"))
     imputed = encoding.imputed()
     return workers.select(
-        *worker_key(spark, data_dir),
+        *worker_key(spark, data_dir, source),
         "is_train",
         F.lit(len(encoding.slots)).alias("slot_count"),
         encoding.slot_numbers().alias("slots"),
@@ -109,40 +129,59 @@ def encode_features(
 
 
 def train_logistic_model(
-    spark: SparkSession, data_dir: str, model_path: str | None = None, target: str = TARGET
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    target: str = TARGET,
+    source: str = RESPONDENTS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Fit and save the baseline logistic model of the 0/1 column `target`, and score every worker.
 
     Every row repeats the `test_accuracy`. With nothing to learn from, there is a notice and no row.
     """
     model_path = model_path or new_folder(spark, LOGISTIC)
-    scored = _train_and_score(spark, data_dir, LOGISTIC, model_path, target)
+    models = ModelSettings(partitions=partitions)
+    scored = _train_and_score(spark, data_dir, source, LOGISTIC, model_path, models, target)
     (accuracy,) = scored.where("split = 'test'").selectExpr(f"avg(CAST(prediction = {target} AS INT))").first()
     logger.info("Test accuracy of the model in %s: %s", model_path, accuracy)
     return scored.withColumn("test_accuracy", F.lit(accuracy).cast("double"))
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    source: str = RESPONDENTS,
+    models: ModelSettings = DEFAULT_MODELS,
+) -> DataFrame:
     """Fit and save a random forest, and score every worker with it."""
-    return _train_and_score(spark, data_dir, FOREST, model_path or new_folder(spark, FOREST))
+    return _train_and_score(spark, data_dir, source, FOREST, model_path or new_folder(spark, FOREST), models)
 
 
-def train_gradient_boosting(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_gradient_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    source: str = RESPONDENTS,
+    models: ModelSettings = DEFAULT_MODELS,
+) -> DataFrame:
     """Fit and save gradient-boosted trees, and score every worker with them."""
-    return _train_and_score(spark, data_dir, BOOSTING, model_path or new_folder(spark, BOOSTING))
+    return _train_and_score(spark, data_dir, source, BOOSTING, model_path or new_folder(spark, BOOSTING), models)
 
 
-def choose_model(split: Split, target: Lake) -> Choice | None:
+def choose_model(split: Split, target: Lake, models: ModelSettings = DEFAULT_MODELS) -> Choice | None:
     """Fit all three models, write their test scores and metrics, and save the one with the best AUC.
 
     There is no choice without both classes in training.
     """
-    with _training_set(split) as training:
+    with _training_set(split, models) as training:
         if not training.has_both_classes:
             return None
-        fitted = dict(zip(FITTERS, concurrently(target.spark, [partial(fit, training) for fit in FITTERS.values()])))
+        fits = concurrently(target.spark, [partial(fit, training) for fit in fitters(models).values()])
+    fitted = {classifier.name: classifier for classifier in fits}
     scores = [
-        classifier.score(split.test).select(*PERSON, F.lit(name).alias("model"), TARGET, "score")
+        classifier.score(split.test).select(*PERSON, *PROTECTED, F.lit(name).alias("model"), TARGET, "score")
         for name, classifier in fitted.items()
     ]
     written = target.publish("test_scores", reduce(DataFrame.union, scores))
@@ -150,23 +189,32 @@ def choose_model(split: Split, target: Lake) -> Choice | None:
     # The window holds one row per model.
     is_best = F.row_number().over(Window.orderBy(F.desc_nulls_last("auc"), "model")) == 1
     verdict = {"train_rows": F.lit(split.train_rows), "test_rows": F.lit(split.test_rows), "chosen": is_best}
-    table = target.table("model_metrics", _METRICS)
+    table = target.table("model_metrics", METRICS)
     table.overwrite(evaluate(written, ["model"]).withColumns(verdict))
     metrics = table.read()
     name = metrics.where("chosen").first().model
-    return Choice(name, fitted[name].save(target.spark, target.path("models/chosen")), metrics)
+    saved = fitted[name].save(target.spark, target.path(CHOSEN_MODEL))
+    return Choice(saved, written.where(F.col("model") == name), metrics)
 
 
-def compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: str = RESPONDENTS,
+    models: ModelSettings = DEFAULT_MODELS,
+) -> DataFrame:
     """Compare logistic regression, a random forest and gradient boosting on one split, and keep the best."""
-    choice = choose_model(hold_out(read_workers(spark, data_dir)), Lake.for_output(spark, output_dir))
-    return choice.metrics if choice else skipped(spark, _METRICS)
+    choice = choose_model(hold_out(read_workers(spark, data_dir, source)), Lake.for_output(spark, output_dir), models)
+    return choice.metrics if choice else skipped(spark, METRICS)
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, source: str = RESPONDENTS, models: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
     """Rank the features by their share of a random forest's impurity reduction."""
-    split = hold_out(read_workers(spark, data_dir))
-    with _training_set(split) as training:
-        importances = fit_forest(training).importances() if training.size else dict.fromkeys(FEATURES, 0.0)
+    split = hold_out(read_workers(spark, data_dir, source))
+    with _training_set(split, models) as training:
+        importances = fit_forest(training, models).importances() if training.size else dict.fromkeys(FEATURES, 0.0)
     rows = [(name, split.train_rows, name in PROTECTED, share) for name, share in importances.items()]
     return local_table(spark, _IMPORTANCES, rows).select("*", rank_variables("importance"))

@@ -1,7 +1,8 @@
 """Zip archives that each hold one fixed-width text.
 
 Spark has no zip reader and a deflate stream cannot be split, so archives are spread over tasks and
-each is inflated there piece by piece. A text is never held whole and never decoded.
+each is inflated there piece by piece, once, in the task that scans it. A text is never held whole
+and never decoded, and only its blocks, which are of bounded size, are ever shuffled.
 """
 
 import hashlib
@@ -11,10 +12,13 @@ import struct
 import time
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +58,17 @@ class BadArchive(Exception):
     """An archive that gives no text. The message is 'no_text', 'many_texts' or 'unreadable'."""
 
 
-def _text_pieces(content: bytes | None) -> Iterator[bytes]:
+def _open(content: bytes | None, location: str | None) -> BinaryIO:
+    if content is not None or location is None:
+        return io.BytesIO(content or b"")
+    file_system, path = FileSystem.from_uri(location)
+    return file_system.open_input_file(path)
+
+
+def _text_pieces(content: bytes | None, location: str | None) -> Iterator[bytes]:
     """The archive's only text member, in pieces. Its CRC is checked along with the last one."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+        with _open(content, location) as file, zipfile.ZipFile(file) as archive:
             texts = [member for member in archive.infolist() if member.filename[-4:].lower() == ".txt"]
             if len(texts) != 1:
                 raise BadArchive("many_texts" if texts else "no_text")
@@ -68,20 +79,28 @@ def _text_pieces(content: bytes | None) -> Iterator[bytes]:
         raise BadArchive("unreadable") from damage
 
 
-def _findings(content: bytes | None) -> Iterator[list]:
+def _measured_pieces(content: bytes | None, location: str | None, findings: list) -> Iterator[bytes]:
+    """The text's pieces as far as they can be read. At their end, `findings` gets the values of _FINDINGS."""
     started = time.perf_counter()
     checksum, size, line_feeds, open_line = hashlib.sha256(), 0, 0, False
     try:
-        for piece in _text_pieces(content):
+        for piece in _text_pieces(content, location):
             checksum.update(piece)
             size += len(piece)
             line_feeds += piece.count(b"\n")
             open_line = not piece.endswith(b"\n")
+            yield piece
     except BadArchive as error:
-        found = (str(error), None, None, None, None)
+        findings += [str(error), None, None, None, None]
     else:
-        found = (None, line_feeds + open_line, size, checksum.hexdigest(), time.perf_counter() - started)
-    yield [[value] for value in found]
+        findings += [None, line_feeds + open_line, size, checksum.hexdigest(), time.perf_counter() - started]
+
+
+def _findings(content: bytes | None, location: str | None = None) -> Iterator[list]:
+    findings = []
+    for _ in _measured_pieces(content, location, findings):
+        continue
+    yield [[value] for value in findings]
 
 
 def whole_lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
@@ -97,11 +116,12 @@ def whole_lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
         yield b"".join(unfinished)
 
 
-def _blocks(content: bytes) -> Iterator[list]:
-    first_line = 1
-    for number, text in enumerate(whole_lines(_text_pieces(content))):
-        yield [[number // BLOCKS_PER_PART], [first_line], [blocks.pack(text)]]
+def _blocks_and_findings(content: bytes | None, location: str | None = None) -> Iterator[list]:
+    first_line, findings = 1, []
+    for number, text in enumerate(whole_lines(_measured_pieces(content, location, findings))):
+        yield [[number // BLOCKS_PER_PART], [first_line], [blocks.pack(text)], *[[None]] * len(_FINDINGS)]
         first_line += text.count(b"\n") + 1
+    yield [*[[None]] * len(_BLOCKS), *[[value] for value in findings]]
 
 
 def _lines(first_line: int, block: bytes) -> Iterator[list]:
@@ -109,24 +129,40 @@ def _lines(first_line: int, block: bytes) -> Iterator[list]:
     yield [np.arange(first_line, first_line + len(lines)), lines]
 
 
+def _sources(archives: DataFrame) -> list[str]:
+    return [name for name in ("content", "location") if name in archives.columns]
+
+
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Read every archive to its end and put what was found in place of `content`.
 
     A good archive is an intact zip with exactly one `.txt` member. It gets that text's
     `line_count`, `text_bytes` and `sha256`, and the `seconds` it took. Any other gets an `error`.
     """
-    return blocks.expand(archives, ["content"], _findings, _FINDINGS)
+    return blocks.expand(archives, _sources(archives), _findings, _FINDINGS)
 
 
-def unpack_lines(archives: DataFrame, together: Sequence[Column | str]) -> DataFrame:
-    """One row per line of each archive, with `line_no` and `raw` in place of `content`.
+@dataclass(frozen=True)
+class Unpacked:
+    """Inflated archives: the `findings` that `inspect_archives` gives, and the texts as `blocks` by url."""
 
-    Texts are shuffled as compressed blocks: a large one is spread over many tasks, and small ones
-    that agree in `together` share a task.
+    findings: DataFrame
+    blocks: DataFrame
 
-    Pass only archives that `inspect_archives` found good. Damage may show only at the end of a
-    text, so a bad archive fails the job rather than leave half of its lines behind.
-    """
-    packed = blocks.expand(archives, ["content"], _blocks, _BLOCKS)
-    spread = packed.withColumn("part", F.hash(*together, "part")).hint("rebalance", "part").drop("part")
-    return blocks.expand(spread, ["first_line", "block"], _lines, _LINES)
+    def lines(self, chosen: DataFrame, together: Sequence[Column | str]) -> DataFrame:
+        """Each `chosen` row once per line of the good archive with its `url`, with `line_no` and `raw`.
+
+        A large text is spread over many tasks, and small ones that agree in `together` share a task.
+        Damage may show only at the end of a text, so the blocks of a bad archive are left out here.
+        """
+        good = chosen.join(self.findings.where("error IS NULL"), "url", "left_semi")
+        spread = self.blocks.join(good, "url").withColumn("part", F.hash(*together, "part")).hint("rebalance", "part")
+        return blocks.expand(spread.drop("part"), ["first_line", "block"], _lines, _LINES)
+
+
+def unpack(archives: DataFrame, save: Callable[[DataFrame], DataFrame]) -> Unpacked:
+    """Inflate every archive once, and keep the blocks and the findings in a scratch table made by `save`."""
+    added = pa.unify_schemas([_BLOCKS, _FINDINGS])
+    staged = save(blocks.expand(archives, _sources(archives), _blocks_and_findings, added))
+    is_block = F.col("part").isNotNull()
+    return Unpacked(staged.where(~is_block).drop(*_BLOCKS.names), staged.where(is_block).select("url", *_BLOCKS.names))

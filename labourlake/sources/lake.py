@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from labourlake.sources import schemas
+from labourlake.sources.bronze import BronzeTable
 from labourlake.sources.small import Schema
-from labourlake.sources.storage import new_folder
+from labourlake.sources.storage import entries, new_folder
 from labourlake.sources.table import BY_FILE, Table
 
 
@@ -25,8 +26,7 @@ class Lake:
         self.codebook = self.table("codebook", schemas.CODEBOOK)
         self.respondents = self.table("respondents", schemas.RESPONDENTS)
 
-        # Raw lines are large, so Bronze's writers gather them while they are still compressed.
-        self.bronze = self.table("bronze_lines", schemas.BRONZE, BY_FILE, gather=False)
+        self.bronze = BronzeTable(spark, self.path("bronze_lines.parquet"), schemas.BRONZE, BY_FILE, gather=False)
         self.manifests = self.table("manifests", schemas.MANIFESTS, ["year"])
         self.quarantine = self.table("quarantine", schemas.QUARANTINE, BY_FILE)
         self.silver = self.table("silver", schemas.SILVER, BY_FILE)
@@ -35,6 +35,7 @@ class Lake:
         self.run_log = self.table("run_log", schemas.RUN_LOG)
         self.load_log = self.table("load_log", schemas.LOAD_LOG)
         self.row_counts = self.table("row_counts", schemas.ROW_COUNTS)
+        self.quality_audit = self.table("quality_audit", schemas.QUALITY_AUDIT)
 
         self.model_scores = self.table("model_scores", schemas.MODEL_SCORES)
         self.logistic_terms = self.table("logistic_terms", schemas.LOGISTIC_TERMS)
@@ -54,10 +55,13 @@ class Lake:
         return Table(self.spark, self.path(f"{name}.parquet"), schema, partition_by, gather)
 
     def read(self, name: str) -> DataFrame:
-        """The rows of the table `name`: with its declared schema if it has one, else as it is stored."""
+        """The table `name` with the columns that are stored. A known one that is missing reads as empty."""
         path = self.path(f"{name}.parquet")
-        declared = {table.path: table for table in vars(self).values() if isinstance(table, Table)}
-        return declared[path].read() if path in declared else self.spark.read.parquet(path)
+        known = {table.path: table for table in vars(self).values() if isinstance(table, Table)}.get(path)
+        if known and not any(entries(self.spark, path)):
+            return known.read()
+        folder_only = set(known.partition_by) - set(known.schema) if known else ()
+        return self.spark.read.parquet(path).drop(*folder_only)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a result as the table `name`, over any earlier one, and return what was written."""

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INDEX_PAGE = "index.html"
+MAX_COPIED_BYTES = 256 << 20
 
 
 def _files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The matching files in a feed's folders. Spark reads each whole, so none may exceed 2 GB."""
+    """The matching files in a feed's folders."""
 
     def level(from_end: int) -> Column:
         return F.split_part("path", F.lit("/"), F.lit(-from_end))
@@ -24,7 +25,17 @@ def read_mirrored_pages(spark: SparkSession, root: str) -> DataFrame:
     return _files(spark, root, INDEX_PAGE).select(url.alias("url"), "feed_id", "folder", html.alias("html"))
 
 
-def read_mirrored_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Each zip file as a row of the archives table, fetched when it was last modified."""
+def read_mirrored_archives(spark: SparkSession, root: str, max_copied_bytes: int = MAX_COPIED_BYTES) -> DataFrame:
+    """Each zip file as a row of the archives table, fetched when it was last modified.
+
+    A file of up to `max_copied_bytes` becomes the row's `content`. A larger one, of any size, stays
+    where it is and is later streamed from its `location`.
+    """
     archives = _files(spark, root, "*.zip")
-    return archives.selectExpr("path url", "feed_id", "file_name", "modificationTime fetched_at", "content")
+    described = ["path url", "feed_id", "file_name", "modificationTime fetched_at"]
+    escaped = "replace(replace(replace(url_encode(path), '+', '%20'), '%2F', '/'), '%3A', ':')"
+    copied = archives.where(F.col("length") <= max_copied_bytes).selectExpr(*described, "content")
+    located = archives.where(F.col("length") > max_copied_bytes).selectExpr(
+        *described, f"regexp_replace(replace({escaped}, '%40', '@'), '^s3a:', 's3:') location"
+    )
+    return copied.unionByName(located, allowMissingColumns=True)

@@ -13,6 +13,8 @@ ARCHIVES = {
     "file_name": "string",
     "fetched_at": "timestamp",
     "content": "binary",
+    # The address of the file, for an archive that is too large to be a value.
+    "location": "string",
 }
 LAYOUTS = {**PERIOD, "variable": "string", "source_code": "string", "start_pos": "int", "width": "int"}
 CODEBOOK = {"variable": "string", "code": "int", "label": "string"}
@@ -53,6 +55,7 @@ GOLD = {
 }
 
 # What the jobs record about themselves. Older logs lack the last columns, which then read as null.
+# A run belongs to one feed. A launch is one start of a job, and makes a run for each feed it handles.
 RUN_LOG = {
     "run_id": "bigint",
     "feed_id": "bigint",
@@ -64,6 +67,7 @@ RUN_LOG = {
     "seconds": "double",
     "rows_in": "bigint",
     "rows_out": "bigint",
+    "launch_id": "bigint",
 }
 LOAD_LOG = {
     "run_id": "bigint",
@@ -73,6 +77,15 @@ LOAD_LOG = {
     "seconds": "double",
     "feed_id": "bigint",
     "error": "string",
+    "launch_id": "bigint",
+}
+QUALITY_AUDIT = {
+    "launch_id": "bigint",
+    **PERIOD,
+    "stage": "string",
+    "rule": "string",
+    "variable": "string",
+    "n": "bigint",
 }
 ROW_COUNTS = {
     "layer": "string",

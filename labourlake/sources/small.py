@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 Schema = Mapping[str, str]
 
 MAX_SMALL_ROWS = 100_000
+LIMIT_SETTINGS = "spark.labourlake.max"
 
 
 def ddl(schema: Schema) -> str:
@@ -26,16 +27,29 @@ def local_table(spark: SparkSession, schema: Schema, rows: Iterable[Sequence] =
 
 
 def collect_small(table: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> list[Row]:
-    """All rows of a table that shapes a plan, such as a layout or a model. Too many is an error."""
+    """All rows of a table that shapes a plan, such as a layout or a model.
+
+    More than `max_rows` is an error, unless the session allows them in `spark.labourlake.max.<what>`.
+    """
+    setting = f"{LIMIT_SETTINGS}.{what.replace(' ', '_')}"
+    max_rows = int(table.sparkSession.conf.get(setting, str(max_rows)))
     rows = table.take(max_rows + 1)
     if len(rows) > max_rows:
-        raise ValueError(f"Expected at most {max_rows} {what}, but there are more.")
+        raise ValueError(f"Expected at most {max_rows} {what}, but there are more. Raise {setting} to allow them.")
     return rows
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
-    """`table` for use in joins: broadcast if it has at most `max_rows` rows, else shuffled."""
+    """`table` for use in joins: broadcast if it has at most `max_rows` rows, else itself, to be shuffled."""
+    max_rows = int(table.sparkSession.conf.get(f"{LIMIT_SETTINGS}.broadcast_rows", str(max_rows)))
     head = table.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return table
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Wide `rows` without a shuffle: those that match `keys` if these are few enough to broadcast, else all."""
+    distinct = keys.distinct()
+    small = broadcast_if_small(distinct)
+    return rows if small is distinct else rows.join(small, keys.columns, "left_semi")

@@ -6,14 +6,15 @@ import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.functions.periods import Period
+from labourlake.functions.periods import Period, in_periods
 from labourlake.operators.grouping import join_groups
-from labourlake.session import concurrently
+from labourlake.session import MAX_CONCURRENT_JOBS, concurrently
 from labourlake.sources import storage
 from labourlake.sources.small import Schema, collect_small, ddl, local_table
 
@@ -22,7 +23,8 @@ from labourlake.sources.small import Schema, collect_small, ddl, local_table
 FEEDS_PER_FOLDER = 256
 BY_FILE = ("year", "quarter", "feed_block")
 
-MAX_FOLDERS_PER_WRITE = 5_000_000
+# A scan is told so many folders by their values at most, and any more by the range of these.
+LISTED_FOLDERS = 1_000
 
 
 def _partition_value(name: str) -> Column:
@@ -80,7 +82,7 @@ class Table:
         """The table's rows with the declared schema."""
         if not self.exists():
             return local_table(self.spark, self.schema)
-        return self._scan(self.path)
+        return self._scan(F.lit(True))
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's rows as a stream that picks up every new file."""
@@ -94,10 +96,13 @@ class Table:
             path = f"{parent}/{{{name}}}"
         return reader.parquet(path).selectExpr(*self.schema)
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows of the folders where rows with these `keys` can be, and perhaps of some others."""
+        return self._scan(self._near(keys)) if self._has_folders() else local_table(self.spark, self.schema)
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of `keys`, read only from the folders where they can be."""
-        folders = self._folders_of(keys) if self._has_folders() else []
-        return join_groups(self._scan_folders(folders), keys, keys.columns, "left_semi")
+        """The rows that match a row of `keys`."""
+        return join_groups(self.read_around(keys), keys, keys.columns, "left_semi")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, whatever was there. They must not be read from it."""
@@ -112,8 +117,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those of the distinct `rows` whose `key` the table does not hold yet."""
-        known = self.read_matching(rows.select(*key)).select(*key)
-        self.append(join_groups(rows, known, key, "left_anti"))
+        self.append(join_groups(rows, self.read_around(rows).select(*key), key, "left_anti"))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows` in place of the stored rows that have the same `key`."""
@@ -122,35 +126,34 @@ class Table:
     def replace(self, keys: DataFrame, rows: DataFrame, initial: DataFrame | None = None) -> None:
         """Take out the rows that match a row of `keys` and put in `rows`, which may be none.
 
-        Only the folders that `keys` points to are rewritten. `initial` stands in for the table's
-        present content, which lets a first load copy and replace in a single write.
+        Only folders around those that `keys` points to are rewritten. `initial` stands in for the
+        table's present content, which lets a first load copy and replace in a single write.
         """
-
-        def merged(stored: DataFrame) -> DataFrame:
-            kept = join_groups(stored, keys, keys.columns, "left_anti")
-            return kept.unionByName(rows.selectExpr(*self.schema))
-
+        rows = rows.selectExpr(*self.schema)
         if initial is not None:
-            self.overwrite(merged(initial))
+            self.overwrite(self._without(initial, keys).unionByName(rows))
+        elif self._has_folders():
+            folders = self._near(keys)
+            self._swap_folders(folders, self._without(self._scan(folders), keys).unionByName(rows))
         else:
-            folders = self._folders_of(keys) if self._has_folders() else []
-            self._swap_folders(folders, merged(self._scan_folders(folders)))
+            self._write(rows, "overwrite")
 
     def replace_periods(self, periods: Iterable[Period], rows: DataFrame) -> None:
         """Make `rows` the whole content of `periods`, without reading or touching any other."""
-        tops = [(f"year={year}", f"quarter={quarter}") for year, quarter in periods]
-        self._swap_folders([folder for top in tops for folder in self._folders_below(*top)], rows)
+        self._swap_folders(in_periods(periods), rows)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of a partitioned table. They may be read from it."""
-        self._swap_folders(self._folders_below() if self._has_folders() else [], rows)
+        self._swap_folders(F.lit(True), rows)
 
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
-        reader = self.spark.read.schema(ddl(self.schema)).options(**options)
-        return reader.parquet(*paths).selectExpr(*self.schema)
+    def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_groups(stored, keys, keys.columns, "left_anti")
 
-    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(*folders, basePath=self.path) if folders else local_table(self.spark, self.schema)
+    def _scan(self, folders: Column, *columns: str) -> DataFrame:
+        stored = self.spark.read.schema(ddl(self.schema)).parquet(self.path)
+        # A table that was written without rows has no folder to take these from.
+        absent = {name: F.lit(None) for name in self.partition_by if name not in stored.columns}
+        return stored.withColumns(absent).where(folders).selectExpr(*columns or self.schema)
 
     def _is_partitioned(self) -> bool:
         """Whether the table is meant to be partitioned, and what is stored is laid out that way."""
@@ -169,31 +172,36 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned for partial writes; write to a new lake first.")
         return any(storage.entries(self.spark, self.path))
 
-    def _folders_of(self, keys: DataFrame) -> list[str]:
-        """The stored folders that rows with these keys belong in."""
-        levels = [F.concat(F.lit(f"{name}="), _partition_value(name)) for name in self.partition_by]
-        wanted = collect_small(keys.select(F.concat_ws("/", *levels)).distinct(), "folders", MAX_FOLDERS_PER_WRITE)
-        return [folder for (name,) in wanted if storage.exists(self.spark, folder := f"{self.path}/{name}")]
-
-    def _folders_below(self, *levels: str) -> list[str]:
-        """The stored folders whose path within the table starts with `levels`."""
-        folder = "/".join([self.path, *levels])
-        if len(levels) == len(self.partition_by):
-            return [folder]
-        return [found for name in storage.entries(self.spark, folder) for found in self._folders_below(*levels, name)]
-
-    def _swap_folders(self, folders: Sequence[str], rows: DataFrame) -> None:
-        """Put `rows` in place of all that `folders` hold."""
+    def _near(self, keys: DataFrame) -> Column:
+        """A filter of bounded size on the partition columns, which the folders of all `keys` pass."""
+        folders = keys.select(*[_partition_value(name).alias(name) for name in self.partition_by])
+        label = F.concat_ws("/", *self.partition_by)
+        listed = folders.select(label).distinct().take(LISTED_FOLDERS + 1)
+        if len(listed) <= LISTED_FOLDERS:
+            return label.isin([name for (name,) in listed])
+        *outer, last = self.partition_by
+        parent = F.concat_ws("/", *outer)
+        ranges = collect_small(folders.groupBy(parent).agg(F.min(last), F.max(last)), "periods")
+        bounds = F.create_map(*[F.lit(part) for name, *ends in ranges for part in (name, ends)])[parent]
+        return F.col(last).between(bounds[0], bounds[1])
+
+    def _swap_folders(self, folders: Column, rows: DataFrame) -> None:
+        """Put `rows` in place of all that the chosen `folders` hold."""
         if not self._has_folders():
             self._write(rows, "overwrite")
             return
-        old_files = {folder: file for folder in folders for file in islice(storage.entries(self.spark, folder), 1)}
-        self._write(rows, "overwrite", overwrite_mode="dynamic")
-        # Dynamic overwrite passes over a folder that gets no rows, which shows in an old file staying.
-        stale = [folder for folder, file in old_files.items() if storage.exists(self.spark, f"{folder}/{file}")]
-        if stale:
+
+        def files() -> DataFrame:
+            return self._scan(folders, "_metadata.file_path").distinct()
+
+        with storage.Scratch(self.spark) as scratch:
+            old_files = scratch.save(files())
+            self._write(rows, "overwrite", overwrite_mode="dynamic")
+            # Dynamic overwrite passes over a folder that gets no rows, which shows in its old files staying.
+            stale = files().intersect(old_files).select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct()
             nothing = local_table(self.spark, self.schema).drop(*self.partition_by)
-            concurrently(self.spark, [partial(nothing.write.parquet, folder, mode="overwrite") for folder in stale])
+            for some in batched(stale.toLocalIterator(), MAX_CONCURRENT_JOBS):
+                concurrently(self.spark, [partial(nothing.write.parquet, unquote(uri), "overwrite") for (uri,) in some])
 
     def _write(self, rows: DataFrame, mode: str, overwrite_mode: str = "static") -> None:
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items()])

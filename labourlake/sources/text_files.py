@@ -12,7 +12,7 @@ from functools import partial
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -25,6 +25,9 @@ from labourlake.sources import blocks, schemas, storage
 from labourlake.sources.small import local_table
 from labourlake.variables import FILE
 
+TEXT, MANIFEST = ".txt", ".manifest.json"
+EMPTY_TEXT_SHA256 = hashlib.sha256().hexdigest()
+
 # Spark's text reader drops these three bytes from the start of a file, although in Latin-1 they
 # are ordinary characters. The file's size gives them away.
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -85,7 +88,7 @@ def _checksum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         checksum, line_count = hashlib.sha256(), 0
         for piece in pieces:
             checksum.update(piece.text)
-            unterminated = checksum.hexdigest()
+            unterminated = None if piece.text[-1:] in (b"", b"\n") else checksum.hexdigest()
             checksum.update(b"\n")
             line_count += piece.line_count
         row = (*file, line_count, checksum.hexdigest(), unterminated)
@@ -110,7 +113,7 @@ def text_checksums(lines: DataFrame) -> DataFrame:
     """Per file, the `line_count` and `sha256` of the text that its distinct Bronze lines make up.
 
     Bronze does not record whether a text's last line had a line feed. `sha256` assumes that it did
-    and `unterminated_sha256` that it did not.
+    and `unterminated_sha256` that it did not; the latter is null if that line is empty.
     """
     return _in_text_order(lines).mapInArrow(_checksum_batches, from_arrow_schema(_CHECKSUMS))
 
@@ -123,15 +126,33 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _file_of_path(extension: str) -> list[Column]:
-    """The feed and period in the path of the file being read; null if it is named otherwise."""
-    pattern = rf"/(-?[0-9]+)/([0-9]+)/{re.escape(file_prefix())}_0([0-9]+)\2{re.escape(extension)}\z"
+def _file_of_path(spark: SparkSession, folder: str, extension: str, path: str = "_metadata.file_path") -> list[Column]:
+    """The feed and period in the path of a file under `folder`; null if it is named or placed otherwise."""
+    depth = len([level for level in urlsplit(quote(storage.qualified(spark, folder), "/:@")).path.split("/") if level])
+    name = rf"{re.escape(file_prefix())}_0(0|[1-9][0-9]*)\2{re.escape(extension)}"
+    pattern = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(0|-?[1-9][0-9]*)/([0-9]+)/{name}\z"
     return [
-        F.regexp_extract("_metadata.file_path", pattern, group).try_cast(schemas.FILE[name]).alias(name)
-        for group, name in enumerate(FILE, 1)
+        F.regexp_extract(path, pattern, group).try_cast(schemas.FILE[column]).alias(column)
+        for group, column in enumerate(FILE, 1)
     ]
 
 
+def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """Feed, period and `file_name` of the files that are named for a quarter 1 to 4 of a four-digit year.
+
+    They are taken from the listing that Spark holds for any scan, since a scan skips empty files.
+    """
+    paths = []
+    if storage.exists(spark, folder):
+        paths = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{extension}").inputFiles()
+    return (
+        local_table(spark, {"path": "string"}, [(path,) for path in paths])
+        .where(F.col("path").rlike("/[0-9]{4}/[^/]*$"))
+        .select(*_file_of_path(spark, folder, extension, "path"), F.substring_index("path", "/", -1).alias("file_name"))
+        .where("feed_id IS NOT NULL AND quarter BETWEEN 1 AND 4")
+    )
+
+
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files. Within a split, `read_order` rises from line to line."""
     if not storage.exists(spark, folder):
@@ -139,7 +160,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt")
         .select(
-            *_file_of_path(".txt"),
+            *_file_of_path(spark, folder, TEXT),
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_modification_time").alias("loaded_at"),
             F.col("_metadata.file_size").alias("file_bytes"),
@@ -152,7 +173,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The text files under `folder` as Bronze lines.
+    """The text files under `folder` as Bronze lines, each with the `file_bytes` of its whole text.
 
     Lines are numbered within each split and then shifted by the lines of the splits before it, so
     no task sees more than one split of a file.
@@ -175,16 +196,18 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
         .join(splits, split)
         .withColumn("line_no", F.col("lines_before") + F.col("line_no"))
         .withColumn("raw", F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "raw")).otherwise(F.col("raw")))
-        .select(*schemas.BRONZE)
+        .select(*schemas.BRONZE, "file_bytes")
     )
 
 
 def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `<name>.manifest.json` files that lie beside the texts, as rows of the manifests table."""
+    """The `<name>.manifest.json` files as rows of the manifests table. One that is not UTF-8 has a null body."""
     if not storage.exists(spark, folder):
         return local_table(spark, schemas.MANIFESTS)
-    notes = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.manifest.json")
-    return notes.select(*_file_of_path(".manifest.json"), F.col("value").alias("body")).dropna(subset="feed_id")
+    notes = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{MANIFEST}")
+    contents = notes.select(*_file_of_path(spark, folder, MANIFEST), "content")
+    body = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit(""))).alias("body")
+    return list_files(spark, folder, MANIFEST).join(contents, FILE, "left").select(*FILE, body)
 
 
 def profile_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.functions.weights import population
+from labourlake.inputs import read_codebook, read_layouts
 from labourlake.operators.curation import screen_lines, to_gold, to_people, to_quarantine, to_silver
 from labourlake.operators.manifests import compose_manifests
 from labourlake.operators.releases import newest, release_lines, with_period
-from labourlake.inputs import read_codebook, read_layouts
 from labourlake.session import concurrently
 from labourlake.sources import schemas
-from labourlake.sources.archives import inspect_archives
+from labourlake.sources.archives import unpack
 from labourlake.sources.lake import Lake
-from labourlake.sources.storage import materialize
+from labourlake.sources.storage import Scratch
 from labourlake.streaming.runner import catch_up
 from labourlake.variables import FILE, LINE, RECORD, TARGET
 
@@ -34,15 +34,15 @@ def stream_release_upserts(
     releases = target.table("releases", _RELEASES, ["year"])
     rejected = target.table("rejected_releases", _REJECTED, ["error"])
 
-    def apply_batch(archives: DataFrame) -> None:
+    def apply_batch(archives: DataFrame, batch_id: int, scratch: Scratch) -> None:
         error = F.coalesce("error", F.when(F.col("year").isNull(), "bad_name"))
-        inspected = inspect_archives(with_period(archives))
-        landed = materialize(inspected.withColumns({"error": error, "loaded_at": F.current_timestamp()}))
+        unpacked = unpack(with_period(archives), scratch.save)
+        landed = unpacked.findings.withColumns({"error": error, "loaded_at": F.current_timestamp()})
         good, bad = landed.where("error IS NULL"), landed.where("error IS NOT NULL")
         releases.append_new(good, [*FILE, "url"])
         rejected.append_new(bad, ["error", "url"])
-        winners = materialize(good.join(newest(releases.read_matching(good.select(*FILE))), "url", "left_semi"))
-        target.bronze.replace(winners.select(*FILE), release_lines(archives, winners))
+        winners = scratch.save(good.join(newest(releases.read_matching(good.select(*FILE))), "url", "left_semi"))
+        target.bronze.replace(winners.select(*FILE), release_lines(unpacked, winners))
         target.manifests.upsert(compose_manifests(winners), FILE)
 
     catch_up(Lake(spark, data_dir).archives.read_stream(files_per_batch), apply_batch, target, "releases")
@@ -66,8 +66,8 @@ def stream_bronze_to_gold(
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
     layouts, codebook = read_layouts(source), read_codebook(source)
 
-    def apply_batch(lines: DataFrame) -> None:
-        screened = materialize(screen_lines(lines, layouts))
+    def apply_batch(lines: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        screened = scratch.save(screen_lines(lines, layouts))
         additions = [
             partial(target.silver.append_new, to_silver(screened, codebook), RECORD),
             partial(target.gold.append_new, to_gold(to_people(screened)), RECORD),

@@ -1,22 +1,25 @@
 """Keeping rates, run health and model fairness current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourlake.functions.periods import utc_day, utc_month
+from labourlake.functions.periods import utc_month
 from labourlake.functions.weights import rate_measures
-from labourlake.ml.fairness import error_rates
-from labourlake.ml.metrics import label_scores
+from labourlake.ml.fairness import outcomes_by_group
+from labourlake.ml.metrics import label_scores, measures
 from labourlake.operators.curation import to_gold
-from labourlake.operators.run_logs import health_by_day
+from labourlake.operators.run_logs import health_of_outcomes, outcomes_by_day
 from labourlake.sources.lake import Lake
-from labourlake.sources.storage import materialize
+from labourlake.sources.small import Schema
+from labourlake.sources.storage import Scratch
 from labourlake.streaming.runner import catch_up
 from labourlake.variables import PERIOD, PROTECTED, TARGET
 
 _EXECUTIONS = {
     "month": "date",
-    "day": "date",
     "run_id": "bigint",
     "stage": "string",
     "started_at": "timestamp",
@@ -31,6 +34,50 @@ _PREDICTIONS = {
 }
 
 
+class _Tally:
+    """A table of counts over a stream, in which a row counts once however often and late it comes.
+
+    A row is noted under the batch that first brought it. Each batch counts only those rows and keeps
+    the counts under its number, so a replay gives the same ones, and the totals are their sums.
+    `count` groups rows by `groups`, the first of which is a date.
+    """
+
+    def __init__(
+        self,
+        lake: Lake,
+        name: str,
+        schema: Schema,
+        key: Sequence[str],
+        count: Callable[[DataFrame], DataFrame],
+        groups: Sequence[str],
+        derived: Mapping[str, Column],
+    ):
+        self._key, self._count, self._derived = ["month", *key], count, dict(derived)
+        self._year, self._groups = F.year(groups[0]), ["year", *groups]
+        self._seen = lake.table(f"{name}_seen", {**schema, "batch_id": "bigint"}, ["month"])
+        counts = count(self._seen.read()).withColumn("year", self._year)
+        self._sums = [F.sum(column).alias(column) for column in counts.columns if column not in self._groups]
+        self._batches = lake.table(f"{name}_batches", {**dict(counts.dtypes), "batch_id": "bigint"}, ["year"])
+        self._totals = lake.table(name, dict(counts.withColumns(self._derived).dtypes), ["year"])
+
+    def add(self, rows: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        """Count a batch's distinct `rows`."""
+        batch = F.lit(batch_id).cast("bigint")
+        rows = scratch.save(rows)
+        noted = self._seen.read_around(rows).select(*self._key, "batch_id")
+        own = scratch.save(rows.join(noted, self._key, "left").where(F.coalesce("batch_id", batch) == batch))
+        self._seen.append(own.where("batch_id IS NULL").withColumn("batch_id", batch))
+
+        counts = scratch.save(self._count(own).withColumns({"year": self._year, "batch_id": batch}))
+        self._batches.append_new(counts, [*self._groups, "batch_id"])
+        totals = self._batches.read_matching(counts.select(*self._groups)).groupBy(*self._groups).agg(*self._sums)
+        self._totals.replace(counts.select(*self._groups), totals.withColumns(self._derived))
+
+    def read(self) -> DataFrame:
+        """The totals so far."""
+        return self._totals.read().drop("year")
+
+
 def stream_informality_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -43,34 +90,27 @@ def stream_informality_rates(
     workers = to_gold(Lake(spark, data_dir).respondents.read_stream(files_per_batch), "loaded_at")
     totals = workers.groupBy(*groups).agg(*rate_measures(), F.max("loaded_at").alias("last_loaded_at"))
     rates = target.table("informality_rates", dict(totals.dtypes), ["year"])
-    catch_up(totals, lambda changed: rates.upsert(materialize(changed), groups), target, "rates", mode="update")
+
+    def apply_batch(changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        rates.upsert(scratch.save(changed), groups)
+
+    catch_up(totals, apply_batch, target, "rates", mode="update")
     return rates.read()
 
 
 def stream_run_health(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep `daily_health` current, with an alert for each day and stage that misses the success goal.
-
-    Each log row is noted once in `executions`, and the days that a batch touches are counted anew.
-    """
+    """Keep `daily_health` current, with an alert for each day and stage that misses the success goal."""
     target = Lake.for_output(spark, output_dir)
-    executions = target.table("executions", _EXECUTIONS, ["month"])
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        return health_by_day(rows).withColumn("year", F.year("day"))
+    key, groups = ["run_id", "stage"], ["day", "stage"]
+    health = _Tally(target, "daily_health", _EXECUTIONS, key, outcomes_by_day, groups, health_of_outcomes())
 
-    health = target.table("daily_health", dict(summarise(executions.read()).dtypes), ["year"])
+    def apply_batch(log: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        health.add(log.withColumn("month", utc_month("started_at")).select(*_EXECUTIONS).distinct(), batch_id, scratch)
 
-    def apply_batch(log: DataFrame) -> None:
-        dated = log.withColumns({"month": utc_month("started_at"), "day": utc_day("started_at")})
-        arrived = materialize(dated.select(*_EXECUTIONS).distinct())
-        executions.append_new(arrived, ["month", "run_id", "stage"])
-        touched = executions.read_matching(arrived.select("month", "day", "stage").distinct())
-        health.upsert(materialize(summarise(touched)), ["year", "day", "stage"])
-
-    catch_up(Lake(spark, data_dir).run_log.read_stream(files_per_batch), apply_batch, target, "health")
-    return health.read().drop("year")
+    catch_up(Lake(spark, data_dir).run_log.read_stream(files_per_batch), apply_batch, target, "daily_health")
+    return health.read()
 
 
 def stream_fairness_monitor(
@@ -78,24 +118,18 @@ def stream_fairness_monitor(
 ) -> DataFrame:
     """Keep `monthly_fairness` current: each model's error rates by sex and race, as its scores arrive.
 
-    Each usable score is noted once in `predictions` with its worker's target and groups, and the
-    months that a batch touches are counted anew.
+    A batch reads only the respondents within its range of ids.
     """
     source, target = Lake(spark, data_dir), Lake.for_output(spark, output_dir)
     workers = to_gold(source.respondents.read())
-    predictions = target.table("predictions", _PREDICTIONS, ["month"])
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        return error_rates(rows, ["model", "month"]).withColumn("year", F.year("month"))
-
-    fairness = target.table("monthly_fairness", dict(summarise(predictions.read()).dtypes), ["year"])
+    key, groups = ["model", "respondent_id"], ["month", "model", "attribute", "code"]
+    count = partial(outcomes_by_group, by=["model", "month"])
+    fairness = _Tally(target, "monthly_fairness", _PREDICTIONS, key, count, groups, measures("recall", "fpr"))
 
-    def apply_batch(scores: DataFrame) -> None:
-        labelled = label_scores(scores, workers).withColumn("month", utc_month("scored_at"))
-        arrived = materialize(labelled.select(*_PREDICTIONS))
-        predictions.append_new(arrived, ["month", "model", "respondent_id"])
-        touched = predictions.read_matching(arrived.select("month", "model").distinct())
-        fairness.upsert(materialize(summarise(touched)), ["year", "month", "model"])
+    def apply_batch(scores: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        ids = scores.agg(F.min("respondent_id"), F.max("respondent_id")).first()
+        labelled = label_scores(scores, workers.where(F.col("respondent_id").between(*ids)))
+        fairness.add(labelled.withColumn("month", utc_month("scored_at")).select(*_PREDICTIONS), batch_id, scratch)
 
-    catch_up(source.model_scores.read_stream(files_per_batch), apply_batch, target, "fairness")
-    return fairness.read().drop("year")
+    catch_up(source.model_scores.read_stream(files_per_batch), apply_batch, target, "monthly_fairness")
+    return fairness.read()

@@ -5,14 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from labourlake.sources.lake import Lake
+from labourlake.sources.storage import Scratch
 
+# Takes a batch's rows, its number and scratch space that is freed after it.
+BatchWork = Callable[[DataFrame, int, Scratch], None]
 
-def catch_up(
-    stream: DataFrame, apply_batch: Callable[[DataFrame], None], lake: Lake, name: str, mode: str = "append"
-) -> None:
+
+def catch_up(stream: DataFrame, apply_batch: BatchWork, lake: Lake, name: str, mode: str = "append") -> None:
     """Hand each new batch to `apply_batch`, keeping the stream's progress in `lake` under `name`."""
+
+    def work(rows: DataFrame, batch_id: int) -> None:
+        with Scratch(lake.spark) as scratch:
+            apply_batch(rows, batch_id, scratch)
+
     (
-        stream.writeStream.foreachBatch(lambda batch, _: apply_batch(batch))
+        stream.writeStream.foreachBatch(work)
         .outputMode(mode)
         .option("checkpointLocation", lake.path(f"_checkpoints/{name}"))
         .trigger(availableNow=True)

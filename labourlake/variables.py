@@ -38,6 +38,9 @@ PERSON_TYPES = {
 }
 PERSON_VARIABLES = list(PERSON_TYPES)
 
+# The weights under other draws of the sample, which only raw records have.
+REPLICATE_WEIGHTS = [f"replicate_weight_{number:03}" for number in range(1, 201)]
+
 NUMERIC_FEATURES = ["age", "household_size", "weekly_hours"]
 CATEGORICAL_FEATURES = [
     "region",

@@ -18,6 +18,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries spend much of their time on plan descriptions and garbage.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -26,14 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_lake(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_lake() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_lake("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_lake() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_lake("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -34,10 +34,23 @@ def test_describe_interpolates_quartiles_and_takes_the_least_top_code(spark):
     assert_rows(describe(rows, [], ["kind"]).select("n", "distinct_codes", "top_code", "top_count"), [(4, 2, 4, 2)])
 
 
-@pytest.mark.parametrize("table", ["respondents", "run_log", "model_scores"])
-def test_description_of_a_table_agrees_with_pandas(spark, odd_lake, table):
-    stored = pd.read_parquet(f"{odd_lake}/{table}.parquet")
-    found = describe_table(spark, odd_lake, table).collect()
+def test_a_table_is_described_whatever_its_columns_are_called(spark, tmp_path):
+    pd.DataFrame(
+        {"unit price": [1, 3], "a.b`c": ["x", "x"], "all": [True, None]}
+    ).to_parquet(tmp_path / "goods.parquet")
+    found = describe_table(spark, str(tmp_path), "goods").select("variable", "n", "mean", "top_code")
+    assert_rows(found, [("unit price", 2, 2.0, None), ("a.b`c", 2, None, "x"), ("all", 1, None, "true")])
+
+
+@pytest.mark.parametrize(
+    ("folder", "table"),
+    [("odd_lake", name) for name in ("respondents", "run_log", "model_scores")]
+    + [("small_lake", name) for name in ("orders", "events", "run_log")],
+)
+def test_description_of_a_table_agrees_with_pandas(spark, request, folder, table):
+    folder = request.getfixturevalue(folder)
+    stored = pd.read_parquet(f"{folder}/{table}.parquet")
+    found = describe_table(spark, folder, table).collect()
     assert sorted(row.variable for row in found) == sorted(stored.columns)
     for row in found:
         values = stored[row.variable].dropna()

@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from labourlake.plans.imports import import_mirror, import_text_files
-from labourlake.plans.ingestion import archive_manifests, ingest_releases, unpack_archives
-from labourlake.sources.archives import PIECE_BYTES, inspect_archives, unpack_lines, whole_lines
+from labourlake.plans.ingestion import archive_manifests, ingest_releases, scan_bronze_files, unpack_archives
+from labourlake.sources.archives import PIECE_BYTES, inspect_archives, unpack, whole_lines
 from labourlake.sources.lake import Lake
 from labourlake.sources.small import local_table
+from labourlake.sources.storage import materialize
 from labourlake.sources.text_files import profile_text_files, text_checksums, write_text_files
 from tests.support import by_hand
 from tests.support.build import bronze_rows, manifest, setting, text_of, write_lake, zipped
@@ -30,7 +31,16 @@ def test_a_text_of_many_pieces_comes_out_whole(spark):
     text = b"a\r\nb\rc\n\n" + b"\xe9" * (2 * PIECE_BYTES) + b"\n" + (b"x" * 9_999 + b"\n") * 900 + b"last"
     archives = local_table(spark, {"url": "string", "content": "binary"}, [("a", zipped({"a.txt": text}))])
     assert_rows(inspect_archives(archives).drop("url", "seconds"), [(None, 905, len(text), sha256(text))])
-    assert_rows(unpack_lines(archives, ["url"]).drop("url"), enumerate(lines_of(text), 1))
+    lines = unpack(archives, materialize).lines(archives.select("url"), ["url"])
+    assert_rows(lines.drop("url"), enumerate(lines_of(text), 1))
+
+
+def test_a_bad_checksum_at_the_end_of_a_long_text_leaves_no_line(spark):
+    content = zipped({"a.txt": (b"x" * 9_999 + b"\n") * 900 + b"last"}, 0).replace(b"last", b"lost")
+    archives = local_table(spark, {"url": "string", "content": "binary"}, [("a", content)])
+    unpacked = unpack(archives, materialize)
+    assert unpacked.findings.first().error == "unreadable" and not unpacked.blocks.isEmpty()
+    assert unpacked.lines(archives.select("url"), ["url"]).isEmpty()
 
 
 def test_no_damage_to_an_archive_fails_the_job_or_passes_as_another_text(spark):
@@ -74,7 +84,10 @@ def test_checksums_span_blocks_and_batches(spark, tmp_path):
     draw.shuffle(rows)
     for half in (rows[::2], rows[1::2]):
         write_lake(spark, tmp_path, bronze=half)
-    expected = [(*file, len(raw), sha256(text_of(raw)), sha256(text_of(raw)[:-1])) for file, raw in files.items()]
+    expected = [
+        (*file, len(raw), sha256(text_of(raw)), sha256(text_of(raw)[:-1]) if raw[-1] else None)
+        for file, raw in files.items()
+    ]
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 5):
         assert_rows(text_checksums(Lake(spark, tmp_path).bronze.read()), expected)
 
@@ -85,15 +98,66 @@ def test_text_files_come_back_as_the_same_lines_across_splits(spark, odd_lake, t
     for (feed_id, year, quarter), lines in files.items():
         assert (folder / f"{feed_id}/{year}/MICRO_0{quarter}{year}.txt").read_bytes() == text_of(lines)
 
-    (folder / "1/2024/MICRO_012024.manifest.json").write_text(manifest((1, 2024, 1), b"a\nb\n")["body"])
+    note = manifest((1, 2024, 1), text_of(files[1, 2024, 1]))
+    (folder / "1/2024/MICRO_012024.manifest.json").write_text(note["body"])
     (folder / "1/2024/readme.txt").write_text("no data\n")
     with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
-        counts = import_text_files(spark, str(folder), output)
-    assert_rows(counts.dropna(), [(1, 2024, 1, 60, 2)])
+        imported = import_text_files(spark, str(folder), output)
+    assert_rows(imported.where("verified").groupBy("feed_id", "year", "quarter").count(), [(1, 2024, 1, 60)])
     expected = [(*file, *line) for file, lines in files.items() for line in enumerate(lines, 1)]
     assert_rows(Lake(spark, output).bronze.read().drop("source_file", "loaded_at"), expected)
 
 
+def test_an_import_replaces_its_files_and_reports_what_it_cannot_verify(spark, tmp_path, output):
+    def load(name, files):
+        for path, content in files.items():
+            (tmp_path / name / path).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / name / path).write_bytes(content)
+        return import_text_files(spark, str(tmp_path / name), output)
+
+    note = manifest((1, 2024, 1), b"a\nb")["body"].encode()
+    load("old", {f"{feed}/2024/MICRO_012024{end}": note for feed in (1, 2, 9) for end in (".txt", ".manifest.json")})
+    near_misses = [
+        "1/7/2024/MICRO_012024.txt", "1/2024/MICRO_052024.txt", "1/2025/MICRO_012024.txt", "01/2024/MICRO_012024.txt"
+    ]
+    files = dict.fromkeys(near_misses, b"ignored\n") | {
+        "1/2024/MICRO_012024.txt": b"a\nb",
+        "2/2024/MICRO_012024.txt": b"",
+        "3/2024/MICRO_012024.txt": b"a\nb\n",
+        "4/2024/MICRO_012024.txt": b"a\nb",
+        "4/2024/MICRO_012024.manifest.json": note.replace(b"publisher", b"\xff"),
+        **{f"{feed}/2024/MICRO_012024.manifest.json": note for feed in (1, 3, 5)},
+    }
+    imported = load("new", files).select("feed_id", "source_file", "verified").distinct()
+    assert_rows(
+        imported, [(1, "MICRO_012024.zip", True), (3, "MICRO_012024.zip", False), (4, "MICRO_012024.txt", False)]
+    )
+    assert by_hand.bronze(output) == {
+        (feed, 2024, 1): [b"a", b"b"] for feed in (1, 3, 4)
+    } | {(9, 2024, 1): lines_of(note)}
+    written = Lake(spark, output)
+    assert_rows(written.manifests.read().select("feed_id"), [(1,), (3,), (4,), (9,)])
+    problems = [None, "no_manifest", "checksum_differs", "bad_manifest", "no_text"]
+    assert_rows(written.read("import_report").select("feed_id", "problem"), enumerate(problems, 1))
+
+
+def test_a_second_export_shows_no_text_of_the_first(spark, odd_lake, tmp_path, output):
+    scan_bronze_files(spark, odd_lake, output)
+    smaller = write_lake(spark, tmp_path / "in", bronze=bronze_rows((5, 2024, 1), [b"only"]))
+    assert_rows(scan_bronze_files(spark, smaller, output).select("feed_id", "line_count"), [(5, 1)])
+
+
+def test_an_archive_too_large_to_copy_is_streamed_from_the_mirror(spark, tmp_path, output):
+    folder = tmp_path / "the site+1/7/2024"
+    folder.mkdir(parents=True)
+    (folder / "index.html").write_text('<a href="MICRO_022024.zip">')
+    (folder / "MICRO_022024.zip").write_bytes(zipped({"a.txt": b"a\nb\n"}))
+    import_mirror(spark, str(tmp_path / "the site+1"), output, max_copied_bytes=10)
+    assert Lake(spark, output).archives.read().first().content is None
+    ingest_releases(spark, output, output, years=[2024], quarters=[2], strict=True)
+    assert by_hand.bronze(output) == {(7, 2024, 2): [b"a", b"b"]}
+
+
 def test_missing_text_folder_has_an_empty_profile(spark, tmp_path, output):
     profile = profile_text_files(spark, output)
     assert profile.isEmpty()

@@ -31,8 +31,8 @@ def test_ingestion_replaces_good_files_and_keeps_the_rest(spark, any_lake, outpu
             assert note[5:8] == (name, line_count, checksum) and note[8] is not None
         else:
             assert note == old[file]
-    summary = load_summary(spark, output).select("periods", "error_periods")
-    assert_rows(summary, [(len(report), len(report) - len(loaded))])
+    errors = [sum(row[0] == feed and row[4] == "error" for row in report) for feed in {row[0] for row in report}]
+    assert_rows(load_summary(spark, output).select("periods", "error_periods"), [(12, count) for count in errors])
 
 
 def test_a_run_that_stops_before_its_manifests_is_completed_by_the_next(spark, odd_lake, output, monkeypatch):

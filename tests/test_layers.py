@@ -1,5 +1,6 @@
 """What the jobs that build Silver and Gold leave behind, also when they run again."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -12,12 +13,25 @@ from labourlake.plans.layers import (
     build_silver,
     check_layers,
     deduplicate_bronze,
+    measure_layer_duplicates,
     reconcile_layers,
+    trace_gold_lineage,
 )
 from labourlake.plans.training import train_test_split
 from labourlake.sources.lake import Lake
 from labourlake.variables import RECORD
-from tests.support.build import bronze_rows, layout_rows, record, respondent, write_lake
+from tests.support.build import (
+    archive,
+    bronze_rows,
+    layout_rows,
+    manifest,
+    record,
+    release,
+    respondent,
+    text_of,
+    worker_record,
+    write_lake,
+)
 from tests.support.compare import assert_rows, rows_of
 
 
@@ -66,15 +80,15 @@ def test_gold_replaces_an_earlier_one_and_feeds_the_analyses(spark, small_lake,
     assert counts.rows_out == workers == counts.rows_in - Counter(counts.dropped).total()
 
     expected = rows_of(informality_trend(spark, odd_lake))
-    assert_rows(informality_trend(spark, output), expected)
+    assert_rows(informality_trend(spark, output, source="gold"), expected)
     assert_rows(informality_trend(spark, f"{output}/gold.parquet"), expected)
 
 
 def test_gold_can_follow_silver_and_its_workers_are_named_by_record(spark, odd_lake, output):
     silver = build_silver(spark, odd_lake, output)
     records = rows_of(silver.where("employment = 1 AND job_category BETWEEN 1 AND 10").select(*RECORD))
-    assert_rows(build_gold(spark, output, output).select(*RECORD), records)
-    assert_rows(train_test_split(spark, output).select(*RECORD), records)
+    assert_rows(build_gold(spark, output, output, sources=["silver"]).select(*RECORD), records)
+    assert_rows(train_test_split(spark, output, source="gold").select(*RECORD), records)
 
 
 def test_cleaning_bronze_again_in_place_changes_nothing(spark, odd_lake, output):
@@ -98,3 +112,51 @@ def test_reconciliation_notices_rows_missing_from_a_layer(spark, odd_lake, outpu
     written.gold.replace_periods([(2023, 1)], written.gold.read().limit(0))
     with pytest.raises(LayersDisagree, match="in 1 files"):
         check_layers(audit, written)
+
+
+def test_layers_beside_the_respondents_change_no_result(spark, odd_lake, output):
+    shutil.copytree(odd_lake, output)
+    reconcile_layers(spark, output, output)
+    for job in (informality_trend, build_gold):
+        assert_rows(job(spark, output), rows_of(job(spark, odd_lake)))
+
+
+def test_reconciling_one_year_leaves_the_others_alone(spark, tmp_path, output):
+    def reconcile(name, ages):
+        lines = [
+            row for year, age in ages.items() for row in bronze_rows((1, year, 1), [worker_record((year, 1), age)])
+        ]
+        reconcile_layers(spark, write_lake(spark, tmp_path / name, bronze=lines, layouts=layout_rows()), output)
+
+    reconcile("both", {2024: 30, 2025: 40})
+    reconcile("one", {2025: 41})
+    for layer in (Lake(spark, output).silver, Lake(spark, output).gold):
+        assert_rows(layer.read().select("year", "age"), [(2024, 30), (2025, 41)])
+
+
+def test_rows_stored_twice_are_told_from_lookalikes(spark, tmp_path):
+    twins = [worker_record((2024, 1), 30, place=place) for place in ("here", "there", "here")]
+    lake = Lake(spark, write_lake(spark, tmp_path, bronze=bronze_rows((1, 2024, 1), twins), layouts=layout_rows()))
+    reconcile_layers(spark, lake.root, lake.root)
+    lake.gold.append(lake.gold.read())
+    assert_rows(
+        measure_layer_duplicates(spark, lake.root).drop("year", "quarter"),
+        [("bronze", 3, 1, 1 / 3, False, None), ("silver", 2, 0, 0.0, True, 1), ("gold", 4, 2, 0.5, False, 1)],
+    )
+
+
+def test_every_verdict_of_the_lineage(spark, tmp_path):
+    a, b, c = (worker_record((2024, 1), age) for age in (20, 30, 40))
+    traced, broken, missing, unnoted = ((feed_id, 2024, 1) for feed_id in (1, 2, 3, 4))
+    lines = bronze_rows(traced, [a, b, c, a, record((2024, 1))]) * 2
+    lake = write_lake(
+        spark,
+        tmp_path,
+        layouts=layout_rows(),
+        bronze=lines + [row for file in (broken, missing, unnoted) for row in bronze_rows(file, [a])],
+        manifests=[manifest(file, b"") for file in (traced, broken, missing)],
+        archives=[release(traced, text_of([a, b"", b, a, b])), release(traced, c, "_2"), archive(broken, b"no zip")],
+    )
+    expected = [(1, 1, 1, "confirmed"), (1, 2, 3, "moved"), (1, 3, None, "not_found")]
+    expected += [(2, 1, None, "no_archive"), (3, 1, None, "no_archive"), (4, 1, None, "no_source")]
+    assert_rows(trace_gold_lineage(spark, lake).select("feed_id", "line_no", "archive_line_no", "verdict"), expected)

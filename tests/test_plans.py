@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from labourlake.cli import find_jobs
 from labourlake.operators.quantiles import running_totals
 from labourlake.sources import archives
 from labourlake.sources.small import local_table
+from labourlake.sources.storage import materialize
+from tests.support import by_hand
 from tests.support.build import setting, zipped
 from tests.support.compare import physical_plan
 
@@ -66,7 +69,34 @@ def test_the_lines_of_one_large_archive_are_spread_over_tasks(spark, monkeypatch
     monkeypatch.setattr(archives, "PIECE_BYTES", 100)
     large = local_table(spark, {"url": "string", "content": "binary"}, [("a", zipped({"a.txt": b"a line\n" * 9_000}))])
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        lines = archives.unpack_lines(large, ["url"]).select("line_no", F.spark_partition_id()).collect()
+        unpacked = archives.unpack(large, materialize).lines(large.select("url"), ["url"])
+        lines = unpacked.select("line_no", F.spark_partition_id()).collect()
     numbers, tasks = zip(*lines)
     assert sorted(numbers) == list(range(1, 9_001))
     assert len(set(tasks)) > 4
+
+
+@pytest.mark.parametrize(
+    "job", ["ingest_releases", "repair_bronze", "deduplicate_bronze", "unpack_archives", "detect_revisions"]
+)
+def test_without_broadcasts_no_archive_is_shuffled_and_raw_lines_only_once(spark, odd_lake, monkeypatch, job):
+    writes, write = [], DataFrameWriter.parquet
+
+    def spy(writer, path, *arguments, **options):
+        writes.append((path, steps(writer._df, "Exchange"), steps(writer._df, "MapInArrow")))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    with setting(
+        spark, "spark.sql.autoBroadcastJoinThreshold", -1
+    ), setting(spark, "spark.labourlake.max.broadcast_rows", 0):
+        result = JOBS[job](spark, odd_lake)
+        writes.append(("", steps(result, "Exchange"), steps(result, "MapInArrow")))
+    assert sum("content#" in step for *_, inflations in writes for step in inflations) == (job != "deduplicate_bronze")
+    for path, shuffles, _ in writes:
+        assert not any("content#" in shuffle for shuffle in shuffles)
+        of_lines = [shuffle for shuffle in shuffles if "raw#" in shuffle]
+        assert len(of_lines) <= 1 and all(re.search(r"hashpartitioning\(.*line_run", shuffle) for shuffle in of_lines)
+        if job == "ingest_releases" and path.endswith("/bronze_lines.parquet"):
+            expected = {file: lines for file, lines in by_hand.ingestion(odd_lake)[1].items() if lines}
+            assert of_lines and by_hand.bronze(path.rpartition("/")[0]) == expected

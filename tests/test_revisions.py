@@ -4,11 +4,15 @@ from collections import defaultdict
 
 import pytest
 
+from labourlake.inputs import read_layouts
+from labourlake.operators.curation import screen_lines, to_people
 from labourlake.plans import revisions
 from labourlake.plans.audits import verify_manifests
 from labourlake.plans.ingestion import ingest_releases
+from labourlake.plans.layers import build_gold
 from labourlake.plans.revisions import refresh_revised_periods, repair_bronze, revision_diff, revision_rate_impact
 from labourlake.sources.lake import Lake
+from labourlake.variables import RECORD
 from tests.support import by_hand
 from tests.support.build import text_of
 from tests.support.by_hand import lines_of, sha256
@@ -23,12 +27,13 @@ def refresh_by_hand(lake):
     files, newest = by_hand.bronze(lake), newest_releases(lake)
     checksums, workers = by_hand.manifest_checksums(lake), by_hand.RawWorkers(lake)
     for file in {*files, *newest}:
-        status = "kept"
-        before = after = workers(file, files.get(file, []))
+        status, lines = "kept", files.get(file, [])
+        before = workers(file, lines)
         if file in newest and sha256(newest[file]["text"]) != checksums.get(file):
             status = "replaced" if file in checksums else "new"
-            after = workers(file, lines_of(newest[file]["text"]))
-        yield *file, status, len(before), len(after), sum(informal for _, informal in after)
+            lines = lines_of(newest[file]["text"])
+        after = workers(file, lines)
+        yield *file, status, len(before), len(after), sum(informal for _, informal in after), len(lines)
 
 
 def test_revision_diff(spark, any_lake):
@@ -66,6 +71,15 @@ def test_refresh_rebuilds_the_files_that_are_due(spark, small_lake):
     assert_rows(refresh_revised_periods(spark, small_lake), refresh_by_hand(small_lake))
 
 
+def test_refresh_takes_bronze_in_whatever_gold_already_holds(spark, small_lake, output):
+    earlier = rows_of(build_gold(spark, small_lake, output).select("respondent_id"))
+    assert_rows(refresh_revised_periods(spark, small_lake, output), refresh_by_hand(small_lake))
+    written = Lake(spark, output)
+    assert_rows(written.gold.read().select("respondent_id").dropna(), earlier)
+    screened = screen_lines(written.bronze.read(), read_layouts(Lake(spark, small_lake)))
+    assert_rows(written.silver.read().select(*RECORD), rows_of(to_people(screened).select(*RECORD)))
+
+
 def test_refresh_can_be_restarted_and_then_finds_nothing_due(spark, odd_lake, output, monkeypatch):
     expected = list(refresh_by_hand(odd_lake))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -91,7 +105,8 @@ def test_repair_restores_what_it_can_and_a_rerun_changes_nothing(spark, any_lake
     files, releases, expected = by_hand.bronze(any_lake), by_hand.releases(any_lake), []
     for file, checksum in by_hand.manifest_checksums(any_lake).items():
         lines = files.get(file, [])
-        if sha256(text_of(lines)) != checksum:
+        unterminated = text_of(lines)[:-1] if any(lines[-1:]) else text_of(lines)
+        if checksum not in (sha256(text_of(lines)), sha256(unterminated)):
             donors = {row["url"]: row["text"] for row in releases.get(file, []) if sha256(row["text"]) == checksum}
             donor = min(donors, default=None)
             files[file] = lines_of(donors[donor]) if donor else lines
@@ -100,5 +115,5 @@ def test_repair_restores_what_it_can_and_a_rerun_changes_nothing(spark, any_lake
     assert by_hand.bronze(output) == {file: lines for file, lines in files.items() if lines}
 
     repaired = rows_of(Lake(spark, output).bronze.read())
-    repair_bronze(spark, any_lake, output)
+    assert repair_bronze(spark, any_lake, output).where("outcome = 'restored'").isEmpty()
     assert_rows(Lake(spark, output).bronze.read(), repaired)

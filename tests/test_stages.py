@@ -9,8 +9,8 @@ from labourlake.ml.classifiers import Classifier
 from labourlake.plans import stages
 from labourlake.plans.analysis import informality_report
 from labourlake.plans.ingestion import LoadFailed
-from labourlake.plans.operations import run_health
-from labourlake.plans.stages import STAGES, run_all_stages
+from labourlake.plans.operations import data_freshness, run_health
+from labourlake.plans.stages import STAGES, audit_quality_rules, run_all_stages
 from labourlake.sources.lake import Lake
 from tests.support import by_hand
 from tests.support.compare import assert_rows, rows_of
@@ -20,8 +20,10 @@ def test_a_stopped_run_restarts_and_ends_with_the_right_layers(spark, small_lake
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(stages, "write_gold", lambda *_: 1 / 0)
         run_all_stages(spark, small_lake, output)
-    assert_rows(run_health(spark, output).select("last_run_ok", "restart_stage"), [(False, "transform")])
     written = Lake(spark, output)
+    feeds = rows_of(written.silver.read().select("feed_id").distinct())
+    failed = run_health(spark, output).where("NOT last_run_ok").select("feed_id", "restart_stage")
+    assert_rows(failed, [(feed_id, "transform") for (feed_id,) in feeds])
     silver = rows_of(written.silver.read())
 
     report = run_all_stages(spark, small_lake, output)
@@ -41,10 +43,18 @@ def test_a_stopped_run_restarts_and_ends_with_the_right_layers(spark, small_lake
     assert_rows(report.where("accuracy BETWEEN 0 AND 1").select("stage"), [("model",)])
     assert_rows(written.silver.read(), silver)
     assert written.gold.read().dropna(subset=["source_file", "record_id", "year", "quarter"]).count() == gold
-    assert not informality_report(spark, output).where("label IS NOT NULL").isEmpty()
+    assert not informality_report(spark, output, source="gold").where("label IS NOT NULL").isEmpty()
     assert Classifier.load(spark, f"{output}/models/logistic_regression").encoding.slots
-    assert_rows(run_health(spark, output).select("runs", "successful_runs", "last_run_ok"), [(2, 1, True)])
-    assert written.run_log.read().where("succeeded AND seconds > 0 AND rows_out > 0").count() == 2 + len(STAGES)
+    health = run_health(spark, output)
+    assert_rows(health.where("feed_id = 1").select("runs", "successful_runs", "last_run_ok"), [(2, 1, True)])
+    log = written.run_log.read()
+    assert log.where("feed_id = 1 AND succeeded AND seconds > 0 AND rows_out > 0").count() == 2 + len(STAGES)
+    assert log.count() == log.select("run_id", "stage").distinct().count()
+    fresh = data_freshness(spark, output)
+    assert fresh.join(health, ["feed_id", "last_run_id"]).where("last_run_period IS NOT NULL").count() == fresh.join(
+        Lake(spark, small_lake).listing_pages.read(), "feed_id", "left_semi"
+    ).count()
+    assert written.quality_audit.read().where("stage = 'preprocess' AND rule = 'blank'").count() > 0
 
     assert_rows(run_all_stages(spark, small_lake, output, stages=["transform"]).drop("accuracy"), expected[2:3])
 
@@ -54,7 +64,16 @@ def test_strict_run_stops_after_ingestion(spark, odd_lake, output):
         run_all_stages(spark, odd_lake, output, strict=True)
     written = Lake(spark, output)
     assert written.bronze.exists() and not written.silver.exists()
-    assert_rows(written.run_log.read().select("stage", "succeeded"), [("ingest", False)])
+    feeds = {row["feed_id"] for row in by_hand.table(odd_lake, "listing_pages")}
+    logged = written.run_log.read().select("feed_id", "stage", "succeeded")
+    assert_rows(logged, [(feed_id, "ingest", False) for feed_id in feeds])
+
+
+def test_a_stage_run_alone_has_its_own_audit_and_earlier_ones_stay(spark, odd_lake, output):
+    both = rows_of(audit_quality_rules(spark, odd_lake, output))
+    alone = [row for row in both if row[2] == "transform"]
+    assert_rows(audit_quality_rules(spark, odd_lake, output, stages=["transform"]), alone)
+    assert_rows(Lake(spark, output).quality_audit.read().drop("launch_id"), both + alone)
 
 
 def test_unknown_stage_is_refused(spark, odd_lake):
@@ -66,3 +85,8 @@ def test_command_line_passes_options_to_the_job(spark, odd_lake, output):
     main(["missing_periods", odd_lake, "--years", "2023", "2026", "--quarters", "1", "--save", output])
     expected = find_jobs()["missing_periods"](spark, odd_lake, years=[2023, 2026], quarters=[1])
     assert_rows(spark.read.parquet(output), rows_of(expected))
+
+
+def test_command_line_sets_the_size_of_a_model(spark, odd_lake, output):
+    main(["train_random_forest", odd_lake, "--model-path", output, "--trees", "2", "--partitions", "3"])
+    assert len(Classifier.load(spark, output).model.treeWeights) == 2

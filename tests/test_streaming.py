@@ -41,7 +41,10 @@ def test_shuffled_arrival_with_a_replay_gives_the_batch_result(spark, tmp_path,
     rows = tables.pop(streamed)
     random.Random(3).shuffle(rows)
     lake = write_lake(spark, tmp_path / "in", **tables, **{streamed: rows[0::3]})
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "labourlake")
+    before = set(scratch.glob("*"))
     run(spark, lake, output)
+    assert set(scratch.glob("*")) == before
     forget_last_commit(output)
     for part in (1, 2):
         write_lake(spark, lake, **{streamed: rows[part::3]})

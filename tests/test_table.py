@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from labourlake.sources import storage
+from labourlake.sources import table as tables
 from labourlake.sources.lake import Lake
 from labourlake.sources.schemas import FILE
 from labourlake.sources.small import broadcast_if_small, collect_small, local_table
 from labourlake.sources.table import BY_FILE
+from tests.support.build import setting
 from tests.support.compare import assert_rows
 
 SCHEMA = {**FILE, "code": "int", "note": "string"}
@@ -47,6 +49,19 @@ def test_replacing_a_file_rewrites_only_its_folder(table, rows):
     assert len(before - set(table.read().inputFiles())) == 1
 
 
+def test_file_system_calls_do_not_grow_with_the_folders_replaced(table, rows, monkeypatch):
+    many = [(256 * block, 2024, 1, 1, "old") for block in range(12)]
+    table.overwrite(rows(*many, NEXT_QUARTER))
+    calls, locate = [], storage._locate
+    monkeypatch.setattr(storage, "_locate", lambda *place: calls[-1].append(place) or locate(*place))
+    monkeypatch.setattr(tables, "LISTED_FOLDERS", 2)
+    for chosen in (many[1:2], many[1:11:2]):
+        calls.append([])
+        table.upsert(rows(*[(*row[:4], "new") for row in chosen]), list(FILE))
+    assert len(calls[0]) == len(calls[1])
+    assert_rows(table.read(), [NEXT_QUARTER, *[(*row[:4], "new") if row in chosen else row for row in many]])
+
+
 def test_a_file_can_be_replaced_by_nothing(table, rows):
     table.replace(rows(FIRST, FAR_FEED).select(*FILE), rows())
     assert_rows(table.read(), [NEIGHBOUR, NEXT_QUARTER])
@@ -94,6 +109,8 @@ def test_only_small_tables_are_broadcast_or_collected(table):
     assert_rows(broadcast_if_small(stored, max_rows=4), STORED)
     with pytest.raises(ValueError, match="at most 3 notes"):
         collect_small(stored, "notes", max_rows=3)
+    with setting(table.spark, "spark.labourlake.max.notes", 4):
+        assert len(collect_small(stored, "notes", max_rows=3)) == 4
 
 
 def test_scratch_tables_live_in_the_shared_folder_and_outlast_their_source(spark, table, rows):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labourlake.inputs import read_workers
-from labourlake.ml.classifiers import Classifier
+from labourlake.ml.classifiers import Classifier, ModelSettings
 from labourlake.ml.split import fold, hold_out
 from labourlake.plans import studies, training
 from labourlake.sources.lake import Lake
@@ -19,8 +19,8 @@ from tests.support.by_hand import auc, design, exact_coefficients, sigmoid
 from tests.support.compare import assert_rows, rows_of
 
 
-def split_workers(spark, lake):
-    parts = hold_out(read_workers(spark, lake)).workers.select("respondent_id", "split", fold(2).alias("fold"))
+def split_workers(spark, lake, folds=2):
+    parts = hold_out(read_workers(spark, lake)).workers.select("respondent_id", "split", fold(folds).alias("fold"))
     return by_hand.workers(lake).join(parts.toPandas().set_index("respondent_id"))
 
 
@@ -75,7 +75,7 @@ def test_tree_models_depend_on_the_training_features_alone(spark, odd_lake, tmp_
     changed = hold_out(read_workers(spark, odd_lake)).workers.withColumns(changes | {"income_usual": F.lit(1)})
     other = Lake(spark, tmp_path / "other")
     other.gold.overwrite(changed)
-    second = train(spark, other.root, output)
+    second = train(spark, other.root, output, source="gold")
     assert_rows(second.where(~is_test).select(first.columns), expected)
     assert second.where("score IS NULL").isEmpty()
 
@@ -133,15 +133,18 @@ def test_odds_ratios_need_no_indicator_at_all(spark, tmp_path):
     assert [row.variable for row in found if row.odds_ratio > 1] == ["age"]
 
 
-def test_tuning_matches_exact_cross_validation_and_saves_the_winner(spark, small_lake, output):
-    found = studies.tune_logistic_model(spark, small_lake, output, settings=(1.0, 0.001, 0.1), folds=2)
+@pytest.mark.parametrize("options", [{}, {"settings": (1.0, 0.001, 0.1), "folds": 2, "partitions": 1}])
+def test_tuning_matches_exact_cross_validation_and_saves_the_winner(spark, small_lake, output, options):
+    found = studies.tune_logistic_model(spark, small_lake, output, **options)
+    settings, folds = options.get("settings", (0.001, 0.01, 0.1, 1.0)), options.get("folds", 5)
     assert dict(found.dtypes)["c"] == "decimal(4,3)"
-    train = split_workers(spark, small_lake).query("split == 'train'")
+    train = split_workers(spark, small_lake, folds).query("split == 'train'")
     trials = found.orderBy("log_loss").collect()
-    assert [row.chosen for row in trials] == [True, False, False]
+    assert sorted(float(row.c) for row in trials) == sorted(settings)
+    assert [row.chosen for row in trials] == [True] + [False] * (len(settings) - 1)
     for row in trials:
-        scores = [exact_scores(train[train.fold != number], train, float(row.c)) for number in (0, 1)]
-        held_out = np.where(train.fold == 0, *scores)
+        scores = [exact_scores(train[train.fold != number], train, float(row.c)) for number in range(folds)]
+        held_out = np.choose(train.fold, scores)
         assert row.scored_rows == len(train)
         losses = -np.log(np.where(train.informal, held_out, 1 - held_out))
         assert row.log_loss == pytest.approx(losses.mean(), abs=0.001)
@@ -178,3 +181,41 @@ def test_barred_columns_inflate_the_metrics(spark, any_lake):
         assert found[name][3:5] == pytest.approx((accuracy(test, scores), auc(test.informal, scores)), abs=0.01)
         assert found[name].auc_gain == found[name].auc - found["allowed"].auc
     assert found["with_target_inputs"].auc > 0.98
+
+
+@pytest.mark.parametrize("kind", ["bigint", "boolean", "double"])
+def test_a_stored_target_of_any_type_trains(spark, odd_lake, output, kind):
+    read_workers(spark, odd_lake).withColumn("goal", F.col("informal").cast(kind)).write.parquet(output)
+    found = training.train_logistic_model(spark, output, target="goal")
+    assert_rows(found.select("respondent_id", "goal"), by_hand.workers(odd_lake).informal.items())
+
+
+def test_a_target_with_other_values_is_refused(spark, odd_lake, output):
+    read_workers(spark, odd_lake).withColumn("goal", F.col("informal") / 2).write.parquet(output)
+    with pytest.raises(Exception, match="must be 0 or 1, not 0.5"):
+        training.train_logistic_model(spark, output, target="goal")
+
+
+def test_models_are_compared_at_their_default_size(spark, small_lake, output):
+    found = {row.model: row for row in training.compare_models(spark, small_lake, output).collect()}
+    workers = split_workers(spark, small_lake)
+    train, test = workers[workers.split == "train"], workers[workers.split == "test"]
+    assert {(row.train_rows, row.test_rows, row.tp + row.fn) for row in found.values()} == {
+        (len(train), len(test), test.informal.sum())
+    }
+    assert found["logistic_regression"].auc == pytest.approx(auc(test.informal, exact_scores(train, test)), abs=0.002)
+    assert [row.chosen for row in sorted(found.values(), key=lambda row: -row.auc)] == [True, False, False]
+
+
+@pytest.mark.parametrize(
+    ("train", "options", "size"),
+    [
+        (training.train_random_forest, {}, (30, 8)),
+        (training.train_gradient_boosting, {}, (15, 4)),
+        (training.train_gradient_boosting, {"models": ModelSettings(rounds=2, round_depth=3, partitions=3)}, (2, 3)),
+    ],
+)
+def test_tree_models_have_the_size_asked_for(spark, odd_lake, output, train, options, size):
+    train(spark, odd_lake, output, **options)
+    saved = Classifier.load(spark, output).model
+    assert (len(saved.treeWeights), saved.getMaxDepth()) == size
