@@ -162,7 +162,9 @@ def expected_counts(sequences: DataFrame, model: HiddenMarkovModel, piece_tokens
 
 def _train(sequences: DataFrame, shares: np.ndarray, settings: ModelSettings) -> HiddenMarkovModel:
     model = HiddenMarkovModel.initial(shares, settings.n_states, settings.seed)
-    one_piece = F.substring("symbols", 1, settings.piece_tokens * SYMBOL.itemsize).alias("symbols")
+    piece_bytes = settings.piece_tokens * SYMBOL.itemsize
+    drawn = F.pmod(F.hash("doc_id"), F.ceil(F.col("n_tokens") / settings.piece_tokens)).cast("int")
+    one_piece = F.substring("symbols", 1 + drawn * piece_bytes, piece_bytes).alias("symbols")
     sample = bounded_sample(sequences.select("doc_id", one_piece), ["doc_id"], settings.warm_up_pieces)
     symbols, lengths = _sequences(sample.toArrow().sort_by("doc_id")["symbols"])
     for _ in range(settings.warm_up_rounds):

@@ -9,6 +9,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Self
 
 import numpy as np
@@ -50,9 +51,10 @@ class Vocabulary:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> Self:
-        """Read a model file from any store that Spark reaches, by default the one in the folder TOKENIZER_DIR."""
-        path = path or f"file://{os.path.abspath(os.path.join(os.environ['TOKENIZER_DIR'], DEFAULT_MODEL))}"
-        return cls.parse(bytes(spark.read.format("binaryFile").load(path).first().content))
+        """Read a model from a URI that Spark reaches, or a file of this machine, by default in TOKENIZER_DIR."""
+        if path and "://" in path:
+            return cls.parse(bytes(spark.read.format("binaryFile").load(path).first().content))
+        return cls.parse(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
     @classmethod
     def parse(cls, model: bytes) -> Self:

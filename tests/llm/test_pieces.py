@@ -58,6 +58,13 @@ def test_a_unigram_model_encodes_as_the_library_does(bridging):
     assert Vocabulary.parse(model).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_model_is_read_from_a_file_or_a_uri(spark, tmp_path):
+    file = tmp_path / "tiny.model"
+    file.write_bytes(unigram_model({"▁a": -1.5}))
+    for path in (str(file), file.as_uri()):
+        assert Vocabulary.load(spark, path).encode(pa.array(["a a"])).to_pylist() == [[257, 257]]
+
+
 def test_no_segmentation_scores_higher(tokenizer):
     vocabulary = tokenizer.vocabulary
     plain = [n for n in np.flatnonzero(np.isfinite(vocabulary.scores)) if n != vocabulary.unknown_id]
