@@ -36,8 +36,8 @@ CLOSE_SHARE = 0.25
 # Each side of a tile holds about this many sets and shingles at most.
 TILE_SETS = 512
 TILE_SHINGLES = 400_000
-# The shingles whose incidence matrix is multiplied at once.
-MATRIX_COLUMNS = 4096
+# The size of the part of a tile's incidence matrix that is multiplied at once.
+MATRIX_CELLS = 1 << 22
 
 GROUP = ["size", "prefix_key"]
 CELL = ["band", "anchor"]
@@ -138,11 +138,11 @@ def _overlaps(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) ->
     _, elements, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = counts[elements] > 1
     owners, elements = owners[is_shared], (np.cumsum(counts > 1) - 1)[elements[is_shared]]
-    n_shared = np.count_nonzero(counts > 1)
+    n_shared, step = np.count_nonzero(counts > 1), max(MATRIX_CELLS // len(sets), 1)
     overlaps = np.zeros((len(rows), len(columns)), np.int64)
-    for start in range(0, n_shared, MATRIX_COLUMNS):
-        inside = (elements >= start) & (elements < start + MATRIX_COLUMNS)
-        incidence = np.zeros((len(sets), min(MATRIX_COLUMNS, n_shared - start)), np.float32)
+    for start in range(0, n_shared, step):
+        inside = (elements >= start) & (elements < start + step)
+        incidence = np.zeros((len(sets), min(step, n_shared - start)), np.float32)
         incidence[owners[inside], elements[inside] - start] = 1
         overlaps += (incidence[rows] @ incidence[columns].T).astype(np.int64)
     return overlaps

@@ -44,6 +44,10 @@ def _code(tag: Column | str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]{2,3})(?![a-z])", 1), F.lit(""))
 
 
+def _text() -> Column:
+    return F.make_valid_utf8(or_empty("text")).alias("text")
+
+
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the three bytes around each letter byte, and how many each text has."""
     data, offsets = utf8_of(pc.utf8_lower(texts), before=" ", after=" ")
@@ -64,7 +68,7 @@ class TextModel:
     @classmethod
     def fit(cls, labelled: DataFrame, max_rows: int = 5_000, max_languages: int = 100) -> Self:
         """Learn the `max_languages` commonest languages from at most `max_rows` rows of doc_id, text and lang."""
-        usable = labelled.select("doc_id", or_empty("text").alias("text"), _code("lang").alias("lang"))
+        usable = labelled.select("doc_id", _text(), _code("lang").alias("lang"))
         with Scratch(labelled.sparkSession) as scratch:
             sample = scratch.save(bounded_sample(usable.where(F.col("lang") != UNKNOWN), ["doc_id"], max_rows))
             commonest = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
@@ -143,7 +147,7 @@ def identify_languages(
     position = F.array_position(names, _code("declared"))
     prepared = one_row_per_id(rows.select(key, "text", "declared", "host"), key, ("text", "declared", "host")).select(
         F.col(key).alias("id"),
-        or_empty("text").alias("text"),
+        _text(),
         F.when(position == 0, n - 1).otherwise(position - 1).cast("int").alias("declared"),
         F.regexp_extract(host, rf"\.({SUFFIX})", 1).alias("suffix"),
         F.regexp_extract(host, rf"(?:^|\.)([^.]++\.{SUFFIX})", 1).alias("domain"),

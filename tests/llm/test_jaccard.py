@@ -62,7 +62,7 @@ def families() -> list[str]:
 
 def test_classes_and_link_counts_across_many_small_tiles(spark, families, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_SETS", 5)
-    monkeypatch.setattr(jaccard, "MATRIX_COLUMNS", 16)
+    monkeypatch.setattr(jaccard, "MATRIX_CELLS", 100)
     result = jaccard.similarity_classes(documents(spark, families), 3, 0.9)
     assert_rows(result, by_hand(dict(enumerate(families)), 3, "0.9"))
 
