@@ -2,7 +2,7 @@
 
 import random
 
-UNKNOWN = "unknown"
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 
 # How a notice refers to a licence by name.
 PHRASES = [
@@ -34,6 +34,17 @@ NAMES = {
 # Their SPDX identifiers, without versions.
 IDENTIFIERS = {family: family for family in NAMES} | {"CC-BY": "CC-BY-4.0", "public-domain": "CC0"}
 
+# Where their texts are published.
+ADDRESSES = {
+    "Apache": "apache.org/licenses/LICENSE-2.0",
+    "CC-BY": "creativecommons.org/licenses/by/4.0",
+    "CC-BY-NC": "creativecommons.org/licenses/by-nc",
+    "CC-BY-ND": "creativecommons.org/licenses/by-nd",
+    "CC-BY-SA": "creativecommons.org/licenses/by-sa",
+    "MIT": "opensource.org/licenses/MIT",
+    "public-domain": "creativecommons.org/publicdomain/zero",
+}
+
 # Sentences from the standard texts and headers.
 CLAUSES = {
     "Apache": [
@@ -68,7 +79,7 @@ CLAUSES = {
         'documentation files (the "Software"), to deal in the Software without restriction',
     ],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
-    "proprietary": [
+    PROPRIETARY: [
         "All rights reserved.",
         "Alle Rechte vorbehalten.",
         "Todos los derechos reservados.",
@@ -110,7 +121,8 @@ def templates() -> list[tuple[str, str]]:
     """The family and text of every known notice."""
     cited = [(family, phrase.format(name)) for family, names in NAMES.items() for name in names for phrase in PHRASES]
     tagged = [(family, f"SPDX-License-Identifier: {identifier}") for family, identifier in IDENTIFIERS.items()]
-    return [*cited, *tagged, *[(family, clause) for family, clauses in CLAUSES.items() for clause in clauses]]
+    quoted = [(family, clause) for family, clauses in CLAUSES.items() for clause in clauses]
+    return [*cited, *tagged, *ADDRESSES.items(), *quoted]
 
 
 def training_paragraphs(per_family: int = 200, seed: int = 42) -> list[tuple[str, str]]:

@@ -13,12 +13,12 @@ from typing import Self
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourlake.llm import licence_texts
 from labourlake.llm.frames import bounded_sample, let, literal_table, texts_of
-from labourlake.llm.licence_texts import UNKNOWN
+from labourlake.llm.licence_texts import PROPRIETARY, UNKNOWN
 from labourlake.llm.scratch import Scratch
 
 PARAGRAPHS = {"family": "string", "text": "string"}
@@ -173,18 +173,24 @@ def classify_paragraphs(
 def scan_licences(documents: DataFrame, model: LicenceModel, **thresholds: float) -> DataFrame:
     """One row per document: doc_id, licence, licences, notices.
 
-    `notices` holds its rows of `classify_paragraphs` in order, `licences` the distinct families of
-    the confirmed ones, and `licence` the first of those, or UNKNOWN, as for a null or empty text.
+    `notices` holds its rows of `classify_paragraphs` in order, and `licences` the distinct families
+    of the confirmed ones. `licence` is the one of these with most notices, the first on a tie, and
+    UNKNOWN without any, as for a null or empty text. Any grant outranks a reservation of rights.
     """
     notice = F.struct("paragraph", "family", "probability", "similarity", "confirmed")
     found = classify_paragraphs(documents, model, **thresholds)
     found = found.groupBy("doc_id").agg(F.collect_list(notice).alias("all"))
     notices = F.sort_array(F.coalesce("all", F.array()))
     families = F.array_distinct(F.filter(notices, lambda own: own.confirmed).family)
+
+    def standing(family: Column, index: Column) -> Column:
+        support = F.size(F.filter("all", lambda own: own.family == family))
+        return F.struct(family != PROPRIETARY, support, -index, family.alias("family"))
+
     ids = documents.select("doc_id").dropna().distinct()
     return ids.join(found, "doc_id", "left").select(
         "doc_id",
-        F.coalesce(F.get(families, 0), F.lit(UNKNOWN)).alias("licence"),
+        F.coalesce(F.array_max(F.transform(families, standing)).family, F.lit(UNKNOWN)).alias("licence"),
         families.alias("licences"),
         notices.alias("notices"),
     )

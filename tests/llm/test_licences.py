@@ -33,13 +33,14 @@ def test_notices_written_by_hand(spark, model):
         "\n# that the following conditions are met:": ["BSD"],
         f"{prose(1, 400)} RELEASED UNDER THE MIT LICENSE {prose(2, 400)}": ["MIT"],
         "© 2021 Nobody Ltd. All rights reserved.\nThe code is available under the GPL.": ["proprietary", "GPL"],
+        "Map data: https://creativecommons.org/licenses/by-nd/3.0/de/": ["CC-BY-ND"],
         "Licensed under the Banana Peel License, Version 2.0.": [],
         "I renewed my license at the public office near MIT.": [],
         "The Apache helicopter is not for the general public.": [],
     }
     found = by_id(scan_licences(documents(spark, cases), model))
     assert [found[n].licences for n in range(len(cases))] == list(cases.values())
-    assert [notice.paragraph for notice in found[4].notices] == [0, 1]
+    assert (found[4].licence, [notice.paragraph for notice in found[4].notices]) == ("GPL", [0, 1])
 
 
 def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
