@@ -9,14 +9,17 @@ from labourlake.operators.listings import resolve_links
 from labourlake.operators.manifests import parse_manifests
 from labourlake.sources.lake import Lake
 from labourlake.sources.mirror import MAX_COPIED_BYTES, read_mirrored_archives, read_mirrored_pages
+from labourlake.sources.small import thinned
 from labourlake.sources.storage import Scratch
 from labourlake.sources.table import group_by_folder
 from labourlake.sources.text_files import (
     EMPTY_TEXT_SHA256,
     TEXT,
     list_files,
+    measure_splits,
+    number_lines,
     read_manifest_files,
-    read_text_files,
+    scan_text_files,
     text_checksums,
 )
 from labourlake.variables import FILE, LINE
@@ -38,9 +41,9 @@ def import_mirror(
     return resolve_links(target.listing_pages.read())
 
 
-def _verdicts(texts: DataFrame, notes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file with a text or a manifest: whether the two agree, and else the `problem`."""
-    endings = lines.groupBy(*FILE).agg((F.max("file_bytes") < F.sum(F.length("raw") + 1)).alias("is_open"))
+def _verdicts(texts: DataFrame, notes: DataFrame, splits: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file with a text or a manifest: whether its stored `lines` agree with that, and else the `problem`."""
+    endings = splits.select(*FILE, "is_open").distinct()
     checksum = "IF(is_open, unterminated_sha256, sha256) actual_sha256"
     actual = text_checksums(lines).join(endings, FILE).selectExpr(*FILE, "line_count actual_lines", checksum)
     problem = (
@@ -66,15 +69,15 @@ def import_text_files(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     with Scratch(spark) as scratch:
         texts = scratch.save(list_files(spark, data_dir, TEXT))
         manifests = scratch.save(read_manifest_files(spark, data_dir))
-        lines = scratch.save(read_text_files(spark, data_dir))
-        notes = parse_manifests(manifests)
+        scanned = scratch.save(scan_text_files(spark, data_dir))
+        files, notes = texts.select(*FILE), parse_manifests(manifests)
+        splits = scratch.save(measure_splits(scanned).join(texts, FILE).join(notes, FILE, "left"))
 
-        origin = ["coalesce(source_file, file_name) source_file", "coalesce(load_timestamp, loaded_at) loaded_at"]
-        noted = texts.join(notes, FILE, "left")
-        labelled = lines.drop("source_file").join(noted, FILE).selectExpr(*LINE, "raw", *origin)
-        target.bronze.replace(texts.select(*FILE), group_by_folder(labelled))
-        target.manifests.replace(texts.select(*FILE), manifests.join(texts, FILE, "left_semi"))
-        report = target.publish("import_report", _verdicts(texts, notes, lines))
+        origin = ["coalesce(source_file, file_name) source_file", "coalesce(load_timestamp, modified_at) loaded_at"]
+        target.bronze.replace(files, group_by_folder(number_lines(scanned, splits).selectExpr(*LINE, "raw", *origin)))
+        target.manifests.replace(files, manifests.join(files, FILE, "left_semi"))
+        stored = thinned(target.bronze.read_around(files), files)
+        report = target.publish("import_report", _verdicts(texts, notes, splits, stored))
     if problems := dict(report.where("NOT verified").groupBy("problem").count().collect()):
         logger.warning("Some files could not be verified: %s. The import report lists them.", problems)
 

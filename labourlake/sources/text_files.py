@@ -41,10 +41,10 @@ _CHECKSUMS = pa.schema(
     {**_FILE_FIELDS, "line_count": pa.int64(), "sha256": pa.string(), "unterminated_sha256": pa.string()}
 )
 _WRITTEN = pa.schema(_FILE_FIELDS)
+_SPLIT = [*FILE, "split_start"]
 _SCANNED = {
     **schemas.FILE,
-    "source_file": "string",
-    "loaded_at": "timestamp",
+    "modified_at": "timestamp",
     "file_bytes": "bigint",
     "split_start": "bigint",
     "read_order": "bigint",
@@ -153,16 +153,15 @@ def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all text files. Within a split, `read_order` rises from line to line."""
+def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all text files. Within a split, `read_order` rises by one from line to line."""
     if not storage.exists(spark, folder):
         return local_table(spark, _SCANNED)
     return (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt")
         .select(
             *_file_of_path(spark, folder, TEXT),
-            F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("loaded_at"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
             F.col("_metadata.file_size").alias("file_bytes"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("read_order"),
@@ -172,31 +171,33 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The text files under `folder` as Bronze lines, each with the `file_bytes` of its whole text.
+def measure_splits(scanned: DataFrame) -> DataFrame:
+    """Per split of a saved scan: the `shift` from `read_order` to line number, and how its text begins and ends.
 
-    Lines are numbered within each split and then shifted by the lines of the splits before it, so
-    no task sees more than one split of a file.
+    A text `is_open` if its last line has no line feed.
     """
-    split = [*FILE, "split_start"]
-    lines = _scan(spark, folder)
     whole_file = Window.partitionBy(*FILE)
-    splits = (
-        lines.groupBy(*split, "file_bytes")
-        .agg(F.count("*").alias("lines"), F.sum(F.length("raw") + 1).alias("bytes"))
+    lines_before = F.sum("lines").over(whole_file.orderBy("split_start")) - F.col("lines")
+    unread = F.col("file_bytes") - F.sum("bytes").over(whole_file)
+    return (
+        scanned.groupBy(*_SPLIT, "file_bytes")
+        .agg(*map(F.expr, ["count(*) lines", "sum(length(raw) + 1) bytes", "min(read_order) first"]))
         .select(
-            *split,
-            (F.sum("lines").over(whole_file.orderBy("split_start")) - F.col("lines")).alias("lines_before"),
-            (F.col("file_bytes") > F.sum("bytes").over(whole_file)).alias("lost_mark"),
+            *_SPLIT,
+            (lines_before + 1 - F.col("first")).alias("shift"),
+            (unread > 0).alias("lost_mark"),
+            unread.isin(-1, len(BYTE_ORDER_MARK) - 1).alias("is_open"),
         )
     )
+
+
+def number_lines(scanned: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines of the measured `splits`, with their columns and a `line_no`."""
     marked = F.col("lost_mark") & (F.col("line_no") == 1)
     return (
-        lines.withColumn("line_no", F.row_number().over(Window.partitionBy(*split).orderBy("read_order")))
-        .join(splits, split)
-        .withColumn("line_no", F.col("lines_before") + F.col("line_no"))
+        scanned.join(splits, _SPLIT)
+        .withColumn("line_no", F.col("read_order") + F.col("shift"))
         .withColumn("raw", F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "raw")).otherwise(F.col("raw")))
-        .select(*schemas.BRONZE, "file_bytes")
     )
 
 
@@ -215,7 +216,7 @@ def profile_text_files(spark: SparkSession, folder: str) -> DataFrame:
     accents = F.regexp_replace(F.decode("raw", "ISO-8859-1"), r"[\x00-\x7F]+", "")
     # A line gives one row per distinct accent, at least one, and its length is on the first.
     rows = (
-        _scan(spark, folder)
+        scan_text_files(spark, folder)
         .select("*", F.posexplode(F.array_distinct(F.split(accents, ""))).alias("position", "accent"))
         .withColumn("length", F.when(F.col("position") == 0, F.length("raw")))
     )
