@@ -5,7 +5,7 @@ from pathlib import Path
 import pandas as pd
 
 from labourlake.plans.analysis import informality_report, publishable_rates
-from labourlake.plans.dashboard import PANELS, publish_dashboard_tables
+from labourlake.plans.dashboard import publish_dashboard_tables
 from tests.support.build import respondent, write_lake
 from tests.support.compare import assert_rows, rows_of
 from tests.support.odd_tables import odd_tables
@@ -31,4 +31,4 @@ def test_the_release_table_holds_no_person_and_no_suppressed_figure(spark, tmp_p
 def test_publishing_the_dashboard_replaces_every_panel(spark, small_lake, odd_lake, output):
     publish_dashboard_tables(spark, small_lake, output)
     assert_rows(publish_dashboard_tables(spark, odd_lake, output), rows_of(publish_dashboard_tables(spark, odd_lake)))
-    assert {table.stem for table in Path(output).iterdir()} == {f"dashboard_{panel}" for panel in PANELS}
+    assert {table.stem for table in Path(output).iterdir()} == {f"dashboard_{panel}" for panel in ("rate", "factor", "fairness", "health", "coverage")}
