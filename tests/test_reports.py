@@ -31,4 +31,5 @@ def test_the_release_table_holds_no_person_and_no_suppressed_figure(spark, tmp_p
 def test_publishing_the_dashboard_replaces_every_panel(spark, small_lake, odd_lake, output):
     publish_dashboard_tables(spark, small_lake, output)
     assert_rows(publish_dashboard_tables(spark, odd_lake, output), rows_of(publish_dashboard_tables(spark, odd_lake)))
-    assert {table.stem for table in Path(output).iterdir()} == {f"dashboard_{panel}" for panel in ("rate", "factor", "fairness", "health", "coverage")}
+    panels = ("rate", "factor", "fairness", "health", "coverage")
+    assert {table.stem for table in Path(output).iterdir()} == {f"dashboard_{panel}" for panel in panels}
