@@ -58,9 +58,10 @@ def _first_copies(entries: DataFrame, scratch: Scratch) -> DataFrame:
         )
     )
     first = F.min(F.struct("doc_id", "position", "rank")).alias("source")
-    located = in_intervals.join(scratch.save(in_intervals.groupBy("interval").agg(first)), "interval").withColumns(
-        {"is_after": F.expr("rank > source.rank"), "distance": F.expr("abs(rank - source.rank)")}
-    )
+    sources = scratch.save(in_intervals.groupBy("interval").agg(first))
+    place = {"is_after": F.expr("rank > source.rank"), "distance": F.expr("abs(rank - source.rank)")}
+    # Unless this is saved, the window below inherits the join's partitions, with a whole interval in one.
+    located = scratch.save(in_intervals.join(sources, "interval").withColumns(place))
     shared = F.least("between", F.when(F.col("is_after"), F.col("lcp")), "remaining")
     return with_preceding(located, "between", F.min, F.col("lcp"), ["interval", "is_after"], "distance").select(
         "key",
