@@ -1,5 +1,6 @@
 """The inputs that many jobs share."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from labourlake.sources.storage import entries, is_folder
 from labourlake.sources.table import Table
 from labourlake.variables import PERIOD, PERSON
 
+logger = logging.getLogger(__name__)
+
 RESPONDENTS, GOLD = "respondents", "gold"
 
 
@@ -49,6 +52,8 @@ def read_workers(spark: SparkSession, data_dir: str, source: str = RESPONDENTS,
     lake = Lake(spark, data_dir)
     if gold := _stored_gold(lake, source):
         return _with_target(gold, target) if target else gold.read()
+    if not lake.respondents.exists() and lake.gold.exists():
+        logger.warning("%s has no respondents. Ask for the source '%s' to read its Gold table.", lake.root, GOLD)
     return to_gold(lake.respondents.read())
 
 

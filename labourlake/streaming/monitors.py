@@ -69,7 +69,7 @@ class _Tally:
         self._seen.append(own.where("batch_id IS NULL").withColumn("batch_id", batch))
 
         counts = scratch.save(self._count(own).withColumns({"year": self._year, "batch_id": batch}))
-        self._batches.append_new(counts, [*self._groups, "batch_id"])
+        self._batches.upsert(counts, [*self._groups, "batch_id"])
         totals = self._batches.read_matching(counts.select(*self._groups)).groupBy(*self._groups).agg(*self._sums)
         self._totals.replace(counts.select(*self._groups), totals.withColumns(self._derived))
 
