@@ -38,6 +38,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES) ->
     for batch in batches:
         for start, stop in even_ranges(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), budget):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and would otherwise hold the most that any task needed for good.
+        pa.default_memory_pool().release_unused()
 
 
 def utf8_of(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:

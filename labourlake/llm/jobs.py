@@ -63,10 +63,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's token ids, and whether decoding them gives its text back."""
-    tokenizer = pieces.Tokenizer(spark, model_path)
-    round_trip = tokenizer.decode("token_ids").eqNullSafe(F.col("text")).alias("round_trip")
-    encoded = pieces.tokenize(read_documents(spark, data_dir), tokenizer)
-    return encoded.select("doc_id", "token_ids", "n_tokens", round_trip)
+    encoded = pieces.tokenize(read_documents(spark, data_dir), pieces.Tokenizer(spark, model_path))
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:

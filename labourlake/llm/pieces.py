@@ -165,6 +165,10 @@ class Vocabulary:
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
+def _slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch["text"] for batch in text_slices(pa.record_batch({"text": texts}) for texts in columns))
+
+
 class Tokenizer:
     """Column functions for one vocabulary, which every executor is sent once. They shuffle nothing."""
 
@@ -178,11 +182,26 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in text_slices(pa.record_batch({"text": texts}) for texts in columns):
-                yield shared.value.encode(batch["text"])
+            return map(shared.value.encode, _slices(columns))
 
         return encode_pieces(F.make_valid_utf8(text))
 
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """A struct of the `token_ids`, and `round_trip`: whether they decode to the text.
+
+        Doing both in one function takes one Python worker per task instead of two.
+        """
+        shared = self._shared
+
+        @F.arrow_udf("struct<token_ids: array<int>, round_trip: boolean>")
+        def encode_and_decode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in _slices(columns):
+                ids = shared.value.encode(texts)
+                is_same = pc.equal(shared.value.decode(ids), texts).fill_null(True)
+                yield pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trip"])
+
+        return encode_and_decode_pieces(F.make_valid_utf8(text))
+
     def decode(self, ids: Column | str) -> Column:
         """The text that ids stand for. Null gives null.
 
@@ -201,9 +220,11 @@ class Tokenizer:
 
 
 def tokenize(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every row as it is, whatever its id and however often it occurs, with `token_ids` and `n_tokens`.
+    """Every row, whatever its id and however often it occurs, with `token_ids`, `n_tokens` and `round_trip`.
 
-    A null text has null ids and an empty one none; both count 0 tokens.
+    A null text has null ids and an empty one none; both count 0 tokens and come back as they were.
     """
-    encoded = documents.withColumn("token_ids", tokenizer.encode("text"))
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"))
+    found = F.col("token_ids")
+    n_tokens = F.coalesce(F.array_size(found.token_ids), F.lit(0)).cast("bigint")
+    encoded = documents.withColumn("token_ids", tokenizer.encode_and_decode("text"))
+    return encoded.withColumns({"token_ids": found.token_ids, "n_tokens": n_tokens, "round_trip": found.round_trip})
