@@ -9,8 +9,10 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
+from labourlake.llm.scratch import frugally
+
 # Texts are handled about this many bytes at a time, which bounds a task's temporary arrays.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # The cells of a summed vector that travel in one row.
 CELLS_PER_ROW = 1 << 13
 
@@ -96,6 +98,8 @@ def sum_over_partitions(
 
     schema = "start bigint, cells binary"
     total = np.zeros(size, dtype)
-    for start, cells in rows.mapInArrow(count, schema).repartition("start").mapInArrow(merge, schema).collect():
+    with frugally(rows.sparkSession):
+        ranges = rows.mapInArrow(count, schema).repartition("start").mapInArrow(merge, schema).collect()
+    for start, cells in ranges:
         total[start : start + CELLS_PER_ROW] = np.frombuffer(cells, dtype)
     return total

@@ -35,9 +35,9 @@ CROWD = 16
 CLOSE_SHARE = 0.25
 # Each side of a tile holds about this many sets and shingles at most.
 TILE_SETS = 512
-TILE_SHINGLES = 400_000
+TILE_SHINGLES = 200_000
 # The size of the part of a tile's incidence matrix that is multiplied at once.
-MATRIX_CELLS = 1 << 22
+MATRIX_CELLS = 1 << 20
 
 GROUP = ["size", "prefix_key"]
 CELL = ["band", "anchor"]

@@ -27,6 +27,8 @@ ENDING_CHARS = 2
 N_CLASSES = 512
 END = N_CLASSES
 MAX_LOOKUP_WORD_BYTES = 64
+# Much of the work is per distinct word of a slice, so these slices are large.
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def _classes(words: pa.Array) -> np.ndarray:
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             distinct, words, _ = split_words(batch["text"])
             yield pa.record_batch({"word": distinct, "n": np.bincount(words, minlength=len(distinct))})
 
@@ -110,7 +112,7 @@ def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             distinct, words, lengths = split_words(batch["text"])
             ranks = pc.index_in(distinct, known.words).fill_null(len(known.words)).to_numpy()
             classes, is_own, is_rare = _classes(distinct), ranks < known.n_own, (ranks == len(known.words))[words]

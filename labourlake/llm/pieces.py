@@ -28,8 +28,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
 UNKNOWN_SURFACE = " ⁇ "
 
-LATTICE_CHARS = 1 << 18
-DECODED_IDS = 1 << 20
+# How much is searched, and how much decoded, at once.
+LATTICE_CHARS = 1 << 16
+DECODED_IDS = 1 << 18
 
 
 def _zipf_scores(ranks: np.ndarray) -> np.ndarray:

@@ -1,8 +1,4 @@
-"""Scratch tables in the shared folder whose shuffle files go as soon as the table is written.
-
-Spark otherwise keeps them until some later garbage collection, so that an operator of many steps
-would need the disk of all its shuffles at once. The session's setting is put back after each write.
-"""
+"""Scratch tables in the shared folder, written so as to need little disk and memory."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,23 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labourlake.sources import storage
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # Shuffle files otherwise stay until some later garbage collection, so that all steps' add up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap, and again in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Apply FRUGAL_SETTINGS for the length of a block. They change no result."""
+    before = {name: own for name, value in FRUGAL_SETTINGS.items() if (own := spark.conf.get(name)) != value}
+    for name in before:
+        spark.conf.set(name, FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a result once, into a table that lasts as long as the application."""
-    with _freeing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return storage.materialize(rows)
 
 
@@ -35,5 +38,5 @@ class Scratch(storage.Scratch):
     """The tables of an operator's steps, which go when the `with` block ends."""
 
     def save(self, rows: DataFrame) -> DataFrame:
-        with _freeing_shuffles(rows.sparkSession):
+        with frugally(rows.sparkSession):
             return super().save(rows)

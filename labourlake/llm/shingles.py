@@ -66,9 +66,9 @@ class ShingleOrder:
             for batch in text_slices(batches):
                 distinct, words, lengths = split_words(batch["text"])
                 hashes = hash_strings(distinct)[words]
-                counts[:size] += np.bincount(_counter(hashes), minlength=size)
+                np.add.at(counts[:size], _counter(hashes), 1)
                 shingles = _fold_windows(hashes, lengths, width, MULTIPLIER)
-                counts[size:] += np.bincount(_counter(shingles), minlength=size)
+                np.add.at(counts[size:], _counter(shingles), 1)
 
         word_counts, shingle_counts = sum_over_partitions(texts.select("text"), add, 2 * size).reshape(2, size)
         median, one_deviation_up = np.quantile(shingle_counts, [0.5, 0.84])
