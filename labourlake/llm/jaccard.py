@@ -13,9 +13,11 @@ of members lies in exactly one tile.
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -212,7 +214,7 @@ def _tiles(
         .join(cell_pairs.join(others, ["other_band", "other_anchor"]), CELL)
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .select(
-            F.struct(F.least(own, other).alias("left"), F.greatest(own, other).alias("right")).alias("tile"),
+            F.array(F.least(own, other), F.greatest(own, other)).cast("string").alias("tile"),
             (own <= other).alias("is_left"),
             (own >= other).alias("is_right"),
             "set_id",
@@ -223,6 +225,21 @@ def _tiles(
     )
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by tile, one tile at a time.
+
+    Most tiles have two rows, so `applyInArrow`, which opens a stream for each group, would cost far more.
+    """
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["tile"]).run_ends.to_pylist()
+            yield from (batch[start:stop] for start, stop in pairwise([0, *ends]))
+
+    for _, own in groupby(pieces(), lambda piece: piece["tile"][0].as_py()):
+        yield pa.Table.from_batches(own)
+
+
 def _join(
     documents: DataFrame, shingle_words: int, threshold: float, summarise: Summary, schema: str, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
@@ -245,11 +262,14 @@ def _join(
     cell_pairs = scratch.save(_cell_pairs(postings, anchors, ratio, scratch))
     members = scratch.save(sets.join(groups.join(anchors, "group_id"), GROUP))
 
-    def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("set_id")
-        return summarise(tile, *_join_tile(tile, ratio))
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _whole_tiles(batches):
+            left, right, similarity = _join_tile(tile, ratio)
+            if len(left):
+                yield from summarise(tile, left, right, similarity).combine_chunks().to_batches()
 
-    links = _tiles(texts, members, cell_pairs, order, scratch).groupBy("tile").applyInArrow(verify, schema)
+    tiles = _tiles(texts, members, cell_pairs, order, scratch)
+    links = tiles.repartition("tile").sortWithinPartitions("tile", "set_id").mapInArrow(verify, schema)
     membership = signatures.select("doc_id", "set_key", "size").join(sets.drop(*GROUP), "set_key", "left")
     return membership.withColumn("set_id", F.coalesce("set_id", "doc_id")).fillna({"copies": 1}), links
 
