@@ -11,12 +11,16 @@ from labourlake.llm.text import lines
 # Shorter runs, such as a lone "Yes.", repeat by chance.
 MIN_CHARS = 50
 
+INTERVAL = ["interval", "depth"]
+
 
 def _line_sequences(texts: DataFrame, min_chars: int, scratch: Scratch) -> DataFrame:
     """The corpus as sequences of line ids.
 
     A line that occurs once is in no repeat, so it only ends a sequence. `opening` is how many
-    lines from here on make up `min_chars`, or null if the sequence ends before they do.
+    lines from here on make up `min_chars`, or null if the sequence ends before they do. Up to
+    `deepest` lines, a run from here would be too short without its first. Every longer run is
+    covered by runs between these two depths, of which there are at most two per line in all.
     """
     # Two independent hashes, because 64 bits would confuse some of a trillion lines.
     fingerprint = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")}
@@ -29,41 +33,46 @@ def _line_sequences(texts: DataFrame, min_chars: int, scratch: Scratch) -> DataF
 
     in_document = Window.partitionBy("doc_id").orderBy("position")
     in_sequence = Window.partitionBy("doc_id", "sequence")
-    ahead = in_sequence.orderBy("offset").rangeBetween(0, min_chars - 1)
+    in_order = in_sequence.orderBy("offset")
+    ahead = in_order.rangeBetween(0, min_chars - 1)
     return (
         all_lines.join(line_ids, list(fingerprint))
         .withColumn("sequence", F.col("position") - F.row_number().over(in_document))
         .withColumn("offset", F.sum("chars").over(in_document) - F.col("chars"))
+        .withColumn("opening", F.when(F.sum("chars").over(ahead) >= min_chars, F.count("*").over(ahead)))
         .select(
             "doc_id",
             "position",
             "symbol",
             F.count("*").over(in_sequence).cast("int").alias("length"),
             (F.max("position").over(in_sequence) - F.col("position") + 1).alias("remaining"),
-            F.when(F.sum("chars").over(ahead) >= min_chars, F.count("*").over(ahead)).alias("opening"),
+            "opening",
+            F.lead("opening").over(in_order).alias("deepest"),
         )
+        .withColumn("deepest", F.greatest("opening", F.coalesce("deepest", "remaining")))
     )
 
 
 def _first_copies(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each entry's `key`, the first copy of its opening lines and for how many lines the two agree.
+    """For each entry's `key` and depth, the first copy of so many of its lines, and for how many the two agree.
 
-    The suffixes with the same opening form one longest-common-prefix interval of the array. What
+    The suffixes that agree to a depth form one longest-common-prefix interval of the array. What
     two of them share is the least `lcp` between them, a running minimum outwards from the first copy.
     """
-    opens = F.when(F.col("lcp") < F.col("opening"), F.col("rank"))
+    at_depths = entries.withColumn("depth", F.explode(F.sequence("opening", "deepest"))).drop("opening", "deepest")
+    opens = F.when(F.col("lcp") < F.col("depth"), F.col("rank"))
     in_intervals = scratch.save(
-        with_preceding(entries, "interval", F.max, opens, ["symbol"], "rank").withColumn(
+        with_preceding(at_depths, "interval", F.max, opens, ["symbol", "depth"], "rank").withColumn(
             "interval", F.coalesce(opens, "interval")
         )
     )
     first = F.min(F.struct("doc_id", "position", "rank")).alias("source")
-    sources = scratch.save(in_intervals.groupBy("interval").agg(first))
+    sources = scratch.save(in_intervals.groupBy(*INTERVAL).agg(first))
     place = {"is_after": F.expr("rank > source.rank"), "distance": F.expr("abs(rank - source.rank)")}
     # Unless this is saved, the window below inherits the join's partitions, with a whole interval in one.
-    located = scratch.save(in_intervals.join(sources, "interval").withColumns(place))
+    located = scratch.save(in_intervals.join(sources, INTERVAL).withColumns(place))
     shared = F.least("between", F.when(F.col("is_after"), F.col("lcp")), "remaining")
-    return with_preceding(located, "between", F.min, F.col("lcp"), ["interval", "is_after"], "distance").select(
+    return with_preceding(located, "between", F.min, F.col("lcp"), [*INTERVAL, "is_after"], "distance").select(
         "key",
         shared.alias("n_lines"),
         F.col("source.doc_id").alias("source_id"),
@@ -76,12 +85,13 @@ def _later_copies(texts: DataFrame, min_chars: int, scratch: Scratch) -> DataFra
         raise ValueError("min_chars must be at least 1.")
     symbols = scratch.save(_line_sequences(texts, min_chars, scratch))
     suffixes = with_sort_keys(symbols, scratch).where("opening IS NOT NULL")
-    earliest = F.min(F.struct("doc_id", "position", "symbol", "remaining", "opening")).alias("earliest")
+    earliest = F.min(F.struct("doc_id", "position", "symbol", "remaining", "opening", "deepest")).alias("earliest")
     entries = scratch.save(ranked(suffixes.groupBy("key").agg(earliest).select("key", "earliest.*"), "rank", "key"))
     entries = scratch.save(with_common_prefixes(entries, symbols, scratch))
 
     end = F.col("first_line") + F.col("n_lines")
-    earlier_runs = Window.partitionBy("doc_id").orderBy("first_line").rowsBetween(Window.unboundedPreceding, -1)
+    longest_first = ["first_line", F.desc("n_lines"), "source_id", "source_line"]
+    earlier_runs = Window.partitionBy("doc_id").orderBy(*longest_first).rowsBetween(Window.unboundedPreceding, -1)
     return (
         suffixes.selectExpr("key", "doc_id", "position AS first_line")
         .join(_first_copies(entries, scratch), "key")
@@ -95,11 +105,11 @@ def _later_copies(texts: DataFrame, min_chars: int, scratch: Scratch) -> DataFra
 def repeated_runs(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """The later copies of repeated runs of lines: doc_id, first_line, n_lines, source_id, source_line.
 
-    Lines count from 0, compare exactly, and are ordered by document id and number. A run starts
-    wherever the lines that make up the next `min_chars` characters, line feeds included, have
-    occurred before, also in the same document. Their first occurrence is its source, and it lasts
-    as long as it agrees with that. Only maximal runs are listed, none that lies within another.
-    Odd rows are treated as the package describes.
+    Lines count from 0, compare exactly, and are ordered by document id and number. The runs cover
+    exactly the lines that lie in some stretch of `min_chars` characters or more, line feeds
+    included, that has occurred before, also in the same document. Each lasts as long as it agrees
+    with its source. Runs may overlap, but none lies within another, and of equal ones that with the
+    first source is listed. Odd rows are treated as the package describes.
     """
     with Scratch(documents.sparkSession) as scratch:
         return materialize(_later_copies(texts_of(documents), min_chars, scratch))

@@ -1,6 +1,7 @@
 """Repeated runs of lines, against a search that compares every line with every earlier one."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,20 +20,37 @@ def common_prefix(a: list, b: list) -> int:
     return next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def chars(lines: list[str]) -> int:
+    return sum(len(line) + 1 for line in lines)
+
+
+def without_repeats(texts: list[str], min_chars: int) -> list[str]:
+    """The definition itself: every stretch of lines is looked up among all that start earlier."""
+    seen, result = set(), []
+    for own in (text.split("\n") for text in texts):
+        repeated = set()
+        for start, stop in combinations(range(len(own) + 1), 2):
+            if tuple(own[start:stop]) in seen and chars(own[start:stop]) >= min_chars:
+                repeated.update(range(start, stop))
+            seen.add(tuple(own[start:stop]))
+        result.append("\n".join(line for number, line in enumerate(own) if number not in repeated))
+    return result
+
+
 def by_hand(texts: dict[int, str], min_chars: int) -> dict[int, tuple[str, list[tuple]]]:
     first_seen, result = {}, {}
     lines = {doc_id: texts[doc_id].split("\n") for doc_id in sorted(texts)}
     for doc_id, own in lines.items():
         runs, covered, kept = [], 0, []
         for start, line in enumerate(own):
-            openings = (tuple(own[start:stop]) for stop in range(start + 1, len(own) + 1))
-            opening = next((found for found in openings if sum(len(x) + 1 for x in found) >= min_chars), None)
-            if opening and first_seen.setdefault(opening, (doc_id, start)) != (doc_id, start):
-                source_id, source_line = first_seen[opening]
-                length = common_prefix(own[start:], lines[source_id][source_line:])
-                if start + length > covered:
-                    runs.append((start, length, source_id, source_line))
-                    covered = start + length
+            stretches = [own[start:stop] for stop in range(start + 1, len(own) + 1)]
+            openings = [tuple(found) for found in stretches if chars(found) >= min_chars]
+            openings = openings[:1] + [found for found in openings if chars(found[1:]) < min_chars]
+            sources = sorted({first_seen.setdefault(found, (doc_id, start)) for found in openings} - {(doc_id, start)})
+            lengths = [common_prefix(own[start:], lines[source_id][number:]) for source_id, number in sources]
+            if sources and start + max(lengths) > covered:
+                runs.append((start, max(lengths), *sources[lengths.index(max(lengths))]))
+                covered = start + max(lengths)
             if start >= covered:
                 kept.append(line)
         result[doc_id] = ("\n".join(kept), runs)
@@ -72,9 +90,20 @@ def test_overlapping_nested_and_periodic_repeats(spark, tiny_blocks):
     texts += [texts[7]] * 60 + ["\n".join(["again"] * 32)]
     result = remove_repeated_runs(documents(spark, texts), min_chars=12)
     assert found(result) == by_hand(dict(enumerate(texts)), 12)
+    assert [row.text for row in result.orderBy("doc_id").collect()] == without_repeats(texts, 12)
     assert by_id(result)[len(texts) - 1].n_removed_lines == 31
 
 
+def test_a_run_goes_whole_even_if_its_opening_first_occurred_without_its_end(spark):
+    notice = "a line that is long enough to count as a repeat all by itself"
+    texts = [notice, f"{notice}\nShare\nPrint", f"{notice}\nShare\nPrint\nown words"]
+    assert found(remove_repeated_runs(documents(spark, texts))) == {
+        0: (notice, []),
+        1: ("Share\nPrint", [(0, 1, 0, 0)]),
+        2: ("own words", [(0, 3, 1, 0)]),
+    }
+
+
 def test_the_sample_corpus(spark, small_lake):
     texts = dict(read_documents(spark, small_lake).select("doc_id", "text").collect())
     result = deduplicate_lines(spark, small_lake)
