@@ -77,15 +77,18 @@ def text_measures(text: Column | str) -> Column:
     return let(words(text), measure)
 
 
-def _normalised(line: Column | str) -> Column:
-    """A line without what varies between its copies: case, spacing, punctuation and digits."""
-    unspaced = F.replace(F.lower(line), F.lit(" "))
-    return F.regexp_replace(unspaced, r"[\x00-@\[-`{-\x7F]+", "")
+def _normalised(line: Column) -> Column:
+    """A line without what varies between its copies: case, spacing, punctuation and digits.
+
+    A line without letters, such as a row of figures, has nothing else to tell it by and only loses its spacing.
+    """
+    letters = F.regexp_replace(F.replace(F.lower(line), F.lit(" ")), r"[\x00-@\[-`{-\x7F]+", "")
+    return F.when(line.rlike(r"\p{L}"), letters).otherwise(F.regexp_replace(line, r"\s+", ""))
 
 
 def _boilerplate(documents: DataFrame, host: str, limits: Limits) -> DataFrame:
     """For each document that has boilerplate, the numbers of those lines and their characters."""
-    host_hash, line_hash = F.xxhash64(host).alias("host"), F.xxhash64(_normalised("col")).alias("line")
+    host_hash, line_hash = F.xxhash64(host).alias("host"), F.xxhash64(_normalised(F.col("col"))).alias("line")
     with Scratch(documents.sparkSession) as scratch:
         hashed = scratch.save(
             documents.select("doc_id", host_hash, F.posexplode(lines("text")))

@@ -44,6 +44,13 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert all((found[n].text, found[n].kept) == (rows[n][0], True) for n in (2, 3, 10))
 
 
+def test_rows_of_figures_only_go_if_they_repeat(spark):
+    bodies = [f"{prose(n, 20)}\n| {2000 + n} | {7 * n}.5 € |\n{n} + {n} = {2 * n}" for n in range(8)]
+    table = local_table(spark, HOSTED, [(n, f"{body}\n*{' ' * n}**", "a") for n, body in enumerate(bodies)])
+    found = by_id(apply_quality_rules(table))
+    assert [(found[n].text, found[n].removed_lines) for n in range(8)] == [(body, [3]) for body in bodies]
+
+
 def test_the_sample_corpus(spark, medium_lake):
     result = judge_quality(spark, medium_lake)
     assert_no_python(result)
