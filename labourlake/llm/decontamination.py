@@ -3,6 +3,10 @@
 Both sides are turned into templates, in which "Tom ran 5 km" reads `<name> ran <number> <unit>`,
 and the hashes of their windows are joined. A rewritten question keeps its cast: whoever replaces
 Tom does so throughout, and replaces nobody else. Matches that break this are discarded.
+
+A window is also hashed with its slots filled in. That finds copies whose capitals hide or feign
+names, and it is all that is indexed of a window that is mostly slots: its template would pair every
+row of figures in the corpus with every one in the benchmark.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -62,31 +66,35 @@ def canonicalise(texts: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def _windows(canonical: DataFrame) -> DataFrame:
-    """Each run of `width` tokens, with its `start` from 1 and the `hash` of its template."""
+    """Each run of `width` tokens, with its `start` from 1."""
     n_windows = F.size("template") - F.col("width") + 1
     cut = {name: F.slice(name, F.col("start"), F.col("width")) for name in ("values", "template")}
     starts = F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows)))
-    return canonical.withColumn("start", starts).withColumns(cut).withColumn("hash", F.xxhash64("template"))
+    return canonical.withColumn("start", starts).withColumns(cut)
+
+
+def _each_hash(*forms: Column | str) -> Column:
+    return F.explode(F.array(*map(F.xxhash64, forms))).alias("hash")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    # In a copy that is all in one case no name can be recognised, so those spellings are indexed too.
+    # In a rewrite that is all in one case no name can be recognised, so those spellings are indexed too.
     spellings = F.explode(F.array(F.col("text"), F.lower("text"), F.upper("text")))
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", spellings.alias("text"))
     sized = canonicalise(items, "item_id").withColumn("item_tokens", F.size("template"))
     sized = sized.where(F.col("item_tokens") >= MIN_ITEM_TOKENS)
     n_literal = F.size(F.filter("template", lambda token: ~token.startswith("<")))
+    most_general = F.when(n_literal >= MIN_LITERAL_SHARE * F.col("width"), F.col("template")).otherwise(F.col("values"))
     return (
         _windows(sized.withColumn("width", F.least("item_tokens", F.lit(window))))
         .select(
-            "hash",
+            _each_hash(most_general, "values"),
             "width",
             "item_id",
             "item_tokens",
             F.col("start").alias("item_start"),
             F.col("values").alias("item_values"),
             F.transform("template", lambda token: token.startswith("<")).alias("is_slot"),
-            (n_literal >= MIN_LITERAL_SHARE * F.col("width")).alias("is_distinctive"),
         )
         .distinct()
     )
@@ -95,11 +103,12 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _matching_windows(texts: DataFrame, index: DataFrame, max_broadcast_hashes: int) -> DataFrame:
     per_width = dict(index.groupBy("width").count().collect())
     widths = F.explode(F.lit(sorted(per_width)).cast("array<int>"))
-    windows = _windows(canonicalise(texts).withColumn("width", widths)).select("doc_id", "start", "values", "hash")
+    windows = _windows(canonicalise(texts).withColumn("width", widths))
+    windows = windows.select("doc_id", "start", "values", _each_hash("template", "values"))
     if sum(per_width.values()) <= max_broadcast_hashes:
         # Only spares the shuffle of windows that the join would not match.
         windows = windows.join(F.broadcast(index.select("hash")), "hash", "left_semi")
-    return windows.join(index, "hash").where("is_distinctive OR values = item_values")
+    return windows.join(index, "hash")
 
 
 def find_items(

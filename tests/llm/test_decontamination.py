@@ -26,6 +26,9 @@ def test_copies_and_consistent_rewrites_are_found(spark, max_broadcast_hashes):
         f"{prose(1, 50)} {QUESTION} {prose(2, 50)}": (1, False),
         QUESTION.upper().replace(" ", "!!\n"): (1, False),
         QUESTION.lower(): (1, False),
+        QUESTION.title(): (1, False),
+        " ".join(word.title() if n % 3 else word.lower() for n, word in enumerate(QUESTION.split())): (1, False),
+        STORY.format("Tom", "Ann", "Tom", "Ann", 9, 11, "miles").lower(): (1, True),
         QUESTION[:75]: (1, False),
         STORY.format("Priya", "Luis", "Priya", "Luis", "twelve", "1,400", "miles"): (1, True),
         STORY.format("Priya", "Luis", "Omar", "Mei", 3, 7.5, "km"): (None, None),
