@@ -9,6 +9,8 @@ from itertools import groupby
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -160,15 +162,26 @@ def with_spans(documents: DataFrame, model: PiiModel) -> DataFrame:
     return attach(documents, found).withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _redacted(text: str | None, spans: list[Row]) -> str | None:
+def _redacted(text: str, spans: list[dict]) -> str:
     parts, done = [], 0
-    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
-        if span.start >= done:
-            parts += [text[done : span.start], f"[{span.kind.upper()}]"]
-        done = max(done, span.end)
-    return text and "".join([*parts, text[done:]])
+    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
+
+
+def _redact_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Only the texts that have spans become Python strings."""
+    has_spans = pc.greater(pc.list_value_length(spans), 0)
+    changed = map(_redacted, texts.filter(has_spans).to_pylist(), spans.filter(has_spans).to_pylist())
+    return pc.replace_with_mask(texts, has_spans, pa.array(changed, texts.type))
 
 
 def redact(documents: DataFrame, model: PiiModel) -> DataFrame:
-    """`with_spans`, and each span in the text replaced by its kind, as in [EMAIL]. Overlapping ones go as one."""
-    return with_spans(documents, model).withColumn("text", F.udf(_redacted, "string", useArrow=True)("text", "spans"))
+    """`with_spans`, and each span in the text replaced by its kind, as in [EMAIL].
+
+    Overlapping spans go as one. A null text stays null, and invalid UTF-8 becomes U+FFFD.
+    """
+    redacted = F.arrow_udf(_redact_batch, "string")(F.make_valid_utf8("text"), "spans")
+    return with_spans(documents, model).withColumn("text", redacted)

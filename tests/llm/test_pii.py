@@ -73,6 +73,13 @@ def test_context_decides_what_is_redacted(spark, model):
     assert [found[n].text for n in range(len(cases))] == [after or before for before, after in cases.items()]
 
 
+def test_a_text_with_invalid_bytes_is_redacted(spark, model):
+    # The address and the damaged byte are made up for the test.
+    damaged = local_table(spark, {"doc_id": "bigint", "text": "binary"}, [(0, b"caf\xff jo@example.com ok")])
+    found = redact(damaged.selectExpr("doc_id", "CAST(text AS STRING) AS text"), model)
+    assert found.first().text == "caf\ufffd [EMAIL] ok"
+
+
 def test_the_sample_corpus(spark, medium_lake):
     found = by_id(find_personal_data(spark, medium_lake))
     for doc_id, text in read_documents(spark, medium_lake).select("doc_id", "text").collect():
