@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labourlake.llm.frames import attach, let, one_row_per_id
 from labourlake.llm.scratch import Scratch, materialize
-from labourlake.llm.text import lines, or_empty, words
+from labourlake.llm.text import count_lettered_words, lines, or_empty, words
 
 SYMBOLS = "[#*$%&|<>]+"
 REPEAT_WINDOW = 5
@@ -20,12 +20,18 @@ class Limits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    # A line goes if it is above both: in more documents of its host, and in a greater share of them.
+    # A line goes if it is in more documents of its host, whatever the host's size.
     max_line_documents: int = 5
+    # Short lines repeat by chance, so they must also be in a greater share of those documents.
     max_line_share: float = 0.002
     # A document that lost lines must keep this many characters, and this share of those it had.
     min_chars_left: int = 30
     min_share_left: float = 0.25
+    # A line is short if it is compared by fewer characters, which make about four words.
+    long_line_chars: int = 20
+    # A short line of this many words is a phrase. In more documents than these, it goes at any share.
+    phrase_words: int = 4
+    max_phrase_documents: int = 20
 
 
 def _repeated_words(all_words: Column) -> Column:
@@ -88,20 +94,26 @@ def _normalised(line: Column) -> Column:
 
 def _boilerplate(documents: DataFrame, host: str, limits: Limits) -> DataFrame:
     """For each document that has boilerplate, the numbers of those lines and their characters."""
-    host_hash, line_hash = F.xxhash64(host).alias("host"), F.xxhash64(_normalised(F.col("col"))).alias("line")
+    host_hash, line_hash = F.xxhash64(host).alias("host"), F.xxhash64("compared").alias("line")
+    ceiling = (
+        F.when(F.length("compared") >= limits.long_line_chars, limits.max_line_documents)
+        .when(count_lettered_words("col") >= limits.phrase_words, limits.max_phrase_documents)
+        .alias("ceiling")
+    )
     with Scratch(documents.sparkSession) as scratch:
         hashed = scratch.save(
             documents.select("doc_id", host_hash, F.posexplode(lines("text")))
             .where(F.col("col").rlike(r"\S"))
-            .select("doc_id", "host", "pos", line_hash, F.length("col").alias("chars"))
+            .withColumn("compared", _normalised(F.col("col")))
+            .select("doc_id", "host", "pos", line_hash, ceiling, F.length("col").alias("chars"))
         )
         sizes = scratch.save(documents.groupBy(host_hash).agg(F.count("*").alias("host_documents")))
         frequent = scratch.save(
             hashed.groupBy("host", "line")
-            .agg(F.count_distinct("doc_id").alias("documents"))
+            .agg(F.count_distinct("doc_id").alias("documents"), F.min("ceiling").alias("ceiling"))
             .where(F.col("documents") > limits.max_line_documents)
             .join(sizes, "host")
-            .where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
+            .where(F.col("documents") > F.least("ceiling", limits.max_line_share * F.col("host_documents")))
         )
         numbers = F.sort_array(F.collect_list("pos")).alias("removed_lines")
         removed = hashed.join(frequent, ["host", "line"], "left_semi")

@@ -20,6 +20,11 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(or_empty(text), r"\s+"), "")
 
 
+def count_lettered_words(text: Column | str) -> Column:
+    """How many of the `words` hold a letter."""
+    return F.regexp_count(or_empty(text), F.lit(r"\p{L}\S*+"))
+
+
 def lines(text: Column | str) -> Column:
     """The pieces between line feeds. An empty text is one empty line."""
     return F.split(or_empty(text), "\n")

@@ -44,6 +44,21 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert all((found[n].text, found[n].kept) == (rows[n][0], True) for n in (2, 3, 10))
 
 
+def test_the_same_copies_go_in_a_small_and_a_large_host(spark):
+    # The footers are made up for the test.
+    unspaced, phrase = "本网站所有内容均受版权保护未经许可不得转载或复制", "Go to the top"
+    endings = [unspaced] * 6 + [phrase] * 21 + ["Yes."] * 21 + [prose(99, 12)] * 5
+    group = [MENU] * 6 + [f"{prose(n, 20)}\n{ending}" for n, ending in enumerate(endings)]
+    rows = [(text, host) for host in ("small", "large") for text in group]
+    others = spark.range(1_000, 13_000).selectExpr("id AS doc_id", "string(id) AS text", "'large' AS source")
+    table = local_table(spark, HOSTED, [(n, *row) for n, row in enumerate(rows)]).unionByName(others)
+    found = by_id(apply_quality_rules(table).where("doc_id < 1000"))
+    verdicts = [(found[n].removed_lines, found[n].kept) for n in range(len(rows))]
+    rejected, cut, whole = [([0], False)], [([1], True)], [([], True)]
+    assert verdicts[: len(group)] == rejected * 6 + cut * 27 + cut * 21 + whole * 5
+    assert verdicts[len(group) :] == rejected * 6 + cut * 27 + whole * 21 + whole * 5
+
+
 def test_rows_of_figures_only_go_if_they_repeat(spark):
     bodies = [f"{prose(n, 20)}\n| {2000 + n} | {7 * n}.5 € |\n{n} + {n} = {2 * n}" for n in range(8)]
     table = local_table(spark, HOSTED, [(n, f"{body}\n*{' ' * n}**", "a") for n, body in enumerate(bodies)])
