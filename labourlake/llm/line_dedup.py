@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from labourlake.llm.frames import attach, let, one_row_per_id, texts_of, with_preceding
 from labourlake.llm.scratch import Scratch, materialize
 from labourlake.llm.suffix_array import ranked, with_common_prefixes, with_sort_keys
-from labourlake.llm.text import lines
+from labourlake.llm.text import count_lettered_words, lines
 
 # Shorter runs, such as a lone "Yes.", repeat by chance.
 MIN_CHARS = 50
+# A line of so many words in so many documents is a stock phrase. It is no chance repeat, however short.
+PHRASE_WORDS = 4
+PHRASE_DOCUMENTS = 20
 
 INTERVAL = ["interval", "depth"]
 
@@ -21,15 +24,21 @@ def _line_sequences(texts: DataFrame, min_chars: int, scratch: Scratch) -> DataF
     lines from here on make up `min_chars`, or null if the sequence ends before they do. Up to
     `deepest` lines, a run from here would be too short without its first. Every longer run is
     covered by runs between these two depths, of which there are at most two per line in all.
+    A stock phrase counts as `min_chars` long.
     """
     # Two independent hashes, because 64 bits would confuse some of a trillion lines.
     fingerprint = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")}
+    chars = F.length("line") + 1
+    is_phrase = (chars < min_chars) & (count_lettered_words("line") >= PHRASE_WORDS)
     all_lines = scratch.save(
         texts.select("doc_id", F.posexplode(lines("text")).alias("position", "line"))
-        .withColumns({**fingerprint, "chars": F.length("line") + 1})
+        .withColumns({**fingerprint, "chars": chars, "is_phrase": is_phrase})
         .drop("line")
     )
-    line_ids = ranked(all_lines.groupBy(*fingerprint).count().where("count > 1").drop("count"), "symbol", *fingerprint)
+    repeated = all_lines.groupBy(*fingerprint).count().where("count > 1").drop("count")
+    is_stock = (F.count_distinct("doc_id") >= PHRASE_DOCUMENTS).alias("is_stock")
+    stock_phrases = all_lines.where("is_phrase").groupBy(*fingerprint).agg(is_stock).where("is_stock")
+    line_ids = ranked(repeated.join(stock_phrases, list(fingerprint), "left"), "symbol", *fingerprint)
 
     in_document = Window.partitionBy("doc_id").orderBy("position")
     in_sequence = Window.partitionBy("doc_id", "sequence")
@@ -37,6 +46,7 @@ def _line_sequences(texts: DataFrame, min_chars: int, scratch: Scratch) -> DataF
     ahead = in_order.rangeBetween(0, min_chars - 1)
     return (
         all_lines.join(line_ids, list(fingerprint))
+        .withColumn("chars", F.when(F.col("is_stock"), min_chars).otherwise(F.col("chars")))
         .withColumn("sequence", F.col("position") - F.row_number().over(in_document))
         .withColumn("offset", F.sum("chars").over(in_document) - F.col("chars"))
         .withColumn("opening", F.when(F.sum("chars").over(ahead) >= min_chars, F.count("*").over(ahead)))
@@ -110,6 +120,9 @@ def repeated_runs(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame
     included, that has occurred before, also in the same document. Each lasts as long as it agrees
     with its source. Runs may overlap, but none lies within another, and of equal ones that with the
     first source is listed. Odd rows are treated as the package describes.
+
+    A line with at least PHRASE_WORDS words that hold a letter is long enough by itself if it is in
+    PHRASE_DOCUMENTS documents or more.
     """
     with Scratch(documents.sparkSession) as scratch:
         return materialize(_later_copies(texts_of(documents), min_chars, scratch))

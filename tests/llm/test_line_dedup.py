@@ -104,6 +104,16 @@ def test_a_run_goes_whole_even_if_its_opening_first_occurred_without_its_end(spa
     }
 
 
+def test_a_short_phrase_goes_once_it_is_in_many_documents(spark):
+    # The footers are made up for the test.
+    stock, rarer, by_chance = "Go to the top", "Tell us your view", "Yes.\n| --- | --- |"
+    bodies = [f"{by_chance}\nfirst {n}" + f"\n{rarer}\nsecond {n}\n{rarer}\nthird {n}" * (n > 0) for n in range(20)]
+    texts = [f"title {n}\n{stock}\nby {n}\n{body}" for n, body in enumerate(bodies)]
+    result = found(remove_repeated_runs(documents(spark, texts)))
+    assert result.pop(0) == (texts[0], [])
+    assert result == {n: (f"title {n}\nby {n}\n{bodies[n]}", [(1, 1, 0, 1)]) for n in range(1, 20)}
+
+
 def test_the_sample_corpus(spark, small_lake):
     texts = dict(read_documents(spark, small_lake).select("doc_id", "text").collect())
     result = deduplicate_lines(spark, small_lake)
