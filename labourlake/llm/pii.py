@@ -32,6 +32,11 @@ PERSONAL_CUES = (
 )
 SECRET_CUES = "auth|bearer|key|passwd|password|pwd|secret|token"
 HARMLESS_CUES = "checksum|commit|doi|hash|invoice|isbn|md5|order|part|serial|sha[0-9]*|sku|ticket|tracking|version"
+# Words that lead to a web site, as in "more at example.com", where a mailbox could stand.
+SITE_CUES = (
+    "available|details|find|found|here|hosted|information|it|live|located|look|looked|looking|more|now|online|out|"
+    "page|published|site|them|up|us|website|work|worked|working|works"
+)
 
 CALIBRATION_FOLDS = 4
 # Missing personal data is this many times worse than redacting something harmless.
@@ -60,6 +65,7 @@ def _features() -> Column:
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
         value.rlike("^[0+]"),
         value.rlike("(?<![0-9])(19|20)[0-9]{2}(?![0-9])"),
+        value.rlike(rf"(?i)^({SITE_CUES}) at | at www\b"),
     ]
     of_context = [
         *map(announced, [PERSONAL_CUES, SECRET_CUES, HARMLESS_CUES]),

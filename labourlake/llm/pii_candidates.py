@@ -34,7 +34,7 @@ _ADJOINING_EMAIL = re.compile(_EMAIL)
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 # The loose patterns, under a quick one that any text with a match must have. Group 1, if any, is the span.
 LOOSE = {
-    re.compile(r"[\[(]at[\])]| dot "): [
+    re.compile(rf"[\[(]at[\])]| at [\w-]++{_DOT}[\w-]"): [
         ("email", re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?: ?[\[(]at[\])] ?| at )[\w-]++(?:{_DOT}[\w-]++)++")),
     ],
     re.compile("[0-9]"): [
@@ -53,7 +53,7 @@ LOOSE = {
     ],
 }
 # What a text must hold for any pattern to match.
-WORTH_A_LOOK = r"[0-9@:=\[(]| dot "
+WORTH_A_LOOK = r"[0-9@:=\[(]| at "
 
 
 def _digits(value: str) -> str:

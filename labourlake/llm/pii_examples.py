@@ -18,7 +18,8 @@ ALPHABETS = {
 # The formats of each kind of personal data, and the words that may announce it.
 PERSONAL = {
     "email": (
-        ["&&&&& [at] &&&&&& [dot] com", "&&&.&&&&(at)&&&&&.org", "&&&&## at &&&&& dot net", "&&&&[at]&&&&.&&&&&.de"],
+        ["&&&&& [at] &&&&&& [dot] com", "&&&.&&&&(at)&&&&&.org", "&&&&## at &&&&& dot net", "&&&&[at]&&&&.&&&&&.de"]
+        + ["&&&& at &&&&&&&.com", "&&&&& at &&&&&&(dot)org"],
         ["mail", "email:", "contact", "write to"],
     ),
     "ip": (
@@ -51,6 +52,7 @@ HARMLESS = [
      ["order ", "Order no. ", "invoice ", "tracking number ", "serial: ", "SKU ", "part ", "ticket #"]),
     (["~" * 32, "~" * 40, "^" * 40, "~" * 64], ["", "commit ", "sha256: ", "md5 = ", "checksum "]),
     (["&&&&&&&", "&&&&&&&&&"], ["key: ", "the secret: ", "token = "]),
+    (["more at &&&&&&&.com", "available at &&&&&.org", "us at &&&&&&&&&.net", "&&&&& at www.&&&&&&.com"], [""]),
 ]
 
 FILLER = "the a of and to in it was for with we our please see new more about from on is you this that".split()

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import product
 
 import pytest
 from hypothesis import example, given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from labourlake.llm.jobs import find_personal_data
 from labourlake.llm.pii import ANNOTATED, PiiModel, find_spans, redact
-from labourlake.llm.pii_candidates import certain_spans
+from labourlake.llm.pii_candidates import LOOSE, candidates, certain_spans
 from labourlake.llm.pii_examples import annotated_texts
 from labourlake.llm.tables import read_documents
 from labourlake.sources.small import local_table
@@ -49,6 +50,29 @@ def test_certain_spans_are_those_of_the_plain_patterns(text):
     assert list(certain_spans(text)) == by_plain_patterns(text)
 
 
+def test_the_quick_patterns_lose_no_proposal(spark):
+    ats = [" at ", "[at]", " [at] ", "(at)", " (at)", "(at] "]
+    dots = [".", " dot ", "[dot]", " [dot] ", "(dot)", " (dot)", "(dot] "]
+    texts = [f"john{at}{host}{dot}com" for at, host, dot in product(ats, ["example", "bücher-x"], dots)]
+    texts += [text for _, text, _ in annotated_texts(200, seed=3)]
+    ungated = {
+        (n, kind, *found.span(pattern.groups))
+        for n, text in enumerate(texts)
+        for patterns in LOOSE.values()
+        for kind, pattern in patterns
+        for found in pattern.finditer(text)
+    }
+    certain = {(n, *span) for n, text in enumerate(texts) for span in certain_spans(text)}
+    assert {row[:4] for row in candidates(documents(spark, texts)).collect()} == ungated | certain
+
+
+def test_spelt_out_addresses_are_redacted_and_web_sites_are_not(spark, model):
+    addresses = ["john at example.com", "john at example(dot)com", "john at example [dot] com"]
+    sites = ["read more at example.com today", "it is hosted at example.org", "tickets at www.example.com"]
+    found = by_id(redact(documents(spark, addresses + sites), model))
+    assert [found[n].text for n in range(6)] == ["[EMAIL]"] * 3 + sites
+
+
 def test_held_out_precision_and_recall(spark, model):
     rows = annotated_texts(600, seed=7)
     truth = {(doc_id, *span) for doc_id, _, spans in rows for span in spans}
