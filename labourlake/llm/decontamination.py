@@ -5,14 +5,15 @@ and the hashes of their windows are joined. A rewritten question keeps its cast:
 Tom does so throughout, and replaces nobody else. Matches that break this are discarded.
 
 A window is also hashed with its slots filled in. That finds copies whose capitals hide or feign
-names, and it is all that is indexed of a window that is mostly slots: its template would pair every
-row of figures in the corpus with every one in the benchmark.
+names. The template of a window that is mostly slots would pair every row of figures in the corpus
+with every one in the benchmark, so it is only compared where an anchor has aligned the two texts.
+An item's anchors are its distinctive windows, or else the one with the most ordinary words.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourlake.llm.frames import one_row_per_id, texts_of
+from labourlake.llm.frames import let, one_row_per_id, texts_of
 from labourlake.llm.scratch import Scratch, materialize
 
 WINDOW = 8
@@ -22,7 +23,7 @@ MIN_SHARE = 0.5
 MIN_CONSISTENCY = 0.75
 # Shorter items occur in any text.
 MIN_ITEM_TOKENS = 4
-# A window with a smaller share of ordinary words only matches with its own slot values.
+# A window with this share of ordinary words is distinctive: its template is evidence by itself.
 MIN_LITERAL_SHARE = 1 / 3
 MAX_BROADCAST_HASHES = 5_000_000
 
@@ -65,12 +66,15 @@ def canonicalise(texts: DataFrame, key: str = "doc_id") -> DataFrame:
     )
 
 
+def _cut(placed: DataFrame) -> DataFrame:
+    return placed.withColumns({name: F.slice(name, F.col("start"), F.col("width")) for name in ("values", "template")})
+
+
 def _windows(canonical: DataFrame) -> DataFrame:
     """Each run of `width` tokens, with its `start` from 1."""
     n_windows = F.size("template") - F.col("width") + 1
-    cut = {name: F.slice(name, F.col("start"), F.col("width")) for name in ("values", "template")}
     starts = F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows)))
-    return canonical.withColumn("start", starts).withColumns(cut)
+    return _cut(canonical.withColumn("start", starts))
 
 
 def _each_hash(*forms: Column | str) -> Column:
@@ -82,13 +86,23 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     spellings = F.explode(F.array(F.col("text"), F.lower("text"), F.upper("text")))
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", spellings.alias("text"))
     sized = canonicalise(items, "item_id").withColumn("item_tokens", F.size("template"))
-    sized = sized.where(F.col("item_tokens") >= MIN_ITEM_TOKENS)
+    sized = sized.where(F.col("item_tokens") >= MIN_ITEM_TOKENS).withColumn(
+        "spelling", F.xxhash64("template", "values")
+    )
     n_literal = F.size(F.filter("template", lambda token: ~token.startswith("<")))
-    most_general = F.when(n_literal >= MIN_LITERAL_SHARE * F.col("width"), F.col("template")).otherwise(F.col("values"))
+    wordiest_first = Window.partitionBy("item_id", "spelling").orderBy(F.desc("n_literal"), "start")
+    is_wordiest = (F.row_number().over(wordiest_first) == 1) & (F.col("n_literal") > 0)
+    most_general = F.when(F.col("is_anchor"), F.col("template")).otherwise(F.col("values"))
     return (
         _windows(sized.withColumn("width", F.least("item_tokens", F.lit(window))))
+        .withColumn("n_literal", n_literal)
+        .withColumn("is_distinctive", F.col("n_literal") >= MIN_LITERAL_SHARE * F.col("width"))
+        .withColumn("is_anchor", F.col("is_distinctive") | is_wordiest)
         .select(
             _each_hash(most_general, "values"),
+            F.xxhash64("template").alias("template_hash"),
+            "is_distinctive",
+            "is_anchor",
             "width",
             "item_id",
             "item_tokens",
@@ -108,7 +122,37 @@ def _matching_windows(texts: DataFrame, index: DataFrame, max_broadcast_hashes:
     if sum(per_width.values()) <= max_broadcast_hashes:
         # Only spares the shuffle of windows that the join would not match.
         windows = windows.join(F.broadcast(index.select("hash")), "hash", "left_semi")
-    return windows.join(index, "hash")
+    return windows.join(index, "hash").drop("hash")
+
+
+def _extensions(matches: DataFrame, texts: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
+    """The windows that are no anchors and whose templates match in line with an anchor among `matches`."""
+    item, offset = ["item_id", "item_tokens"], (F.col("start") - F.col("item_start")).alias("offset")
+    expected = scratch.save(
+        matches.where("is_anchor")
+        .select("doc_id", *item, offset)
+        .distinct()
+        .join(index.where("NOT is_anchor"), item)
+        .withColumn("start", F.col("item_start") + F.col("offset"))
+        .where("start >= 1")
+        .drop("hash", "offset")
+    )
+    places = expected.groupBy("doc_id").agg(F.collect_set(F.struct("start", "width")).alias("places"))
+    aligned = canonicalise(texts.join(expected, "doc_id", "left_semi")).join(places, "doc_id")
+    return (
+        _cut(aligned.select("doc_id", "values", "template", F.inline("places")))
+        .select("doc_id", "start", "values", F.xxhash64("template").alias("template_hash"))
+        .join(expected, ["doc_id", "start", "template_hash"])
+    )
+
+
+def _is_consistent(tokens: str, min_consistency: float) -> Column:
+    def corresponds(slots: Column) -> Column:
+        poorer_side = F.least(F.size(F.array_distinct(slots.was)), F.size(F.array_distinct(slots.now)))
+        return poorer_side >= min_consistency * F.size(slots)
+
+    pairs = F.transform(F.filter(tokens, lambda found: found.is_slot), lambda found: found.dropFields("place"))
+    return let(F.array_distinct(pairs), corresponds)
 
 
 def find_items(
@@ -125,23 +169,34 @@ def find_items(
     side over the number of distinct pairs of them: 1 if they correspond one to one. The alignments
     with `min_consistency` must together cover MIN_TOKENS or MIN_SHARE of the item.
 
+    Windows that are mostly slots count with other values if their alignment has a distinctive window
+    or covers the whole item, and stays consistent with them. An item that is nothing but slots has
+    only its values to be told by.
+
     An item shorter than `window` must match whole. One without id, or with under MIN_ITEM_TOKENS,
     is ignored, and a repeated one counts once. Odd documents are treated as the package describes.
     """
     places = F.sequence("item_start", F.col("item_start") + F.col("width") - 1).alias("place")
     token = F.explode(F.arrays_zip(places, "is_slot", F.col("item_values").alias("was"), F.col("values").alias("now")))
-    slots = F.transform(F.filter("tokens", lambda found: found.is_slot), lambda found: found.dropFields("place"))
-    poorer_side = F.least(F.size(F.array_distinct("slots.was")), F.size(F.array_distinct("slots.now")))
+    is_firm = F.col("is_distinctive") | (F.col("values") == F.col("item_values"))
+    may_extend = F.col("is_distinctive") | (F.size(F.array_distinct("extended.place")) == F.col("item_tokens"))
+    firm = F.when(_is_consistent("firm", min_consistency), F.col("firm"))
+    counted = F.when(may_extend & _is_consistent("extended", min_consistency), F.col("extended")).otherwise(firm)
+    texts = texts_of(documents)
     with Scratch(documents.sparkSession) as scratch:
         index = scratch.save(_item_windows(benchmark, window))
+        matches = scratch.save(_matching_windows(texts, index, max_broadcast_hashes))
         return materialize(
-            _matching_windows(texts_of(documents), index, max_broadcast_hashes)
+            matches.unionByName(_extensions(matches, texts, index, scratch))
+            .withColumn("is_firm", is_firm)
             .withColumn("token", token)
             .groupBy("doc_id", "item_id", "item_tokens", F.col("start") - F.col("item_start"))
-            .agg(F.collect_set("token").alias("tokens"))
-            .withColumn("slots", F.array_distinct(slots))
-            .where(poorer_side >= min_consistency * F.size("slots"))
-            .select("doc_id", "item_id", "item_tokens", F.inline("tokens"))
+            .agg(
+                F.collect_set("token").alias("extended"),
+                F.collect_set(F.when(F.col("is_firm"), F.col("token"))).alias("firm"),
+                F.bool_or("is_distinctive").alias("is_distinctive"),
+            )
+            .select("doc_id", "item_id", "item_tokens", F.inline(counted))
             .groupBy("doc_id", "item_id")
             .agg(
                 F.size(F.collect_set("place")).cast("bigint").alias("matched_tokens"),

@@ -45,6 +45,37 @@ def test_copies_and_consistent_rewrites_are_found(spark, max_broadcast_hashes):
     assert (found[0].matched_tokens, found[0].coverage) == (23, 1.0)
 
 
+@pytest.mark.parametrize("max_broadcast_hashes", [0, 1000])
+def test_rewrites_of_items_that_are_mostly_slots_are_found(spark, max_broadcast_hashes):
+    def figures(start: int, stop: int) -> str:
+        return ", ".join(map(str, range(start, stop)))
+
+    items = [
+        (1, "Convert 3 hours 20 minutes to seconds."),
+        (2, "Add 2 kg 300 g, 4 kg 150 g and 7 kg 25 g."),
+        (3, f"What is the median of {figures(100, 120)}?"),
+        (4, figures(500, 520)),
+    ]
+    cases = {
+        "Convert 5 hours 45 minutes to seconds.": (1, 7, True),
+        f"{prose(1, 20)} convert 5 hours 45 minutes to seconds {prose(2, 20)}": (1, 7, True),
+        "Convert 3 hours 20 minutes to seconds.": (1, 7, False),
+        "It took 5 hours 45 minutes to finish.": None,
+        "Add 9 lb 3 oz, 5 lb 11 oz and 6 lb 8 oz.": (2, 14, True),
+        "We sold 9 lb 3 oz, 5 lb 11 oz and 6 lb of it.": None,
+        f"What is the median of {figures(200, 220)}?": (3, 25, True),
+        f"What is the median of {figures(200, 210)}?": (3, 15, True),
+        f"What is the median of {'7, ' * 20}": None,
+        f"What is the median of {figures(100, 110)}, {'0, ' * 10}": (3, 15, False),
+        figures(300, 330): None,
+        f"{figures(500, 508)}, {figures(700, 712)}": None,
+    }
+    benchmark = local_table(spark, BENCHMARK, items)
+    found = by_id(flag_contaminated(documents(spark, cases), benchmark, max_broadcast_hashes=max_broadcast_hashes))
+    hits = {n: (row.item_id, row.matched_tokens, row.reparameterised) for n, row in found.items() if row.contaminated}
+    assert [hits.get(n) for n in range(len(cases))] == list(cases.values())
+
+
 def test_the_sample_corpus_against_a_plain_search(spark, medium_lake):
     def bare(text: str) -> str:
         return " " + " ".join(re.findall(r"\w+", text.upper())) + " "
