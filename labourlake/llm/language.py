@@ -15,11 +15,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labourlake.llm.batches import sum_over_partitions, sums_of, text_slices, utf8_of
-from labourlake.llm.frames import bounded_sample, let, one_row_per_id
+from labourlake.llm.frames import let, literal_table, one_row_per_id
 from labourlake.llm.scratch import Scratch, materialize
 from labourlake.llm.text import declared_language, or_empty, url_host, visible_text
 
@@ -58,6 +58,24 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.intp), np.add.reduceat(is_letter, offsets[:-1], dtype=np.int64)
 
 
+def _sample_per_language(rows: DataFrame, sizes: dict[str, int], max_rows: int) -> DataFrame:
+    """Rows of every language in `sizes`, chosen by a hash of their id and so the same on every run.
+
+    The languages share `max_rows` equally, with one row each at least. What a rare one cannot fill goes to the others.
+    """
+    quotas, left = [], max_rows
+    for lang in sorted(sizes, key=lambda lang: (sizes[lang], lang)):
+        quota = min(sizes[lang], max(left // (len(sizes) - len(quotas)), 1))
+        quotas.append((lang, sizes[lang], quota))
+        left -= quota
+    shares = literal_table(rows.sparkSession, {"lang": "string", "size": "bigint", "quota": "bigint"}, quotas)
+    ticket = F.xxhash64("doc_id")
+    # The draw is generous enough to fill a quota, and keeps a language's other texts out of the shuffle.
+    drawn = rows.join(F.broadcast(shares), "lang").where(F.pmod(ticket, F.col("size")) < 1.2 * F.col("quota") + 50)
+    number = F.row_number().over(Window.partitionBy("lang").orderBy(ticket, "text"))
+    return drawn.withColumn("number", number).where("number <= quota").select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class TextModel:
     """Naive Bayes over hashed byte trigrams. The last language is UNKNOWN, whose trigrams are all equally likely."""
@@ -66,13 +84,16 @@ class TextModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_rows: int = 5_000, max_languages: int = 100) -> Self:
-        """Learn the `max_languages` commonest languages from at most `max_rows` rows of doc_id, text and lang."""
+    def fit(cls, labelled: DataFrame, max_rows: int = 5_000, max_languages: int | None = None) -> Self:
+        """Learn every language that labels a row of doc_id, text and lang, or only the `max_languages` commonest.
+
+        The languages are counted over all rows. Their trigrams come from `max_rows` rows, drawn per language.
+        """
         usable = labelled.select("doc_id", _text(), _code("lang").alias("lang"))
+        sizes = dict(usable.where(F.col("lang") != UNKNOWN).groupBy("lang").count().collect())
+        known = sorted(sorted(sizes, key=lambda lang: (-sizes[lang], lang))[:max_languages])
         with Scratch(labelled.sparkSession) as scratch:
-            sample = scratch.save(bounded_sample(usable.where(F.col("lang") != UNKNOWN), ["doc_id"], max_rows))
-            commonest = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-            known = sorted(row.lang for row in commonest)
+            sample = scratch.save(_sample_per_language(usable, {lang: sizes[lang] for lang in known}, max_rows))
 
             def add(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> None:
                 for batch in text_slices(batches):
@@ -81,7 +102,7 @@ class TextModel:
                     np.add.at(counts, (np.repeat(language, lengths) << BUCKET_BITS) + buckets, 1)
 
             size = len(known) + 1 << BUCKET_BITS
-            counts = sum_over_partitions(sample.where(F.col("lang").isin(known)), add, size).reshape(len(known) + 1, -1)
+            counts = sum_over_partitions(sample, add, size).reshape(len(known) + 1, -1)
         log_ratios = np.log(NOVEL_SHARE + (1 - NOVEL_SHARE) * counts / np.maximum(counts.mean(1, keepdims=True), 1e-9))
         log_ratios[-1] = 0
         # Each byte is in three trigrams, and should count once.

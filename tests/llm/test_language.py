@@ -32,6 +32,18 @@ def test_text_alone_identifies_held_out_documents(spark, medium_lake):
     assert found.agg(F.avg(F.expr("int(language = lang AND accepted)"))).first()[0] > 0.97
 
 
+def test_a_rare_language_is_learnt_and_kept_in_a_large_corpus(spark):
+    rare = [(-1, "совсем другой язык, который встречается редко", "ru"), (-2, "μια γλώσσα που είναι πολύ σπάνια", "el")]
+    common = spark.range(50_000).selectExpr(
+        "id AS doc_id", f"IF(id % 2 = 0, '{ENGLISH}', '{GERMAN}') AS text", "IF(id % 2 = 0, 'en', 'de') AS lang"
+    )
+    corpus = common.unionByName(local_table(spark, LABELLED, rare)).withColumn("source", F.lit("site"))
+    trained = TextModel.fit(corpus)
+    assert trained.languages == ("de", "el", "en", "ru", UNKNOWN)
+    kept = language.keep_languages(corpus, trained).groupBy("lang").count()
+    assert dict(kept.collect()) == {"de": 25_000, "el": 1, "en": 25_000, "ru": 1}
+
+
 def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model):
     cases = [
         ("http://en.mixed.com/", EITHER, "en"),
