@@ -5,9 +5,11 @@ same prefix and size form a *group*, which is filtered once for all its members.
 
 Near copies make as many pairs as the square of their number, so pairs never become rows. Groups
 that share prefix shingles are gathered into *cells*, and the prefix, position and count filters
-first pick the pairs of cells that can hold a link. These are cut into *tiles* of bounded size. A
-task filters the group pairs of one tile, expands them into members and verifies those. Each pair
-of members lies in exactly one tile.
+first pick the pairs of cells that can hold a link. Cells are cut into compressed *blocks* of bounded
+size, and two blocks make a *tile*. A task filters the group pairs of one tile, expands them into
+members and verifies those. Each pair of members lies in exactly one tile.
+
+Tiles stream out of a join and are never stored, and only the texts of paired cells are shuffled.
 """
 
 import math
@@ -20,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourlake.llm.batches import offsets_of, text_slices
@@ -28,6 +30,7 @@ from labourlake.llm.components import connected_components
 from labourlake.llm.frames import one_row_per_id, texts_of
 from labourlake.llm.scratch import Scratch, materialize
 from labourlake.llm.shingles import ShingleOrder
+from labourlake.llm.sieve import Sieve
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -35,14 +38,17 @@ THRESHOLD = 0.8
 # Groups share a cell if more than so many have one prefix shingle, or if they have this share of a prefix.
 CROWD = 16
 CLOSE_SHARE = 0.25
-# Each side of a tile holds about this many sets and shingles at most.
+# A block, which is one side of a tile, holds about this many sets and shingles at most.
 TILE_SETS = 512
 TILE_SHINGLES = 200_000
+# A cell's blocks are dealt into so many stripes at most. A block is sent once to each stripe that it meets.
+STRIPES = 16
 # The size of the part of a tile's incidence matrix that is multiplied at once.
 MATRIX_CELLS = 1 << 20
 
 GROUP = ["size", "prefix_key"]
 CELL = ["band", "anchor"]
+OTHER_CELL = ["other_band", "other_anchor"]
 
 Summary = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
@@ -75,59 +81,80 @@ def _signatures(texts: DataFrame, order: Broadcast, threshold: Fraction) -> Data
     return texts.mapInArrow(sign, "doc_id bigint, size bigint, set_key binary, prefix_key binary, prefix array<bigint>")
 
 
+def _group_prefixes(signatures: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each group with its prefix. Most documents lead a group of one set, and their prefixes stay where they are."""
+    prefixes = signatures.where("size > 0").selectExpr("doc_id AS group_id", "size", "prefix")
+    others = scratch.save(prefixes.select("group_id").join(groups.where("n_sets = 1"), "group_id", "left_anti"))
+    unsure, alone = Sieve.of(others, "group_id", scratch.save).split(prefixes, "group_id")
+    leading = scratch.save(unsure.join(groups.select("group_id", "n_sets").hint("shuffle_hash"), "group_id"))
+    return leading.unionByName(alone.withColumn("n_sets", F.lit(1)))
+
+
+def _largest_partner(overlap: str, threshold: Fraction) -> Column:
+    """The size of the largest set that is similar enough to one of `size` if the two share `overlap` shingles."""
+    return F.expr(f"({overlap}) * {threshold.numerator + threshold.denominator} DIV {threshold.numerator} - size")
+
+
 def _shared_postings(groups: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """One row per group and prefix shingle that another set has in its prefix too.
 
     `reach` is the position filter: the largest partner that can still be similar enough if this is
-    the first shingle that the two share. Sizes within one `band` differ by the threshold at most.
+    the first shingle that the two share. A `band` of sizes is a little wider than the threshold
+    allows, so that similar sets lie in the same or the next one however the logarithm is rounded.
     """
     postings = groups.select("group_id", "size", "n_sets", F.posexplode("prefix").alias("position", "shingle"))
-    shared = scratch.save(postings.groupBy("shingle").agg(F.sum("n_sets").alias("n")).where("n > 1").drop("n"))
-    above, below = threshold.numerator, threshold.denominator
-    reach = F.expr(f"(size - position) * {above + below} DIV {above} - size")
-    band = F.floor(F.log("size") / math.log(below / above)) if threshold < 1 else F.col("size")
-    return postings.join(shared.hint("shuffle_hash"), "shingle").withColumns({"reach": reach, "band": band})
+    # Nearly all of these shingles are unique, so a sum before the shuffle would only spill.
+    counts = postings.repartition("shingle").groupBy("shingle").agg(F.sum("n_sets").alias("n"))
+    shared = scratch.save(counts.where("n > 1").drop("n"))
+    likely, _ = Sieve.of(shared, "shingle", scratch.save).split(postings, "shingle")
+    band = F.floor(F.log("size") / (1e-9 - math.log(threshold))) if threshold < 1 else F.col("size")
+    reach = _largest_partner("size - position", threshold)
+    return likely.join(shared.hint("shuffle_hash"), "shingle").withColumns({"reach": reach, "band": band})
 
 
 def _anchors(postings: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Each group's cell: its band, and as `anchor` the least group that it has reason to lie with.
 
     Reasons are a crowded shingle, which would otherwise pair many cells, and next a good part of the
-    prefix in common. The choice decides how much is shuffled, but never what is found.
+    prefix in common. The choice decides how much is shuffled, but never what is found. `n_shared`
+    counts the group's postings.
     """
     met = postings.groupBy("shingle", "band").agg(F.min("group_id").alias("anchor"), F.count("*").alias("crowd"))
     is_close = F.count("*") >= F.max("size") * float(1 - threshold) * CLOSE_SHARE
     reasons = (
-        postings.join(scratch.save(met), ["shingle", "band"])
-        .groupBy("group_id", "band", "anchor")
-        .agg((F.max("crowd") > CROWD).alias("is_crowded"), is_close.alias("is_close"))
+        postings.join(scratch.save(met.where("crowd > 1")).hint("shuffle_hash"), ["shingle", "band"], "left")
+        .groupBy("group_id", "band", F.coalesce("anchor", "group_id").alias("anchor"))
+        .agg((F.max("crowd") > CROWD).alias("is_crowded"), is_close.alias("is_close"), F.count("*").alias("n_shared"))
     )
     anchor = "coalesce(min(anchor) FILTER (WHERE is_crowded), min(anchor) FILTER (WHERE is_close), group_id)"
-    return reasons.groupBy("group_id", "band").agg(F.expr(anchor).alias("anchor"))
+    return reasons.groupBy("group_id", "band").agg(F.expr(anchor).alias("anchor"), F.sum("n_shared").alias("n_shared"))
 
 
 def _cell_pairs(postings: DataFrame, anchors: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The ordered pairs of cells, equal ones included, in which some two sets can pass all filters.
+    """The pairs of cells, each once and equal ones included, in which some two sets can pass all filters.
 
-    Two sets share at most what their prefixes share plus what follows the longer prefix. At a
-    threshold t, their prefixes must so have more than t (smaller - t larger) / (1 + t) in common.
+    Two sets share at most what their prefixes share plus what follows the prefix that ends first.
+    So one of them is within the other's `span`, the largest partner that all its postings allow. At a
+    threshold t, their prefixes must also have more than t (smaller - t larger) / (1 + t) in common.
     """
+    above, below = threshold.numerator, threshold.denominator
+    summary = ["min(size) least", "max(size) most", "max(reach) reach", "max(span) span", "sum(n_sets) n_sets"]
     summaries = scratch.save(
-        postings.join(anchors, ["group_id", "band"])
+        postings.join(anchors.hint("shuffle_hash"), ["group_id", "band"])
+        .withColumn("span", _largest_partner(f"n_shared + size - size * {below - above} DIV {below} - 1", threshold))
         .groupBy("shingle", *CELL)
-        .agg(*map(F.expr, ["min(size) least", "max(size) most", "max(reach) reach", "sum(n_sets) n_sets"]))
+        .agg(*map(F.expr, summary))
     )
-    # Bands two apart can still touch where the logarithm rounds a size across a border.
-    near_band = F.explode(F.sequence(F.col("band") - 2, F.col("band") + 2))
     others = summaries.toDF("shingle", *[f"other_{name}" for name in summaries.columns[1:]])
     t = float(threshold)
     needed = t * (F.min(F.least("least", "other_least")) - t * F.max(F.greatest("most", "other_most"))) / (1 + t)
     in_reach = F.bool_or(F.expr("least <= other_reach AND other_least <= reach"))
     return (
-        summaries.withColumn("other_band", near_band)
+        summaries.withColumn("other_band", F.explode(F.array("band", F.col("band") + 1)))
         .join(others, ["shingle", "other_band"])
-        .where("band != other_band OR anchor != other_anchor OR n_sets > 1")
-        .groupBy(*CELL, "other_band", "other_anchor")
+        .where("band < other_band OR anchor < other_anchor OR anchor = other_anchor AND n_sets > 1")
+        .where(f"(least <= other_span OR other_least <= span) AND other_least * {above} <= most * {below}")
+        .groupBy(*CELL, *OTHER_CELL)
         .agg((in_reach & (F.count("*") >= needed)).alias("passes"))
         .where("passes")
         .drop("passes")
@@ -190,54 +217,113 @@ def _as_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, similarity: n
     )
 
 
-def _tiles(
-    texts: DataFrame, members: DataFrame, cell_pairs: DataFrame, order: Broadcast, scratch: Scratch
-) -> DataFrame:
-    """The whole set of each member of a paired cell, once for every tile that it is in."""
+def _cells(members: DataFrame, cell_pairs: DataFrame) -> DataFrame:
+    """Each paired cell's number of blocks, whether they meet themselves, and whether they meet any others."""
     load = F.greatest(F.count("*") / TILE_SETS, F.sum(F.least("size", F.lit(TILE_SHINGLES))) / TILE_SHINGLES)
-    parts = scratch.save(members.groupBy(*CELL).agg(F.ceil(load).alias("n_parts")).join(cell_pairs, CELL, "left_semi"))
-    placed = members.join(parts, CELL).withColumn("part", F.pmod(F.xxhash64("set_id"), "n_parts"))
-    columns = ["set_id", "group_id", "copies", *CELL, "part"]
+    pairs = cell_pairs.withColumn("is_own", F.expr("band = other_band AND anchor = other_anchor"))
+    ends = pairs.select(*CELL, "is_own").union(pairs.select(*OTHER_CELL, "is_own"))
+    return (
+        members.groupBy(*CELL)
+        .agg(F.ceil(load).alias("n_parts"))
+        .join(ends.groupBy(*CELL).agg(F.expr("any(is_own) meets_itself"), F.expr("any(NOT is_own) has_partner")), CELL)
+        .selectExpr(*CELL, "n_parts", "meets_itself", "has_partner OR n_parts > 1 AS meets_others")
+    )
+
+
+def _pack(sets: pa.Table) -> bytes:
+    """Sets as one value, in which a near copy takes little more room than its differences."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, sets.schema) as writer:
+        writer.write_table(sets.combine_chunks())
+    stream = sink.getvalue()
+    return stream.size.to_bytes(8) + pa.compress(stream, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, is_left: bool, is_right: bool) -> pa.Table:
+    sets = pa.ipc.open_stream(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")).read_all()
+    sets = sets.append_column("is_left", pa.repeat(is_left, len(sets)))
+    return sets.append_column("is_right", pa.repeat(is_right, len(sets)))
+
 
-    def add_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(texts: DataFrame, members: DataFrame, cells: DataFrame, order: Broadcast, scratch: Scratch) -> DataFrame:
+    """One row per block of a paired cell, with its members' whole `sets` packed.
+
+    Most blocks have two rows, so `applyInArrow`, which opens a stream for each group, would cost far more.
+    """
+    head, own = [*CELL, "part", "meets_itself", "meets_others"], ["set_id", "group_id", "copies"]
+    placed = members.join(cells, CELL).withColumn("part", F.pmod(F.xxhash64("set_id"), "n_parts"))
+    placed = scratch.save(placed.select(*head, *own))
+    likely, _ = Sieve.of(placed, "set_id", scratch.save).split(texts.withColumnRenamed("doc_id", "set_id"), "set_id")
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield batch.select(columns).append_column("shingles", _as_lists(list(order.value.sets(batch["text"]))))
+            sets = batch.drop_columns("text").append_column("shingles", _as_lists([*order.value.sets(batch["text"])]))
+            ends = pc.run_end_encode(sets["block"]).run_ends.to_pylist()
+            yield from (sets[start:stop] for start, stop in pairwise([0, *ends]))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (first, *rest) in groupby(pieces(batches), lambda piece: piece["block"][0].as_py()):
+            sets = pa.Table.from_batches([first, *rest]).select([*own, "shingles"])
+            yield first.select(head)[:1].append_column("sets", pa.array([_pack(sets)], pa.binary()))
 
-    with_texts = texts.withColumnRenamed("doc_id", "set_id").join(placed.hint("shuffle_hash"), "set_id")
-    schema = ", ".join([*(f"{name} bigint" for name in columns), "shingles array<bigint>"])
-    others = parts.toDF("other_band", "other_anchor", "n_parts")
-    own = F.struct(*CELL, "part")
-    other = F.expr("struct(other_band AS band, other_anchor AS anchor, other_part AS part)")
     return (
-        with_texts.select(*columns, "text")
-        .mapInArrow(add_sets, schema)
-        .join(cell_pairs.join(others, ["other_band", "other_anchor"]), CELL)
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .select(
-            F.array(F.least(own, other), F.greatest(own, other)).cast("string").alias("tile"),
-            (own <= other).alias("is_left"),
-            (own >= other).alias("is_right"),
-            "set_id",
-            "group_id",
-            "copies",
-            "shingles",
-        )
+        likely.join(placed.hint("shuffle_hash"), "set_id")
+        .withColumn("block", F.concat_ws("/", *CELL, "part"))
+        .repartition("block")
+        .sortWithinPartitions("block", "set_id")
+        .mapInArrow(pack, f"{placed.select(*head).schema.toNullable().toDDL()}, sets binary")
     )
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows that are sorted by tile, one tile at a time.
+def _tiles(blocks: DataFrame, cells: DataFrame, cell_pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `sets` and `other_sets` of every tile; the latter are null where a block meets itself.
 
-    Most tiles have two rows, so `applyInArrow`, which opens a stream for each group, would cost far more.
+    The smaller cell of a pair visits the larger. Blocks travel to stripes, and the join pairs them
+    there, so the copies of a block do not grow in number with the cell that it meets.
     """
+    sizes = cells.select(*CELL, "n_parts")
+    one = F.struct("n_parts", *CELL)
+    other = F.expr("struct(other_n_parts AS n_parts, other_band AS band, other_anchor AS anchor)")
+    visits = scratch.save(
+        cell_pairs.join(sizes, CELL)
+        .join(sizes.toDF(*OTHER_CELL, "other_n_parts"), OTHER_CELL)
+        .select(F.least(one, other).alias("guest"), F.greatest(one, other).alias("host"))
+        .where("guest != host OR guest.n_parts > 1")
+        .select("guest.*", "host.*")
+        .toDF("n_parts", *CELL, "other_n_parts", *OTHER_CELL)
+    )
+
+    def every_stripe(n_parts: str) -> Column:
+        return F.expr(f"explode(sequence(0L, least({n_parts}, {STRIPES}) - 1))")
 
-    def pieces() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = pc.run_end_encode(batch["tile"]).run_ends.to_pylist()
-            yield from (batch[start:stop] for start, stop in pairwise([0, *ends]))
+    travelling = blocks.where("meets_others").select(*CELL, "part", "sets")
+    guests = (
+        travelling.join(visits.hint("shuffle_hash"), CELL)
+        .withColumn("stripe", F.col("part") % STRIPES)
+        .withColumn("other_stripe", every_stripe("other_n_parts"))
+    )
+    hosts = (
+        travelling.toDF(*OTHER_CELL, "other_part", "other_sets")
+        .join(visits.groupBy(*OTHER_CELL).agg(F.max("n_parts").alias("most_parts")).hint("shuffle_hash"), OTHER_CELL)
+        .withColumn("other_stripe", F.col("other_part") % STRIPES)
+        .withColumn("stripe", every_stripe("most_parts"))
+    )
+    return (
+        guests.join(hosts.hint("merge"), [*OTHER_CELL, "stripe", "other_stripe"])
+        .where("band != other_band OR anchor != other_anchor OR part < other_part")
+        .select("sets", "other_sets")
+        .union(blocks.where("meets_itself").select("sets", F.lit(None)))
+    )
 
-    for _, own in groupby(pieces(), lambda piece: piece["tile"][0].as_py()):
-        yield pa.Table.from_batches(own)
+
+def _opened_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each tile's sets by rising `set_id`, marked with the sides that they are on."""
+    for batch in batches:
+        for sets, other_sets in zip(batch["sets"].to_pylist(), batch["other_sets"].to_pylist()):
+            if other_sets is None:
+                yield _unpack(sets, True, True)
+            else:
+                yield pa.concat_tables([_unpack(sets, True, False), _unpack(other_sets, False, True)]).sort_by("set_id")
 
 
 def _join(
@@ -255,21 +341,21 @@ def _join(
     sets = scratch.save(sets.agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
     groups = scratch.save(sets.groupBy(*GROUP).agg(F.min("set_id").alias("group_id"), F.count("*").alias("n_sets")))
     with Scratch(documents.sparkSession) as briefly:
-        prefixes = signatures.selectExpr("doc_id AS group_id", "prefix").join(groups.hint("shuffle_hash"), "group_id")
-        postings = scratch.save(_shared_postings(briefly.save(prefixes), ratio, briefly))
-
-    anchors = scratch.save(_anchors(postings, ratio, scratch))
-    cell_pairs = scratch.save(_cell_pairs(postings, anchors, ratio, scratch))
-    members = scratch.save(sets.join(groups.join(anchors, "group_id"), GROUP))
+        postings = scratch.save(_shared_postings(_group_prefixes(signatures, groups, briefly), ratio, briefly))
+    with Scratch(documents.sparkSession) as briefly:
+        anchors = briefly.save(_anchors(postings, ratio, briefly))
+        cell_pairs = scratch.save(_cell_pairs(postings, anchors, ratio, briefly))
+        members = scratch.save(sets.drop("set_key").join(groups.join(anchors, "group_id"), GROUP).drop("prefix_key"))
+    cells = scratch.save(_cells(members, cell_pairs))
+    blocks = scratch.save(_blocks(texts, members, cells, order, scratch))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _whole_tiles(batches):
+        for tile in _opened_tiles(batches):
             left, right, similarity = _join_tile(tile, ratio)
             if len(left):
                 yield from summarise(tile, left, right, similarity).combine_chunks().to_batches()
 
-    tiles = _tiles(texts, members, cell_pairs, order, scratch)
-    links = tiles.repartition("tile").sortWithinPartitions("tile", "set_id").mapInArrow(verify, schema)
+    links = _tiles(blocks, cells, cell_pairs, scratch).mapInArrow(verify, schema)
     membership = signatures.select("doc_id", "set_key", "size").join(sets.drop(*GROUP), "set_key", "left")
     return membership.withColumn("set_id", F.coalesce("set_id", "doc_id")).fillna({"copies": 1}), links
 

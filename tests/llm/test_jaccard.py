@@ -1,6 +1,7 @@
 """The grouped prefix join, against a comparison of all pairs."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -13,7 +14,7 @@ from labourlake.llm.scratch import Scratch
 from labourlake.llm.tables import read_documents
 from labourlake.sources.small import local_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, lower_words, odd_documents, prose
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, physical_plan
 
 
 def shingle_sets(texts: dict, width: int) -> dict[int, frozenset]:
@@ -67,6 +68,22 @@ def test_classes_and_link_counts_across_many_small_tiles(spark, families, monkey
     assert_rows(result, by_hand(dict(enumerate(families)), 3, "0.9"))
 
 
+def test_sets_are_not_shuffled_once_per_tile(spark, families, monkeypatch):
+    shuffles, save = [], Scratch.save
+
+    def spy(scratch, rows):
+        shuffles.extend(step for step in physical_plan(rows).split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step))
+        return save(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "save", spy)
+    monkeypatch.setattr(jaccard, "TILE_SETS", 4)
+    monkeypatch.setattr(jaccard, "STRIPES", 2)
+    result = jaccard.similarity_classes(documents(spark, families), 2, 0.7)
+    assert_rows(result, by_hand(dict(enumerate(families)), 2, "0.7"))
+    assert shuffles and not any(re.search(r"\b(shingles|tile)#", shuffle) for shuffle in shuffles)
+    assert not any(re.search(r"\bsets#", shuffle) and "other_sets#" in shuffle for shuffle in shuffles)
+
+
 def test_pairs_between_different_sets(spark, families):
     sets = shingle_sets(dict(enumerate(families)), 5)
     distinct = {min(n for n in sets if sets[n] == own): own for own in sets.values()}
