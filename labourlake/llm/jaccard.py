@@ -401,4 +401,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The least document of each of the `similarity_classes`, with all its columns."""
     later = similarity_classes(documents, shingle_words, threshold).where("doc_id != component_id").select("doc_id")
-    return one_row_per_id(documents).join(later.hint("shuffle_hash"), "doc_id", "left_anti")
+    unsure, kept = Sieve.of(later, "doc_id", materialize).split(one_row_per_id(documents), "doc_id")
+    return unsure.join(later.hint("shuffle_hash"), "doc_id", "left_anti").unionByName(kept)

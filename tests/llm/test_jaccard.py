@@ -14,6 +14,7 @@ from labourlake.llm.scratch import Scratch
 from labourlake.llm.tables import read_documents
 from labourlake.sources.small import local_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, lower_words, odd_documents, prose
+from tests.support.build import setting
 from tests.support.compare import assert_rows, physical_plan
 
 
@@ -109,6 +110,14 @@ def test_odd_rows(spark):
     assert kept[1].component_id == "extra"
 
 
+def test_documents_that_are_no_copies_stay_in_their_partitions(spark):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "string(id % 399) AS text", "id DIV 100 AS origin")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        kept = jaccard.drop_near_duplicates(rows).selectExpr("doc_id", "origin", "spark_partition_id()").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(399))
+    assert len({row[1:] for row in kept}) == 4
+
+
 def test_an_empty_table(spark):
     result = jaccard.similarity_classes(documents(spark, []))
     assert result.columns == ["doc_id", "n_shingles", "component_id", "n_links", "set_id"]
