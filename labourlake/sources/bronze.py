@@ -5,11 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labourlake.operators.grouping import join_groups
+from labourlake.sources import spreading
 from labourlake.sources.small import broadcast_if_small
 from labourlake.sources.table import BY_FILE, Table, file_folder
 
-# A task gets so many consecutive lines of each file in a folder, so a large file is spread over many.
-LINES_PER_RUN = 8_192
+# So many consecutive lines of a file always stay together. Spark keeps up to 128 unfinished blocks
+# in a task's memory when it joins their lines, so they must stay small.
+LINES_PER_BLOCK = 64
+# What a line takes in memory besides its own bytes.
+ROW_BYTES = 128
 # Each of these holds at most one folder's feeds.
 MAX_BROADCAST_FOLDERS = 20_000
 
@@ -20,17 +25,38 @@ def _with_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(BY_FILE, file_folder())))
 
 
+def _with_run(lines: DataFrame) -> tuple[DataFrame, int]:
+    """`lines` with the columns of their RUN, and how many bytes they take.
+
+    The lines are measured first, and each folder is dealt into as many runs as its size needs. With
+    too many folders to broadcast those numbers, a run is one block of each of a folder's files.
+    """
+    placed = _with_folder(lines)
+    sizes = placed.groupBy(*BY_FILE).agg(F.expr(f"sum(coalesce(length(raw), 0) + {ROW_BYTES}) folder_bytes"))
+    small = broadcast_if_small(sizes, MAX_BROADCAST_FOLDERS)
+    (text_bytes,) = small.agg(F.sum("folder_bytes")).first()
+    run = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
+    if small is not sizes:
+        placed = join_groups(placed, small, BY_FILE, "left")
+        run = F.pmod(F.xxhash64("feed_id", run), F.ceil(F.col("folder_bytes") / spreading.RUN_BYTES))
+    return placed.withColumn("line_run", run).drop("folder_bytes"), text_bytes or 0
+
+
+def in_runs(lines: DataFrame) -> DataFrame:
+    """`lines` with the columns of their RUN, shuffled by it so that every task gets a bounded amount of text."""
+    return spreading.spread(*_with_run(lines), *RUN)
+
+
 def distinct_lines(lines: DataFrame, without: DataFrame | None = None) -> DataFrame:
     """The distinct `lines`, but not those of the files in `without`, gathered for writing.
 
-    One shuffle by folder and run of line numbers serves the join, the removal of copies and the
-    write. Files of few enough folders are left out in the scan, before it.
+    One shuffle into runs serves the join, the removal of copies and the write. Files of few enough
+    folders are left out in the scan, before it.
     """
-    placed = _with_folder(lines).withColumn("line_run", F.expr(f"line_no DIV {LINES_PER_RUN}"))
     if without is None:
-        return placed.repartition(*RUN).distinct().select(*lines.columns)
+        return in_runs(lines).distinct().select(*lines.columns)
 
-    def outside(files: DataFrame, keys: list[str]) -> DataFrame:
+    def outside(placed: DataFrame, files: DataFrame, keys: list[str]) -> DataFrame:
         same = " AND ".join(f"line.{name} = gone.{name}" for name in keys)
         is_gone = F.expr(f"{same} AND array_contains(gone.feeds, line.feed_id)")
         return placed.alias("line").join(files.alias("gone"), is_gone, "left_anti")
@@ -38,9 +64,11 @@ def distinct_lines(lines: DataFrame, without: DataFrame | None = None) -> DataFr
     by_folder = _with_folder(without).groupBy(*BY_FILE).agg(F.collect_set("feed_id").alias("feeds"))
     small = broadcast_if_small(by_folder, MAX_BROADCAST_FOLDERS)
     if small is by_folder:
-        kept = outside(placed.select(*RUN).distinct().join(by_folder, list(BY_FILE)).hint("shuffle_hash"), RUN)
+        placed, _ = _with_run(lines)
+        by_run = placed.select(*RUN).distinct().join(by_folder, list(BY_FILE)).hint("shuffle_hash")
+        kept = outside(placed, by_run, RUN)
     else:
-        kept = outside(small, list(BY_FILE)).repartition(*RUN)
+        kept = outside(_with_run(lines)[0], small, list(BY_FILE)).repartition(*RUN)
     return kept.distinct().select(*lines.columns)
 
 
