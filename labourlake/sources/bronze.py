@@ -64,11 +64,11 @@ def distinct_lines(lines: DataFrame, without: DataFrame | None = None) -> DataFr
     by_folder = _with_folder(without).groupBy(*BY_FILE).agg(F.collect_set("feed_id").alias("feeds"))
     small = broadcast_if_small(by_folder, MAX_BROADCAST_FOLDERS)
     if small is by_folder:
-        placed, _ = _with_run(lines)
+        placed, text_bytes = _with_run(lines)
         by_run = placed.select(*RUN).distinct().join(by_folder, list(BY_FILE)).hint("shuffle_hash")
-        kept = outside(placed, by_run, RUN)
+        kept = outside(spreading.spread(placed, text_bytes, *RUN), by_run, RUN)
     else:
-        kept = outside(_with_run(lines)[0], small, list(BY_FILE)).repartition(*RUN)
+        kept = in_runs(outside(_with_folder(lines), small, list(BY_FILE)))
     return kept.distinct().select(*lines.columns)
 
 

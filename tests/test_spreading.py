@@ -1,8 +1,12 @@
 """No task gets more text because that text compresses well. The records here are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from labourlake.sources import schemas
 from labourlake.sources.bronze import distinct_lines
+from labourlake.sources.small import local_table
+from tests.support.build import setting
 
 WIDTH = 3_500
 
@@ -22,3 +26,11 @@ def lines_per_task(lines):
 def test_copies_in_a_large_folder_are_removed_by_many_tasks(spark):
     counts = lines_per_task(distinct_lines(one_folder(spark, 200, 400)))
     assert sum(counts) == 80_000 and max(counts) < 40_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_the_kept_files_of_a_large_folder_are_rewritten_by_many_tasks(spark, broadcast_rows):
+    replaced = local_table(spark, schemas.FILE, [(7, 2024, 1)])
+    with setting(spark, "spark.labourlake.max.broadcast_rows", broadcast_rows):
+        counts = lines_per_task(distinct_lines(one_folder(spark, 41, 2_000), without=replaced))
+    assert sum(counts) == 80_000 and max(counts) < 40_000
