@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from labourlake.functions.file_names import file_prefix
 from labourlake.sources import blocks, schemas, storage
+from labourlake.sources.bronze import LINES_PER_BLOCK, RUN, in_runs
 from labourlake.sources.small import local_table
 from labourlake.variables import FILE
 
@@ -32,9 +33,6 @@ EMPTY_TEXT_SHA256 = hashlib.sha256().hexdigest()
 # are ordinary characters. The file's size gives them away.
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-# Spark keeps up to 128 unfinished blocks in a task's memory, so they must stay small.
-LINES_PER_BLOCK = 64
-
 _BLOCK = pa.schema({"block": pa.binary()})
 _FILE_FIELDS = {"feed_id": pa.int64(), "year": pa.int32(), "quarter": pa.int32()}
 _CHECKSUMS = pa.schema(
@@ -69,7 +67,8 @@ def _in_text_order(lines: DataFrame) -> DataFrame:
     # Strings are joined as the bytes they are, so the cast is safe for any encoding.
     text = F.array_join(F.sort_array("lines")["raw"].cast("array<string>"), "\n").cast("binary")
     runs = (
-        lines.groupBy(*FILE, F.expr(f"line_no DIV {LINES_PER_BLOCK}").alias("block_no"))
+        in_runs(lines.select(*FILE, "line_no", "raw"))
+        .groupBy(*RUN, "feed_id", F.expr(f"line_no DIV {LINES_PER_BLOCK}").alias("block_no"))
         .agg(F.collect_set(F.struct("line_no", "raw")).alias("lines"))
         .select(*FILE, "block_no", F.size("lines").alias("line_count"), text.alias("text"))
     )

@@ -1,12 +1,16 @@
 """No task gets more text because that text compresses well. The records here are made up for the tests."""
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from labourlake.sources import schemas
 from labourlake.sources.bronze import distinct_lines
 from labourlake.sources.small import local_table
+from labourlake.sources.text_files import text_checksums
 from tests.support.build import setting
+from tests.support.compare import assert_rows, physical_plan
 
 WIDTH = 3_500
 
@@ -34,3 +38,11 @@ def test_the_kept_files_of_a_large_folder_are_rewritten_by_many_tasks(spark, bro
     with setting(spark, "spark.labourlake.max.broadcast_rows", broadcast_rows):
         counts = lines_per_task(distinct_lines(one_folder(spark, 41, 2_000), without=replaced))
     assert sum(counts) == 80_000 and max(counts) < 40_000
+
+
+def test_lines_are_spread_before_they_are_joined_for_a_checksum(spark):
+    checksums = text_checksums(one_folder(spark, 1, 150))
+    text = b"\n".join(str(number).ljust(WIDTH).encode() for number in range(150))
+    assert_rows(checksums, [(0, 2024, 1, 150, *[hashlib.sha256(text + end).hexdigest() for end in (b"\n", b"")])])
+    below_blocks = physical_plan(text_checksums(one_folder(spark, 1, 150))).partition("partial_collect_set")[0]
+    assert "line_run" in below_blocks and "hashpartitioning" in below_blocks
