@@ -5,11 +5,13 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from labourlake.operators.releases import release_lines, unpack_releases
 from labourlake.sources import schemas
 from labourlake.sources.bronze import distinct_lines
 from labourlake.sources.small import local_table
+from labourlake.sources.storage import materialize
 from labourlake.sources.text_files import text_checksums
-from tests.support.build import setting
+from tests.support.build import release, setting
 from tests.support.compare import assert_rows, physical_plan
 
 WIDTH = 3_500
@@ -46,3 +48,12 @@ def test_lines_are_spread_before_they_are_joined_for_a_checksum(spark):
     assert_rows(checksums, [(0, 2024, 1, 150, *[hashlib.sha256(text + end).hexdigest() for end in (b"\n", b"")])])
     below_blocks = physical_plan(text_checksums(one_folder(spark, 1, 150))).partition("partial_collect_set")[0]
     assert "line_run" in below_blocks and "hashpartitioning" in below_blocks
+
+
+def test_the_releases_of_a_large_folder_are_unpacked_by_many_tasks(spark):
+    text = (b"x" * WIDTH + b"\n") * 400
+    landed = [release((feed_id, 2024, 1), text) for feed_id in range(200)]
+    archives = local_table(spark, schemas.ARCHIVES, [[row.get(name) for name in schemas.ARCHIVES] for row in landed])
+    releases, unpacked = unpack_releases(archives, materialize)
+    counts = lines_per_task(release_lines(unpacked, releases.withColumn("loaded_at", F.col("fetched_at"))))
+    assert sum(counts) == 80_000 and max(counts) < 40_000
