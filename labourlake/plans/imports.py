@@ -14,7 +14,9 @@ from labourlake.sources.storage import Scratch
 from labourlake.sources.table import group_by_folder
 from labourlake.sources.text_files import (
     EMPTY_TEXT_SHA256,
+    MANIFEST,
     TEXT,
+    Listing,
     list_files,
     measure_splits,
     number_lines,
@@ -67,9 +69,10 @@ def import_text_files(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     """
     target = Lake(spark, output_dir)
     with Scratch(spark) as scratch:
-        texts = scratch.save(list_files(spark, data_dir, TEXT))
-        manifests = scratch.save(read_manifest_files(spark, data_dir))
-        scanned = scratch.save(scan_text_files(spark, data_dir))
+        listing = Listing.of(spark, data_dir, TEXT)
+        texts = scratch.save(list_files(listing))
+        manifests = scratch.save(read_manifest_files(Listing.of(spark, data_dir, MANIFEST)))
+        scanned = scratch.save(scan_text_files(listing))
         files, notes = texts.select(*FILE), parse_manifests(manifests)
         splits = scratch.save(measure_splits(scanned).join(texts, FILE).join(notes, FILE, "left"))
 

@@ -8,10 +8,11 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import attrgetter
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from labourlake.functions.file_names import file_prefix
+from labourlake.session import configured
 from labourlake.sources import blocks, schemas, storage
 from labourlake.sources.bronze import LINES_PER_BLOCK, RUN, in_runs
 from labourlake.sources.small import local_table
@@ -125,7 +127,7 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _file_of_path(spark: SparkSession, folder: str, extension: str, path: str = "_metadata.file_path") -> list[Column]:
+def _file_of_path(spark: SparkSession, folder: str, extension: str, path: str) -> list[Column]:
     """The feed and period in the path of a file under `folder`; null if it is named or placed otherwise."""
     depth = len([level for level in urlsplit(quote(storage.qualified(spark, folder), "/:@")).path.split("/") if level])
     name = rf"{re.escape(file_prefix())}_0(0|[1-9][0-9]*)\2{re.escape(extension)}"
@@ -136,38 +138,64 @@ def _file_of_path(spark: SparkSession, folder: str, extension: str, path: str =
     ]
 
 
-def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+@dataclass(frozen=True)
+class Listing:
+    """The files under `folder` with one `extension`, as a `scan` of them, or None if there is no such folder.
+
+    Spark gathers every file's status in one place whenever a folder is opened, so all uses share one listing.
+    """
+
+    spark: SparkSession
+    folder: str
+    extension: str
+    scan: DataFrame | None
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, extension: str) -> Self:
+        """List the texts, to be read by line, or the manifests, to be read whole."""
+        if not storage.exists(spark, folder):
+            return cls(spark, folder, extension, None)
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{extension}")
+        # Where each file's blocks lie makes up much of a listing, and so does a task for every feed.
+        lean = {
+            "spark.sql.sources.ignoreDataLocality": "true",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        }
+        with configured(spark, lean):
+            scan = reader.text(folder, lineSep="\n") if extension == TEXT else reader.load(folder, "binaryFile")
+        return cls(spark, folder, extension, scan)
+
+    def file_of_path(self, path: str = "_metadata.file_path") -> list[Column]:
+        """The feed and period in a listed file's path."""
+        return _file_of_path(self.spark, self.folder, self.extension, path)
+
+
+def list_files(listing: Listing) -> DataFrame:
     """Feed, period and `file_name` of the files that are named for a quarter 1 to 4 of a four-digit year.
 
     They are taken from the listing that Spark holds for any scan, since a scan skips empty files.
     """
-    paths = []
-    if storage.exists(spark, folder):
-        paths = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{extension}").inputFiles()
+    paths = [] if listing.scan is None else listing.scan.inputFiles()
     return (
-        local_table(spark, {"path": "string"}, [(path,) for path in paths])
+        local_table(listing.spark, {"path": "string"}, [(path,) for path in paths])
         .where(F.col("path").rlike("/[0-9]{4}/[^/]*$"))
-        .select(*_file_of_path(spark, folder, extension, "path"), F.substring_index("path", "/", -1).alias("file_name"))
+        .select(*listing.file_of_path("path"), F.substring_index("path", "/", -1).alias("file_name"))
         .where("feed_id IS NOT NULL AND quarter BETWEEN 1 AND 4")
     )
 
 
-def scan_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def scan_text_files(texts: Listing) -> DataFrame:
     """The lines of all text files. Within a split, `read_order` rises by one from line to line."""
-    if not storage.exists(spark, folder):
-        return local_table(spark, _SCANNED)
-    return (
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.txt")
-        .select(
-            *_file_of_path(spark, folder, TEXT),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("_metadata.file_size").alias("file_bytes"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").cast("binary").alias("raw"),
-        )
-        .where(F.col("feed_id").isNotNull())
-    )
+    if texts.scan is None:
+        return local_table(texts.spark, _SCANNED)
+    return texts.scan.select(
+        *texts.file_of_path(),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").cast("binary").alias("raw"),
+    ).where(F.col("feed_id").isNotNull())
 
 
 def measure_splits(scanned: DataFrame) -> DataFrame:
@@ -200,14 +228,13 @@ def number_lines(scanned: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_manifest_files(notes: Listing) -> DataFrame:
     """The `<name>.manifest.json` files as rows of the manifests table. One that is not UTF-8 has a null body."""
-    if not storage.exists(spark, folder):
-        return local_table(spark, schemas.MANIFESTS)
-    notes = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{MANIFEST}")
-    contents = notes.select(*_file_of_path(spark, folder, MANIFEST), "content")
+    if notes.scan is None:
+        return local_table(notes.spark, schemas.MANIFESTS)
+    contents = notes.scan.select(*notes.file_of_path(), "content")
     body = F.try_validate_utf8(F.coalesce(F.col("content").cast("string"), F.lit(""))).alias("body")
-    return list_files(spark, folder, MANIFEST).join(contents, FILE, "left").select(*FILE, body)
+    return list_files(notes).join(contents, FILE, "left").select(*FILE, body)
 
 
 def profile_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +242,7 @@ def profile_text_files(spark: SparkSession, folder: str) -> DataFrame:
     accents = F.regexp_replace(F.decode("raw", "ISO-8859-1"), r"[\x00-\x7F]+", "")
     # A line gives one row per distinct accent, at least one, and its length is on the first.
     rows = (
-        scan_text_files(spark, folder)
+        scan_text_files(Listing.of(spark, folder, TEXT))
         .select("*", F.posexplode(F.array_distinct(F.split(accents, ""))).alias("position", "accent"))
         .withColumn("length", F.when(F.col("position") == 0, F.length("raw")))
     )

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 
 from labourlake.plans.imports import import_mirror, import_text_files
 from labourlake.plans.ingestion import archive_manifests, ingest_releases, scan_bronze_files, unpack_archives
@@ -108,6 +109,22 @@ def test_text_files_come_back_as_the_same_lines_across_splits(spark, odd_lake, t
     assert_rows(Lake(spark, output).bronze.read().drop("source_file", "loaded_at"), expected)
 
 
+def test_an_import_lists_its_folder_once_for_texts_and_once_for_manifests(spark, tmp_path, output, monkeypatch):
+    folder, opened = tmp_path / "texts", []
+    (folder / "1/2024").mkdir(parents=True)
+    (folder / "1/2024/MICRO_012024.txt").write_bytes(b"a\n")
+    (folder / "1/2024/MICRO_012024.manifest.json").write_text(manifest((1, 2024, 1), b"a\n")["body"])
+
+    def spied(read):
+        return lambda reader, path, *more, **options: opened.append(path) or read(reader, path, *more, **options)
+
+    for name in ("text", "load"):
+        monkeypatch.setattr(DataFrameReader, name, spied(getattr(DataFrameReader, name)))
+    assert [row.verified for row in import_text_files(spark, str(folder), output).collect()] == [True]
+    assert opened == [str(folder)] * 2
+    assert spark.conf.get("spark.sql.sources.ignoreDataLocality") == "false"
+
+
 def test_an_import_replaces_its_files_and_reports_what_it_cannot_verify(spark, tmp_path, output):
     def load(name, files):
         for path, content in files.items():
