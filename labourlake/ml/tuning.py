@@ -1,17 +1,15 @@
 """Cross-validation of the logistic model's penalty."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labourlake.ml.classifiers import TrainingSet, fit_logistic
-from labourlake.ml.encoding import Features
-from labourlake.ml.metrics import log_loss
-from labourlake.session import cached, concurrently
+from labourlake.ml.classifiers import TrainingSet
+from labourlake.ml.encoding import Encoding, Features
+from labourlake.ml.fold_models import held_out_scores
+from labourlake.ml.metrics import log_loss, predicts_informal
 
 
 class Trial(NamedTuple):
@@ -23,32 +21,28 @@ class Trial(NamedTuple):
     accuracy: float
 
 
-def cross_validate(rows: DataFrame, features: Features, settings: Sequence[float], folds: int) -> list[Trial]:
-    """Score every labelled row once per setting, by a model of the rows outside its `fold`.
+def training_sets(rows: DataFrame, features: Features, folds: int) -> tuple[TrainingSet, list[TrainingSet]]:
+    """All labelled rows, and those outside each `fold`. Every set has an encoding of its own rows alone."""
+    # No row is in the fold after the last.
+    numbers = range(folds + 1)
+    counts = rows.groupBy("fold").agg(F.count("*").alias("size"), F.expr("count_if(label = 1) positives")).collect()
+    sets = []
+    for number, encoding in zip(numbers, Encoding.fit_outside(rows, features, numbers)):
+        rest = [row for row in counts if row.fold != number]
+        size, positives = sum(row.size for row in rest), sum(row.positives for row in rest)
+        sets.append(TrainingSet(rows.where(F.col("fold") != number), encoding, size, positives))
+    return sets[-1], sets[:-1]
 
-    A fold is encoded once, without regard to its held-out rows, for all settings. There are no
-    trials if leaving out some fold leaves only one class.
+
+def cross_validate(whole: TrainingSet, outside: Sequence[TrainingSet], settings: Sequence[float]) -> list[Trial]:
+    """Score every row of `training_sets` once per setting, by a model of the rows outside its `fold`.
+
+    There are no trials if leaving out some fold leaves only one class.
     """
-    spark = rows.sparkSession
-    outside = [rows.where(F.col("fold") != number) for number in range(folds)]
-    trainings = concurrently(spark, [partial(TrainingSet.of, rest, features) for rest in outside])
-    if not all(training.has_both_classes for training in trainings):
+    if not all(training.has_both_classes for training in outside):
         return []
-
-    def validate(training: TrainingSet, number: int, c: float) -> tuple[int, float, int]:
-        scored = fit_logistic(training, c).score(rows.where(F.col("fold") == number))
-        is_correct = F.col("prediction") == F.col("label")
-        count, loss, correct = scored.agg(F.count("*"), F.sum(log_loss("label")), F.count_if(is_correct)).first()
-        return count, loss or 0.0, correct
-
-    def validate_fold(number: int) -> list[tuple[int, float, int]]:
-        training = trainings[number]
-        with cached(training.encoding.one_hot(training.rows).select("label", "features")) as encoded:
-            return [validate(replace(training, rows=encoded), number, c) for c in settings]
-
-    by_fold = concurrently(spark, [partial(validate_fold, number) for number in range(folds)])
-    trials = []
-    for c, of_folds in zip(settings, zip(*by_fold)):
-        count, loss, correct = map(sum, zip(*of_folds))
-        trials.append(Trial(c, count, loss / count, correct / count))
-    return trials
+    is_correct = predicts_informal().cast("int") == F.col("label")
+    measures = [F.count("*"), F.avg(log_loss("label")), F.avg(is_correct.cast("int"))]
+    with held_out_scores(whole, outside, settings) as scored:
+        found = sorted(scored.groupBy("setting").agg(*measures).collect())
+    return [Trial(settings[setting], *figures) for setting, *figures in found]
