@@ -5,10 +5,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from labourlake.inputs import read_workers
-from labourlake.ml.classifiers import Classifier, ModelSettings
+from labourlake.ml.classifiers import Classifier, ModelSettings, TrainingSet, fit_forest, labelled_rows
+from labourlake.ml.encoding import ALLOWED
 from labourlake.ml.split import fold, hold_out
 from labourlake.plans import studies, training
 from labourlake.sources.lake import Lake
@@ -219,3 +221,14 @@ def test_tree_models_have_the_size_asked_for(spark, odd_lake, output, train, opt
     train(spark, odd_lake, output, **options)
     saved = Classifier.load(spark, output).model
     assert (len(saved.treeWeights), saved.getMaxDepth()) == size
+
+
+def test_a_forest_keeps_each_rows_place_and_grows_the_same_trees(spark, odd_lake):
+    workers = read_workers(spark, odd_lake)
+    with labelled_rows(workers, workers.count(), FEATURES) as rows:
+        forest = fit_forest(TrainingSet.of(rows, ALLOWED))
+        assert forest.model.getCacheNodeIds()
+        settings = {param.name: value for param, value in forest.model.extractParamMap().items()}
+        from_the_root = RandomForestClassifier(**settings | {"cacheNodeIds": False})
+        plain = from_the_root.fit(rows.select("label", forest.encoding.indexed_vector()))
+    assert forest.model.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
