@@ -5,10 +5,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from labourlake.inputs import read_workers
+from labourlake.ml import classifiers
 from labourlake.ml.classifiers import Classifier, ModelSettings, TrainingSet, fit_forest, labelled_rows
 from labourlake.ml.encoding import ALLOWED
 from labourlake.ml.split import fold, hold_out
@@ -232,3 +234,27 @@ def test_a_forest_keeps_each_rows_place_and_grows_the_same_trees(spark, odd_lake
         from_the_root = RandomForestClassifier(**settings | {"cacheNodeIds": False})
         plain = from_the_root.fit(rows.select("label", forest.encoding.indexed_vector()))
     assert forest.model.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
+def test_tree_models_share_their_inputs_and_a_large_forest_grows_alone(spark, odd_lake, monkeypatch):
+    models, fit, events, inputs = ModelSettings(trees=3, tree_depth=3, rounds=2), Estimator.fit, [], {}
+
+    def spy(estimator, rows):
+        events.append(type(estimator))
+        inputs[type(estimator)] = rows if rows.is_cached else None
+        model = fit(estimator, rows)
+        events.append(type(estimator))
+        return model
+
+    workers = read_workers(spark, odd_lake)
+    with labelled_rows(workers, workers.count(), FEATURES) as rows:
+        learning = TrainingSet.of(rows, ALLOWED)
+        alone = [fit_forest(learning, models), classifiers.fit_boosting(learning, models)]
+        monkeypatch.setattr(Estimator, "fit", spy)
+        monkeypatch.setattr(classifiers, "MANY_ROWS", learning.size)
+        together = classifiers.fit_all(learning, models)
+    assert len(events) == 6 and events[-2:] == [RandomForestClassifier] * 2
+    assert inputs[RandomForestClassifier] is inputs[GBTClassifier] is learning.tree_inputs
+    assert not learning.tree_inputs.is_cached
+    for own in alone:
+        assert together[own.name].model.toDebugString.splitlines()[1:] == own.model.toDebugString.splitlines()[1:]
