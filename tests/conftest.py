@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from labourlake.session import get_session
 from tests.support.build import write_lake
@@ -60,3 +61,17 @@ def any_lake(request) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def writes_from_respondents(monkeypatch) -> list[str]:
+    """The names of the tables that are written during a test by scanning the respondents."""
+    names, write = [], DataFrameWriter.parquet
+
+    def spy(writer, path, *arguments, **options):
+        if any("/respondents.parquet" in file for file in writer._df.inputFiles()):
+            names.append(Path(path).stem.partition("-")[0])
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    return names
